@@ -152,11 +152,17 @@ def expand(names: DataFrame, relations: DataFrame) -> DataFrame:
 
 
 def enrich(entries: DataFrame, names: DataFrame) -> DataFrame:
-    """Give every entry the four prepared columns of its name. An entry without a name is no context."""
+    """Give every entry the four prepared columns of its name.
+
+    An entry without a name is treated like one with an empty name: it is no context, but inherits the
+    empty text if some contextual name consists only of stop words.
+    """
     prepared = ["homogenized_playlist", "is_contextual", "filtered_playlist", "expanded_features"]
+    wordless = names.where("filtered_playlist = ''").select(F.max("expanded_features")).scalar()
     return (
         lookup(entries, names.select("playlistname", *prepared), ["playlistname"], "left")
         .fillna({"homogenized_playlist": "", "is_contextual": False, "filtered_playlist": ""})
+        .withColumn("expanded_features", F.coalesce("expanded_features", F.when(F.isnull("playlistname"), wordless)))
         .select(*entries.columns, *prepared)
     )
 

@@ -1,5 +1,7 @@
 """What the export jobs return, stated in DuckDB SQL. The tests compare the jobs with it."""
 
+from earshot.plans.names_sql import lowered
+
 _SKIPPED = """translate(line, ' "', '') IN ('', 'user_id,artistname,trackname,playlistname')"""
 
 _REPAIRED = """
@@ -62,8 +64,8 @@ _OUTER_SPACE = r"'^[\p{Z}\t-\r\x85]+|[\p{Z}\t-\r\x85]+$'"
 CATALOG_OVERLAP_SQL = f"""
 WITH {_LENIENT},
 keys AS (
-    SELECT side, regexp_replace(lower(artist_name), {_OUTER_SPACE}, '', 'g') AS artist,
-        regexp_replace(lower(track_name), {_OUTER_SPACE}, '', 'g') AS track, count(*) AS n
+    SELECT side, regexp_replace({lowered("artist_name")}, {_OUTER_SPACE}, '', 'g') AS artist,
+        regexp_replace({lowered("track_name")}, {_OUTER_SPACE}, '', 'g') AS track, count(*) AS n
     FROM (SELECT 'export' AS side, artist_name, track_name FROM lenient
           UNION ALL SELECT 'catalog', artist_name, track_name FROM track_catalog)
     GROUP BY ALL

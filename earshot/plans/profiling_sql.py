@@ -54,7 +54,8 @@ SELECT cluster_id, count(*) AS n_entries, count(*) / sum(count(*)) OVER () AS sh
 NAME_DIGEST_SQL = f"""
 WITH {CLUSTERED},
 drawn AS (
-    SELECT cluster_id FROM clustered GROUP BY ALL HAVING count(trackname) > 0 ORDER BY md5('42|' || cluster_id) LIMIT 3
+    SELECT cluster_id FROM clustered GROUP BY cluster_id HAVING count(trackname) > 0
+    ORDER BY md5('42|' || cluster_id) LIMIT 3
 )
 SELECT cluster_id, (row_number() OVER (PARTITION BY cluster_id ORDER BY md5('42|' || playlistname)))::INT AS draw_no,
     count(*) OVER (PARTITION BY cluster_id) AS cluster_names, playlistname, count(DISTINCT trackname) AS n_tracks

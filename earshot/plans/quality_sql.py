@@ -50,7 +50,8 @@ FROM members
 COMPACTNESS_SQL = f"""
 WITH {MATRIX}, {_CENTRES}
 SELECT *, avg(compactness) OVER () AS mean_compactness
-FROM (SELECT label_id, count(*) AS n_contexts, avg(product / sqrt(square)) AS compactness FROM to_own GROUP BY label_id)
+FROM (SELECT label_id, count(*) AS n_contexts, avg(product / sqrt(square)) AS compactness
+      FROM to_own WHERE label_id <> -1 GROUP BY label_id)
 """
 
 DAVIES_BOULDIN_SQL = f"""

@@ -6,6 +6,7 @@ A sparse vector is the columns ``indices`` and ``values``; a dense one has ``val
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ CHUNK_BYTES = 64 << 20
 PIECE_CELLS = 1 << 20
 
 Columns = dict[str, np.ndarray | pa.Array | list]
+Contribution = Callable[[pa.Table], Iterable[np.ndarray]]
 
 
 def vector_columns(table: DataFrame) -> list[str]:
@@ -90,25 +92,28 @@ def map_chunks(table: DataFrame, work: Callable[[pa.Table], Iterable[Columns]],
     return table.mapInArrow(run, schema)
 
 
-def sum_arrays(
-    table: DataFrame, contribute: Callable[[pa.Table], Iterable[np.ndarray]], shapes: Sequence[tuple], parts: int
-) -> list[np.ndarray]:
-    """Add up arrays of fixed ``shapes`` that every chunk of a table of about ``parts`` chunks contributes.
+class Piece(NamedTuple):
+    """Non-zero cells of the array in ``slot``, as positions in the flattened array and their values."""
 
-    Only non-zero cells travel. Unless all contributions together are small, they are shuffled piece by
-    piece and added on the executors, so that just one copy is ever collected.
+    slot: int
+    cells: np.ndarray
+    values: np.ndarray
+
+
+def sum_cells(table: DataFrame, contribute: Contribution, total_cells: int) -> list[Piece]:
+    """Add up, slot by slot, the arrays of fixed shapes that every chunk of a table contributes.
+
+    Only non-zero cells travel. If all contributions together can have many ``total_cells``, they are
+    shuffled piece by piece and added on the executors, so that just one copy is collected. Otherwise a
+    cell may be in several of the returned pieces.
     """
     schema = "slot int, piece int, cells binary, sums binary"
-    sizes = [math.prod(shape) for shape in shapes]
 
     def encode(slot: int, piece: int, values: np.ndarray) -> Columns:
         cells = np.flatnonzero(values != 0).astype(np.int32)
         sums = values[cells].astype(np.float64).tobytes()
         return {"slot": np.int32([slot]), "piece": np.int32([piece]), "cells": [cells.tobytes()], "sums": [sums]}
 
-    def add(total: np.ndarray, row: dict) -> None:
-        total[np.frombuffer(row["cells"], np.int32)] += np.frombuffer(row["sums"])
-
     def cut(chunk: pa.Table) -> Iterator[Columns]:
         for slot, array in enumerate(contribute(chunk)):
             flat = np.ravel(array)
@@ -116,20 +121,33 @@ def sum_arrays(
                 yield encode(slot, piece, flat[start : start + PIECE_CELLS])
 
     def combine(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slot, piece = (part.as_py() for part in key)
-        total = np.zeros(min(PIECE_CELLS, sizes[slot]))
+        total = np.zeros(PIECE_CELLS)
         for batch in batches:
             for row in batch.to_pylist():
-                add(total, row)
-        yield pa.record_batch(encode(slot, piece, total))
+                total[np.frombuffer(row["cells"], np.int32)] += np.frombuffer(row["sums"])
+        yield pa.record_batch(encode(key[0].as_py(), key[1].as_py(), total))
 
     pieces = map_chunks(table, cut, schema)
-    if parts * sum(sizes) > 4 * PIECE_CELLS:
+    if total_cells > 4 * PIECE_CELLS:
         pieces = pieces.groupBy("slot", "piece").applyInArrow(combine, schema)
-    totals = [np.zeros(size) for size in sizes]
-    for row in pieces.toArrow().to_pylist():
-        add(totals[row["slot"]][row["piece"] * PIECE_CELLS :], row)
-    return [total.reshape(shape) for total, shape in zip(totals, shapes, strict=True)]
+    return [
+        Piece(row["slot"], np.frombuffer(row["cells"], np.int32) + row["piece"] * PIECE_CELLS, np.frombuffer(row["sums"]))
+        for row in pieces.toArrow().to_pylist()
+    ]
+
+
+def sum_arrays(table: DataFrame, contribute: Contribution, shapes: Sequence[tuple], parts: int) -> Iterator[np.ndarray]:
+    """The ``sum_cells`` of a table of about ``parts`` chunks, made dense one array at a time."""
+    pieces = sum_cells(table, contribute, parts * sum(map(math.prod, shapes)))
+    for slot, shape in enumerate(shapes):
+        yield assemble((piece for piece in pieces if piece.slot == slot), shape)
+
+
+def assemble(pieces: Iterable[Piece], shape: tuple) -> np.ndarray:
+    total = np.zeros(math.prod(shape))
+    for piece in pieces:
+        total[piece.cells] += piece.values
+    return total.reshape(shape)
 
 
 def check_model_size(table: DataFrame, cells: int, what: str) -> None:
@@ -173,12 +191,15 @@ class Vectors:
     def checkpointed(self) -> "Vectors":
         return replace(self, table=checkpoint(self.table))
 
-    def sum(self, contribute: Callable[[Block], Iterable[np.ndarray]], shapes: Sequence[tuple]) -> list[np.ndarray]:
+    @property
+    def n_chunks(self) -> int:
+        return self.partitions + 12 * self.cells // CHUNK_BYTES
+
+    def sum(self, contribute: Callable[[Block], Iterable[np.ndarray]], shapes: Sequence[tuple]) -> Iterator[np.ndarray]:
         """Add up, over all blocks, the arrays that ``contribute`` yields for a block."""
         width = self.width
-        parts = self.partitions + 12 * self.cells // CHUNK_BYTES
         vectors = self.table.select(*vector_columns(self.table))
-        return sum_arrays(vectors, lambda chunk: contribute(block_of(chunk, width)), shapes, parts)
+        return sum_arrays(vectors, lambda chunk: contribute(block_of(chunk, width)), shapes, self.n_chunks)
 
 
 def sum_by(table: DataFrame, keys: Sequence[str], width: int) -> DataFrame:

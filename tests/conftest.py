@@ -7,7 +7,7 @@ from earshot.runtime import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import TIGHT_LIMITS, settings, write_tables
 
-pytest.register_assert_rewrite("tests.support.compare", "tests.support.dense")
+pytest.register_assert_rewrite("tests.support.compare", "tests.support.laws")
 
 
 @pytest.fixture(scope="session")

@@ -34,7 +34,7 @@ GROUP_ROWS = Limit("spark.earshot.groupRows", 1_000_000)
 BLOCK_ROWS = Limit("spark.earshot.blockRows", 2048)
 
 # The size of the sample on which k-means finds the starting centres for its passes over all rows.
-SEED_ROWS = Limit("spark.earshot.seedRows", 20_000)
+SEED_ROWS = Limit("spark.earshot.seedRows", 30_000)
 
 # The most sub-cluster means that one task merges by Ward's criterion.
 WARD_ROWS = Limit("spark.earshot.wardRows", 16_384)

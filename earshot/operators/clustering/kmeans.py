@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.draws import SEED, uniform
 from earshot.limits import MODEL_BYTES, SEED_ROWS
-from earshot.operators.linalg.blocks import Block, group_sums, scale_rows, square_distances, square_norms, to_dense
+from earshot.operators.linalg.blocks import Block, group_sums, square_distances, square_norms, to_dense
 from earshot.operators.linalg.vectors import (
     SQUARE_LENGTH,
     VECTOR_COLUMNS,
@@ -92,7 +92,8 @@ def fit_each(
     sample = _weighted_sample(vectors, seed)
     attempts = []
     for wave in _waves([(k, start) for k in ks for start in range(starts)], vectors):
-        seeds = _fit_on_sample(sample, vectors.width, wave, max(ks), max_iterations, seed, tolerance)
+        # Iterations on the sample are far cheaper than passes, so they go well beyond the tolerance.
+        seeds = _fit_on_sample(sample, vectors.width, wave, max(ks), max_iterations, seed, tolerance / 20)
         for attempt in _refine(vectors, seeds, max_iterations, tolerance):
             attempts.append(attempt)
             if len(attempts) == starts:
@@ -168,22 +169,24 @@ def _fit_on_sample(
     # Few dimensions can hold distances of very different scales, which single precision would blur.
     dtype = np.float32 if width > 64 else np.float64
     order = [(column, "ascending") for column in sample.drop(*VECTOR_COLUMNS).columns]
+    # Attempts with the same start share their first centres, so they go together, small and large k mixed.
+    by_start = sorted(enumerate(attempts), key=lambda entry: (entry[1][1], entry[1][0] % tasks))
 
     def work(batches):
         held = list(batches)
         if not held:
             return
         rows = pa.Table.from_batches(held).sort_by(order)
-        block, weights = block_of(rows, width).astype(dtype), rows["weight"].to_numpy().astype(dtype)
-        spread = {}
-        for attempt in range(rows["task"][0].as_py(), len(attempts), tasks):
-            k, start = attempts[attempt]
+        block, weights = block_of(rows, width), rows["weight"].to_numpy().astype(dtype)
+        task, spread = rows["task"][0].as_py(), {}
+        for attempt, (k, start) in by_start[task * len(attempts) // tasks : (task + 1) * len(attempts) // tasks]:
             if start not in spread:
                 spread[start] = spread_centres(block, weights, largest_k, np.random.default_rng([seed, start]))
             centres = settle_centres(block, weights, spread[start][:k], max_iterations, tolerance)
             yield pa.record_batch({"attempt": [attempt], "centres": [centres.astype(dtype).tobytes()]})
 
-    dealt = sample.withColumn("task", F.expr(f"explode(sequence(0, {tasks - 1}))")).repartitionById(tasks, "task")
+    compact = sample.withColumn("values", F.col("values").cast("array<float>")) if dtype is np.float32 else sample
+    dealt = compact.withColumn("task", F.expr(f"explode(sequence(0, {tasks - 1}))")).repartitionById(tasks, "task")
     found = dealt.mapInArrow(work, "attempt bigint, centres binary").toArrow().to_pylist()
     found.sort(key=lambda row: row["attempt"])
     return [np.frombuffer(row["centres"], dtype).reshape(-1, width) for row in found]
@@ -191,15 +194,16 @@ def _fit_on_sample(
 
 def spread_centres(block: Block, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++: draw a few rows far from the centres so far, and keep the one that helps most."""
+    lengths = square_norms(block)
     chosen = [random.integers(len(block))]
-    nearest = square_distances(block, to_dense(block[chosen]))[:, 0]
-    noise = 16 * np.finfo(block.dtype).eps * square_norms(block)
+    nearest = _remoteness(block, to_dense(block[chosen]))[:, 0] + lengths
+    noise = 16 * np.finfo(block.dtype).eps * lengths
     while len(chosen) < k and (pull := np.where(nearest > noise, weights * nearest, 0).astype(float)).any():
         candidates = random.choice(len(block), 2 + int(math.log(k)), p=pull / pull.sum())
-        after = np.minimum(square_distances(block, to_dense(block[candidates])), nearest[:, None])
-        best = (weights @ after).argmin()
+        after = np.minimum(_remoteness(block, to_dense(block[candidates])).T + lengths, nearest)
+        best = (after @ weights).argmin()
         chosen.append(candidates[best])
-        nearest = after[:, best]
+        nearest = after[best]
     return to_dense(block[chosen])
 
 
@@ -207,17 +211,17 @@ def settle_centres(
     block: Block, weights: np.ndarray, centres: np.ndarray, max_iterations: int, tolerance: float
 ) -> np.ndarray:
     """Lloyd's iteration on one weighted block. Distances are renewed only for centres that moved."""
-    weighted, energy = scale_rows(block, weights), float(weights @ square_norms(block))
-    distances = square_distances(block, centres)
+    energy = float(weights @ square_norms(block))
+    remoteness = _remoteness(block, centres)
     for _ in range(max_iterations):
-        labels = distances.argmin(axis=1)
+        labels = remoteness.argmin(axis=1)
         sizes = np.bincount(labels, weights, len(centres))
-        means, cost, gain = _recentre(centres, group_sums(weighted, labels, len(centres)), sizes, energy)
+        means, cost, gain = _recentre(centres, group_sums(block, labels, len(centres), weights), sizes, energy)
         means = means.astype(centres.dtype)
         moved, centres = (means != centres).any(axis=1), means
         if gain <= tolerance * cost or not moved.any():
             break
-        distances[:, moved] = square_distances(block, centres[moved])
+        remoteness[:, moved] = _remoteness(block, centres[moved])
     return centres
 
 
@@ -230,11 +234,18 @@ def _recentre(
     return means, max(0.0, float(energy - sizes @ square_norms(means))), float(sizes @ square_norms(means - centres))
 
 
+def _remoteness(block: Block, centres: np.ndarray) -> np.ndarray:
+    """The squared distance from each row to each centre, less the row's own squared length."""
+    remoteness = block @ np.multiply(centres.T, -2, dtype=block.dtype, order="C")
+    remoteness += np.einsum("ij,ij->i", centres, centres, dtype=block.dtype)
+    return remoteness
+
+
 def _nearest(block: Block, centres: np.ndarray) -> np.ndarray:
     """The first of the nearest centres, with enough slack that equal vectors agree wherever they lie."""
-    distances = square_distances(block, centres.astype(np.float64))
-    slack = 1e-12 * square_norms(block)
-    return (distances <= (distances.min(axis=1) + slack)[:, None]).argmax(axis=1)
+    remoteness = _remoteness(block, centres)
+    bound = remoteness.min(axis=1) + 1e-12 * square_norms(block)
+    return (remoteness <= bound[:, None]).argmax(axis=1)
 
 
 def mark_elbow(curve: DataFrame) -> DataFrame:

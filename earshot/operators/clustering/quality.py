@@ -19,6 +19,7 @@ from earshot.operators.linalg.blocks import (
     Block,
     group_sums,
     inner_products,
+    paired_products,
     scale_rows,
     square_distances,
     square_norms,
@@ -45,7 +46,7 @@ STANDARD_ERRORS = 4
 
 def labelled(vectors: Vectors, labels: DataFrame | None = None) -> DataFrame:
     """The vectors that have a label, either their own ``label`` or one from ``id, label`` (and perhaps ``run``)."""
-    rows = vectors.table if labels is None else labels.join(vectors.table.drop("label").hint("merge"), "id")
+    rows = vectors.table if labels is None else lookup(vectors.table.drop("label"), labels, ["id"])
     rows = rows if "run" in rows.columns else rows.withColumn("run", F.lit(0))
     return rows.where("label IS NOT NULL").selectExpr(
         "int(run) AS run", "id", "bigint(label) AS label", *vector_columns(rows)
@@ -103,7 +104,7 @@ def _spread(rows: DataFrame, centres: DataFrame, width: int) -> DataFrame:
     def summarise(points: pa.Table, some_centres: pa.Table) -> Columns:
         member, centre = np.nonzero(_same_label(points, some_centres))
         block, means = block_of(points, width)[member], block_of(some_centres, width)
-        product = inner_products(block, means)[np.arange(len(member)), centre]
+        product = paired_products(block, means, centre)
         lengths, centre_lengths = square_norms(block), square_norms(means)[centre]
         distance = np.sqrt(np.maximum(lengths + centre_lengths - 2 * product, 0))
         return {
@@ -157,7 +158,7 @@ def euclidean_silhouette(rows: DataFrame, width: int, error: float = SILHOUETTE_
     sized = lookup(rows, sizes, ["run", "label"], dimension_rows=sum(row.labels for row in runs))
     points = checkpoint(sized.repartitionByRange(tasks, "run", "label", "id").sortWithinPartitions("run", "label"))
 
-    share = min(1.0, 2 * BLOCK_ROWS.of(rows) / max(populations.values(), default=1))
+    share = min(1.0, BLOCK_ROWS.of(rows) / max(populations.values(), default=1))
     scored, unsettled, drawn = [], list(populations), 0.0
     while True:
         draw = uniform("id", seed=seed)
@@ -187,7 +188,7 @@ def _probe_scores(points: DataFrame, probes: DataFrame, width: int) -> DataFrame
             by_run.setdefault(run, []).append((position, label))
     context = points.sparkSession.sparkContext
     shared = context.broadcast((listed.drop_columns("labels"), {run: np.array(own).T for run, own in by_run.items()}))
-    step = max(1, BLOCK_ROWS.of(points) // 4)
+    step = max(1, BLOCK_ROWS.of(points) // 8)
 
     def work(chunk: pa.Table) -> Iterator[Columns]:
         vectors, own_labels = shared.value

@@ -106,13 +106,16 @@ def scale_rows(block: Block, factors: np.ndarray) -> Block:
     return block.with_values(block.values * factors[block.rows])
 
 
-def group_sums(block: Block, groups: np.ndarray, n_groups: int) -> np.ndarray:
-    """The sum of the rows of each group, as a dense block."""
+def group_sums(block: Block, groups: np.ndarray, n_groups: int, weights: np.ndarray | None = None) -> np.ndarray:
+    """The sum of the rows of each group, perhaps weighted, as a dense block."""
     if isinstance(block, np.ndarray):
-        members, ones = np.argsort(groups, kind="stable"), np.ones(len(block), block.dtype)
-        return SparseRows(np.bincount(groups, minlength=n_groups), members, ones, len(block)) @ block
+        members = np.argsort(groups, kind="stable")
+        weights = np.ones(len(block), block.dtype) if weights is None else weights[members]
+        return SparseRows(np.bincount(groups, minlength=n_groups), members, weights, len(block)) @ block
     width = block.shape[1]
-    return np.bincount(groups[block.rows] * width + block.indices, block.values, n_groups * width).reshape(-1, width)
+    values = block.values if weights is None else block.values * np.repeat(weights, block.lengths)
+    cells = np.repeat(groups * width, block.lengths) + block.indices
+    return np.bincount(cells, values, n_groups * width).reshape(-1, width)
 
 
 def sums_like(block: Block, groups: np.ndarray, n_groups: int) -> Block:
@@ -141,6 +144,16 @@ def inner_products(left: Block, right: Block) -> np.ndarray:
     return products
 
 
+def paired_products(left: Block, right: Block, partner: np.ndarray) -> np.ndarray:
+    """The dot product of each left row i with right row ``partner[i]``. Sparse rows must be in column order."""
+    if isinstance(left, np.ndarray):
+        return np.einsum("ij,ij->i", left, right[partner])
+    width = left.shape[1]
+    cells, wanted = right.rows * width + right.indices, partner[left.rows] * width + left.indices
+    found = np.searchsorted(cells, wanted).clip(max=len(cells) - 1)
+    return np.bincount(left.rows, left.values * right.values[found] * (cells[found] == wanted), len(left))
+
+
 def square_distances(left: Block, right: Block) -> np.ndarray:
     """The squared Euclidean distance from every left row to every right row."""
     distances = inner_products(left, right)

@@ -14,11 +14,12 @@ from earshot.operators.windows import rank_within, split_hot_groups
 from earshot.runtime import task_count
 
 BUNDLE_ITEMS = 512
+_BUNDLES = f"ceil(source_size / {BUNDLE_ITEMS})"
 
 
 def bundle(stock: DataFrame) -> DataFrame:
-    """Pack ``source, source_size, item, copies`` into rows ``source, copies, items`` of bounded length."""
-    part = F.expr(f"pmod(xxhash64(item), ceil(source_size / {BUNDLE_ITEMS})) AS part")
+    """Pack ``source, source_size, item, copies`` into rows ``source, part, copies, items`` of bounded length."""
+    part = F.expr(f"pmod(xxhash64(item), {_BUNDLES}) AS part")
     return stock.groupBy("source", "copies", part).agg(F.collect_list("item").alias("items"))
 
 
@@ -42,9 +43,10 @@ def tally(
     """
     tasks = task_count(weights, work, least=50_000, most=8_000_000)
 
-    def scores(part: DataFrame, *spread_by: str) -> DataFrame:
+    def scores(some_weights: DataFrame, *spread_by: str) -> DataFrame:
         return (
-            part.join(bundles, "source")
+            some_weights.withColumn("part", F.expr(f"explode(sequence(0L, {_BUNDLES} - 1))"))
+            .join(bundles, ["source", "part"])
             .repartition(tasks, *spread_by)
             .selectExpr("basket", "depth", "explode(items) AS item", "weight * copies AS weight")
             .groupBy("basket", "depth", "item")

@@ -18,6 +18,8 @@ from earshot.runtime import checkpoint, concurrently, local_table, materialize
 from earshot.sources.store import Store
 
 ELBOW_KS = range(2, 100)
+# Costs at neighbouring k differ by more than this share anyway, through the luck of their starts.
+ELBOW_TOLERANCE = 1e-3
 # Reduced spaces for BIRCH and for the comparison with the raw space have this many dimensions.
 WIDE_DIMENSIONS = 500
 LATENT_THRESHOLD = 0.5
@@ -30,7 +32,7 @@ SWEEP_KS = (20, 35, 55, 75)
 def elbow_curve(vectors: Vectors) -> DataFrame:
     """``k, wcss, delta, is_chosen`` from one k-means fit for each k."""
     ks = [k for k in ELBOW_KS if k <= vectors.count]
-    costs = [fit.cost for fit in kmeans.fit_each(vectors, ks, starts=1)]
+    costs = [fit.cost for fit in kmeans.fit_each(vectors, ks, starts=1, tolerance=ELBOW_TOLERANCE)]
     return kmeans.mark_elbow(local_table(vectors.table.sparkSession, zip(ks, costs, strict=True), "k int, wcss double"))
 
 
@@ -157,7 +159,7 @@ def birch_grid_search(
     results = (
         local_table(spark, timings, schema)
         .join(labels.groupBy("run").agg(F.expr("int(count(DISTINCT label)) AS clusters_found")), "run", "left")
-        .join(quality.euclidean_silhouette(checkpoint(quality.labelled(vectors, labels)), vectors.width), "run", "left")
+        .join(quality.euclidean_silhouette(quality.labelled(vectors, labels), vectors.width), "run", "left")
         .fillna({"clusters_found": 0, "silhouette": -1.0})
         .withColumn("is_best", F.expr("row_number() OVER (ORDER BY silhouette DESC, run) = 1"))
         .sortWithinPartitions("run")
@@ -172,16 +174,17 @@ def raw_vs_svd_sweep(
     """Check whether reducing dimensions improves k-means, by cost and cosine silhouette at four values of k."""
     raw = term_matrix(spark, data_dir, output_dir).vectors
     ks = [k for k in SWEEP_KS if k < raw.count]
+    spaces = {"raw": raw, "svd": truncated_svd(raw, dimensions).project(raw).checkpointed()} if ks else {}
 
     def sweep(space: str) -> list[tuple]:
-        vectors = raw if space == "raw" else truncated_svd(raw, dimensions).project(raw).checkpointed()
+        vectors = spaces[space]
         fits = dict(zip(ks, kmeans.fit_each(vectors, ks), strict=True))
         labels = stack(fits[k].assign(vectors).selectExpr(f"{k} AS run", "id", "cluster_id AS label") for k in ks)
-        rows = checkpoint(quality.labelled(quality.unit_length(vectors), labels))
+        rows = quality.labelled(quality.unit_length(vectors).checkpointed(), materialize(labels))
         scores = dict(quality.cosine_silhouettes(rows, vectors.width).groupBy("run").avg("silhouette").collect())
         return [(space, k, fit.cost, scores.get(k)) for k, fit in fits.items()]
 
-    results = [row for rows in concurrently(spark, sweep, ["raw", "svd"] if ks else []) for row in rows]
+    results = [row for rows in concurrently(spark, sweep, spaces) for row in rows]
     return local_table(spark, results, "space string, k int, wcss double, silhouette double")
 
 

@@ -13,12 +13,14 @@ from earshot.operators.graph.louvain import louvain, modularity
 from earshot.operators.graph.neighbors import MIN_SIMILARITY, NEIGHBORHOOD, nearest_neighbors
 from earshot.operators.linalg.vectors import Vectors
 from earshot.plans.inputs import term_matrix
-from earshot.runtime import checkpoint, concurrently, local_table, materialize
+from earshot.runtime import concurrently, local_table, materialize
 from earshot.sources.store import Store
 from earshot.sources.tables import read_table
 
 EIGENGAP_VALUES = 330
 EIGENVALUE_ERROR = 0.005
+# Every k is scored on the same probes, so the differences between them are far more exact than this.
+SWEEP_SILHOUETTE_ERROR = 0.01
 SWEEP_SCHEMA = "k int, clusters_found int, silhouette double, davies_bouldin double"
 
 
@@ -165,9 +167,9 @@ def spectral_k_sweep(
 
 def _score_spectral_ks(vectors: Vectors, ks: list[int]) -> list[tuple]:
     labels = spectral.label_nodes(laplacian_spectrum(edges.affinity_graph(vectors), max(ks)), ks)
-    rows = checkpoint(quality.labelled(vectors, labels.toDF("run", "id", "label")))
+    rows = quality.labelled(vectors, materialize(labels.toDF("run", "id", "label")))
     measures = [
-        lambda: quality.euclidean_silhouette(rows, vectors.width),
+        lambda: quality.euclidean_silhouette(rows, vectors.width, SWEEP_SILHOUETTE_ERROR),
         lambda: quality.davies_bouldin(rows, vectors.width).groupBy("run").agg(F.count("*"), F.avg("worst_ratio")),
     ]
     silhouettes, indexes = concurrently(rows.sparkSession, lambda measure: measure().collect(), measures)

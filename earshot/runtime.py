@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -53,12 +54,24 @@ def new_folder(spark: SparkSession, kind: str) -> str:
     return f"{shared_folder(spark)}/{kind}-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that Spark would use for ``path``, and the path as that file system takes it."""
+    context = spark.sparkContext
+    parsed = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+    return parsed.getFileSystem(context._jsc.hadoopConfiguration()), parsed
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a scratch table, so later plans know its size and can prune it."""
+    """Compute ``frame`` once into a new scratch table, so later plans know its size and can prune it.
+
+    The table lasts until the application ends.
+    """
     spark = frame.sparkSession
-    path = new_folder(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = new_folder(spark, "table")
+    frame.write.parquet(folder)
+    files, path = hadoop_path(spark, folder)
+    files.deleteOnExit(path)
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

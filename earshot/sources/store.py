@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earshot.errors import InputError
-from earshot.runtime import new_folder
+from earshot.runtime import hadoop_path, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ class Store:
 
     def children(self, name: str = "") -> list[str]:
         """The names of what lies in a sub-folder, sorted."""
-        files, path = self._hadoop_path(name)
+        files, path = hadoop_path(self.spark, f"{self.root}/{name}")
         return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
 
     def has(self, *names: str) -> bool:
@@ -88,12 +88,7 @@ class Store:
 
     def _newest_finished(self, name: str) -> str | None:
         for version in reversed(self._versions(name)):
-            files, marker = self._hadoop_path(f"{name}/{version}/_SUCCESS")
+            files, marker = hadoop_path(self.spark, f"{self.root}/{name}/{version}/_SUCCESS")
             if files.exists(marker):
                 return version
         return None
-
-    def _hadoop_path(self, name: str):
-        context = self.spark.sparkContext
-        path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(f"{self.root}/{name}")
-        return path.getFileSystem(context._jsc.hadoopConfiguration()), path

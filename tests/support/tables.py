@@ -3,10 +3,13 @@
 from contextlib import contextmanager
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from earshot import limits
+from earshot.operators.linalg.vectors import Vectors
+from earshot.runtime import local_table
 
 TEXT, WHOLE, REAL = pa.string(), pa.int64(), pa.float64()
 
@@ -57,6 +60,16 @@ def read_rows(folder: str, name: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()]
 
 
+def sparse_vectors(spark, matrix: np.ndarray) -> Vectors:
+    rows = [(number, np.flatnonzero(row).tolist(), row[row != 0].tolist()) for number, row in enumerate(matrix)]
+    return Vectors.of(local_table(spark, rows, "id bigint, indices array<int>, values array<double>"), matrix.shape[1])
+
+
+def dense_vectors(spark, matrix: np.ndarray) -> Vectors:
+    table = local_table(spark, enumerate(matrix.tolist()), "id bigint, values array<double>")
+    return Vectors.of(table, matrix.shape[1])
+
+
 def interrupt(folder: str) -> None:
     """Make a table that this test wrote look as if its job had stopped halfway through writing it."""
     (Path(folder) / "_SUCCESS").unlink()

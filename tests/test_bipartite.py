@@ -2,16 +2,10 @@ import numpy as np
 import pytest
 
 from earshot.operators.clustering import bipartite
-from earshot.operators.linalg.vectors import Vectors
 from earshot.plans.clustering import spectral_biclusters, spectral_coclusters
-from earshot.runtime import local_table
 from tests.support import dense
 from tests.support.laws import assert_equal_vectors_agree, frame
-
-
-def sparse_vectors(spark, matrix: np.ndarray) -> Vectors:
-    rows = [(number, np.flatnonzero(row).tolist(), row[row > 0].tolist()) for number, row in enumerate(matrix)]
-    return Vectors.of(local_table(spark, rows, "id bigint, indices array<int>, values array<double>"), matrix.shape[1])
+from tests.support.tables import sparse_vectors
 
 
 def labels_in_order(result, ids: list[int], terms: list[str]) -> list[int]:

@@ -4,19 +4,12 @@ import pytest
 from earshot.limits import BLOCK_ROWS, WARD_ROWS
 from earshot.operators.clustering import birch
 from earshot.operators.clustering.ward import ward_groups
-from earshot.operators.linalg.vectors import Vectors
 from earshot.plans.clustering import birch_clusters, birch_grid_search, svd_birch_clusters
-from earshot.runtime import local_table
 from earshot.sources.store import Store
 from earshot.streaming.contexts import stream_birch_clusters
 from tests.support import dense
 from tests.support.laws import assert_birch, frame
-from tests.support.tables import settings
-
-
-def dense_vectors(spark, points: np.ndarray) -> Vectors:
-    table = local_table(spark, enumerate(points.tolist()), "id bigint, values array<double>")
-    return Vectors.of(table, points.shape[1])
+from tests.support.tables import dense_vectors, settings
 
 
 @pytest.mark.parametrize("job", [birch_clusters, stream_birch_clusters])

@@ -31,6 +31,7 @@ from earshot.operators.linalg.vectors import (
     compare,
     map_chunks,
     means_by,
+    slices,
     split_runs,
     vector_columns,
 )
@@ -196,8 +197,7 @@ def _probe_scores(points: DataFrame, probes: DataFrame, width: int) -> DataFrame
             if run in own_labels:
                 positions, probe_labels = own_labels[run]
                 block = block_of(vectors, width)[positions]
-                for start in range(0, len(rows), step):
-                    yield _distance_sums(rows.slice(start, step), block, probe_labels, width)
+                yield from (_distance_sums(part, block, probe_labels, width) for part in slices(rows, step))
 
     schema = "run int, probe bigint, label bigint, size bigint, is_own boolean, total double"
     return (

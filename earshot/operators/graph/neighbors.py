@@ -38,7 +38,7 @@ ARC_SCHEMA = "src bigint, dst bigint, similarity double"
 SCOUTED_TERMS = 5
 SCOUTED_WINDOW = 256
 MAX_SCOUTING_PASSES = 6
-RECALL_PROBES = 400
+RECALL_PROBES = 1000
 REACH_BANDS = 16
 # Similarities are compared to nine decimals; bounds are loosened by a little more than that.
 SLACK = 2e-9

@@ -66,7 +66,9 @@ def lookup(
     return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def tiled(left: DataFrame, right: DataFrame, key: str, left_parts: str, right_parts: str) -> tuple[DataFrame, DataFrame]:
+def tiled(
+    left: DataFrame, right: DataFrame, key: str, left_parts: str, right_parts: str
+) -> tuple[DataFrame, DataFrame]:
     """Cut a many-to-many match into tiles of bounded size by adding the ``TILE`` columns to both sides.
 
     Each side is hashed by ``key`` into its number of parts (an SQL expression that both sides can

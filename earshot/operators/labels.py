@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import lookup
+from earshot.runtime import checkpoint
 from earshot.sources.tables import require_columns
 
 
 def with_labels(entries: DataFrame, labels: DataFrame, key: str = "playlistname", how: str = "left") -> DataFrame:
     """Add the other columns of ``labels`` to the entries with the same ``key``. Repeated labels count once."""
     added = [column for column in labels.columns if column != key]
-    return lookup(entries, labels.distinct(), [key], how).select(*entries.columns, *added)
+    return lookup(entries, checkpoint(labels.distinct()), [key], how).select(*entries.columns, *added)
 
 
 def labelled_entries(entries: DataFrame, labels: DataFrame, key: str = "playlistname") -> DataFrame:

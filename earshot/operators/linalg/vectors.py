@@ -27,6 +27,8 @@ SQUARE_LENGTH = "aggregate(values, 0D, (total, value) -> total + value * value)"
 CHUNK_BYTES = 64 << 20
 # Arrays are summed in pieces of this many cells, each by its own task.
 PIECE_CELLS = 1 << 20
+# One task adds up at most about this many contributions to a piece.
+FAN_IN = 128
 
 Columns = dict[str, np.ndarray | pa.Array | list]
 Contribution = Callable[[pa.Table], Iterable[np.ndarray]]
@@ -81,6 +83,10 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def slices(rows: pa.Table, size: int) -> Iterator[pa.Table]:
+    return (rows.slice(start, size) for start in range(0, len(rows), size))
+
+
 def map_chunks(table: DataFrame, work: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
     """Run ``work`` on each chunk of each partition; it yields the columns of result rows."""
 
@@ -100,12 +106,11 @@ class Piece(NamedTuple):
     values: np.ndarray
 
 
-def sum_cells(table: DataFrame, contribute: Contribution, total_cells: int) -> list[Piece]:
-    """Add up, slot by slot, the arrays of fixed shapes that every chunk of a table contributes.
+def sum_cells(table: DataFrame, contribute: Contribution, n_cells: int, n_chunks: int) -> list[Piece]:
+    """Add up, slot by slot, the arrays of ``n_cells`` in all that each of about ``n_chunks`` chunks contributes.
 
-    Only non-zero cells travel. If all contributions together can have many ``total_cells``, they are
-    shuffled piece by piece and added on the executors, so that just one copy is collected. Otherwise a
-    cell may be in several of the returned pieces.
+    Only non-zero cells travel. They are shuffled piece by piece and added on the executors, in a tree,
+    until what is left is small enough to collect. A cell may still be in several of the returned pieces.
     """
     schema = "slot int, piece int, cells binary, sums binary"
 
@@ -128,17 +133,21 @@ def sum_cells(table: DataFrame, contribute: Contribution, total_cells: int) -> l
         yield pa.record_batch(encode(key[0].as_py(), key[1].as_py(), total))
 
     pieces = map_chunks(table, cut, schema)
-    if total_cells > 4 * PIECE_CELLS:
-        pieces = pieces.groupBy("slot", "piece").applyInArrow(combine, schema)
+    while n_chunks > 1 and n_chunks * max(n_cells, PIECE_CELLS // FAN_IN) > 4 * PIECE_CELLS:
+        n_chunks = math.ceil(n_chunks / FAN_IN)
+        branches = pieces.withColumn("branch", F.expr(f"pmod(xxhash64(sums), {n_chunks})"))
+        pieces = branches.groupBy("slot", "piece", "branch").applyInArrow(combine, schema)
     return [
-        Piece(row["slot"], np.frombuffer(row["cells"], np.int32) + row["piece"] * PIECE_CELLS, np.frombuffer(row["sums"]))
-        for row in pieces.toArrow().to_pylist()
+        Piece(slot, np.frombuffer(cells, np.int32) + piece * PIECE_CELLS, np.frombuffer(sums))
+        for slot, piece, cells, sums in zip(*pieces.toArrow().to_pydict().values(), strict=True)
     ]
 
 
-def sum_arrays(table: DataFrame, contribute: Contribution, shapes: Sequence[tuple], parts: int) -> Iterator[np.ndarray]:
-    """The ``sum_cells`` of a table of about ``parts`` chunks, made dense one array at a time."""
-    pieces = sum_cells(table, contribute, parts * sum(map(math.prod, shapes)))
+def sum_arrays(
+    table: DataFrame, contribute: Contribution, shapes: Sequence[tuple], n_chunks: int
+) -> Iterator[np.ndarray]:
+    """The ``sum_cells`` of arrays of the given ``shapes``, made dense one array at a time."""
+    pieces = sum_cells(table, contribute, sum(map(math.prod, shapes)), n_chunks)
     for slot, shape in enumerate(shapes):
         yield assemble((piece for piece in pieces if piece.slot == slot), shape)
 
@@ -176,10 +185,11 @@ class Vectors:
 
     def map(self, transform: Callable[[Block], Block], dense_width: int | None = None) -> "Vectors":
         """Transform the vectors block by block, lazily. Give ``dense_width`` if the result is dense."""
-        width = self.width
+        width, size = self.width, BLOCK_ROWS.of(self.table)
 
         def work(chunk: pa.Table) -> Iterator[Columns]:
-            yield columns_except(chunk, *VECTOR_COLUMNS) | columns_of(transform(block_of(chunk, width)))
+            for rows in slices(chunk, size):
+                yield columns_except(rows, *VECTOR_COLUMNS) | columns_of(transform(block_of(rows, width)))
 
         sparse = dense_width is None and "indices" in self.table.columns
         schema = f"{ddl(self.table, *VECTOR_COLUMNS)}, {'indices array<int>, ' if sparse else ''}values array<double>"
@@ -255,9 +265,7 @@ def compare(
     by_run = ["run"] if "run" in points.columns and "run" in centres.columns else []
 
     def meet(some_points: pa.Table, some_centres: pa.Table) -> Iterator[Columns]:
-        for first_centre in range(0, len(some_centres), size):
-            for first_point in range(0, len(some_points), size):
-                yield summarise(some_points.slice(first_point, size), some_centres.slice(first_centre, size))
+        return (summarise(left, right) for right in slices(some_centres, size) for left in slices(some_points, size))
 
     if fits_broadcast(centres):
         shared = points.sparkSession.sparkContext.broadcast(split_runs(centres.toArrow(), bool(by_run)))

@@ -41,9 +41,9 @@ def column_coverage(table: DataFrame, label_columns: Sequence[str]) -> DataFrame
     figures = [
         F.struct(
             F.lit(column).alias("column_name"),
-            (F.count("*") - F.count(column)).alias("n_null"),
-            F.count(column).alias("n_filled"),
-            (F.count_distinct(column) if column in label_columns else F.lit(None).cast("bigint")).alias("n_labels"),
+            F.expr(f"count_if(`{column}` IS NULL) AS n_null"),
+            F.expr(f"count(`{column}`) AS n_filled"),
+            F.expr(f"count(DISTINCT `{column}`)" if column in label_columns else "bigint(NULL)").alias("n_labels"),
         )
         for column in table.columns
     ]

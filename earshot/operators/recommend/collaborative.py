@@ -28,7 +28,8 @@ def recommend(baskets: Baskets, depth: int | str = UNCUT, targets: DataFrame | N
     if skewed and depth != UNCUT:
         return recommend_by_cohort(baskets, seekers, workload)
 
-    shared_tracks = baskets.train.where("holders > 1").selectExpr("basket", "size", f"{depth} AS depth", "item", "holders")
+    train = baskets.train.selectExpr("basket", "size", f"{depth} AS depth", "item", "holders")
+    shared_tracks = train.where("holders > 1")
     seeking = shared_tracks if targets is None else shared_tracks.join(targets, "basket", "left_semi")
     weights = (
         overlaps(seeking, shared_tracks, workload.matches)
@@ -38,7 +39,7 @@ def recommend(baskets: Baskets, depth: int | str = UNCUT, targets: DataFrame | N
     )
     lists = stack(
         by_score(with_totals(scores.where("score > 0"), ["basket"], bound, list_length=F.count("*")), bound)
-        for scores, bound in tally(weights, bundle(basket_stock(baskets.train)), workload.offers, baskets.largest_cluster)
+        for scores, bound in tally(weights, bundle(basket_stock(train)), workload.offers, baskets.largest_cluster)
     )
     return lists.where("rank <= depth").drop("depth")
 

@@ -12,7 +12,8 @@ from earshot.operators.recommend.baskets import MIN_USERS, Baskets
 from earshot.operators.recommend.itemsets import MIN_CONFIDENCE, MIN_SUPPORT
 from earshot.runtime import concurrently, materialize
 
-RECOMMENDERS = ("cf", "hybrid", "refined")
+HYBRIDS = ("hybrid", "refined")
+RECOMMENDERS = ("cf", *HYBRIDS)
 
 
 @dataclass
@@ -44,7 +45,8 @@ class Experiment:
     @cached_property
     def cf_lists(self) -> DataFrame:
         """Collaborative lists down to the deepest rank that any score looks at."""
-        return materialize(collaborative.recommend(self.baskets, "n_test", self.targets if self.sampled_users else None))
+        targets = self.targets if self.sampled_users else None
+        return materialize(collaborative.recommend(self.baskets, "n_test", targets))
 
     @cached_property
     def rule_lists(self) -> DataFrame:
@@ -74,6 +76,12 @@ class Experiment:
     def scores(self, recommender: str = "cf") -> DataFrame:
         return metrics.cluster_scores(self.user_metrics(recommender))
 
+    def sampled_scores(self, recommender: str) -> DataFrame:
+        """The ``scores``, with the scored users as ``n_targets`` and all the cluster's users as ``n_users``."""
+        scores = self.scores(recommender).selectExpr("cluster_id", "p", "int(n_users) AS n_targets", "f_score")
+        sized = scores.join(self.targets.select("cluster_id", "n_users").distinct(), "cluster_id")
+        return sized.select("cluster_id", "p", "n_users", "n_targets", "f_score")
+
     def rule_usage(self, recommender: str) -> DataFrame:
         """Per cluster, how many users and uncut recommendations there are, and how many the rules account for.
 
@@ -98,7 +106,7 @@ class Experiment:
         )
         return totals.join(from_rules, "cluster_id", "left").fillna(0)
 
-    def rule_activation(self, recommender: str = "hybrid") -> DataFrame:
+    def activation(self, recommender: str = "hybrid") -> DataFrame:
         """Per cluster with any recommendation, the share that comes from rules and the strength of those rules."""
         return (
             self.rule_usage(recommender)
@@ -127,6 +135,6 @@ class Experiment:
         )
 
     def _rule_part(self, recommender: str) -> DataFrame:
-        if recommender not in ("hybrid", "refined"):
+        if recommender not in HYBRIDS:
             raise ValueError(f"'{recommender}' is not a recommender that uses rules.")
         return self.refined_lists if recommender == "refined" else self.rule_lists

@@ -47,7 +47,7 @@ def frequent_itemsets(train: DataFrame, min_support: float = MIN_SUPPORT) -> Dat
 
 
 def _extend(prefixes: DataFrame, name: str) -> DataFrame:
-    """Extend each prefix by each of its ``later`` tracks, as column ``name``; ``later`` becomes what follows that one."""
+    """Extend each prefix by each of its ``later`` tracks, as ``name``; ``later`` becomes what follows that one."""
     return (
         prefixes.select("*", F.posexplode("later").alias("place", name))
         .withColumn("later", F.expr("slice(later, place + 2, size(later))"))

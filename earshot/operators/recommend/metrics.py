@@ -88,12 +88,12 @@ def compare_tiers(tiers: dict[str, DataFrame], baseline: str) -> DataFrame:
     spark = tiers[baseline].sparkSession
     cells = local_table(spark, [(tier, p) for tier in TIERS for p in DEPTHS], "tier string, p double")
     scores = [table.selectExpr("tier", "p", f"f_score AS {name}_f") for name, table in tiers.items()]
-    differences = {name: f"{name}_f - {baseline}_f" for name in tiers if name != baseline}
+    gains = {name: f"{name}_f - {baseline}_f" for name in tiers if name != baseline}
     return (
         stack([cells, *scores])
         .groupBy("tier", "p")
         .agg(*(F.expr(f"coalesce(max({name}_f), 0D) AS {name}_f") for name in tiers))
-        .selectExpr("*", *(f"IF(abs({gain}) < 1e-12, 0D, {gain}) AS {name}_delta" for name, gain in differences.items()))
+        .selectExpr("*", *(f"IF(abs({gain}) < 1e-12, 0D, {gain}) AS {name}_delta" for name, gain in gains.items()))
     )
 
 

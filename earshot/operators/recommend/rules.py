@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.operators.joins import lookup
 from earshot.operators.recommend.itemsets import MIN_CONFIDENCE, MIN_SUPPORT, association_rules, frequent_itemsets
 from earshot.operators.windows import rank_within
-from earshot.runtime import materialize
+from earshot.runtime import checkpoint, materialize
 from earshot.sources.rules import RULE_METRICS
 
 MIN_LIFT = 2.0
@@ -27,8 +28,9 @@ def mine_rule_book(
 
 def usable_rules(stored: DataFrame) -> DataFrame:
     """Rules from elsewhere with each side as a sorted set without nulls; rules left with an empty side go."""
-    sides = {side: F.expr(f"sort_array(array_distinct(array_compact({side})))") for side in ("antecedents", "consequents")}
-    return stored.withColumns(sides).where("size(antecedents) > 0 AND size(consequents) > 0")
+    sides = ("antecedents", "consequents")
+    as_sets = stored.withColumns({side: F.expr(f"sort_array(array_distinct(array_compact({side})))") for side in sides})
+    return as_sets.where("size(antecedents) > 0 AND size(consequents) > 0")
 
 
 def recommend(train: DataFrame, rules: DataFrame, at_most: int | None = None) -> DataFrame:
@@ -36,12 +38,12 @@ def recommend(train: DataFrame, rules: DataFrame, at_most: int | None = None) ->
 
     A rule offers its consequents to the baskets of its cluster that hold all its antecedents and lack
     them. Each distinct set of antecedents is matched once: its first track finds the candidate baskets
-    and every further track filters them.
+    and every further track filters them. ``at_most`` is a bound on the length of a list, if one is known.
     """
     held = train.select("cluster_id", "basket", "item")
-    conditions = rules.select("cluster_id", "antecedents").distinct()
-    longest = rules.selectExpr("max(size(antecedents))").first()[0] or 1
-    matches = conditions.withColumn("item", F.expr("antecedents[0]")).join(held, ["cluster_id", "item"])
+    conditions = checkpoint(rules.selectExpr("cluster_id", "antecedents[0] AS item", "antecedents").distinct())
+    longest = conditions.selectExpr("max(size(antecedents))").first()[0] or 1
+    matches = lookup(held, conditions, ["cluster_id", "item"])
     for place in range(1, longest):
         wanted = matches.withColumn("item", F.expr(f"coalesce(get(antecedents, {place}), item)"))
         matches = wanted.join(held.drop("cluster_id"), ["basket", "item"], "left_semi")
@@ -57,19 +59,21 @@ def recommend(train: DataFrame, rules: DataFrame, at_most: int | None = None) ->
 
 
 def refine(lists: DataFrame, labelled: DataFrame, min_lift: float = MIN_LIFT, at_most: int | None = None) -> DataFrame:
-    """Keep the rule recommendations above ``min_lift``, most confident first, up to a share of the cluster's tracks."""
+    """Keep the offers above ``min_lift``, most confident first, up to a share of the cluster's tracks."""
     allowance = labelled.groupBy("cluster_id").agg(
         F.expr(f"greatest(1, count(DISTINCT trackname) * {CATALOGUE_PERCENT} DIV 100) AS allowance")
     )
     strong = lists.where(F.col("lift") > min_lift).withColumnRenamed("rank", "earlier_rank")
     ranked = rank_within(strong, ["basket"], [F.desc("confidence"), "earlier_rank"], at_most=at_most)
-    return ranked.join(allowance, "cluster_id").where("rank <= allowance").select(*lists.columns)
+    allowed = lookup(ranked, checkpoint(allowance), ["cluster_id"], key_source=lists).where("rank <= allowance")
+    return allowed.select(*lists.columns)
 
 
 def merge_lists(rule_lists: DataFrame, cf_lists: DataFrame, at_most: int | None = None) -> DataFrame:
     """``basket, item, rank, source``: the rule list, then what the collaborative list adds to it."""
     # Rule ranks are shifted below zero, so that one number orders both lists.
     ahead = rule_lists.selectExpr("basket", "item", f"rank - {2**31}L AS place")
-    first = ahead.union(cf_lists.select("basket", "item", "rank")).groupBy("basket", "item").agg(F.min("place").alias("place"))
+    both = ahead.union(cf_lists.select("basket", "item", "rank"))
+    first = both.groupBy("basket", "item").agg(F.min("place").alias("place"))
     merged = rank_within(first, ["basket"], ["place"], at_most=at_most)
     return merged.selectExpr("basket", "item", "rank", "IF(place < 0, 'rule', 'cf') AS source")

@@ -20,6 +20,8 @@ from earshot.runtime import materialize, task_count
 MIN_DF = 5
 MAX_DF_SHARE = 0.95
 MAX_TERMS = 5678
+# A vocabulary capped at no more than this is collected and broadcast; any other stays a table.
+COLLECTED_TERMS = 100_000
 
 
 def distinct_texts(texts: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ class TermMatrix:
         kept = contexts.drop("expanded_features").columns
         spread = contexts.repartition(task_count(contexts, n_contexts, least=500, most=50_000), "id")
         tokens = spread.select(*kept, F.explode(terms("expanded_features")).alias("term"))
-        if max_terms is None:
+        if max_terms is None or max_terms > COLLECTED_TERMS:
             numbered = number_rows(chosen, ["term"], "term_id")
             vocabulary = materialize(numbered.withColumn("term_id", F.expr("int(term_id - 1)")))
             n_terms = vocabulary.count()

@@ -1,4 +1,8 @@
-"""Jobs that score recommenders, and through them a clustering, on held-out tracks."""
+"""Jobs that score recommenders, and through them a clustering, on held-out tracks.
+
+They judge the clusters of ``name_labels``, or, given ``path`` and ``label_column``, one labelling of the
+contextual rows of a stored table. Results go to ``evaluation_<label_column>/<recommender>``.
+"""
 
 from collections.abc import Sequence
 
@@ -7,48 +11,59 @@ from pyspark.sql import functions as F
 
 from earshot.operators.histograms import histogram, measure_bins
 from earshot.operators.joins import stack
-from earshot.operators.labels import using_label
 from earshot.operators.recommend import metrics
 from earshot.operators.recommend.baskets import SAMPLED_USERS
-from earshot.operators.recommend.experiment import RECOMMENDERS, Experiment
+from earshot.operators.recommend.experiment import HYBRIDS, RECOMMENDERS, Experiment
 from earshot.plans.inputs import clustered_entries
-from earshot.runtime import concurrently, materialize
+from earshot.runtime import concurrently, materialize, together
 from earshot.sources.scores import read_scores, write_rule_activation, write_scores, write_tiers
 from earshot.sources.store import Store
-from earshot.sources.tables import load_table
 
+LABEL = "cluster_id"
 CONTRIBUTION_BINS = 20
 
 
-def evaluate(experiment: Experiment, recommender: str, store: Store) -> DataFrame:
+def evaluate(experiment: Experiment, store: Store, recommender: str = "cf") -> DataFrame:
     """Store a recommender's scores, top-cluster averages and rule statistics, unless they are there already."""
+    scores = _stored_scores(experiment, store, [recommender])[recommender]
+    folder = store.folder(recommender)
+    reports = {"top_cluster_averages": lambda: write_tiers(folder, metrics.tier_averages(scores))}
+    if recommender != "cf":
+        reports["rule_activation_stats"] = lambda: write_rule_activation(folder, experiment.activation(recommender))
+    together(store.spark, *(write for table, write in reports.items() if not folder.has(table)))
+    return scores
 
-    def scores_and_tiers() -> None:
-        if not store.has("scores"):
-            write_scores(store, experiment.scores(recommender))
-        write_tiers(store, metrics.tier_averages(read_scores(store)))
 
-    writers = {"top_cluster_averages": scores_and_tiers}
-    if recommender != "cf":
-        writers["rule_activation_stats"] = lambda: write_rule_activation(store, experiment.rule_activation(recommender))
-    unfinished = [write for table, write in writers.items() if not store.has("scores", table)]
-    if len(unfinished) > 1:
-        experiment.prepare(recommender)
-    concurrently(store.spark, lambda write: write(), unfinished)
-    return read_scores(store)
+def _stored_scores(experiment: Experiment, store: Store, recommenders: Sequence[str]) -> dict[str, DataFrame]:
+    """Each recommender's scores, read from its folder; only those not yet stored are computed."""
+    unfinished = [name for name in recommenders if not store.folder(name).has("scores")]
+    if unfinished:
+        experiment.prepare(*unfinished)
+        concurrently(store.spark, lambda name: write_scores(store.folder(name), experiment.scores(name)), unfinished)
+    return {name: read_scores(store.folder(name)) for name in recommenders}
+
 
+def _experiment(
+    spark: SparkSession, data_dir: str, path: str | None, label_column: str, sampled_users: int | None = None
+) -> Experiment:
+    entries = clustered_entries(spark, data_dir, path, label_column)
+    if "is_contextual" in entries.columns:
+        entries = entries.where("boolean(is_contextual)")
+    return Experiment(entries, sampled_users)
 
-def _experiment(spark: SparkSession, data_dir: str, path: str | None = None, label_column: str = "cluster_id") -> Experiment:
-    """An experiment on the clusters of ``name_labels``, or on the contextual rows of the labelled table at ``path``."""
-    if path is None:
-        return Experiment(clustered_entries(spark, data_dir))
-    table = using_label(load_table(spark, path), label_column)
-    return Experiment(table.where("boolean(is_contextual)") if "is_contextual" in table.columns else table)
 
+def _open(
+    spark: SparkSession, data_dir: str, output_dir: str | None, path: str | None, label_column: str
+) -> tuple[Experiment, Store]:
+    store = Store(spark, output_dir).folder(f"evaluation_{label_column}")
+    return _experiment(spark, data_dir, path, label_column), store
 
-def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def ranking_metrics(
+    spark: SparkSession, data_dir: str, path: str | None = None, label_column: str = LABEL
+) -> DataFrame:
     """Score each user's collaborative list against their held-out tracks at five depths."""
-    return _experiment(spark, data_dir).user_metrics()
+    return _experiment(spark, data_dir, path, label_column).user_metrics()
 
 
 def cf_evaluation(
@@ -56,13 +71,10 @@ def cf_evaluation(
     data_dir: str,
     output_dir: str | None = None,
     path: str | None = None,
-    label_column: str = "cluster_id",
+    label_column: str = LABEL,
 ) -> DataFrame:
-    """Judge a clustering by how well collaborative filtering inside each cluster predicts held-out tracks.
-
-    ``path`` and ``label_column`` name a labelled table to judge instead of ``name_labels``.
-    """
-    return evaluate(_experiment(spark, data_dir, path, label_column), "cf", Store(spark, output_dir).folder("cf"))
+    """Judge a clustering by how well collaborative filtering inside each cluster predicts held-out tracks."""
+    return evaluate(*_open(spark, data_dir, output_dir, path, label_column), "cf")
 
 
 def hybrid_evaluation(
@@ -70,11 +82,10 @@ def hybrid_evaluation(
     data_dir: str,
     output_dir: str | None = None,
     path: str | None = None,
-    label_column: str = "cluster_id",
+    label_column: str = LABEL,
 ) -> DataFrame:
     """Score lists in which the tracks offered by a cluster's rules go ahead of collaborative filtering."""
-    store = Store(spark, output_dir).folder("hybrid")
-    return evaluate(_experiment(spark, data_dir, path, label_column), "hybrid", store)
+    return evaluate(*_open(spark, data_dir, output_dir, path, label_column), "hybrid")
 
 
 def refined_hybrid_evaluation(
@@ -82,49 +93,76 @@ def refined_hybrid_evaluation(
     data_dir: str,
     output_dir: str | None = None,
     path: str | None = None,
-    label_column: str = "cluster_id",
+    label_column: str = LABEL,
 ) -> DataFrame:
     """Score lists in which only high-lift rule tracks, most confident first, go ahead of collaborative filtering."""
-    store = Store(spark, output_dir).folder("refined")
-    return evaluate(_experiment(spark, data_dir, path, label_column), "refined", store)
+    return evaluate(*_open(spark, data_dir, output_dir, path, label_column), "refined")
 
 
 def sampled_cf_evaluation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = SAMPLED_USERS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    path: str | None = None,
+    label_column: str = LABEL,
+    n: int = SAMPLED_USERS,
 ) -> DataFrame:
     """Score a clustering quickly on ``n`` drawn users per cluster; all users still serve as neighbours."""
-    experiment = Experiment(clustered_entries(spark, data_dir), sampled_users=n)
-    scores = experiment.scores().selectExpr("cluster_id", "p", "int(n_users) AS n_targets", "f_score")
-    sized = scores.join(experiment.targets.select("cluster_id", "n_users").distinct(), "cluster_id")
-    store = Store(spark, output_dir).folder(f"cf_sample{n}")
-    return store.save("scores", sized.select("cluster_id", "p", "n_users", "n_targets", "f_score"), "json")
+    experiment = _experiment(spark, data_dir, path, label_column, n)
+    store = Store(spark, output_dir).folder(f"evaluation_{label_column}/cf_sample{n}")
+    return store.save("scores", experiment.sampled_scores("cf"), "json")
 
 
-def _stored_scores(experiment: Experiment, store: Store, recommenders: Sequence[str]) -> dict[str, DataFrame]:
-    """Each recommender's scores, read from its folder; only those not yet stored are computed."""
-    unfinished = [name for name in recommenders if not store.folder(name).has("scores")]
-    if unfinished:
-        experiment.prepare(*unfinished)
-        concurrently(store.spark, lambda name: write_scores(store.folder(name), experiment.scores(name)), unfinished)
-    return {name: read_scores(store.folder(name)) for name in recommenders}
+def sampled_hybrid_evaluation(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    path: str | None = None,
+    label_column: str = LABEL,
+    n: int = SAMPLED_USERS,
+) -> DataFrame:
+    """Score the plain and the refined hybrid on ``n`` drawn users per cluster; rules are mined from all users."""
+    experiment = _experiment(spark, data_dir, path, label_column, n)
+    experiment.prepare(*RECOMMENDERS)
+    variants = (experiment.sampled_scores(name).selectExpr(f"'{name}' AS variant", "*") for name in HYBRIDS)
+    store = Store(spark, output_dir).folder(f"evaluation_{label_column}/hybrids_sample{n}")
+    return store.save("scores", stack(variants), "json")
 
 
-def top_cluster_averages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def top_cluster_averages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    path: str | None = None,
+    label_column: str = LABEL,
+) -> DataFrame:
     """Summarise a clustering by the mean scores of its best 1, 5, 10 and all clusters."""
-    scores = _stored_scores(_experiment(spark, data_dir), Store(spark, output_dir), ["cf"])
+    scores = _stored_scores(*_open(spark, data_dir, output_dir, path, label_column), ["cf"])
     return metrics.tier_averages(scores["cf"])
 
 
-def top_cluster_averages_per_depth(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def top_cluster_averages_per_depth(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    path: str | None = None,
+    label_column: str = LABEL,
+) -> DataFrame:
     """Average the best 1, 5, 10 and all clusters from stored scores, choosing the best anew at each depth."""
-    scores = _stored_scores(_experiment(spark, data_dir), Store(spark, output_dir), ["cf"])
+    scores = _stored_scores(*_open(spark, data_dir, output_dir, path, label_column), ["cf"])
     return metrics.tier_averages_per_depth(scores["cf"])
 
 
-def hybrid_vs_cf_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def hybrid_vs_cf_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    path: str | None = None,
+    label_column: str = LABEL,
+) -> DataFrame:
     """Tabulate what the plain and the refined hybrid gain or lose against collaborative filtering on one split."""
-    store = Store(spark, output_dir)
-    scores = _stored_scores(_experiment(spark, data_dir), store, RECOMMENDERS)
+    experiment, store = _open(spark, data_dir, output_dir, path, label_column)
+    scores = _stored_scores(experiment, store, RECOMMENDERS)
     tiers = {name: metrics.tier_averages(table) for name, table in scores.items()}
     comparison = store.save("comparison", metrics.compare_tiers(tiers, baseline="cf"))
     for difference in ("hybrid_delta", "refined_delta"):
@@ -132,23 +170,34 @@ def hybrid_vs_cf_study(spark: SparkSession, data_dir: str, output_dir: str | Non
     return comparison
 
 
-def rule_activation_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rule_activation_stats(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    path: str | None = None,
+    label_column: str = LABEL,
+) -> DataFrame:
     """Measure per cluster how much of the hybrid lists comes from rules, and how strong those rules are."""
-    statistics = materialize(_experiment(spark, data_dir).rule_activation())
-    write_rule_activation(Store(spark, output_dir).folder("hybrid"), statistics)
+    experiment, store = _open(spark, data_dir, output_dir, path, label_column)
+    statistics = materialize(experiment.activation())
+    write_rule_activation(store.folder("hybrid"), statistics)
     return statistics
 
 
-def recommendation_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_trace(
+    spark: SparkSession, data_dir: str, path: str | None = None, label_column: str = LABEL
+) -> DataFrame:
     """Trace per cluster how many tracks and users the rules reach, in the plain and the refined hybrid."""
-    experiment = _experiment(spark, data_dir)
+    experiment = _experiment(spark, data_dir, path, label_column)
     experiment.prepare(*RECOMMENDERS)
-    return stack(experiment.trace(variant) for variant in ("hybrid", "refined"))
+    return stack(experiment.trace(variant) for variant in HYBRIDS)
 
 
-def rule_contribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_contribution_summary(
+    spark: SparkSession, data_dir: str, path: str | None = None, label_column: str = LABEL
+) -> DataFrame:
     """Show how the share of recommendations that comes from rules is spread across clusters."""
-    statistics = materialize(_experiment(spark, data_dir).rule_activation())
+    statistics = materialize(_experiment(spark, data_dir, path, label_column).activation())
     (bins,) = measure_bins(statistics, ["rule_vs_cf_ratio"], CONTRIBUTION_BINS)
     counts = histogram(statistics, bins, "n_clusters", decimals=9)
     return counts.withColumn("mean_ratio", F.lit(bins.mean).cast("double"))

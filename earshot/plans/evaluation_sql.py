@@ -26,6 +26,12 @@ def _scores(lists: str) -> str:
     return f"SELECT cluster_id, p, count(*) AS n_users, avg(f_score) AS f_score FROM ({_metrics(lists)}) GROUP BY ALL"
 
 
+def _sampled_scores(lists: str) -> str:
+    return f"""
+    SELECT cluster_id, p, n_users, count(*)::INT AS n_targets, avg(f_score) AS f_score
+    FROM ({_metrics(lists)}) JOIN users USING (cluster_id, user_id) WHERE draw_no <= 200 GROUP BY ALL"""
+
+
 def _tiers(lists: str, place: str = _ONCE) -> str:
     return f"""
     SELECT tier, p, count(*) AS n_clusters, avg(f_score) AS f_score
@@ -48,10 +54,12 @@ HYBRID_SCORES_SQL = f"WITH {LISTS} {_scores('hybrid_lists')}"
 
 REFINED_SCORES_SQL = f"WITH {LISTS} {_scores('refined_hybrid_lists')}"
 
-SAMPLED_SCORES_SQL = f"""
+SAMPLED_SCORES_SQL = f"WITH {LISTS} {_sampled_scores('cf_lists')}"
+
+SAMPLED_HYBRID_SCORES_SQL = f"""
 WITH {LISTS}
-SELECT cluster_id, p, n_users, count(*)::INT AS n_targets, avg(f_score) AS f_score
-FROM ({_metrics("cf_lists")}) JOIN users USING (cluster_id, user_id) WHERE draw_no <= 200 GROUP BY ALL
+SELECT 'hybrid' AS variant, * FROM ({_sampled_scores("hybrid_lists")})
+UNION ALL SELECT 'refined', * FROM ({_sampled_scores("refined_hybrid_lists")})
 """
 
 TIER_AVERAGES_SQL = f"WITH {LISTS} {_tiers('cf_lists')}"

@@ -14,7 +14,8 @@ contexts AS (
 n AS (SELECT count(*) FROM contexts),
 occurrences AS (
     SELECT context_id, term, count(*) AS times
-    FROM (SELECT context_id, unnest(regexp_extract_all({lowered("expanded_features")}, '[\p{{L}}\p{{N}}_]{{2,}}')) AS term
+    FROM (SELECT context_id,
+              unnest(regexp_extract_all({lowered("expanded_features")}, '[\p{{L}}\p{{N}}_]{{2,}}')) AS term
           FROM contexts)
     GROUP BY ALL
 ),

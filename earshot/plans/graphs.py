@@ -1,6 +1,6 @@
 """Jobs that build neighbour graphs of contexts and cluster them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.draws import SEED
@@ -13,7 +13,7 @@ from earshot.operators.graph.louvain import louvain, modularity
 from earshot.operators.graph.neighbors import MIN_SIMILARITY, NEIGHBORHOOD, nearest_neighbors
 from earshot.operators.linalg.vectors import Vectors
 from earshot.plans.inputs import term_matrix
-from earshot.runtime import concurrently, local_table, materialize
+from earshot.runtime import local_table, materialize, together
 from earshot.sources.store import Store
 from earshot.sources.tables import read_table
 
@@ -54,7 +54,7 @@ def knn_directed(
     return nearest_neighbors(term_matrix(spark, data_dir).vectors, neighborhood - 1, threshold)
 
 
-def knn_approximate(spark: SparkSession, data_dir: str, recall: float = 0.95) -> DataFrame:
+def knn_approximate(spark: SparkSession, data_dir: str, recall: float = 0.93) -> DataFrame:
     """Find nearly all nearest neighbours by passes of linear cost, checking the ``recall`` on probes."""
     return nearest_neighbors(term_matrix(spark, data_dir).vectors, recall=recall)
 
@@ -168,9 +168,13 @@ def spectral_k_sweep(
 def _score_spectral_ks(vectors: Vectors, ks: list[int]) -> list[tuple]:
     labels = spectral.label_nodes(laplacian_spectrum(edges.affinity_graph(vectors), max(ks)), ks)
     rows = quality.labelled(vectors, materialize(labels.toDF("run", "id", "label")))
-    measures = [
-        lambda: quality.euclidean_silhouette(rows, vectors.width, SWEEP_SILHOUETTE_ERROR),
-        lambda: quality.davies_bouldin(rows, vectors.width).groupBy("run").agg(F.count("*"), F.avg("worst_ratio")),
-    ]
-    silhouettes, indexes = concurrently(rows.sparkSession, lambda measure: measure().collect(), measures)
-    return [(k, found, dict(silhouettes).get(k), index) for k, found, index in indexes]
+
+    def silhouettes() -> dict[int, float]:
+        return dict(quality.euclidean_silhouette(rows, vectors.width, SWEEP_SILHOUETTE_ERROR).collect())
+
+    def indexes() -> list[Row]:
+        ratios = quality.davies_bouldin(rows, vectors.width)
+        return ratios.groupBy("run").agg(F.count("*"), F.avg("worst_ratio")).collect()
+
+    by_k, found = together(rows.sparkSession, silhouettes, indexes)
+    return [(k, clusters, by_k.get(k), index) for k, clusters, index in found]

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators.labels import labelled_entries, with_labels
+from earshot.operators.labels import labelled_entries, using_label, with_labels
 from earshot.operators.tfidf import TermMatrix, distinct_texts
 from earshot.sources.features import stored_term_matrix
 from earshot.sources.store import Store
-from earshot.sources.tables import read_table
+from earshot.sources.tables import load_table, read_table
 
 
 def entries_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,9 +14,17 @@ def entries_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_labels(read_table(spark, data_dir, "playlist_entries"), read_table(spark, data_dir, "name_labels"))
 
 
-def clustered_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries whose name has a cluster, with its ``cluster_id``."""
-    return labelled_entries(read_table(spark, data_dir, "playlist_entries"), read_table(spark, data_dir, "name_labels"))
+def clustered_entries(
+    spark: SparkSession, data_dir: str, path: str | None = None, label_column: str = "cluster_id"
+) -> DataFrame:
+    """The entries that have a cluster, with its ``cluster_id``.
+
+    Clusters come from ``name_labels``, or from ``label_column`` of an already labelled table at ``path``.
+    """
+    if path is not None:
+        return using_label(load_table(spark, path), label_column).where("cluster_id IS NOT NULL")
+    labels = using_label(read_table(spark, data_dir, "name_labels"), label_column)
+    return labelled_entries(read_table(spark, data_dir, "playlist_entries"), labels)
 
 
 def archived_contexts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,10 +40,19 @@ def dataset_statistics(spark: SparkSession, data_dir: str, path: str | None = No
     return profiling.dataset_statistics(entries, NameStages(entries, Lexicon(spark, data_dir), Store(spark)).flagged())
 
 
-def column_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Show how fully each column of the processed, labelled entries is populated."""
-    prepared = NameStages.open(spark, data_dir, output_dir).expanded()
-    return profiling.column_coverage(names.enrich(entries_with_labels(spark, data_dir), prepared), ["cluster_id"])
+def column_coverage(
+    spark: SparkSession, data_dir: str, path: str | None = None, label_columns: str = "cluster_id"
+) -> DataFrame:
+    """Show how fully each column of the processed, labelled entries is populated.
+
+    ``path`` names a stored table to look at instead, and ``label_columns`` its labels, separated by commas.
+    """
+    if path is None:
+        table = names.enrich(entries_with_labels(spark, data_dir), NameStages.open(spark, data_dir).expanded())
+    else:
+        table = load_table(spark, path)
+    require_columns(table, label_columns.split(","), "the labelled table")
+    return profiling.column_coverage(table, label_columns.split(","))
 
 
 def cluster_profile(
@@ -63,9 +72,11 @@ def cluster_profile_approximate(spark: SparkSession, data_dir: str) -> DataFrame
     return profiling.approximate_profile(entries_with_labels(spark, data_dir))
 
 
-def cluster_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_size_distribution(
+    spark: SparkSession, data_dir: str, path: str | None = None, label_column: str = "cluster_id"
+) -> DataFrame:
     """Show how evenly a clustering spreads the entries."""
-    return profiling.cluster_sizes(clustered_entries(spark, data_dir))
+    return profiling.cluster_sizes(clustered_entries(spark, data_dir, path, label_column))
 
 
 def _sample_with_features(stages: NameStages, labelled: DataFrame, n: int, seed: int) -> DataFrame:
@@ -91,11 +102,15 @@ def inspect_cluster(
     return _sample_with_features(NameStages.open(spark, data_dir), members, n, seed)
 
 
-def cluster_digest(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def cluster_digest(
+    spark: SparkSession, data_dir: str, path: str | None = None, label_column: str = "cluster_id", seed: int = SEED
+) -> DataFrame:
     """Spot-check three drawn clusters: five tracks each, with playlist names they appear under."""
-    return inspection.track_digest(clustered_entries(spark, data_dir), seed=seed)
+    return inspection.track_digest(clustered_entries(spark, data_dir, path, label_column), seed=seed)
 
 
-def cluster_name_digest(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def cluster_name_digest(
+    spark: SparkSession, data_dir: str, path: str | None = None, label_column: str = "cluster_id", seed: int = SEED
+) -> DataFrame:
     """Spot-check three drawn clusters by five of their playlist names each."""
-    return inspection.name_digest(clustered_entries(spark, data_dir), seed=seed)
+    return inspection.name_digest(clustered_entries(spark, data_dir, path, label_column), seed=seed)

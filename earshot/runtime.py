@@ -98,3 +98,8 @@ def concurrently(spark: SparkSession, job: Callable[[T], R], arguments: Iterable
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), argument) for argument in arguments]
         return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *steps: Callable[[], R]) -> list[R]:
+    """Run a few different steps ``concurrently`` and return their results in order."""
+    return concurrently(spark, lambda step: step(), steps)

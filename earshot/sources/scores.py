@@ -21,7 +21,8 @@ def read_scores(store: Store) -> DataFrame:
 
 def write_tiers(store: Store, tiers: DataFrame) -> None:
     """Store the twenty top-cluster averages as one CSV file; tier 'top_all' counts the clusters evaluated."""
-    store.write("top_cluster_averages", tiers.coalesce(1).sortWithinPartitions("n_clusters", "tier", "p"), "csv", header=True)
+    ordered = tiers.coalesce(1).sortWithinPartitions("n_clusters", "tier", "p")
+    store.write("top_cluster_averages", ordered, "csv", header=True)
 
 
 def read_tiers(store: Store) -> DataFrame:

@@ -11,7 +11,9 @@ DAILY_OUTCOMES_SQL = f"""
 WITH {HEALED} SELECT exported_at::DATE AS export_day, outcome, count(*) AS n_lines FROM healed GROUP BY ALL
 """
 
-COUNTED_NAME_FLAGS_SQL = f"WITH {FLAGGED} SELECT playlistname, homogenized_playlist, is_contextual, n_entries FROM flags"
+COUNTED_NAME_FLAGS_SQL = f"""
+WITH {FLAGGED} SELECT playlistname, homogenized_playlist, is_contextual, n_entries FROM flags
+"""
 
 BASKETS_SQL = f"""
 WITH {SPLIT}

@@ -87,7 +87,8 @@ def _context_texts(draw: random.Random) -> list[tuple]:
     # Different texts with one vector: a third of all rows.
     texts += [(f"common topic0_1 rare{number}", number % 2 or None) for number in range(80)]
     texts += [(f"île d'été x {'été ' * number}", 9) for number in range(6)]
-    texts += [(None, 1), ("", 2), ("  ", None), ("unseen words", 3), ("topic1_1 topic2_2 alone", 77), ("topic3_3 z", -1)]
+    texts += [(None, 1), ("", 2), ("  ", None), ("unseen words", 3)]
+    texts += [("topic1_1 topic2_2 alone", 77), ("topic3_3 z", -1)]
     texts += [("topic4_4 topic4_5 twice", None), ("topic4_4 topic4_5 twice", 4), ("topic4_4 topic4_5 twice", 0)]
     ids = draw.sample(range(-50, 5000), len(texts))
     return [(context_id, *text) for context_id, text in zip(ids, texts, strict=True)]

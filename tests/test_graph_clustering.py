@@ -14,6 +14,7 @@ from tests.support.compare import run_sql
 from tests.support.laws import assert_good_communities, assert_good_cut, frame
 from tests.support.tables import settings
 
+EDGES = "src bigint, dst bigint, weight double"
 TWO_TRIANGLES = [(a, b, 1.0) for a, b in [(1, 2), (2, 3), (1, 3), (3, 4), (4, 5), (5, 6), (4, 6)]]
 
 
@@ -75,18 +76,18 @@ def test_enough_islands_are_dealt_out_whole(spark, tables):
 
 
 def test_each_island_gives_a_zero_eigenvalue(spark):
-    edges = local_table(spark, cliques(3, 5), "src bigint, dst bigint, weight double")
+    edges = local_table(spark, cliques(3, 5), EDGES)
     assert laplacian_spectrum(edges, 5).eigenvalues == pytest.approx([0, 0, 0, 1.25, 1.25], abs=1e-6)
 
 
 def test_a_star_has_one_eigenvalue_many_times(spark):
-    edges = local_table(spark, [(0, leaf, 1.0) for leaf in range(1, 300)], "src bigint, dst bigint, weight double")
+    edges = local_table(spark, [(0, leaf, 1.0) for leaf in range(1, 300)], EDGES)
     assert laplacian_spectrum(edges, 10).eigenvalues == pytest.approx([0] + [1] * 9, abs=1e-3)
 
 
 def test_a_graph_too_large_to_broadcast_gives_the_same_eigenvalues(spark, sample_dir):
     edges = dense.saved_edges(sample_dir)
-    table = local_table(spark, [(*pair, weight) for pair, weight in edges.items()], "src bigint, dst bigint, weight double")
+    table = local_table(spark, [(*pair, weight) for pair, weight in edges.items()], EDGES)
     with settings(spark, {BROADCAST_BYTES.setting: 0, BLOCK_ROWS.setting: 64, TASK_ARCS.setting: 400}):
         found = laplacian_spectrum(table, 8, tolerance=0.01).eigenvalues
     assert found == pytest.approx(np.linalg.eigvalsh(dense.laplacian(edges)[2])[:8], abs=1e-3)

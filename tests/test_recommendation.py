@@ -1,3 +1,5 @@
+import json
+
 import pytest
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
@@ -46,10 +48,12 @@ def test_cohorts_give_the_same_lists_as_pairs(spark, awkward_baskets, holders, t
 
 
 def test_depths_are_cut_in_double_precision_and_short_lists_are_not_punished(spark):
-    owners = local_table(spark, [(1, 0, "a", 90), (2, 0, "b", 3)], "basket long, cluster_id long, user_id string, n_test int")
+    users = [(1, 0, "a", 90), (2, 0, "b", 3)]
+    owners = local_table(spark, users, "basket long, cluster_id long, user_id string, n_test int")
     test = local_table(spark, [(1, 63, 90), (2, 1, 3)], "basket long, item long, n_test int")
     ranks = [(1, rank, rank) for rank in range(1, 91)] + [(2, 1, 1), (2, 2, 2)]
-    scored = frame(metrics.user_metrics(local_table(spark, ranks, "basket long, item long, rank int"), test, owners), "p")
+    lists = local_table(spark, ranks, "basket long, item long, rank int")
+    scored = frame(metrics.user_metrics(lists, test, owners), "p")
 
     long, short = (scored[scored.user_id == user] for user in "ab")
     assert (list(long.n_returned), list(long.hits)) == ([9, 27, 45, 62, 90], [0, 0, 0, 0, 1])
@@ -105,8 +109,8 @@ def test_refreshing_the_rule_store_again_adds_nothing(spark, sample_dir, tmp_pat
     assert_same_table(rules.rule_store_refresh(spark, sample_dir, tmp_path).toArrow(), merged)
     assert read_rules(store, cluster_id=0).count() == merged["cluster_id"].to_pylist().count(0) > 0
 
-    exported = store.read("rules_csv", format="csv", **CSV_OPTIONS).selectExpr("from_json(antecedents, 'array<string>')")
-    assert sorted(row[0] for row in exported.collect()) == sorted(merged["antecedents"].to_pylist())
+    exported = store.read("rules_csv", format="csv", **CSV_OPTIONS).collect()
+    assert sorted(json.loads(row.antecedents) for row in exported) == sorted(merged["antecedents"].to_pylist())
 
 
 def test_untidy_rule_columns_are_understood(spark, tmp_path):
@@ -116,15 +120,16 @@ def test_untidy_rule_columns_are_understood(spark, tmp_path):
 
 
 def test_an_evaluation_writes_its_reports_once(spark, awkward_dir, empty_dir, tmp_path):
-    store = Store(spark, tmp_path / "hybrid")
+    store = Store(spark, tmp_path / "evaluation_cluster_id/hybrid")
     scores = evaluation.hybrid_evaluation(spark, awkward_dir, tmp_path).toArrow()
     assert {row.n_clusters for row in read_tiers(store).where("tier = 'top_all'").collect()} == {3}
-    assert all(row.avg_lift == round(row.avg_lift, 4) for row in store.read("rule_activation_stats", format="json").collect())
+    statistics = store.read("rule_activation_stats", format="json").collect()
+    assert statistics and all(row.avg_lift == round(row.avg_lift, 4) for row in statistics)
     assert_same_table(evaluation.hybrid_evaluation(spark, empty_dir, tmp_path).toArrow(), scores)
 
 
 def test_a_stopped_comparison_evaluates_only_what_is_unfinished(spark, awkward_dir, tmp_path):
-    store = Store(spark, tmp_path)
+    store = Store(spark, tmp_path / "evaluation_cluster_id")
     comparison = evaluation.hybrid_vs_cf_study(spark, awkward_dir, tmp_path).toArrow()
     interrupt(store.path("hybrid/scores"))
 
@@ -139,7 +144,8 @@ def test_any_labelled_table_can_be_judged_on_its_contextual_rows(spark, awkward_
     labelled = clustered_entries(spark, awkward_dir).withColumn("is_contextual", F.col("cluster_id") != 0)
     labelled.withColumnRenamed("cluster_id", "my_run").write.parquet(path)
 
-    scores = evaluation.cf_evaluation(spark, awkward_dir, path=path, label_column="my_run")
+    evaluation.cf_evaluation(spark, awkward_dir, tmp_path)
+    scores = evaluation.cf_evaluation(spark, awkward_dir, tmp_path, path, label_column="my_run")
     assert {row.cluster_id for row in scores.collect()} == {1, 3}
     with pytest.raises(InputError, match="other_run"):
         evaluation.cf_evaluation(spark, awkward_dir, path=path, label_column="other_run")

@@ -148,14 +148,15 @@ def sum_arrays(
 ) -> Iterator[np.ndarray]:
     """The ``sum_cells`` of arrays of the given ``shapes``, made dense one array at a time."""
     pieces = sum_cells(table, contribute, sum(map(math.prod, shapes)), n_chunks)
-    for slot, shape in enumerate(shapes):
-        yield assemble((piece for piece in pieces if piece.slot == slot), shape)
+    return (assemble(pieces, slot, shape) for slot, shape in enumerate(shapes))
 
 
-def assemble(pieces: Iterable[Piece], shape: tuple) -> np.ndarray:
+def assemble(pieces: Iterable[Piece], slot: int, shape: tuple) -> np.ndarray:
+    """The array in one slot."""
     total = np.zeros(math.prod(shape))
     for piece in pieces:
-        total[piece.cells] += piece.values
+        if piece.slot == slot:
+            total[piece.cells] += piece.values
     return total.reshape(shape)
 
 

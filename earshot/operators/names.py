@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.text import join_in_order, normalize_name, words
 from earshot.operators.joins import lookup
-from earshot.runtime import local_table, materialize
+from earshot.runtime import checkpoint, local_table
 
 # Genres: a playlist named after one describes its music, not a listening context.
 GENRES = (
@@ -106,7 +106,7 @@ def flag_contextual(names: DataFrame, known: DataFrame, entities: DataFrame, wor
         .groupBy("playlistname")
         .agg(F.expr("min_by(descriptive, struct(start, -length(phrase))) AS descriptive"))
     )
-    known = materialize(known.selectExpr("name AS homogenized_playlist", "true AS is_known"))
+    known = checkpoint(known.selectExpr("name AS homogenized_playlist", "true AS is_known"))
     reason = """CASE WHEN homogenized_playlist = '' THEN 'empty' WHEN is_known THEN 'known'
                      WHEN descriptive THEN 'rescued' WHEN NOT descriptive THEN 'entity' ELSE 'plain' END"""
     return (
@@ -147,7 +147,7 @@ def expansions(names: DataFrame, relations: DataFrame) -> DataFrame:
 
 def expand(names: DataFrame, relations: DataFrame) -> DataFrame:
     """Add ``expanded_features``. A name that is no context inherits those of a contextual name with the same words."""
-    expanded = materialize(expansions(names, relations).drop("n_phrases"))
+    expanded = checkpoint(expansions(names, relations).drop("n_phrases"))
     return lookup(names, expanded, ["filtered_playlist"], "left").select(*names.columns, "expanded_features")
 
 

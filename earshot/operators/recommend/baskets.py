@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.draws import SEED, draw_order
+from earshot.operators.joins import lookup
 from earshot.operators.windows import group_bound, rank_within, top_within, with_totals
-from earshot.runtime import materialize
+from earshot.runtime import checkpoint, materialize
 from earshot.sources.tables import require_columns
 
 OWNER = ("cluster_id", "user_id")
@@ -39,9 +40,20 @@ def holdout_split(labelled: DataFrame, seed: int = SEED) -> DataFrame:
 
 def draw_users(labelled: DataFrame, n: int = SAMPLED_USERS, min_users: int = MIN_USERS, seed: int = SEED) -> DataFrame:
     """``cluster_id, user_id, draw_no, n_users``: up to ``n`` users of each cluster large enough to evaluate."""
-    owners = materialize(holdings(labelled).groupBy(*OWNER).count().where(f"count >= {MIN_TRACKS}").select(*OWNER))
-    large = owners.groupBy("cluster_id").agg(F.count("*").alias("n_users")).where(f"n_users >= {min_users}")
-    return _draw(owners, n, seed).join(large, "cluster_id")
+    sizes = materialize(_basket_sizes(holdings(labelled)))
+    large = _large_clusters(sizes, min_users).select("cluster_id", "n_users")
+    return _draw(sizes.select(*OWNER), n, seed).join(large, "cluster_id")
+
+
+def _basket_sizes(held: DataFrame) -> DataFrame:
+    return held.groupBy(*OWNER).agg(F.count("*").alias("n_tracks")).where(f"n_tracks >= {MIN_TRACKS}")
+
+
+def _large_clusters(basket_sizes: DataFrame, min_users: int) -> DataFrame:
+    clusters = basket_sizes.groupBy("cluster_id").agg(
+        F.count("*").alias("n_users"), F.sum("n_tracks").alias("n_rows"), F.max("n_tracks").alias("most_tracks")
+    )
+    return clusters.where(f"n_users >= {min_users}")
 
 
 def _draw(owners: DataFrame, n: int, seed: int) -> DataFrame:
@@ -54,7 +66,8 @@ class Baskets:
 
     ``basket`` stands for a cluster and user, ``item`` for a cluster and track. Items order like their
     track names, so lists can be joined, summed and ranked on numbers and named only at the end.
-    ``size`` counts a basket's training tracks and ``holders`` the baskets that train on an item.
+    ``size`` counts a basket's training tracks, ``holders`` the baskets that train on an item and
+    ``holder_tracks`` their summed sizes. ``largest_cluster`` counts rows, and so bounds any list's length.
     """
 
     rows: DataFrame
@@ -65,22 +78,25 @@ class Baskets:
         """Build baskets from labelled entries. Without ``hold_out`` every track is a training track."""
         ordered = holdings(labelled).orderBy(*TRACK, "user_id")
         held = materialize(ordered.withColumn("row_id", F.monotonically_increasing_id()))
-        largest = group_bound(held, ["cluster_id"])
+        clusters = checkpoint(_large_clusters(_basket_sizes(held), min_users))
+        bounds = clusters.selectExpr("count(*)", "max(n_users)", "max(n_rows)", "max(most_tracks)").first()
+        n_clusters, most_users, largest_cluster, most_tracks = (bound or 0 for bound in bounds)
+
+        gated = lookup(held, clusters.select("cluster_id", "n_users"), ["cluster_id"], dimension_rows=n_clusters)
         split = (
-            _shuffled(held, seed, group_bound(held, OWNER, largest), basket=F.min("row_id"))
+            _shuffled(gated, seed, most_tracks, basket=F.min("row_id"))
             .withColumn("size", F.expr("2 * n_tracks DIV 3" if hold_out else "n_tracks"))
             .selectExpr("*", "position <= size AS is_train", "CAST(n_tracks - size AS INT) AS n_test")
         )
-        gated = with_totals(split, ["cluster_id"], largest, n_users=F.expr("count_if(position = 1)"))
         rows = with_totals(
-            gated.where(f"n_users >= {min_users}"),
+            split,
             TRACK,
-            group_bound(held, TRACK, largest),
+            group_bound(held, TRACK, most_users),
             item=F.min("row_id"),
             holders=F.count_if("is_train"),
             holder_tracks=F.sum(F.expr("IF(is_train, size, 0)")),
         )
-        return cls(materialize(rows), largest)
+        return cls(materialize(rows), largest_cluster)
 
     @property
     def train(self) -> DataFrame:

@@ -17,7 +17,7 @@ from earshot.limits import GIANT_TRACKS, POPULAR_HOLDERS
 from earshot.operators.joins import lookup, stack
 from earshot.operators.recommend.baskets import Baskets
 from earshot.operators.recommend.offers import basket_stock, bundle, by_score, own_weights, tally
-from earshot.operators.recommend.similarity import JACCARD, Workload, overlaps
+from earshot.operators.recommend.similarity import JACCARD, overlaps
 from earshot.operators.windows import top_within, with_totals
 from earshot.runtime import materialize
 
@@ -25,17 +25,17 @@ from earshot.runtime import materialize
 HITS_PER_CLUSTER = 6
 
 
-def recommend_by_cohort(baskets: Baskets, seekers: DataFrame, workload: Workload) -> DataFrame:
+def recommend_by_cohort(baskets: Baskets, seekers: DataFrame) -> DataFrame:
     """``basket, item, rank, score, list_length`` down to the ``depth`` of each of the ``seekers``."""
     train = _mark_hits(baskets)
     crowds = _crowds(train, baskets.largest_cluster)
-    corrections = materialize(_corrections(train, crowds, seekers, workload))
+    corrections = materialize(_corrections(train, crowds, seekers))
     is_giant = F.col("source_size") > GIANT_TRACKS.of(train)
     members = _cohort_members(seekers, crowds, corrections.where(is_giant), baskets.largest_cluster)
     common = _common_lists(train, crowds, members, baskets.largest_cluster)
 
     weights = materialize(corrections.where(~is_giant).unionByName(own_weights(seekers)))
-    personal = tally(weights, bundle(basket_stock(train)), _offer_count(weights), baskets.largest_cluster)
+    personal = tally(weights, bundle(basket_stock(train)), _total(weights, "source_size"), baskets.largest_cluster)
     # Of the first depth + size common tracks, at least depth are not the basket's own.
     places = members.selectExpr("basket", "depth", "cohort", "explode(sequence(1, int(depth + size))) AS rank")
     heads = lookup(places, common.select("cohort", "rank", "item"), ["cohort", "rank"])
@@ -62,8 +62,8 @@ def recommend_by_cohort(baskets: Baskets, seekers: DataFrame, workload: Workload
     return by_score(counted.where("score > 0"), baskets.largest_cluster).where("rank <= depth").drop("depth")
 
 
-def _offer_count(weights: DataFrame) -> float:
-    return weights.selectExpr("sum(double(source_size))").first()[0] or 0
+def _total(table: DataFrame, column: str) -> float:
+    return table.selectExpr(f"sum(double({column}))").first()[0] or 0
 
 
 def _mark_hits(baskets: Baskets) -> DataFrame:
@@ -80,12 +80,11 @@ def _crowds(train: DataFrame, at_most: int) -> DataFrame:
     return materialize(led.selectExpr("basket", "size", "hits", "-1 - leader AS crowd"))
 
 
-def _corrections(train: DataFrame, crowds: DataFrame, seekers: DataFrame, workload: Workload) -> DataFrame:
+def _corrections(train: DataFrame, crowds: DataFrame, seekers: DataFrame) -> DataFrame:
     """For neighbours through an ordinary track, the part of their similarity that their crowds do not explain."""
     ordinary = train.where("holders > 1 AND NOT is_hit").drop("is_hit")
-    matches = min(workload.matches, ordinary.selectExpr("sum(double(holders))").first()[0] or 0)
     return (
-        overlaps(ordinary.join(seekers.select("basket", "depth"), "basket"), ordinary, matches)
+        overlaps(ordinary.join(seekers.select("basket", "depth"), "basket"), ordinary, _total(ordinary, "holders"))
         .where("basket != neighbor")
         .join(crowds.select("basket", "hits"), "basket", "left")
         .join(crowds.selectExpr("basket AS neighbor", "hits AS neighbor_hits"), "neighbor", "left")
@@ -123,7 +122,7 @@ def _common_lists(train: DataFrame, crowds: DataFrame, members: DataFrame, at_mo
     crowd_hits = crowds.where("crowd = -1 - basket").selectExpr("crowd AS basket", "size", "explode(hits) AS item")
     crowd_hits = materialize(with_totals(crowd_hits, ["item"], at_most, holders=F.count("*")))
     between_crowds = (
-        overlaps(crowd_hits, crowd_hits, crowd_hits.selectExpr("sum(double(holders))").first()[0] or 0)
+        overlaps(crowd_hits, crowd_hits, _total(crowd_hits, "holders"))
         .selectExpr("basket AS crowd", "neighbor AS source", f"{JACCARD} AS weight")
         .join(crowd_stock.select("source", "source_size").distinct(), "source")
     )
@@ -136,6 +135,6 @@ def _common_lists(train: DataFrame, crowds: DataFrame, members: DataFrame, at_mo
     stock = crowd_stock.unionByName(basket_stock(train.where(F.col("size") > GIANT_TRACKS.of(train))))
     lists = stack(
         by_score(with_totals(scores, ["basket"], bound, list_length=F.count("*")), bound)
-        for scores, bound in tally(weights, bundle(stock), _offer_count(weights), at_most)
+        for scores, bound in tally(weights, bundle(stock), _total(weights, "source_size"), at_most)
     )
     return materialize(lists.selectExpr("basket AS cohort", "item", "score", "rank", "list_length"))

@@ -26,7 +26,7 @@ def recommend(baskets: Baskets, depth: int | str = UNCUT, targets: DataFrame | N
     workload = Workload.of(baskets.train)
     skewed = workload.most_holders > POPULAR_HOLDERS.of(seekers) or workload.most_tracks > GIANT_TRACKS.of(seekers)
     if skewed and depth != UNCUT:
-        return recommend_by_cohort(baskets, seekers, workload)
+        return recommend_by_cohort(baskets, seekers)
 
     train = baskets.train.selectExpr("basket", "size", f"{depth} AS depth", "item", "holders")
     shared_tracks = train.where("holders > 1")
@@ -37,15 +37,16 @@ def recommend(baskets: Baskets, depth: int | str = UNCUT, targets: DataFrame | N
         .selectExpr("basket", "depth", "neighbor AS source", "neighbor_size AS source_size", f"{JACCARD} AS weight")
         .unionByName(own_weights(seekers))
     )
+    most_offers = min(workload.most_offers, baskets.largest_cluster)
     lists = stack(
         by_score(with_totals(scores.where("score > 0"), ["basket"], bound, list_length=F.count("*")), bound)
-        for scores, bound in tally(weights, bundle(basket_stock(train)), workload.offers, baskets.largest_cluster)
+        for scores, bound in tally(weights, bundle(basket_stock(train)), workload.offers, most_offers)
     )
     return lists.where("rank <= depth").drop("depth")
 
 
 def recommend_approximately(
-    baskets: Baskets, n: int = 10, few_holders: int = 32, n_neighbors: int = 64, n_offered: int = 200
+    baskets: Baskets, n: int = 10, few_holders: int = 16, n_neighbors: int = 16, n_offered: int = 50
 ) -> DataFrame:
     """Nearly the best ``n`` tracks per basket, as ``basket, item, rank, score``, in time linear in the baskets.
 

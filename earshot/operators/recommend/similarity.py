@@ -20,12 +20,18 @@ class Workload:
 
     matches: float
     offers: float
+    most_offers: float
     most_holders: int
     most_tracks: int
 
     @classmethod
     def of(cls, train: DataFrame) -> "Workload":
-        figures = train.selectExpr("sum(double(holders))", "sum(double(holder_tracks))", "max(holders)", "max(size)")
+        per_basket = train.groupBy("basket", "size").agg(
+            F.expr("sum(double(holders)) AS matches"),
+            F.expr("sum(double(holder_tracks - size)) + size AS offers"),
+            F.max("holders").alias("holders"),
+        )
+        figures = per_basket.selectExpr("sum(matches)", "sum(offers)", "max(offers)", "max(holders)", "max(size)")
         return cls(*(figure or 0 for figure in figures.first()))
 
 

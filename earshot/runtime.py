@@ -1,7 +1,9 @@
 """Sessions, the shared scratch folder, and ways to cut lineage that survive a lost executor."""
 
 import math
+import pickle
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +21,8 @@ from earshot.errors import InputError
 T = TypeVar("T")
 R = TypeVar("R")
 
+CONCURRENT_THREAD = "earshot-job"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -95,7 +99,7 @@ def task_count(frame: DataFrame, work: float, least: float, most: float) -> int:
 
 def concurrently(spark: SparkSession, job: Callable[[T], R], arguments: Iterable[T], at_once: int = 4) -> list[R]:
     """Run independent Spark jobs side by side, so that one fills the cores another leaves idle."""
-    with ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(at_once, thread_name_prefix=CONCURRENT_THREAD) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), argument) for argument in arguments]
         return [future.result() for future in futures]
 
@@ -103,3 +107,18 @@ def concurrently(spark: SparkSession, job: Callable[[T], R], arguments: Iterable
 def together(spark: SparkSession, *steps: Callable[[], R]) -> list[R]:
     """Run a few different steps ``concurrently`` and return their results in order."""
     return concurrently(spark, lambda step: step(), steps)
+
+
+def dense_step(spark: SparkSession, work: Callable[[], R]) -> R:
+    """Do some dense algebra on model-sized matrices, between two Spark jobs.
+
+    NumPy spreads it over all cores and slows down tenfold if they are busy. So when other jobs run
+    ``concurrently``, it is handed to Spark as a task and gets one core of its own.
+    """
+    if not threading.current_thread().name.startswith(CONCURRENT_THREAD):
+        return work()
+
+    def in_task(batches):
+        return (pa.record_batch({"result": [pickle.dumps(work())]}) for _ in batches)
+
+    return pickle.loads(spark.range(1, numPartitions=1).mapInArrow(in_task, "result binary").toArrow()[0][0].as_py())

@@ -40,6 +40,11 @@ def test_a_checkerboard_is_recovered(spark):
     assert dense.partition(result.cluster_id[result.is_term]) == dense.partition(columns)
 
 
+def test_rare_terms_do_not_collapse_the_biclusters_of_a_sparse_matrix(spark, medium_dir):
+    contexts = frame(spectral_biclusters(spark, medium_dir).where("side = 'context'"), "member")
+    assert contexts.cluster_id.value_counts(normalize=True).max() < 0.25
+
+
 @pytest.mark.parametrize("job", [spectral_coclusters, spectral_biclusters])
 def test_every_context_and_term_is_labelled_and_copies_agree(spark, awkward_dir, job):
     ids, terms, matrix, _ = dense.archive_matrix(awkward_dir)

@@ -135,7 +135,7 @@ def sum_cells(table: DataFrame, contribute: Contribution, n_cells: int, n_chunks
     pieces = map_chunks(table, cut, schema)
     while n_chunks > 1 and n_chunks * max(n_cells, PIECE_CELLS // FAN_IN) > 4 * PIECE_CELLS:
         n_chunks = math.ceil(n_chunks / FAN_IN)
-        branches = pieces.withColumn("branch", F.expr(f"pmod(xxhash64(sums), {n_chunks})"))
+        branches = pieces.withColumn("branch", F.spark_partition_id() % n_chunks)
         pieces = branches.groupBy("slot", "piece", "branch").applyInArrow(combine, schema)
     return [
         Piece(slot, np.frombuffer(cells, np.int32) + piece * PIECE_CELLS, np.frombuffer(sums))

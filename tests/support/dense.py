@@ -82,13 +82,17 @@ def best_kmeans_cost(points: np.ndarray, k: int, starts: int = 10) -> float:
     return min(costs)
 
 
-def ward(points: np.ndarray, k: int) -> np.ndarray:
-    """Merge the cheapest pair of groups until ``k`` are left."""
+def ward(points: np.ndarray, k: int, on_ties: np.ndarray | None = None) -> np.ndarray:
+    """Merge the cheapest pair of groups until ``k`` are left.
+
+    Among pairs of exactly equal cost, one whose points agree in ``on_ties`` goes first; NaN agrees with all.
+    """
+    reluctance = 0 if on_ties is None else 1e-12 * (np.abs(on_ties - on_ties[:, None]) > 0)
     means, sizes, labels = points.copy(), np.ones(len(points)), np.arange(len(points))
     costs = square_distances(means, means) / 2
     np.fill_diagonal(costs, np.inf)
     for _ in range(len(points) - k):
-        a, b = np.unravel_index(costs.argmin(), costs.shape)
+        a, b = np.unravel_index((costs + reluctance).argmin(), costs.shape)
         means[a] = (sizes[a] * means[a] + sizes[b] * means[b]) / (sizes[a] + sizes[b])
         sizes[a] += sizes[b]
         labels[labels == b] = a

@@ -28,7 +28,7 @@ def assert_good_kmeans(points: np.ndarray, labels, k: int, settled: float = 0.98
 
 
 def assert_birch(points: np.ndarray, result: pd.DataFrame, threshold: float, k: int) -> None:
-    """Sub-clusters are narrow, the nearest mean is right, and the groups are as cheap as Ward's."""
+    """Sub-clusters are narrow, the nearest mean is right, and the groups are Ward's."""
     means, groups = dense.group_means(points, result.subcluster_id)
     distances = dense.square_distances(points, means)
     own = distances[np.arange(len(points)), groups]
@@ -39,7 +39,9 @@ def assert_birch(points: np.ndarray, result: pd.DataFrame, threshold: float, k:
     assert np.allclose(distances[np.arange(len(points)), nearest], distances.min(axis=1), atol=2e-9)
 
     assert set(result.cluster_id) <= set(range(k))
-    assert dense.partition(result.cluster_id) == dense.partition(dense.ward(means, k)[nearest])
+    returned = np.full(len(means), np.nan)
+    returned[nearest] = result.cluster_id
+    assert dense.partition(result.cluster_id) == dense.partition(dense.ward(means, k, on_ties=returned)[nearest])
     assert_equal_vectors_agree(points, result.cluster_id)
 
 

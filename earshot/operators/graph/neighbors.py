@@ -99,7 +99,7 @@ class _Search:
 
     def best(self, candidates: DataFrame) -> DataFrame:
         """Merge candidate arcs into ranked lists. A pair met more than once keeps its greatest figure."""
-        merged = candidates.groupBy("src", "dst").agg(F.max("similarity").alias("similarity"))
+        merged = candidates.repartition("src").groupBy("src", "dst").agg(F.max("similarity").alias("similarity"))
         ranked = top_within(merged.withColumn("key", rank_key("similarity")), ["src"], [F.desc("key"), "dst"], self.k)
         return ranked.select("src", "dst", "rank", "similarity")
 

@@ -30,14 +30,15 @@ def chebyshev_steps(low: float, cut: float, top: float, gain: float, max_degree:
 
 
 def apply_steps(multiply: Callable[[np.ndarray], np.ndarray], block: np.ndarray, steps: Sequence[Step]) -> np.ndarray:
-    previous = block
+    """Multiply a block by the polynomial. Buffers are reused, since fresh memory costs as much as the arithmetic."""
+    current, previous = block.copy(), np.zeros_like(block)
     for a, b, c in steps:
-        following = multiply(block)
-        following *= a
-        following += b * block
-        following += c * previous
-        previous, block = block, following
-    return block
+        image = multiply(current)
+        previous *= c
+        previous += np.multiply(image, a, out=image)
+        previous += np.multiply(current, b, out=image)
+        previous, current = current, previous
+    return current
 
 
 def rayleigh_ritz(overlap: np.ndarray, projected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

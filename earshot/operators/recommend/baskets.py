@@ -72,6 +72,7 @@ class Baskets:
 
     rows: DataFrame
     largest_cluster: int
+    largest_basket: int
 
     @classmethod
     def of(cls, labelled: DataFrame, hold_out: bool = True, min_users: int = MIN_USERS, seed: int = SEED) -> "Baskets":
@@ -96,7 +97,7 @@ class Baskets:
             holders=F.count_if("is_train"),
             holder_tracks=F.sum(F.expr("IF(is_train, size, 0)")),
         )
-        return cls(materialize(rows), largest_cluster)
+        return cls(materialize(rows), largest_cluster, most_tracks)
 
     @property
     def train(self) -> DataFrame:

@@ -16,50 +16,35 @@ from pyspark.sql import functions as F
 from earshot.limits import GIANT_TRACKS, POPULAR_HOLDERS
 from earshot.operators.joins import lookup, stack
 from earshot.operators.recommend.baskets import Baskets
-from earshot.operators.recommend.offers import basket_stock, bundle, by_score, own_weights, tally
+from earshot.operators.recommend.offers import basket_stock, by_score, own_weights, ranked_lists, tally
 from earshot.operators.recommend.similarity import JACCARD, overlaps
 from earshot.operators.windows import top_within, with_totals
 from earshot.runtime import materialize
 
-# Crowds multiply with every hit, so only a cluster's biggest count as hits. The others go pair by pair.
+# Cohorts multiply with every hit and giant, so only a cluster's biggest count. The others go pair by pair.
 HITS_PER_CLUSTER = 6
+GIANTS_PER_CLUSTER = 3
 
 
 def recommend_by_cohort(baskets: Baskets, seekers: DataFrame) -> DataFrame:
     """``basket, item, rank, score, list_length`` down to the ``depth`` of each of the ``seekers``."""
-    train = _mark_hits(baskets)
-    crowds = _crowds(train, baskets.largest_cluster)
-    corrections = materialize(_corrections(train, crowds, seekers))
-    is_giant = F.col("source_size") > GIANT_TRACKS.of(train)
-    members = _cohort_members(seekers, crowds, corrections.where(is_giant), baskets.largest_cluster)
-    common = _common_lists(train, crowds, members, baskets.largest_cluster)
-
-    weights = materialize(corrections.where(~is_giant).unionByName(own_weights(seekers)))
-    personal = tally(weights, bundle(basket_stock(train)), _total(weights, "source_size"), baskets.largest_cluster)
-    # Of the first depth + size common tracks, at least depth are not the basket's own.
-    places = members.selectExpr("basket", "depth", "cohort", "explode(sequence(1, int(depth + size))) AS rank")
-    heads = lookup(places, common.select("cohort", "rank", "item"), ["cohort", "rank"])
-    candidates = materialize(
-        stack([*(scores for scores, _ in personal), heads.selectExpr("basket", "depth", "item", "0D AS score")])
-        .groupBy("basket", "depth", "item")
-        .agg(F.sum("score").alias("correction"))
-        .join(members.select("basket", "size", "cohort"), "basket")
-    )
-    scored = lookup(candidates, common.drop("rank"), ["cohort", "item"], "left")
-    counted = with_totals(
-        scored,
-        ["basket"],
-        baskets.largest_cluster,
-        in_common=F.max("list_length"),
-        beyond_common=F.expr("count_if(score IS NULL)"),
-    ).selectExpr(
-        "basket",
-        "depth",
-        "item",
-        "correction + coalesce(score, 0) AS score",
-        "coalesce(in_common, 0) + beyond_common - size AS list_length",
-    )
-    return by_score(counted.where("score > 0"), baskets.largest_cluster).where("rank <= depth").drop("depth")
+    train, at_most = _mark_hits(baskets), baskets.largest_cluster
+    crowds, giants = _crowds(train, at_most), _giants(baskets)
+    weights = _corrections(train, crowds, seekers).join(giants, "source", "left")
+    weights = materialize(stack([weights, own_weights(seekers)]).fillna({"is_giant": False}))
+    members = _cohort_members(seekers, crowds, weights.where("is_giant"), at_most)
+
+    # Baskets that meet neither a hit nor a giant have nothing in common to correct.
+    personal = weights.where("NOT is_giant").drop("is_giant")
+    inside, outside = (personal.join(members, "basket", how) for how in ("left_semi", "left_anti"))
+    stock = basket_stock(train)
+    common = _common_lists(train, crowds, members, stock.join(giants, "source", "left_semi"), at_most)
+    corrections = stack(scores for scores, _ in tally(inside, stock, _total(inside, "source_size"), at_most))
+    lists = [
+        ranked_lists(outside, stock, _total(outside, "source_size"), at_most),
+        _corrected_lists(members, common, corrections, at_most),
+    ]
+    return stack(lists).where("rank <= depth").drop("depth")
 
 
 def _total(table: DataFrame, column: str) -> float:
@@ -69,10 +54,16 @@ def _total(table: DataFrame, column: str) -> float:
 def _mark_hits(baskets: Baskets) -> DataFrame:
     much_held = baskets.rows.where(f"row_id = item AND holders > {POPULAR_HOLDERS.of(baskets.rows)}")
     hits = top_within(much_held, ["cluster_id"], [F.desc("holders"), "item"], HITS_PER_CLUSTER)
-    marked = baskets.train.join(materialize(hits.select("item", "rank")), "item", "left")
+    marked = lookup(baskets.train, materialize(hits.select("item", "rank")), ["item"], "left")
     return materialize(marked.selectExpr("basket", "size", "item", "holders", "rank IS NOT NULL AS is_hit"))
 
 
+def _giants(baskets: Baskets) -> DataFrame:
+    large = baskets.owners.where(f"size > {GIANT_TRACKS.of(baskets.rows)}")
+    largest = top_within(large, ["cluster_id"], [F.desc("size"), "basket"], GIANTS_PER_CLUSTER)
+    return materialize(largest.selectExpr("basket AS source", "true AS is_giant"))
+
+
 def _crowds(train: DataFrame, at_most: int) -> DataFrame:
     """``basket, size, hits, crowd`` for the baskets that hold a hit. Crowd ids are negative, unlike basket ids."""
     held = train.where("is_hit").groupBy("basket", "size").agg(F.expr("sort_array(collect_list(item)) AS hits"))
@@ -100,25 +91,29 @@ def _corrections(train: DataFrame, crowds: DataFrame, seekers: DataFrame) -> Dat
 
 
 def _cohort_members(seekers: DataFrame, crowds: DataFrame, giant_weights: DataFrame, at_most: int) -> DataFrame:
-    """``basket, size, depth, crowd, giants, cohort``. A basket with neither crowd nor giants is its own cohort."""
+    """``basket, size, depth, crowd, giants, cohort`` for the seekers that hold a hit or neighbour a giant."""
     giants = giant_weights.groupBy("basket").agg(
         F.expr("sort_array(collect_list(struct(source, source_size, weight))) AS giants")
     )
     described = (
-        seekers.select("basket", "size", "depth")
-        .join(crowds.select("basket", "crowd"), "basket", "left")
+        seekers.join(crowds.select("basket", "crowd"), "basket", "left")
         .join(giants, "basket", "left")
-        .withColumn("likeness", F.expr("to_json(struct(crowd, giants, nvl2(crowd, NULL, nvl2(giants, NULL, basket))))"))
+        .where("crowd IS NOT NULL OR giants IS NOT NULL")
+        .withColumn("likeness", F.expr("to_json(struct(crowd, giants))"))
     )
     return materialize(with_totals(described, ["likeness"], at_most, cohort=F.min("basket")).drop("likeness"))
 
 
-def _common_lists(train: DataFrame, crowds: DataFrame, members: DataFrame, at_most: int) -> DataFrame:
+def _common_lists(
+    train: DataFrame, crowds: DataFrame, members: DataFrame, giant_stock: DataFrame, at_most: int
+) -> DataFrame:
     """``cohort, item, score, rank, list_length``: what crowds and giants offer to every basket of a cohort."""
-    crowd_stock = train.join(crowds.select("basket", "crowd"), "basket").groupBy(F.col("crowd").alias("source"), "item")
-    crowd_stock = materialize(
-        with_totals(crowd_stock.agg(F.count("*").alias("copies")), ["source"], at_most, source_size=F.count("*"))
+    crowd_stock = (
+        train.join(crowds.selectExpr("basket", "crowd AS source"), "basket")
+        .groupBy("source", "item")
+        .agg(F.expr("double(count(*)) AS strength"))
     )
+    crowd_stock = materialize(with_totals(crowd_stock, ["source"], at_most, source_size=F.count("*")))
     crowd_hits = crowds.where("crowd = -1 - basket").selectExpr("crowd AS basket", "size", "explode(hits) AS item")
     crowd_hits = materialize(with_totals(crowd_hits, ["item"], at_most, holders=F.count("*")))
     between_crowds = (
@@ -132,9 +127,32 @@ def _common_lists(train: DataFrame, crowds: DataFrame, members: DataFrame, at_mo
         .select("basket", "depth", "source", "source_size", "weight")
         .unionByName(cohorts.select("basket", "depth", F.inline("giants")))
     )
-    stock = crowd_stock.unionByName(basket_stock(train.where(F.col("size") > GIANT_TRACKS.of(train))))
-    lists = stack(
-        by_score(with_totals(scores, ["basket"], bound, list_length=F.count("*")), bound)
-        for scores, bound in tally(weights, bundle(stock), _total(weights, "source_size"), at_most)
-    )
+    lists = ranked_lists(weights, crowd_stock.unionByName(giant_stock), _total(weights, "source_size"), at_most)
     return materialize(lists.selectExpr("basket AS cohort", "item", "score", "rank", "list_length"))
+
+
+def _corrected_lists(members: DataFrame, common: DataFrame, corrections: DataFrame, at_most: int) -> DataFrame:
+    """Rank each member's corrected tracks, which include its own, together with the head of its common list."""
+    # Of the first depth + size common tracks, at least depth are not the basket's own.
+    places = members.selectExpr("basket", "depth", "cohort", "explode(sequence(1, int(depth + size))) AS rank")
+    heads = lookup(places, common.select("cohort", "rank", "item"), ["cohort", "rank"])
+    candidates = materialize(
+        corrections.unionByName(heads.selectExpr("basket", "depth", "item", "0D AS score"))
+        .groupBy("basket", "depth", "item")
+        .agg(F.sum("score").alias("correction"))
+        .join(members.select("basket", "size", "cohort"), "basket")
+    )
+    counted = with_totals(
+        lookup(candidates, common.drop("rank"), ["cohort", "item"], "left"),
+        ["basket"],
+        at_most,
+        in_common=F.max("list_length"),
+        beyond_common=F.expr("count_if(score IS NULL)"),
+    ).selectExpr(
+        "basket",
+        "depth",
+        "item",
+        "correction + coalesce(score, 0) AS score",
+        "coalesce(in_common, 0) + beyond_common - size AS list_length",
+    )
+    return by_score(counted.where("score > 0"), at_most)

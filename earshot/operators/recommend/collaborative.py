@@ -1,17 +1,12 @@
 """User-based collaborative filtering: a track scores the summed similarity of the neighbours who have it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from earshot.functions.numbers import rank_key
 from earshot.limits import GIANT_TRACKS, POPULAR_HOLDERS
-from earshot.operators.joins import lookup, stack
 from earshot.operators.recommend.baskets import Baskets
 from earshot.operators.recommend.cohorts import recommend_by_cohort
-from earshot.operators.recommend.offers import basket_stock, bundle, by_score, own_weights, tally
+from earshot.operators.recommend.offers import basket_stock, own_weights, ranked_lists
 from earshot.operators.recommend.similarity import JACCARD, Workload, overlaps
-from earshot.operators.windows import top_within, with_totals
-from earshot.runtime import materialize, task_count
 
 UNCUT = 2**31 - 1
 
@@ -38,52 +33,4 @@ def recommend(baskets: Baskets, depth: int | str = UNCUT, targets: DataFrame | N
         .unionByName(own_weights(seekers))
     )
     most_offers = min(workload.most_offers, baskets.largest_cluster)
-    lists = stack(
-        by_score(with_totals(scores.where("score > 0"), ["basket"], bound, list_length=F.count("*")), bound)
-        for scores, bound in tally(weights, bundle(basket_stock(train)), workload.offers, most_offers)
-    )
-    return lists.where("rank <= depth").drop("depth")
-
-
-def recommend_approximately(
-    baskets: Baskets, n: int = 10, few_holders: int = 16, n_neighbors: int = 16, n_offered: int = 50
-) -> DataFrame:
-    """Nearly the best ``n`` tracks per basket, as ``basket, item, rank, score``, in time linear in the baskets.
-
-    The exact score is a sum over the user's own tracks, of what each other holder of that track
-    contributes. For a track with at most ``few_holders`` those holders are met one by one, and the
-    closest ``n_neighbors`` offer their ``n_offered`` best-known tracks. For any other track the holders
-    are summarised once, as the tracks that most often come with it.
-    """
-    train = baskets.train.select("basket", "size", "item", "holders")
-    offered = materialize(top_within(train, ["basket"], [F.desc("holders"), "item"], n_offered).drop("rank"))
-    rows = offered.count()
-    rare = train.where(f"holders BETWEEN 2 AND {few_holders}")
-    similar = overlaps(rare, rare, rows * few_holders).where("basket != neighbor").withColumn("weight", F.expr(JACCARD))
-    from_neighbors = (
-        top_within(similar, ["basket"], [F.desc("weight"), "neighbor"], n_neighbors)
-        .join(offered.selectExpr("basket AS neighbor", "item"), "neighbor")
-        .select("basket", "item", "weight")
-    )
-
-    common = train.where(f"holders > {few_holders}").selectExpr("basket", "size", "item AS seed")
-    together = (
-        common.join(offered.select("basket", "item"), "basket")
-        .groupBy("seed", "item")
-        .agg(F.count("*").alias("times"), F.expr("exp(avg(ln(size))) AS typical_size"))
-    )
-    strongest = [F.desc(F.expr("times / sqrt(typical_size)")), "item"]
-    companions = materialize(top_within(together, ["seed"], strongest, n_offered).drop("rank"))
-    from_companions = lookup(common, companions, ["seed"]).selectExpr(
-        "basket", "item", "times / (size + typical_size - 1) AS weight"
-    )
-
-    own = train.selectExpr("basket", "item", "double('-inf') AS weight")
-    scores = (
-        stack([from_neighbors, from_companions, own])
-        .repartition(task_count(train, rows * few_holders, least=50_000, most=8_000_000), "basket", "item")
-        .groupBy("basket", "item")
-        .agg(F.sum("weight").alias("score"))
-        .withColumn("score", rank_key("score", 12) / 1e12)
-    )
-    return top_within(scores.where("score > 0"), ["basket"], [F.desc("score"), "item"], n)
+    return ranked_lists(weights, basket_stock(train), workload.offers, most_offers).where("rank <= depth").drop("depth")

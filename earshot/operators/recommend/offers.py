@@ -1,6 +1,6 @@
 """Summing what weighted sources offer to each basket.
 
-A source is a neighbour's basket or a crowd of baskets. Its items travel in bundles and are unpacked only
+A source is a neighbour's basket or a summary of many. Its items travel in bundles and are unpacked only
 after the shuffle, in the task that sums and ranks them.
 """
 
@@ -10,22 +10,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.numbers import rank_key
-from earshot.operators.windows import rank_within, split_hot_groups
+from earshot.limits import GROUP_ROWS
+from earshot.operators.joins import stack
+from earshot.operators.windows import rank_within, split_hot_groups, with_totals
 from earshot.runtime import task_count
 
 BUNDLE_ITEMS = 512
 _BUNDLES = f"ceil(source_size / {BUNDLE_ITEMS})"
 
 
-def bundle(stock: DataFrame) -> DataFrame:
-    """Pack ``source, source_size, item, copies`` into rows ``source, part, copies, items`` of bounded length."""
+def _bundle(stock: DataFrame) -> DataFrame:
+    """Pack ``source, source_size, item, strength`` into rows ``source, part, items, strengths`` of bounded length.
+
+    An item counts ``strength`` times. A source whose strengths are null offers each item once.
+    """
     part = F.expr(f"pmod(xxhash64(item), {_BUNDLES}) AS part")
-    return stock.groupBy("source", "copies", part).agg(F.collect_list("item").alias("items"))
+    packed = stock.groupBy("source", part).agg(F.expr("collect_list(struct(item, strength)) AS stock"))
+    return packed.selectExpr("source", "part", "stock.item AS items", "array_compact(stock.strength) AS strengths")
 
 
 def basket_stock(train: DataFrame) -> DataFrame:
     """Each basket as a source of its own tracks."""
-    return train.selectExpr("basket AS source", "size AS source_size", "item", "1L AS copies")
+    return train.selectExpr("basket AS source", "size AS source_size", "item", "double(NULL) AS strength")
 
 
 def own_weights(seekers: DataFrame) -> DataFrame:
@@ -34,27 +40,27 @@ def own_weights(seekers: DataFrame) -> DataFrame:
 
 
 def tally(
-    weights: DataFrame, bundles: DataFrame, work: float, at_most: int | None
+    weights: DataFrame, stock: DataFrame, work: float, at_most: int | None
 ) -> Iterator[tuple[DataFrame, int | None]]:
     """Sum ``basket, depth, source, source_size, weight`` over the sources' items into ``basket, depth, item, score``.
 
     Yields tables of scores with a bound on their rows per basket. Ordinary baskets are summed in the one
     task that can then rank them; baskets with more offers than a task should take are spread by item.
     """
-    tasks = task_count(weights, work, least=50_000, most=8_000_000)
+    bundles, tasks = _bundle(stock), task_count(weights, work, least=50_000, most=8_000_000)
 
     def scores(some_weights: DataFrame, *spread_by: str) -> DataFrame:
         return (
             some_weights.withColumn("part", F.expr(f"explode(sequence(0L, {_BUNDLES} - 1))"))
             .join(bundles, ["source", "part"])
             .repartition(tasks, *spread_by)
-            .selectExpr("basket", "depth", "explode(items) AS item", "weight * copies AS weight")
+            .selectExpr("basket", "depth", "weight", "strengths", "posexplode(items) AS (place, item)")
             .groupBy("basket", "depth", "item")
-            .agg(F.sum("weight").alias("score"))
+            .agg(F.expr("sum(weight * coalesce(get(strengths, place), 1D)) AS score"))
         )
 
     ordinary, hot = split_hot_groups(weights, ["basket"], at_most, load="source_size")
-    yield scores(ordinary, "basket"), 0
+    yield scores(ordinary, "basket"), GROUP_ROWS.of(weights)
     if hot is not None:
         yield scores(hot, "basket", "source", "part"), None
 
@@ -63,3 +69,11 @@ def by_score(scores: DataFrame, at_most: int | None) -> DataFrame:
     """Rank each basket's items by falling score; scores equal to nine places go by track name."""
     keyed = scores.withColumn("key", rank_key("score"))
     return rank_within(keyed, ["basket"], [F.desc("key"), "item"], at_most=at_most).drop("key")
+
+
+def ranked_lists(weights: DataFrame, stock: DataFrame, work: float, at_most: int | None) -> DataFrame:
+    """``basket, depth, item, score, list_length, rank``: the ``tally`` of the positive scores, ranked."""
+    return stack(
+        by_score(with_totals(scores.where("score > 0"), ["basket"], bound, list_length=F.count("*")), bound)
+        for scores, bound in tally(weights, stock, work, at_most)
+    )

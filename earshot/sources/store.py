@@ -1,7 +1,7 @@
 """A job's output folder."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,41 +37,47 @@ class Store:
 
     def has(self, *names: str) -> bool:
         """Whether all these tables have a finished version."""
-        return all(self._newest_finished(name) for name in names)
+        return all(any(self._finished(name)) for name in names)
 
     def path(self, name: str) -> str:
         """The folder of the newest finished version."""
-        version = self._newest_finished(name)
-        if version is None:
-            raise InputError(f"There is no finished table '{name}' in {self.root}.")
-        return f"{self.root}/{name}/{version}"
+        for path in self._finished(name):
+            return path
+        raise InputError(f"There is no finished table '{name}' in {self.root}.")
 
     def read(self, name: str, schema: StructType | str | None = None, format: str = "parquet", **options) -> DataFrame:
-        return self.spark.read.load(self.path(name), format, schema, **options)
+        """The newest finished version, with whatever was appended to it."""
+        paths = [self.path(name), *self._finished(self._additions(name))]
+        return self.spark.read.load(paths, format, schema, **options)
 
     def write(
         self, name: str, table: DataFrame, format: str = "parquet", partition_by: Sequence[str] = (), **options
-    ) -> None:
-        """Store ``table`` as the next version of ``name``."""
+    ) -> str:
+        """Store ``table`` as the next version of ``name``, and return that version's folder."""
         number = max((int(version[1:]) for version in self._versions(name)), default=0) + 1
         path = f"{self.root}/{name}/v{number:05d}"
         table.write.save(path, format, partitionBy=list(partition_by) or None, **options)
         log.info("wrote %s", path)
+        return path
 
     def save(
         self, name: str, table: DataFrame, format: str = "parquet", partition_by: Sequence[str] = (), **options
     ) -> DataFrame:
         """Write ``table`` and return what was stored."""
-        self.write(name, table, format, partition_by, **options)
-        return self.read(name, table.schema, format, **options).select(*(f"`{column}`" for column in table.columns))
+        path = self.write(name, table, format, partition_by, **options)
+        stored = self.spark.read.load(path, format, table.schema, **options)
+        return stored.select(*table.columns) if partition_by else stored
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table ``name``, built first unless an earlier run finished it."""
         return self.read(name) if self.has(name) else self.save(name, build())
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows to the newest version without rewriting it."""
-        rows.write.parquet(self.path(name), mode="append", partitionBy=list(partition_by) or None)
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to the newest version without rewriting it.
+
+        They get a folder of their own. Spark's append mode would also commit what a stopped append left behind.
+        """
+        self.write(self._additions(name), rows)
 
     def report(self, name: str, **figures: float | str | None) -> None:
         """Log a few figures and keep them as a one-line JSON table."""
@@ -86,9 +92,13 @@ class Store:
     def _versions(self, name: str) -> list[str]:
         return [child for child in self.children(name) if child[0] == "v" and child[1:].isdigit()]
 
-    def _newest_finished(self, name: str) -> str | None:
+    def _finished(self, name: str) -> Iterator[str]:
+        """The folders of the finished versions, newest first."""
         for version in reversed(self._versions(name)):
-            files, marker = hadoop_path(self.spark, f"{self.root}/{name}/{version}/_SUCCESS")
+            folder = f"{self.root}/{name}/{version}"
+            files, marker = hadoop_path(self.spark, f"{folder}/_SUCCESS")
             if files.exists(marker):
-                return version
-        return None
+                yield folder
+
+    def _additions(self, name: str) -> str:
+        return f"{name}/{self.path(name).rpartition('/')[2]}-added"

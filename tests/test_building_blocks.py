@@ -36,6 +36,17 @@ def test_an_unfinished_version_is_neither_read_nor_overwritten(spark, tmp_path):
         store.read("other")
 
 
+def test_only_finished_appends_count_and_a_new_version_starts_without_them(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.write("numbers", spark.range(1))
+    for count in (10, 100):
+        store.append("numbers", spark.range(count))
+    interrupt(f"{store.path('numbers')}-added/v00001")
+    assert store.read("numbers").count() == 101
+    store.write("numbers", spark.range(2))
+    assert store.read("numbers").count() == 2
+
+
 def test_scratch_tables_and_unnamed_outputs_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in path for path in [*materialize(spark.range(3)).inputFiles(), Store(spark).root])

@@ -37,6 +37,8 @@ STARTS = 10
 MAX_ITERATIONS = 300
 # A fit has converged when moving the centres lowers its cost by less than this share.
 TOLERANCE = 2e-5
+# The sample takes fewer rows if they would hold more values than this.
+SEED_CELLS = 16_000_000
 
 
 @dataclass(frozen=True)
@@ -145,7 +147,7 @@ def _refine(vectors: Vectors, seeds: list[np.ndarray], max_iterations: int, tole
 
 def _weighted_sample(vectors: Vectors, seed: int) -> DataFrame:
     """About ``SEED_ROWS`` vectors with the ``weight`` each stands for. Long vectors, the outliers, are favoured."""
-    size = SEED_ROWS.of(vectors.table)
+    size = min(SEED_ROWS.of(vectors.table), SEED_CELLS * vectors.count // vectors.cells)
     if vectors.count <= size:
         return vectors.table.withColumn("weight", F.lit(1.0))
     energy = F.expr(SQUARE_LENGTH)

@@ -23,8 +23,9 @@ from earshot.runtime import checkpoint
 
 VECTOR_COLUMNS = ("indices", "values")
 SQUARE_LENGTH = "aggregate(values, 0D, (total, value) -> total + value * value)"
-# A task works on this many bytes of its partition at a time.
+# A task works on about this many bytes or rows of its partition at a time.
 CHUNK_BYTES = 64 << 20
+CHUNK_ROWS = 60_000
 # Arrays are summed in pieces of this many cells, each by its own task.
 PIECE_CELLS = 1 << 20
 # One task adds up at most about this many contributions to a piece.
@@ -70,15 +71,13 @@ def ddl(table: DataFrame, *without: str) -> str:
 
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup a partition's Arrow batches into non-empty tables of about ``CHUNK_BYTES``."""
-    held, size = [], 0
-    for batch in batches:
-        if len(batch):
-            held.append(batch)
-            size += batch.nbytes
-        if size >= CHUNK_BYTES:
+    """Regroup a partition's Arrow batches into non-empty tables of about ``CHUNK_BYTES`` or ``CHUNK_ROWS``."""
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= CHUNK_BYTES or sum(map(len, held)) >= CHUNK_ROWS:
             yield pa.Table.from_batches(held)
-            held, size = [], 0
+            held = []
     if held:
         yield pa.Table.from_batches(held)
 
@@ -204,7 +203,7 @@ class Vectors:
 
     @property
     def n_chunks(self) -> int:
-        return self.partitions + 12 * self.cells // CHUNK_BYTES
+        return max(self.partitions, 12 * self.cells // CHUNK_BYTES, self.count // CHUNK_ROWS)
 
     def sum(self, contribute: Callable[[Block], Iterable[np.ndarray]], shapes: Sequence[tuple]) -> Iterator[np.ndarray]:
         """Add up, over all blocks, the arrays that ``contribute`` yields for a block."""

@@ -22,6 +22,7 @@ def frequent_itemsets(train: DataFrame, min_support: float = MIN_SUPPORT) -> Dat
 
     ``train`` is ``Baskets.train``. Pairs are formed only from frequent tracks, and triples only from two
     frequent pairs that start with the same track. Each level is counted with map-side aggregation.
+    However large a basket is, it has at most (the cluster's mean basket size / ``min_support``) frequent tracks.
     """
     is_frequent = excess(F.col("holders"), F.col("n_baskets"), min_support) >= 0
     singles = train.withColumnRenamed("n_users", "n_baskets").where(is_frequent)

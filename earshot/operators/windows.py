@@ -37,6 +37,7 @@ def number_rows(table: DataFrame, order: Order, name: str) -> DataFrame:
     placed = materialize(
         table.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
+    # The offsets have one row per partition, whatever the size of the table.
     parts = placed.groupBy("_part").agg(F.count("*").alias("rows"), F.max("_row").alias("last"))
     offsets = parts.selectExpr("_part", "sum(rows) OVER (ORDER BY _part) - last AS _offset")
     return placed.join(F.broadcast(offsets), "_part").select(*table.columns, F.expr("_row + _offset").alias(name))
@@ -44,6 +45,7 @@ def number_rows(table: DataFrame, order: Order, name: str) -> DataFrame:
 
 def running_total(numbered: DataFrame, position: str, value: str, name: str) -> DataFrame:
     """The sum of ``value`` up to each row, for rows that ``number_rows`` has given a ``position``."""
+    # Only the totals of whole blocks, a millionth of the rows, pass through one task.
     blocked = numbered.withColumn("_block", F.expr(f"{position} DIV {GROUP_ROWS.of(numbered)}"))
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

@@ -53,6 +53,7 @@ def stream_vocabulary(
     stored = materialize(table.read())
     n_texts = stored.where("term = ''").selectExpr("coalesce(max(df), 0)").first()[0]
     counts = stored.where("term != ''")
+    # The cap on the vocabulary bounds what is broadcast.
     chosen = choose_terms(counts, n_texts).selectExpr("term", "true AS in_vocabulary")
     return counts.join(F.broadcast(chosen), "term", "left").fillna({"in_vocabulary": False})
 

@@ -81,7 +81,8 @@ class SparseRows:
         size_class = np.ceil(3 * np.log2(np.maximum(self.lengths, 0.5)))
         for size in np.unique(size_class[self.lengths > 0]):
             rows = np.flatnonzero(size_class == size)
-            places = np.arange(self.lengths[rows].max())
+            # The padding depends on the row alone, so equal rows give bit-equal products in any block.
+            places = np.arange(int(2 ** (size / 3) + 1e-6))
             filled = places < self.lengths[rows, None]
             cells = self.starts[rows, None] + places * filled
             yield rows, self.indices[cells].astype(np.intp), (self.values[cells] * filled)[:, None, :]

@@ -35,7 +35,7 @@ LEXICON = {
 ODD_NAMES = [
     *("", " ", "nan", "NaN!", "nan ", "!!!", "🎵", "the mix", "The Gears Playlist!", "gears gears", "BAND A", "R&B"),
     *("Hip Hop", "the band", "Acme Corp 2", "Acme Corp party", "the acme corp 2 mix", "Hot Rod", "Paris", "Hits"),
-    *("Canción", "Canción", "run party", "party\trun ", "RUNS", "ΟΔΟΣ", "İstanbul", "𝒜cme_9", "夏の歌"),
+    *("Canción", "Cancio\u0301n", "run\u00a0party", "party\trun ", "RUNS", "ΟΔΟΣ", "İstanbul", "𝒜cme_9", "夏の歌"),
     *("a wonderful morning go", "silver lining orchestra go", "acme corp " * 60),
 ]
 
@@ -69,6 +69,7 @@ def _export_lines(draw: random.Random) -> list[tuple]:
     lines = ['"user_id", "artistname", "trackname", "playlistname" ', "", "  ", '"', '"user 3"," ΟΔΟΣ","track 3"']
     lines += ['"user 0","Band A","track 0","run 0 take 1"', '"u1","Band A","The "Big" One","gym"', '"u1",,"x\\",""'] * 3
     lines += ['"u2","Band B","Hello"," Again","trip"', '"u3","a\rb","c","d"', '"u4","long","' + 'a""' * 4000 + 'z","e"']
+    lines = ['\ufeffu5,"a","b","c"', '"u5","a\nb","c","d"\n', *lines]
     lines += ["".join(draw.choices('""",,, aé\\🎵', k=draw.randint(1, 16))) for _ in range(600)]
     start = datetime.datetime(2024, 3, 1, 23, 59, 59)
     return [
@@ -126,7 +127,7 @@ def _stored_rules(draw: random.Random) -> list[tuple]:
 def awkward_tables() -> dict[str, list[tuple]]:
     draw = random.Random(7)
     entries, labels = _entries(draw)
-    catalog = [(" BAND A ", "Track 0\t")] * 3 + [(None, None), ("", None), (None, "a"), ("οδος", "track 3")]
+    catalog = [("\u2003BAND A\u00a0", "Track 0\t")] * 3 + [(None, None), ("", None), (None, "a"), ("οδος", "track 3")]
     return {
         "playlist_entries": entries,
         "name_labels": labels,

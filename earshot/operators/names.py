@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.text import join_in_order, normalize_name, words
 from earshot.operators.joins import lookup
-from earshot.runtime import checkpoint, local_table
+from earshot.runtime import checkpoint, local_table, spread
 
 # Genres: a playlist named after one describes its music, not a listening context.
 GENRES = (
@@ -122,7 +122,7 @@ def drop_stop_words(names: DataFrame, stop_words: DataFrame, extra: Sequence[str
     listed = stop_words.selectExpr("word", "true AS is_stop").distinct()
     kept = F.when(F.col("is_stop").isNull() & ~F.col("word").isin(*extra), F.col("word"))
     return (
-        _explode_words(names, "homogenized_playlist")
+        _explode_words(spread(names, "playlistname"), "homogenized_playlist")
         .join(listed, "word", "left")
         .groupBy(*names.columns)
         .agg(join_in_order("position", kept).alias("filtered_playlist"))
@@ -136,8 +136,9 @@ def expansions(names: DataFrame, relations: DataFrame) -> DataFrame:
     """
     related = relations.groupBy("word").agg(F.expr("collect_set(replace(related, '_', ' ')) AS related"))
     phrases = "sort_array(array_distinct(flatten(collect_list(array_append(coalesce(related, array()), word)))))"
+    wanted = names.where("is_contextual").select("filtered_playlist").distinct()
     return (
-        _explode_words(names.where("is_contextual").select("filtered_playlist").distinct(), "filtered_playlist")
+        _explode_words(spread(wanted, "filtered_playlist"), "filtered_playlist")
         .join(related, "word", "left")
         .groupBy("filtered_playlist")
         .agg(F.expr(f"array_compact({phrases}) AS phrases"))

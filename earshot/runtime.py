@@ -97,6 +97,14 @@ def task_count(frame: DataFrame, work: float, least: float, most: float) -> int:
     return max(1, min(cores, math.ceil(work / least)), math.ceil(work / most))
 
 
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Partition rows that are about to be exploded by their unique ``key``, so that regrouping them needs no shuffle.
+
+    Spark would size the partitions by the bytes before the explosion; here each core or input file gets one.
+    """
+    return frame.repartition(max(frame.sparkSession.sparkContext.defaultParallelism, len(frame.inputFiles())), key)
+
+
 def concurrently(spark: SparkSession, job: Callable[[T], R], arguments: Iterable[T], at_once: int = 4) -> list[R]:
     """Run independent Spark jobs side by side, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(at_once, thread_name_prefix=CONCURRENT_THREAD) as pool:

@@ -134,12 +134,11 @@ def expansions(names: DataFrame, relations: DataFrame) -> DataFrame:
 
     The text is the name's own words and their related phrases, sorted, so that it can serve as a key.
     """
-    related = relations.groupBy("word").agg(F.expr("collect_set(replace(related, '_', ' ')) AS related"))
+    related = checkpoint(relations.groupBy("word").agg(F.expr("collect_set(replace(related, '_', ' ')) AS related")))
     phrases = "sort_array(array_distinct(flatten(collect_list(array_append(coalesce(related, array()), word)))))"
     wanted = names.where("is_contextual").select("filtered_playlist").distinct()
     return (
-        _explode_words(spread(wanted, "filtered_playlist"), "filtered_playlist")
-        .join(related, "word", "left")
+        lookup(_explode_words(spread(wanted, "filtered_playlist"), "filtered_playlist"), related, ["word"], "left")
         .groupBy("filtered_playlist")
         .agg(F.expr(f"array_compact({phrases}) AS phrases"))
         .selectExpr("filtered_playlist", "array_join(phrases, ' ') AS expanded_features", "size(phrases) AS n_phrases")

@@ -116,7 +116,11 @@ class Baskets:
         """The ``owners`` that ``draw_users`` draws."""
         return materialize(_draw(self.owners, n, seed).drop("draw_no"))
 
+    def with_owner(self, lists: DataFrame) -> DataFrame:
+        """Add the cluster and the user of each ``basket``."""
+        return lookup(lists.drop(*OWNER), self.owners.select("basket", *OWNER), ["basket"], key_source=self.rows)
+
     def named(self, lists: DataFrame) -> DataFrame:
-        """Add the cluster and user of each ``basket`` and the track name of each ``item``."""
+        """Add the owner of each ``basket`` and the track name of each ``item``."""
         tracks = self.rows.where("row_id = item").select("item", "trackname")
-        return lists.join(self.owners.select("basket", *OWNER), "basket").join(tracks, "item")
+        return lookup(self.with_owner(lists), tracks, ["item"], key_source=self.rows)

@@ -58,17 +58,13 @@ def overlaps(seekers: DataFrame, others: DataFrame, matches: float) -> DataFrame
 def jaccard_neighbors(baskets: Baskets) -> DataFrame:
     """Every ordered pair of different users of a cluster who share a training track, with their similarity."""
     shared_tracks = baskets.train.where("holders > 1").select("basket", "size", "item", "holders")
-    return (
-        overlaps(shared_tracks, shared_tracks, Workload.of(baskets.train).matches)
-        .where("basket != neighbor")
-        .join(baskets.owners.select("basket", "cluster_id", "user_id"), "basket")
-        .join(baskets.owners.selectExpr("basket AS neighbor", "user_id AS neighbor_id"), "neighbor")
-        .selectExpr(
-            "cluster_id",
-            "user_id",
-            "neighbor_id",
-            "shared AS n_shared",
-            "size + neighbor_size - shared AS n_union",
-            f"{JACCARD} AS jaccard",
-        )
+    pairs = overlaps(shared_tracks, shared_tracks, Workload.of(baskets.train).matches).where("basket != neighbor")
+    # The pairs are symmetric, so each is turned around after one end is named.
+    turned = baskets.with_owner(pairs).selectExpr(
+        "neighbor AS basket",
+        "user_id AS neighbor_id",
+        "shared AS n_shared",
+        "size + neighbor_size - shared AS n_union",
+        f"{JACCARD} AS jaccard",
     )
+    return baskets.with_owner(turned).select("cluster_id", "user_id", "neighbor_id", "n_shared", "n_union", "jaccard")

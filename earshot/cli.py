@@ -6,17 +6,18 @@ import logging
 import sys
 import typing
 from collections.abc import Sequence
+from types import ModuleType
 
 from earshot.errors import InputError
-from earshot.jobs import catalogue
+from earshot.jobs import JOB_MODULES, catalogue
 from earshot.runtime import build_session
 from earshot.sources.store import Store
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="earshot", description="Find listening contexts and recommend within them.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="earshot", description="Run a job over a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in catalogue().items():
+    for name, job in catalogue(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -30,14 +31,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
+    options = vars(build_parser(modules).parse_args(arguments))
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("earshot").setLevel(logging.INFO)
     spark = build_session()
     try:
-        result = catalogue()[name](spark, **options)
+        result = catalogue(modules)[name](spark, **options)
     except InputError as error:
         print(f"earshot: {error}", file=sys.stderr)
         return 2

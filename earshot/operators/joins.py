@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from earshot.limits import BROADCAST_BYTES
+from earshot.runtime import shuffle_partitions
 
 HOT_KEY_SHARE = 0.001
 TILE = ("_left_part", "_right_part")
@@ -52,14 +53,22 @@ def lookup(
 ) -> DataFrame:
     """Join many ``facts`` to a ``dimension`` (inner, left, left_semi or left_anti).
 
-    A dimension that ``fits_broadcast`` is broadcast. Otherwise the join is shuffled, and the rows of hot
-    keys are spread over many tasks that each get a copy of that key's dimension rows. Hot keys are
-    sought in ``key_source`` if that is cheaper to scan than the facts themselves.
+    A dimension that ``fits_broadcast`` is broadcast; any other takes a ``salted_join``.
     """
     if fits_broadcast(dimension, dimension_rows):
         return facts.join(F.broadcast(dimension), list(keys), how)
+    return salted_join(facts, dimension, keys, how, key_source)
+
+
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", key_source: DataFrame | None = None
+) -> DataFrame:
+    """A shuffled join that spreads the facts of hot keys over many tasks, each with a copy of their dimension rows.
+
+    Hot keys are sought in ``key_source`` if that is cheaper to scan than the facts themselves.
+    """
     is_hot = F.xxhash64(*keys).isin(hot_keys(facts if key_source is None else key_source, keys))
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(facts)
     # Salting by input partition also spreads exact copies, and gives the same salt on a retry.
     spread = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -33,6 +34,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings that suit these jobs; ``settings`` add to them or replace them."""
@@ -68,14 +71,25 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a new scratch table, so later plans know its size and can prune it.
 
-    The table lasts until the application ends.
+    The table lasts until it is given to ``release`` or the application ends.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "table")
     frame.write.parquet(folder)
     files, path = hadoop_path(spark, folder)
     files.deleteOnExit(path)
-    return spark.read.schema(frame.schema).parquet(folder)
+    table = spark.read.schema(frame.schema).parquet(folder)
+    _scratch_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame | None) -> None:
+    """Free scratch tables that nothing will read again. Anything that ``materialize`` did not return is left alone."""
+    for table in tables:
+        if table is not None and (folder := _scratch_folders.pop(table, None)):
+            files, path = hadoop_path(table.sparkSession, folder)
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -91,6 +105,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(frame: DataFrame, work: float, least: float, most: float) -> int:
     """Tasks for ``work`` units: one per core while each gets ``least``, and never more than ``most`` each."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

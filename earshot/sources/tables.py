@@ -37,9 +37,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of the input table ``name`` in ``data_dir``."""
-    table = load_table(spark, table_path(data_dir, name))
-    require_columns(table, SCHEMAS[name], name)
-    return table.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[name].items()))
+    return conform(load_table(spark, table_path(data_dir, name)), SCHEMAS[name], name)
+
+
+def conform(table: DataFrame, columns: dict[str, str], name: str) -> DataFrame:
+    """Just the given columns of ``table``, cast to their types."""
+    require_columns(table, columns, name)
+    return table.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in columns.items()))
 
 
 def load_table(spark: SparkSession, path: str) -> DataFrame:

@@ -4,8 +4,9 @@ One weight vector gives each text a score, and ordered thresholds turn the score
 P(grade >= g) = sigmoid(score - threshold of g) for every grade. These give the expected grade, and the
 probability of reaching a wanted grade, by which documents are selected.
 
-The model is fitted on a bounded, seeded sample of the rated documents. Scoring reads every whole text, row
-by row, without a shuffle.
+The model is fitted on a bounded, seeded sample of the rated documents. A word's weight is penalised the more, the
+less it has to do with the grades, so a few telling words outweigh thousands of chance ones (after Wang and
+Manning, 2012). Scoring reads every whole text, row by row, without a shuffle.
 """
 
 import string
@@ -29,9 +30,12 @@ FEATURES = 1 << 18
 MAX_EXAMPLES = 20_000
 MAX_CELLS = 4_000_000
 
-PENALTY = 0.01
-TOLERANCE = 1e-5
+PENALTY = 0.001
+PRIOR_TEXTS = 2
+TOLERANCE = 1e-4
 REMEMBERED_STEPS = 8
+# Every example pulls at the thresholds. A small unit gives them a curvature like that of the weights.
+THRESHOLD_UNIT = 0.1
 
 UPPER, LOWER, MARKS = string.ascii_uppercase.encode(), string.ascii_lowercase.encode(), string.punctuation.encode()
 BARE_WORDS = bytes.maketrans(UPPER + MARKS, LOWER + b" " * len(MARKS))
@@ -110,8 +114,9 @@ def fit_ordinal_model(
     grades, ranks = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return OrdinalModel(grades.tolist(), [], np.zeros(FEATURES))
-    solution = minimize(Likelihood(sample, ranks, penalty), np.zeros(FEATURES + len(grades) - 1))
-    return OrdinalModel(grades.tolist(), _thresholds(solution[FEATURES:]).tolist(), solution[:FEATURES])
+    likelihood = Likelihood(sample, ranks, penalty)
+    weights, thresholds = likelihood.model(minimize(likelihood, np.zeros(FEATURES + len(grades) - 1)))
+    return OrdinalModel(grades.tolist(), thresholds.tolist(), weights)
 
 
 def _sample(docs: DataFrame, ratings: DataFrame, max_examples: int, max_cells: int, seed: int) -> pa.Table:
@@ -138,13 +143,8 @@ def _sample(docs: DataFrame, ratings: DataFrame, max_examples: int, max_cells: i
     return sample
 
 
-def _thresholds(parameters: np.ndarray) -> np.ndarray:
-    """The first threshold is free and the others follow at positive distances, which keeps them in order."""
-    return np.cumsum(np.append(parameters[0], np.logaddexp(0, parameters[1:])))
-
-
 class Likelihood:
-    """The penalised negative log-likelihood of a sample, with its gradient by weights and threshold parameters."""
+    """The penalised negative log-likelihood of a sample, and its gradient."""
 
     def __init__(self, sample: pa.Table, ranks: np.ndarray, penalty: float):
         self.ranks, self.penalty = ranks, penalty
@@ -152,24 +152,49 @@ class Likelihood:
             (batch["cells"].to_numpy(), batch["indices"].flatten().to_numpy(), batch["values"].flatten().to_numpy())
             for batch in sample.to_batches(max_chunksize=1024)
         ]
+        self.relevance = self._relevance()
+
+    def model(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weights and the thresholds. The first threshold is free and the others follow at positive distances."""
+        first, *steps = parameters[FEATURES:] * THRESHOLD_UNIT
+        return parameters[:FEATURES] * self.relevance, np.cumsum([first, *np.logaddexp(0, steps)])
 
     def __call__(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, steps = parameters[:FEATURES], parameters[FEATURES:]
-        scores = [np.add.reduceat(weights[at] * values, np.cumsum(cells) - cells) for cells, at, values in self.slabs]
-        borders = np.concatenate([[-np.inf], _thresholds(steps), [np.inf]])
-        lower, upper = (borders[self.ranks + side] - np.concatenate(scores) for side in (0, 1))
+        weights, thresholds = self.model(parameters)
+        borders, scores = np.concatenate([[-np.inf], thresholds, [np.inf]]), self._scores(weights)
+        lower, upper = borders[self.ranks] - scores, borders[self.ranks + 1] - scores
         # sigmoid(upper) - sigmoid(lower) = sigmoid(upper) * sigmoid(-lower) * (1 - exp(lower - upper))
-        too_low, too_high, width = np.logaddexp(0, lower), np.logaddexp(0, -upper), -np.expm1(lower - upper)
-        loss = (too_low + too_high - np.log(width)).sum() + self.penalty / 2 * _dot(weights, weights)
+        too_low, too_high = np.logaddexp(0, lower), np.logaddexp(0, -upper)
+        width = np.maximum(-np.expm1(lower - upper), 1e-100)
+        penalised, steps = parameters[:FEATURES], parameters[FEATURES + 1 :] * THRESHOLD_UNIT
+        loss = (too_low + too_high - np.log(width)).sum() + self.penalty / 2 * _dot(penalised, penalised)
 
         by_lower, by_upper = 1 / width - np.exp(-too_low), np.exp(-too_high) - 1 / width
-        by_weight = self.penalty * weights
-        by_score = np.split(-by_lower - by_upper, np.cumsum([len(part) for part in scores]))
-        for (cells, at, values), slopes in zip(self.slabs, by_score):
-            by_weight += np.bincount(at, np.repeat(slopes, cells) * values, FEATURES)
+        by_weight = self.penalty * penalised - self.relevance * self._feature_sums(by_lower + by_upper)
         by_threshold = np.bincount(self.ranks, by_lower)[1:] + np.bincount(self.ranks, by_upper)[:-1]
-        by_step = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(-np.logaddexp(0, -steps[1:])))
-        return loss, np.concatenate([by_weight, by_step])
+        by_step = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(-np.logaddexp(0, -steps)))
+        return loss, np.concatenate([by_weight, by_step * THRESHOLD_UNIT])
+
+    def _scores(self, weights: np.ndarray) -> np.ndarray:
+        sums = [np.add.reduceat(weights[at] * values, np.cumsum(cells) - cells) for cells, at, values in self.slabs]
+        return np.concatenate(sums)
+
+    def _feature_sums(self, factors: np.ndarray, power: int = 1) -> np.ndarray:
+        """For each feature, the sum over the examples of its value, to a ``power``, times the example's factor."""
+        sums = np.zeros(FEATURES)
+        for cells, at, values in self.slabs:
+            sums += np.bincount(at, np.repeat(factors[: len(cells)], cells) * values**power, FEATURES)
+            factors = factors[len(cells) :]
+        return sums
+
+    def _relevance(self) -> np.ndarray:
+        """For a word, the squared log ratio of the texts that have it to those expected, in the most telling grade."""
+        sizes = np.bincount(self.ranks)
+        seen = np.array([self._feature_sums(self.ranks == rank, power=0) for rank in range(len(sizes))])
+        expected = np.outer(sizes / sizes.sum(), seen.sum(axis=0))
+        relevance = (np.log((seen + PRIOR_TEXTS) / (expected + PRIOR_TEXTS)) ** 2).max(axis=0)
+        relevance[: REPETITION + 1] = 1
+        return relevance
 
 
 def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:

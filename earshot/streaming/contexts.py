@@ -71,10 +71,11 @@ def stream_birch_clusters(
 
     Vectors and their routes to shards are fixed beforehand on the whole table. Each batch loads the
     shards it touches from the stored model, absorbs its contexts and stores the sub-clusters that changed.
+    At the end the shards are joined up, as in a batch run.
     """
     store = Store(spark, output_dir).folder(f"stream_birch_threshold{threshold}_branching{branching}")
     vectors = term_matrix(spark, data_dir, output_dir).vectors
-    model = UpsertTable(store, "model", ["id"], MODEL_SCHEMA)
+    model = UpsertTable(store, "model", ["id"], MODEL_SCHEMA, filed_by=["shard"])
 
     def absorbed(arriving: DataFrame, batch_id: int) -> DataFrame:
         touched = model.read(batch_id, arriving.select("shard").distinct())
@@ -85,4 +86,5 @@ def stream_birch_clusters(
 
     stream = replay(store, lambda: checkpoint(birch.as_summaries(vectors)), files_per_batch)
     catch_up(stream.writeStream.foreachBatch(update), store)
-    return birch.Subclusters.of(model.read()).label(vectors, k).withColumnRenamed("id", "context_id")
+    found = birch.Subclusters.of(model.read(), vectors.width, threshold, branching)
+    return found.label(vectors, k).withColumnRenamed("id", "context_id")

@@ -2,13 +2,15 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.operators.joins import stack
 from earshot.runtime import local_table
 from earshot.sources.store import Store
 
 SNAPSHOT_EVERY = 20
+BUCKETS = 16
 
 
 class UpsertTable:
@@ -17,12 +19,16 @@ class UpsertTable:
     The newest row of a key wins. A batch has its own folder and is written at most once, and it works
     from the table as it was before that batch, so repeating a batch after a stop changes nothing. Every
     ``SNAPSHOT_EVERY`` batches the whole table is written, and readers skip all that came earlier.
+
+    Rows are filed in buckets by a hash of the columns ``filed_by``, by default the key, and sorted by them.
+    A reader who asks for values of these columns opens only their buckets.
     """
 
-    def __init__(self, store: Store, name: str, keys: Sequence[str], schema: str):
+    def __init__(self, store: Store, name: str, keys: Sequence[str], schema: str, filed_by: Sequence[str] = ()):
         self.batches = store.folder(name)
         self.keys = list(keys)
-        self.schema = f"{schema}, _batch bigint"
+        self.filed_by = list(filed_by or keys)
+        self.schema = f"{schema}, _batch bigint, _bucket int"
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those from ``before`` a batch.
@@ -31,8 +37,11 @@ class UpsertTable:
         """
         history = self._history(before)
         if matching is not None:
+            if set(self.filed_by) <= set(matching.columns) and history.inputFiles():
+                touched = matching.agg(F.collect_set(self._bucket())).first()[0]
+                history = history.where(F.col("_bucket").isin(touched))
             history = history.join(matching, matching.columns, "left_semi").select(*history.columns)
-        columns = history.drop("_batch").columns
+        columns = history.drop("_batch", "_bucket").columns
         newest = F.max_by(F.struct(*columns), "_batch").alias("newest")
         return history.groupBy(*self.keys).agg(newest).select("newest.*")
 
@@ -44,15 +53,19 @@ class UpsertTable:
         rows = changes()
         if batch_id and batch_id % SNAPSHOT_EVERY == 0:
             rows = rows.unionByName(self.read(before=batch_id).join(rows, self.keys, "left_anti"))
-        self.batches.write(name, rows.withColumn("_batch", F.lit(batch_id).cast("bigint")))
+        filed = rows.withColumns({"_batch": F.lit(batch_id).cast("bigint"), "_bucket": self._bucket()})
+        ordered = filed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *self.filed_by)
+        self.batches.write(name, ordered, partition_by=["_bucket"])
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.filed_by), F.lit(BUCKETS)).cast("int")
 
     def _history(self, before: int | None) -> DataFrame:
-        paths = []
+        tables = []
         for name in reversed(self.batches.children()):
             batch_id = int(name.removeprefix("batch-"))
             if (before is None or batch_id < before) and self.batches.has(name):
-                paths.append(self.batches.path(name))
+                tables.append(self.batches.read(name, self.schema))
                 if batch_id % SNAPSHOT_EVERY == 0:
                     break
-        spark = self.batches.spark
-        return spark.read.schema(self.schema).parquet(*paths) if paths else local_table(spark, [], self.schema)
+        return stack(tables) if tables else local_table(self.batches.spark, [], self.schema)

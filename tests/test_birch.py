@@ -24,6 +24,14 @@ def test_contexts_are_summarised_merged_and_labelled(spark, medium_dir, job, sha
     assert_birch(matrix, result, threshold=0.9, k=55)
 
 
+@pytest.mark.parametrize("job", [birch_clusters, svd_birch_clusters, stream_birch_clusters])
+def test_near_equal_vectors_are_one_sub_cluster_however_many_shards_they_fill(spark, tables, job):
+    near_equal = [(number, f"{'alike ' * 60} shade{number % 50} own{number}", None) for number in range(5000)]
+    without_terms = [(number, f"own{number}", None) for number in range(5000, 5300)]
+    result = frame(job(spark, tables(context_texts=near_equal + without_terms)), "context_id")
+    assert (len(result), result.subcluster_id.nunique(), result.cluster_id.nunique()) == (5000, 1, 1)
+
+
 def test_many_copies_of_one_vector_share_a_cluster(spark, awkward_dir, tight_limits, tmp_path):
     _, _, matrix, _ = dense.archive_matrix(awkward_dir)
     result = frame(birch_clusters(spark, awkward_dir, tmp_path, k=6, threshold=0.6, branching=3), "context_id")

@@ -92,3 +92,14 @@ def test_snapshots_let_readers_skip_old_batches(spark, monkeypatch):
     assert dict(table.read().collect()) == {"a": 3, "b": 1, "c": 2, "d": 4}
     assert dict(table.read(before=3).collect()) == {"a": 0, "b": 1, "c": 2}
     assert {int(path.split("batch-")[1][:10]) for path in table.read().inputFiles()} == {3, 4}
+
+
+def test_a_batch_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    schema = "key string, value int"
+    table = UpsertTable(Store(spark, tmp_path), "table", ["key"], schema)
+    table.upsert(0, lambda: local_table(spark, [(f"key{number}", number) for number in range(200)], schema))
+    # The files of all other buckets are damaged on purpose, so reading any of them would fail.
+    for file in tmp_path.rglob("*.parquet"):
+        if "key7" not in pq.ParquetFile(file).read()["key"].to_pylist():
+            file.write_bytes(b"damaged")
+    assert table.read(1, local_table(spark, [["key7"]], "key string")).collect() == [("key7", 7)]

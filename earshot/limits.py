@@ -33,11 +33,11 @@ GROUP_ROWS = Limit("spark.earshot.groupRows", 1_000_000)
 # The most vectors on one side of a block that one task multiplies or summarises.
 BLOCK_ROWS = Limit("spark.earshot.blockRows", 2048)
 
-# The size of the sample on which k-means finds the starting centres for its passes over all rows.
-SEED_ROWS = Limit("spark.earshot.seedRows", 30_000)
+# The rows per centre in the weighted summary from which k-means starts its passes over all rows.
+SEED_ROWS = Limit("spark.earshot.seedRowsPerCentre", 100)
 
 # The most sub-cluster means that one task merges by Ward's criterion.
-WARD_ROWS = Limit("spark.earshot.wardRows", 16_384)
+WARD_ROWS = Limit("spark.earshot.wardRows", 6144)
 
 # The most arcs of a graph that one task holds.
 TASK_ARCS = Limit("spark.earshot.taskArcs", 500_000)

@@ -1,8 +1,11 @@
 """Euclidean k-means for many starts and many values of k at once.
 
 Reading the data is the cost at scale, so all fits advance in the same passes: each pass sends out their
-centres and sums the vectors per centre. To need few passes, every fit starts from centres that a task
-found on a weighted sample of bounded size. MLlib would read the data separately for every fit.
+centres and sums the vectors per centre. MLlib would read the data separately for every fit.
+
+The fits also share their seeding, which looks at all rows. A few passes of k-means|| (Bahmani et al., 2012)
+put a candidate near every group, however small. Rows are then drawn around each candidate into a weighted
+summary whose size depends on k alone (Bachem et al., 2017), and each fit finds its first centres there.
 """
 
 import logging
@@ -15,11 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.draws import SEED, uniform
-from earshot.limits import MODEL_BYTES, SEED_ROWS
+from earshot.functions.draws import SEED, exponential, uniform
+from earshot.limits import BLOCK_ROWS, MODEL_BYTES, SEED_ROWS
 from earshot.operators.linalg.blocks import Block, group_sums, square_distances, square_norms, to_dense
 from earshot.operators.linalg.vectors import (
-    SQUARE_LENGTH,
     VECTOR_COLUMNS,
     Vectors,
     block_of,
@@ -27,6 +29,7 @@ from earshot.operators.linalg.vectors import (
     columns_except,
     ddl,
     map_chunks,
+    slices,
 )
 from earshot.runtime import checkpoint
 
@@ -37,8 +40,8 @@ STARTS = 10
 MAX_ITERATIONS = 300
 # A fit has converged when moving the centres lowers its cost by less than this share.
 TOLERANCE = 2e-5
-# The sample takes fewer rows if they would hold more values than this.
-SEED_CELLS = 16_000_000
+# Each seeding pass draws twice as many candidates as there are centres.
+SEEDING_PASSES = 3
 
 
 @dataclass(frozen=True)
@@ -91,7 +94,7 @@ def fit_each(
         yield from (Fit(nothing, nothing, np.zeros(0), 0.0) for _ in ks)
         return
     check_model_size(vectors.table, max(ks) * vectors.width, f"{max(ks)} centres of width {vectors.width}")
-    sample = _weighted_sample(vectors, seed)
+    sample = _weighted_sample(vectors, max(ks), seed)
     attempts = []
     for wave in _waves([(k, start) for k in ks for start in range(starts)], vectors):
         # Iterations on the sample are far cheaper than passes, so they go well beyond the tolerance.
@@ -145,16 +148,41 @@ def _refine(vectors: Vectors, seeds: list[np.ndarray], max_iterations: int, tole
     return [fits[attempt] for attempt in range(len(seeds))]
 
 
-def _weighted_sample(vectors: Vectors, seed: int) -> DataFrame:
-    """About ``SEED_ROWS`` vectors with the ``weight`` each stands for. Long vectors, the outliers, are favoured."""
-    size = min(SEED_ROWS.of(vectors.table), SEED_CELLS * vectors.count // vectors.cells)
+def _weighted_sample(vectors: Vectors, k: int, seed: int) -> DataFrame:
+    """Between one and three times ``SEED_ROWS`` vectors per centre, with the ``weight`` that each stands for.
+
+    A vector's chance is the greatest of an even one, one in proportion to its squared distance from the
+    candidates, and one that gives every candidate's vectors the same share.
+    """
+    size = SEED_ROWS.of(vectors.table) * k
     if vectors.count <= size:
         return vectors.table.withColumn("weight", F.lit(1.0))
-    energy = F.expr(SQUARE_LENGTH)
-    total = vectors.table.agg(F.sum(energy)).first()[0] or 1.0
-    chance = F.least(F.lit(1.0), size / 2 * (1 / vectors.count + energy / total))
-    draw = uniform(*vectors.table.drop(*VECTOR_COLUMNS).columns, seed=seed)
-    return checkpoint(vectors.table.withColumn("weight", 1 / chance).where(draw * F.col("weight") <= 1))
+    keys = vectors.table.drop(*VECTOR_COLUMNS).columns
+    measured, candidates = vectors.table.withColumn("gap", F.lit(1.0)), []
+    for turn in range(SEEDING_PASSES):
+        race = [exponential(*keys, seed=seed + 1 + turn) / F.greatest("gap", F.lit(1e-100)), *keys]
+        candidates.append(measured.orderBy(*race).limit(2 * k).select(*vectors.table.columns).toArrow())
+        measured = _near_candidates(vectors, candidates)
+    cells = measured.groupBy("cell").agg(F.count("*").alias("rows"), F.sum("gap").alias("cost")).toArrow()
+    shares = np.bincount(cells["cell"], 1 / (len(cells) * cells["rows"].to_numpy()))
+    by_cost = F.col("gap") / (cells["cost"].to_numpy().sum() or 1.0)
+    chance = F.least(F.lit(1.0), size * F.greatest(F.lit(1 / vectors.count), by_cost, F.get(F.lit(shares), "cell")))
+    drawn = measured.withColumn("weight", 1 / chance).where(uniform(*keys, seed=seed) * F.col("weight") <= 1)
+    return checkpoint(drawn.drop("cell", "gap"))
+
+
+def _near_candidates(vectors: Vectors, candidates: list[pa.Table]) -> DataFrame:
+    """Add the number of the nearest candidate, as ``cell``, and the squared distance to it, as ``gap``."""
+    width, size = vectors.width, BLOCK_ROWS.of(vectors.table)
+    centres = block_of(pa.concat_tables(candidates, promote_options="permissive"), width)
+
+    def work(chunk: pa.Table):
+        for rows in slices(chunk, size):
+            distances = square_distances(block_of(rows, width), centres).round(12)
+            cells = distances.argmin(axis=1).astype(np.int32)
+            yield columns_except(rows) | {"cell": cells, "gap": distances.min(axis=1)}
+
+    return map_chunks(vectors.table, work, f"{ddl(vectors.table)}, cell int, gap double")
 
 
 def _fit_on_sample(

@@ -41,7 +41,7 @@ TIGHT_LIMITS = {
     limits.BROADCAST_BYTES.setting: 0,
     limits.GROUP_ROWS.setting: 40,
     limits.BLOCK_ROWS.setting: 16,
-    limits.SEED_ROWS.setting: 100,
+    limits.SEED_ROWS.setting: 2,
     limits.WARD_ROWS.setting: 20,
     limits.TASK_ARCS.setting: 100,
     limits.POPULAR_HOLDERS.setting: 20,

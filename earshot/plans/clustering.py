@@ -190,9 +190,8 @@ def raw_vs_svd_sweep(
 
 def _by_side(matrix: TermMatrix, labels: DataFrame) -> DataFrame:
     terms = matrix.vocabulary.selectExpr("true AS is_term", "bigint(term_id) AS id", "term")
-    return labels.join(terms, ["is_term", "id"], "left").selectExpr(
-        "IF(is_term, 'term', 'context') AS side", "coalesce(term, string(id)) AS member", "cluster_id"
-    )
+    side, member = "IF(is_term, 'term', 'context') AS side", "coalesce(term, string(id)) AS member"
+    return labels.join(terms, ["is_term", "id"], "left").selectExpr(side, member, *labels.drop("is_term", "id").columns)
 
 
 def spectral_coclusters(
@@ -211,6 +210,12 @@ def spectral_biclusters(
     k_terms: int = bipartite.N_TERM_CLUSTERS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Find a checkerboard in the balanced term matrix: contexts and terms are labelled, each side on its own."""
+    """Find a checkerboard in the balanced term matrix: contexts and terms are labelled, each side on its own.
+
+    Adding ``background`` to every cell and multiplying each row and column by its ``scale`` balances the matrix.
+    """
     matrix = term_matrix(spark, data_dir, output_dir)
-    return _by_side(matrix, bipartite.biclusters(matrix.vectors, k, k_terms, seed))
+    run = Store(spark, output_dir).folder(f"biclusters_k{k}_terms{k_terms}_seed{seed}")
+    labels = run.save("labels", _by_side(matrix, bipartite.biclusters(matrix.vectors, k, k_terms, seed)))
+    run.report("run_summary", k=k, k_terms=k_terms, seed=seed, contexts=matrix.vectors.count, terms=matrix.n_terms)
+    return labels

@@ -3,6 +3,7 @@ import pytest
 
 from earshot.operators.clustering import bipartite
 from earshot.plans.clustering import spectral_biclusters, spectral_coclusters
+from earshot.sources.store import Store
 from tests.support import dense
 from tests.support.laws import assert_equal_vectors_agree, frame
 from tests.support.tables import sparse_vectors
@@ -40,9 +41,23 @@ def test_a_checkerboard_is_recovered(spark):
     assert dense.partition(result.cluster_id[result.is_term]) == dense.partition(columns)
 
 
-def test_rare_terms_do_not_collapse_the_biclusters_of_a_sparse_matrix(spark, medium_dir):
-    contexts = frame(spectral_biclusters(spark, medium_dir).where("side = 'context'"), "member")
-    assert contexts.cluster_id.value_counts(normalize=True).max() < 0.25
+def test_biclusters_come_from_an_evenly_scaled_matrix_and_do_not_collapse(spark, medium_dir, tmp_path):
+    ids, terms, matrix, _ = dense.archive_matrix(medium_dir)
+    result = frame(spectral_biclusters(spark, medium_dir, tmp_path), "side").set_index(["side", "member"])
+    rows, columns = result.loc["context"].loc[list(map(str, ids))], result.loc["term"].loc[terms]
+    (background,) = set(result.background)
+    scaled = (matrix + background) * np.outer(rows.scale, columns.scale)
+
+    assert 0 <= background <= matrix.mean() / 10
+    for sums in (scaled.sum(axis=0), scaled.sum(axis=1)):
+        assert np.abs(sums / sums.mean() - 1).max() <= 0.01
+    left, _, right = np.linalg.svd(scaled, full_matrices=False)
+    for side, points, k in ((rows, matrix @ right[1:7].T, 55), (columns, matrix.T @ left[:, 1:7], 10)):
+        unexplained = [dense.cost(points[:, [axis]], side.cluster_id) / points[:, axis].var() for axis in range(6)]
+        used = points[:, np.argsort(unexplained)[:3]]
+        assert dense.cost(used, side.cluster_id) <= 1.2 * dense.best_kmeans_cost(used, k)
+    assert rows.cluster_id.value_counts(normalize=True).max() < 0.25
+    assert Store(spark, tmp_path / "biclusters_k55_terms10_seed42").figures("run_summary")["contexts"] == len(ids)
 
 
 @pytest.mark.parametrize("job", [spectral_coclusters, spectral_biclusters])

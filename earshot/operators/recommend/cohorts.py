@@ -8,6 +8,9 @@ as one. And baskets that weigh all crowds and giants alike form a *cohort* with
 A basket's score for a track is then its cohort's score plus a correction from the neighbours with whom it
 shares an ordinary track. Its best tracks are either corrected ones or stand at the head of the common
 list, so only those are ranked and the result is the same as pair by pair.
+
+Every further hit or giant splits the crowds and cohorts. How many of them a cluster treats in this way is
+therefore chosen by measuring the groups that they would make; there is no fixed number.
 """
 
 from pyspark.sql import DataFrame
@@ -18,20 +21,17 @@ from earshot.operators.joins import lookup, stack
 from earshot.operators.recommend.baskets import Baskets
 from earshot.operators.recommend.offers import basket_stock, by_score, own_weights, ranked_lists, tally
 from earshot.operators.recommend.similarity import JACCARD, overlaps
-from earshot.operators.windows import top_within, with_totals
-from earshot.runtime import materialize
-
-# Cohorts multiply with every hit and giant, so only a cluster's biggest count. The others go pair by pair.
-HITS_PER_CLUSTER = 6
-GIANTS_PER_CLUSTER = 3
+from earshot.operators.windows import rank_within, with_totals
+from earshot.runtime import materialize, release
 
 
 def recommend_by_cohort(baskets: Baskets, seekers: DataFrame) -> DataFrame:
     """``basket, item, rank, score, list_length`` down to the ``depth`` of each of the ``seekers``."""
     train, at_most = _mark_hits(baskets), baskets.largest_cluster
-    crowds, giants = _crowds(train, at_most), _giants(baskets)
-    weights = _corrections(train, crowds, seekers).join(giants, "source", "left")
-    weights = materialize(stack([weights, own_weights(seekers)]).fillna({"is_giant": False}))
+    crowds = _crowds(train, at_most)
+    weights = materialize(_corrections(train, crowds, seekers))
+    giants = _giants(baskets, weights, crowds)
+    weights = stack([lookup(weights, giants, ["source"], "left"), own_weights(seekers)]).fillna({"is_giant": False})
     members = _cohort_members(seekers, crowds, weights.where("is_giant"), at_most)
 
     # Baskets that meet neither a hit nor a giant have nothing in common to correct.
@@ -51,17 +51,59 @@ def _total(table: DataFrame, column: str) -> float:
     return table.selectExpr(f"sum(double({column}))").first()[0] or 0
 
 
+def hit_tracks(baskets: Baskets) -> DataFrame:
+    """The ``item`` of each much-held track whose holders are cheaper to compare by crowd than by pair."""
+    much_held = baskets.train.where(f"holders > {POPULAR_HOLDERS.of(baskets.rows)}")
+    ties = much_held.selectExpr("cluster_id", "n_users", "basket", "size AS kind", "item AS source")
+    return _worth_grouping(ties.selectExpr("*", "1 AS source_size", "1 AS weight"), "takers * takers").toDF("item")
+
+
 def _mark_hits(baskets: Baskets) -> DataFrame:
-    much_held = baskets.rows.where(f"row_id = item AND holders > {POPULAR_HOLDERS.of(baskets.rows)}")
-    hits = top_within(much_held, ["cluster_id"], [F.desc("holders"), "item"], HITS_PER_CLUSTER)
-    marked = lookup(baskets.train, materialize(hits.select("item", "rank")), ["item"], "left")
-    return materialize(marked.selectExpr("basket", "size", "item", "holders", "rank IS NOT NULL AS is_hit"))
+    marked = lookup(baskets.train, hit_tracks(baskets).withColumn("hit", F.lit(True)), ["item"], "left")
+    return materialize(marked.selectExpr("basket", "size", "item", "holders", "hit IS NOT NULL AS is_hit"))
 
 
-def _giants(baskets: Baskets) -> DataFrame:
-    large = baskets.owners.where(f"size > {GIANT_TRACKS.of(baskets.rows)}")
-    largest = top_within(large, ["cluster_id"], [F.desc("size"), "basket"], GIANTS_PER_CLUSTER)
-    return materialize(largest.selectExpr("basket AS source", "true AS is_giant"))
+def _giants(baskets: Baskets, weights: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The ``source`` of each large basket that is cheaper to offer once per cohort than to each neighbour."""
+    ties = (
+        weights.where(f"source_size > {GIANT_TRACKS.of(weights)}")
+        .join(baskets.owners.select("basket", "cluster_id", "n_users"), "basket")
+        .join(crowds.selectExpr("basket", "crowd AS kind"), "basket", "left")
+    )
+    return _worth_grouping(ties, "takers * source_size").withColumn("is_giant", F.lit(True))
+
+
+def _worth_grouping(ties: DataFrame, cost: str) -> DataFrame:
+    """The dearest 1, 2, 4, ... sources of each cluster, as many as make its work smallest.
+
+    ``ties`` link a ``basket`` of some ``kind`` to a ``source`` with a ``weight``. A source has the ``cost`` of
+    its number of ``takers``. Those of a chosen source are the groups of baskets that are alike in kind and in
+    all their ties to chosen sources, but each group also needs a list, about as long as the cluster is large.
+    """
+    sources = ties.groupBy("cluster_id", "n_users", "source", "source_size").agg(F.expr("double(count(*)) AS takers"))
+    ranked = materialize(rank_within(sources, ["cluster_id"], [F.expr(cost).desc(), "source"]))
+    if not (most := ranked.agg(F.max("rank")).first()[0]):
+        return ranked.select("source")
+    groups = (
+        lookup(ties, ranked.select("source", "rank"), ["source"])
+        .withColumn("chosen", F.explode(F.lit([1 << power for power in range((most - 1).bit_length() + 1)])))
+        .where("rank <= chosen")
+        .groupBy("cluster_id", "chosen", "basket", "kind")
+        .agg(F.expr("bit_xor(xxhash64(source, weight)) AS pattern"))
+        .groupBy("cluster_id", "chosen")
+        .agg(F.expr("count(DISTINCT xxhash64(kind, pattern)) AS groups"))
+    )
+    best = (
+        ranked.join(groups, "cluster_id")
+        .withColumn("takers", F.expr("IF(rank <= chosen, least(takers, groups), takers)"))
+        .groupBy("cluster_id", "chosen")
+        .agg(F.expr(f"sum({cost}) + max(double(groups) * n_users) AS work"))
+        .groupBy("cluster_id")
+        .agg(F.expr("min_by(chosen, struct(work, chosen)) AS chosen"))
+    )
+    worthwhile = materialize(ranked.join(best, "cluster_id").where("rank <= chosen").select("source"))
+    release(ranked)
+    return worthwhile
 
 
 def _crowds(train: DataFrame, at_most: int) -> DataFrame:

@@ -1,16 +1,18 @@
 """The hold-out experiment by which a clustering and a recommender are judged."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.draws import SEED
+from earshot.operators.joins import lookup
 from earshot.operators.recommend import collaborative, metrics, rules
 from earshot.operators.recommend.baskets import MIN_USERS, Baskets
 from earshot.operators.recommend.itemsets import MIN_CONFIDENCE, MIN_SUPPORT
 from earshot.runtime import concurrently, materialize
+from earshot.sources.rules import RULE_METRICS
 
 HYBRIDS = ("hybrid", "refined")
 RECOMMENDERS = ("cf", *HYBRIDS)
@@ -22,6 +24,7 @@ class Experiment:
 
     'cf' is collaborative filtering alone, 'hybrid' puts the tracks that rules offer ahead of it, and
     'refined' only those of high lift. Rules are mined from the training tracks, never from held-out ones.
+    A cluster that has ``stored_rules`` takes those instead.
     With ``sampled_users`` only that many users per cluster are scored. Each table is built on first use.
     """
 
@@ -32,6 +35,13 @@ class Experiment:
     min_confidence: float = MIN_CONFIDENCE
     min_lift: float = rules.MIN_LIFT
     seed: int = SEED
+    stored_rules: DataFrame | None = None
+
+    def with_thresholds(self, min_support: float, min_confidence: float) -> "Experiment":
+        """An experiment with other rules, on the same split and the same collaborative lists."""
+        other = replace(self, min_support=min_support, min_confidence=min_confidence)
+        other.baskets, other.targets, other.cf_lists = self.baskets, self.targets, self.cf_lists
+        return other
 
     @cached_property
     def baskets(self) -> Baskets:
@@ -48,12 +58,32 @@ class Experiment:
         targets = self.targets if self.sampled_users else None
         return materialize(collaborative.recommend(self.baskets, "n_test", targets))
 
+    @cached_property
+    def stored_clusters(self) -> DataFrame:
+        return materialize(self.stored_rules.select("cluster_id").distinct())
+
     @cached_property
     def rule_lists(self) -> DataFrame:
         train = self.baskets.train
-        book = rules.mine_rule_book(train, self.min_support, self.min_confidence)
         seeking = train.join(self.targets, "basket", "left_semi") if self.sampled_users else train
-        return materialize(rules.recommend(seeking, book, self.baskets.largest_cluster))
+        if self.stored_rules is not None:
+            train = lookup(train, self.stored_clusters, ["cluster_id"], "left_anti")
+        book = rules.mine_rule_book(train, self.min_support, self.min_confidence)
+        lists = rules.recommend(seeking, book, self.baskets.largest_cluster)
+        return materialize(lists if self.stored_rules is None else lists.unionByName(self._stored_lists(seeking)))
+
+    def _stored_lists(self, seeking: DataFrame) -> DataFrame:
+        """Lists from the stored rules. A track that the cluster lacks gets a negative item, and NaN counts as null."""
+        named = materialize(rules.recommend_stored(seeking, self.stored_rules)).withColumnRenamed("item", "trackname")
+        items = self.baskets.rows.where("row_id = item").select("cluster_id", "trackname", "item")
+        return lookup(named, items, ["cluster_id", "trackname"], "left").selectExpr(
+            "cluster_id",
+            "basket",
+            "coalesce(item, -rank) AS item",
+            "rank",
+            "rule_id",
+            *(f"nanvl({metric}, NULL) AS {metric}" for metric in RULE_METRICS),
+        )
 
     @cached_property
     def refined_lists(self) -> DataFrame:
@@ -86,25 +116,26 @@ class Experiment:
         """Per cluster, how many users and uncut recommendations there are, and how many the rules account for.
 
         A mined rule that offers a track proves that a neighbour has it, so the rule list is part of the
-        uncut collaborative list and the merged list has the length of the latter.
+        uncut collaborative list and the merged list has the length of the latter. Stored rules can add to it.
         """
         self.prepare(recommender)
         lengths = self.cf_lists.where("rank = 1").select("basket", "list_length")
+        if self.stored_rules is not None:
+            stored = lookup(self._rule_part(recommender), self.stored_clusters, ["cluster_id"], "left_semi")
+            added = rules.beyond_neighbors(stored, self.baskets.train).selectExpr("basket", "1L")
+            lengths = lengths.union(added).groupBy("basket").agg(F.sum("list_length").alias("list_length"))
         totals = (
             self.targets.join(lengths, "basket", "left")
             .groupBy("cluster_id")
             .agg(F.count("*").alias("n_users"), F.sum("list_length").alias("total_recs"))
         )
-        from_rules = (
-            self._rule_part(recommender)
-            .groupBy("cluster_id")
-            .agg(
-                F.expr("count_if(rank = 1) AS users_with_rules"),
-                F.count("*").alias("rule_items"),
-                *(F.avg(metric).alias(f"avg_{metric}") for metric in ("lift", "confidence", "support")),
-            )
-        )
-        return totals.join(from_rules, "cluster_id", "left").fillna(0)
+        return totals.join(self.rule_reach(recommender), "cluster_id", "left").fillna(0)
+
+    def rule_reach(self, recommender: str) -> DataFrame:
+        """Per cluster in which rules offer anything: how many tracks, to how many users, by how strong rules."""
+        strengths = (F.avg(metric).alias(f"avg_{metric}") for metric in ("lift", "confidence", "support"))
+        counts = F.expr("count_if(rank = 1) AS users_with_rules"), F.count("*").alias("rule_items")
+        return self._rule_part(recommender).groupBy("cluster_id").agg(*counts, *strengths)
 
     def activation(self, recommender: str = "hybrid") -> DataFrame:
         """Per cluster with any recommendation, the share that comes from rules and the strength of those rules."""

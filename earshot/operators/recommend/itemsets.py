@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.numbers import excess
 from earshot.operators.joins import stack
-from earshot.runtime import materialize, task_count
+from earshot.runtime import materialize, release, task_count
 
 MIN_SUPPORT = 0.015
 MIN_CONFIDENCE = 0.3
@@ -47,6 +47,48 @@ def frequent_itemsets(train: DataFrame, min_support: float = MIN_SUPPORT) -> Dat
     )
 
 
+def offering_rules(
+    train: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """Those of the ``association_rules`` that can be the first, in order of length, to offer a track to a basket.
+
+    Some basket must hold the antecedents without the consequent, so at least two hold them. A rule a -> b, c comes
+    after a -> b and a -> c, which then hold as well. And a, b -> c matters only if a -> c does not hold. Growing
+    just these spares a lone long basket the triples that would otherwise all be frequent in a small cluster.
+    """
+    is_frequent = excess(F.col("holders"), F.col("n_baskets"), min_support) >= 0
+    is_confident = excess(F.col("holders"), F.col("n_if"), min_confidence) >= 0
+    singles = train.withColumnRenamed("n_users", "n_baskets").where(is_frequent)
+    kept = materialize(singles.groupBy(*CLUSTER, "basket").agg(F.expr("collect_list(struct(item, holders)) AS later")))
+    openers = _spread(kept.selectExpr("*", "inline(later) AS (a, n_if)").where("n_if > 1"))
+    pair_rows = openers.selectExpr(*CLUSTER, "basket", "a", "n_if", "inline(later) AS (c, n_then)").where("a != c")
+    counted = pair_rows.groupBy(*CLUSTER, "a", "n_if", "c", "n_then").agg(F.count("*").alias("holders"))
+    pairs = materialize(counted.where(is_frequent).withColumn("is_rule", is_confident))
+
+    # Two antecedents are grown from the rarer one, towards the tracks that it does not offer by itself.
+    growing = pairs.join(pairs.where("NOT is_rule"), ["cluster_id", "a"], "left_semi")
+    is_second = "holders > 1 AND (n_if < n_then OR n_if = n_then AND a < c)"
+    partners = materialize(
+        pair_rows.join(growing.select("cluster_id", "a", "c", "holders", "is_rule"), ["cluster_id", "a", "c"])
+        .groupBy(*CLUSTER, "basket", "a")
+        .agg(
+            F.expr(f"collect_list(struct(c, holders)) FILTER (WHERE {is_second}) AS seconds"),
+            F.expr("collect_list(struct(c, n_then)) FILTER (WHERE NOT is_rule) AS later"),
+        )
+    )
+    release(kept)
+    triples = (
+        _spread(partners.selectExpr(*CLUSTER, "basket", "a", "later", "inline(seconds) AS (b, n_if)"))
+        .selectExpr(*CLUSTER, "a", "b", "n_if", "inline(later) AS (c, n_then)")
+        .where("b != c")
+        .groupBy(*CLUSTER, "a", "b", "n_if", "c", "n_then")
+        .agg(F.count("*").alias("holders"))
+    )
+    rules = stack([pairs, triples]).where(is_frequent & is_confident & (F.col("holders") < F.col("n_if")))
+    sides = {"antecedents": F.expr("sort_array(array_compact(array(a, b)))"), "consequents": F.array("c")}
+    return _with_metrics(rules.withColumns(sides))
+
+
 def _extend(prefixes: DataFrame, name: str) -> DataFrame:
     """Extend each prefix by each of its ``later`` tracks, as ``name``; ``later`` becomes what follows that one."""
     return (
@@ -84,17 +126,18 @@ def association_rules(itemsets: DataFrame, min_confidence: float = MIN_CONFIDENC
     directions = """inline(slice(array(
         struct(rest AS antecedents, single AS consequents, n_rest AS n_if, n_single AS n_then),
         struct(single AS antecedents, rest AS consequents, n_single AS n_if, n_rest AS n_then)), 1, size(rest)))"""
-    return (
-        splits.selectExpr(*CLUSTER, "holders", directions)
-        .where(excess(F.col("holders"), F.col("n_if"), min_confidence) >= 0)
-        .selectExpr(
-            "cluster_id",
-            "antecedents",
-            "consequents",
-            "n_if / n_baskets AS antecedent_support",
-            "n_then / n_baskets AS consequent_support",
-            "holders / n_baskets AS support",
-            "holders / n_if AS confidence",
-            "double(holders) * n_baskets / (double(n_if) * n_then) AS lift",
-        )
+    rules = splits.selectExpr(*CLUSTER, "holders", directions)
+    return _with_metrics(rules.where(excess(F.col("holders"), F.col("n_if"), min_confidence) >= 0))
+
+
+def _with_metrics(rules: DataFrame) -> DataFrame:
+    return rules.selectExpr(
+        "cluster_id",
+        "antecedents",
+        "consequents",
+        "n_if / n_baskets AS antecedent_support",
+        "n_then / n_baskets AS consequent_support",
+        "holders / n_baskets AS support",
+        "holders / n_if AS confidence",
+        "double(holders) * n_baskets / (double(n_if) * n_then) AS lift",
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.numbers import rank_key
 from earshot.limits import GROUP_ROWS
-from earshot.operators.joins import stack
+from earshot.operators.joins import salted_join, stack
 from earshot.operators.windows import rank_within, split_hot_groups, with_totals
 from earshot.runtime import task_count
 
@@ -48,11 +48,14 @@ def tally(
     task that can then rank them; baskets with more offers than a task should take are spread by item.
     """
     bundles, tasks = _bundle(stock), task_count(weights, work, least=50_000, most=8_000_000)
+    # Neighbours are mutual, so a bound on the offers to a basket also bounds the takers of a bundle.
+    is_bounded = at_most is not None and at_most <= GROUP_ROWS.of(weights)
 
     def scores(some_weights: DataFrame, *spread_by: str) -> DataFrame:
+        wanted = some_weights.withColumn("part", F.expr(f"explode(sequence(0L, {_BUNDLES} - 1))"))
+        keys = ["source", "part"]
         return (
-            some_weights.withColumn("part", F.expr(f"explode(sequence(0L, {_BUNDLES} - 1))"))
-            .join(bundles, ["source", "part"])
+            (wanted.join(bundles, keys) if is_bounded else salted_join(wanted, bundles, keys))
             .repartition(tasks, *spread_by)
             .selectExpr("basket", "depth", "weight", "strengths", "posexplode(items) AS (place, item)")
             .groupBy("basket", "depth", "item")

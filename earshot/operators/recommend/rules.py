@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import lookup
-from earshot.operators.recommend.itemsets import MIN_CONFIDENCE, MIN_SUPPORT, association_rules, frequent_itemsets
+from earshot.operators.recommend.itemsets import MIN_CONFIDENCE, MIN_SUPPORT, offering_rules
 from earshot.operators.windows import rank_within
-from earshot.runtime import checkpoint, materialize
+from earshot.runtime import checkpoint, materialize, release
 from earshot.sources.rules import RULE_METRICS
 
 MIN_LIFT = 2.0
@@ -17,13 +17,12 @@ CATALOGUE_PERCENT = 20
 def mine_rule_book(
     train: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
-    """Mine rules for ``recommend``, with a ``rule_id`` that orders them by length, antecedents and consequents.
-
-    A rule a -> b, c is left out, since a -> b and a -> c then hold as well and come before it.
-    """
-    rules = association_rules(frequent_itemsets(train, min_support), min_confidence).where("size(consequents) = 1")
-    ordered = materialize(rules).orderBy("cluster_id", F.size("antecedents"), "antecedents", "consequents")
-    return materialize(ordered.withColumn("rule_id", F.monotonically_increasing_id()))
+    """Mine rules for ``recommend``, with a ``rule_id`` that orders them by length, antecedents and consequents."""
+    rules = materialize(offering_rules(train, min_support, min_confidence))
+    ordered = rules.orderBy("cluster_id", F.size("antecedents"), "antecedents", "consequents")
+    book = materialize(ordered.withColumn("rule_id", F.monotonically_increasing_id()))
+    release(rules)
+    return book
 
 
 def usable_rules(stored: DataFrame) -> DataFrame:
@@ -47,8 +46,9 @@ def recommend(train: DataFrame, rules: DataFrame, at_most: int | None = None) ->
     for place in range(1, longest):
         wanted = matches.withColumn("item", F.expr(f"coalesce(get(antecedents, {place}), item)"))
         matches = wanted.join(held.drop("cluster_id"), ["basket", "item"], "left_semi")
+    offers = rules.select("cluster_id", "antecedents", "consequents", "rule_id")
     first_offers = (
-        matches.join(rules, ["cluster_id", "antecedents"])
+        lookup(matches, offers, ["cluster_id", "antecedents"])
         .select("basket", F.explode("consequents").alias("item"), "rule_id")
         .join(held, ["basket", "item"], "left_anti")
         .groupBy("basket", "item")
@@ -58,6 +58,22 @@ def recommend(train: DataFrame, rules: DataFrame, at_most: int | None = None) ->
     return rank_within(first_offers, ["basket"], ["rule_id", "item"], at_most=at_most)
 
 
+def recommend_stored(train: DataFrame, stored: DataFrame) -> DataFrame:
+    """What ``recommend`` gives for rules from elsewhere. They name tracks, so ``item`` is a track name."""
+    usable = materialize(usable_rules(stored))
+    offered_tracks = usable.selectExpr("sum(size(consequents))").first()[0] or 0
+    return recommend(train.withColumn("item", F.col("trackname")), usable, at_most=offered_tracks)
+
+
+def beyond_neighbors(lists: DataFrame, train: DataFrame) -> DataFrame:
+    """The rows of rule lists whose track no neighbour of the basket has, so that collaborative lists lack it."""
+    held = train.selectExpr("basket", "item AS companion")
+    holders = train.join(lists.select("item").distinct(), "item").select("basket", "item")
+    companions = holders.join(held, "basket").select("item", "companion").distinct()
+    shared = lists.select("basket", "item").join(held, "basket").join(companions, ["item", "companion"], "left_semi")
+    return lists.join(shared, ["basket", "item"], "left_anti")
+
+
 def refine(lists: DataFrame, labelled: DataFrame, min_lift: float = MIN_LIFT, at_most: int | None = None) -> DataFrame:
     """Keep the offers above ``min_lift``, most confident first, up to a share of the cluster's tracks."""
     allowance = labelled.groupBy("cluster_id").agg(

@@ -1,21 +1,26 @@
 """Jobs that score recommenders, and through them a clustering, on held-out tracks.
 
 They judge the clusters of ``name_labels``, or, given ``path`` and ``label_column``, one labelling of the
-contextual rows of a stored table. Results go to ``evaluation_<label_column>/<recommender>``.
+contextual rows of a stored table. Results go to ``evaluation_<label_column>/<recommender>``. The name of that
+folder also shows a digest of the ``path``, and the rule thresholds unless they are the usual ones.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.histograms import histogram, measure_bins
-from earshot.operators.joins import stack
-from earshot.operators.recommend import metrics
+from earshot.operators.joins import lookup, stack
+from earshot.operators.recommend import itemsets, metrics
 from earshot.operators.recommend.baskets import SAMPLED_USERS
 from earshot.operators.recommend.experiment import HYBRIDS, RECOMMENDERS, Experiment
-from earshot.plans.inputs import clustered_entries
+from earshot.operators.recommend.itemsets import MIN_CONFIDENCE, MIN_SUPPORT
+from earshot.plans.inputs import clustered_entries, labelling_name, stored_rules
 from earshot.runtime import concurrently, materialize, together
+from earshot.sources.rules import RULE_COLUMNS
 from earshot.sources.scores import read_scores, write_rule_activation, write_scores, write_tiers
 from earshot.sources.store import Store
 
@@ -53,10 +58,20 @@ def _experiment(
 
 
 def _open(
-    spark: SparkSession, data_dir: str, output_dir: str | None, path: str | None, label_column: str
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    path: str | None,
+    label_column: str,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> tuple[Experiment, Store]:
-    store = Store(spark, output_dir).folder(f"evaluation_{label_column}")
-    return _experiment(spark, data_dir, path, label_column), store
+    name = f"evaluation_{labelling_name(path, label_column)}"
+    if (min_support, min_confidence) != (MIN_SUPPORT, MIN_CONFIDENCE):
+        name += f"_support{min_support}_confidence{min_confidence}"
+    experiment = _experiment(spark, data_dir, path, label_column)
+    experiment = replace(experiment, min_support=min_support, min_confidence=min_confidence)
+    return experiment, Store(spark, output_dir).folder(name)
 
 
 def ranking_metrics(
@@ -83,9 +98,11 @@ def hybrid_evaluation(
     output_dir: str | None = None,
     path: str | None = None,
     label_column: str = LABEL,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Score lists in which the tracks offered by a cluster's rules go ahead of collaborative filtering."""
-    return evaluate(*_open(spark, data_dir, output_dir, path, label_column), "hybrid")
+    return evaluate(*_open(spark, data_dir, output_dir, path, label_column, min_support, min_confidence), "hybrid")
 
 
 def refined_hybrid_evaluation(
@@ -94,9 +111,71 @@ def refined_hybrid_evaluation(
     output_dir: str | None = None,
     path: str | None = None,
     label_column: str = LABEL,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Score lists in which only high-lift rule tracks, most confident first, go ahead of collaborative filtering."""
-    return evaluate(*_open(spark, data_dir, output_dir, path, label_column), "refined")
+    return evaluate(*_open(spark, data_dir, output_dir, path, label_column, min_support, min_confidence), "refined")
+
+
+def stored_rule_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the plain and the refined hybrid from ``stored_rules``, mining only for the clusters that have none.
+
+    ``origin`` says which of the two a cluster's rules are. The rule store is only read.
+    """
+    store = Store(spark, output_dir).folder("stored_rule_evaluation")
+    kept = stored_rules(spark, data_dir, "rule_id", *RULE_COLUMNS)
+    experiment = Experiment(clustered_entries(spark, data_dir), stored_rules=kept)
+
+    def judge(variant: str) -> DataFrame:
+        scores = evaluate(experiment, store, variant).join(experiment.rule_reach(variant), "cluster_id", "left")
+        origins = experiment.stored_clusters.withColumn("origin", F.lit("stored"))
+        return (
+            lookup(scores, origins, ["cluster_id"], "left")
+            .fillna({"origin": "mined", "rule_items": 0})
+            .select(F.lit(variant).alias("variant"), "cluster_id", "p", "origin", "n_users", "rule_items", "f_score")
+        )
+
+    return stack(store.folder(variant).stage("result", partial(judge, variant)) for variant in HYBRIDS)
+
+
+def rule_threshold_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    path: str | None = None,
+    label_column: str = LABEL,
+    supports: str = "0.015,0.05",
+    confidences: str = "0.1,0.3",
+) -> DataFrame:
+    """Show for each least support and confidence how many rules remain, whom they reach and how the hybrid scores.
+
+    The values are separated by commas. All settings share one split and its collaborative lists, and those that
+    an earlier run finished are not evaluated again.
+    """
+    experiment, store = _open(spark, data_dir, output_dir, path, label_column)
+
+    @cache
+    def frequent_sets(support: float) -> DataFrame:
+        return materialize(itemsets.frequent_itemsets(experiment.baskets.train, support))
+
+    def judge(support: float, confidence: float) -> DataFrame:
+        tuned = experiment.with_thresholds(support, confidence)
+
+        def count_rules() -> DataFrame:
+            mined = itemsets.association_rules(frequent_sets(support), confidence)
+            return materialize(mined.groupBy("cluster_id").agg(F.count("*").alias("n_rules")))
+
+        scores, counts = together(spark, lambda: tuned.scores("hybrid"), count_rules)
+        figures = scores.join(counts, "cluster_id", "left").join(tuned.rule_reach("hybrid"), "cluster_id", "left")
+        setting = [f"{support}D AS min_support", f"{confidence}D AS min_confidence", "cluster_id", "p"]
+        return figures.fillna(0).selectExpr(*setting, "n_users", "n_rules", "rule_items", "users_with_rules", "f_score")
+
+    return stack(
+        store.stage(f"sweep_support{support}_confidence{confidence}", partial(judge, support, confidence))
+        for support in sorted(set(map(float, supports.split(","))))
+        for confidence in sorted(set(map(float, confidences.split(","))))
+    )
 
 
 def sampled_cf_evaluation(
@@ -109,7 +188,7 @@ def sampled_cf_evaluation(
 ) -> DataFrame:
     """Score a clustering quickly on ``n`` drawn users per cluster; all users still serve as neighbours."""
     experiment = _experiment(spark, data_dir, path, label_column, n)
-    store = Store(spark, output_dir).folder(f"evaluation_{label_column}/cf_sample{n}")
+    store = Store(spark, output_dir).folder(f"evaluation_{labelling_name(path, label_column)}/cf_sample{n}")
     return store.save("scores", experiment.sampled_scores("cf"), "json")
 
 
@@ -125,7 +204,7 @@ def sampled_hybrid_evaluation(
     experiment = _experiment(spark, data_dir, path, label_column, n)
     experiment.prepare(*RECOMMENDERS)
     variants = (experiment.sampled_scores(name).selectExpr(f"'{name}' AS variant", "*") for name in HYBRIDS)
-    store = Store(spark, output_dir).folder(f"evaluation_{label_column}/hybrids_sample{n}")
+    store = Store(spark, output_dir).folder(f"evaluation_{labelling_name(path, label_column)}/hybrids_sample{n}")
     return store.save("scores", stack(variants), "json")
 
 

@@ -1,7 +1,7 @@
 """What the evaluation jobs return, stated in DuckDB SQL. The tests compare the jobs with it."""
 
 from earshot.plans.features_sql import histogram
-from earshot.plans.rules_sql import LISTS
+from earshot.plans.rules_sql import LISTS, all_lists
 
 _DEPTHS = "unnest([0.1, 0.3, 0.5, 0.7, 1.0]::DOUBLE[])"
 _TIERS = "unnest(['top_1', 'top_5', 'top_10', 'top_all']) AS tier, unnest([1, 5, 10, NULL]) AS tier_size"
@@ -54,6 +54,37 @@ HYBRID_SCORES_SQL = f"WITH {LISTS} {_scores('hybrid_lists')}"
 
 REFINED_SCORES_SQL = f"WITH {LISTS} {_scores('refined_hybrid_lists')}"
 
+_STORED_OR_MINED = """
+    SELECT rule_id * 2 AS rule_id, cluster_id, antecedents, consequents, support,
+        if(isnan(confidence), NULL, confidence) AS confidence, if(isnan(lift), NULL, lift) AS lift FROM stored_rules
+    UNION ALL SELECT rule_id * 2 + 1, cluster_id, antecedents, consequents, support, confidence, lift
+    FROM mined ANTI JOIN stored_rules USING (cluster_id)"""
+
+STORED_RULE_SCORES_SQL = f"WITH {all_lists(rules=_STORED_OR_MINED)}" + " UNION ALL ".join(
+    f"""
+SELECT '{variant}' AS variant, cluster_id, p,
+    if(cluster_id IN (SELECT cluster_id FROM stored_rules), 'stored', 'mined') AS origin, n_users,
+    (SELECT count(*) FROM {offers} o WHERE o.cluster_id = s.cluster_id) AS rule_items, f_score
+FROM ({_scores(merged)}) s"""
+    for variant, offers, merged in (
+        ("hybrid", "rule_lists", "hybrid_lists"),
+        ("refined", "refined_lists", "refined_hybrid_lists"),
+    )
+)
+
+THRESHOLD_SWEEP_SQL = " UNION ALL ".join(
+    f"""(
+WITH {all_lists(support, confidence)}
+SELECT {support}::DOUBLE AS min_support, {confidence}::DOUBLE AS min_confidence, cluster_id, p, n_users,
+    (SELECT count(*) FROM mined m WHERE m.cluster_id = s.cluster_id) AS n_rules,
+    (SELECT count(*) FROM rule_lists r WHERE r.cluster_id = s.cluster_id) AS rule_items,
+    (SELECT count(DISTINCT user_id) FROM rule_lists r WHERE r.cluster_id = s.cluster_id) AS users_with_rules, f_score
+FROM ({_scores("hybrid_lists")}) s
+)"""
+    for support in (0.015, 0.05)
+    for confidence in (0.1, 0.3)
+)
+
 SAMPLED_SCORES_SQL = f"WITH {LISTS} {_sampled_scores('cf_lists')}"
 
 SAMPLED_HYBRID_SCORES_SQL = f"""

@@ -1,12 +1,15 @@
 """The views of the input tables that many jobs start from."""
 
+from hashlib import md5
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators.labels import labelled_entries, using_label, with_labels
 from earshot.operators.tfidf import TermMatrix, distinct_texts
 from earshot.sources.features import stored_term_matrix
+from earshot.sources.rules import load_rules
 from earshot.sources.store import Store
-from earshot.sources.tables import load_table, read_table
+from earshot.sources.tables import load_table, read_table, require_columns, table_path
 
 
 def entries_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +30,18 @@ def clustered_entries(
     return labelled_entries(read_table(spark, data_dir, "playlist_entries"), labels)
 
 
+def stored_rules(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Some columns of the table ``stored_rules``."""
+    stored = load_rules(spark, table_path(data_dir, "stored_rules"))
+    require_columns(stored, columns, "stored_rules")
+    return stored.select(*columns)
+
+
+def labelling_name(path: str | None, label_column: str) -> str:
+    """Names a labelling in output folders, so that results for one table are never taken for those of another."""
+    return label_column if path is None else f"{label_column}_{md5(str(path).rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def archived_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct texts of ``context_texts``, without their labels."""
     return distinct_texts(read_table(spark, data_dir, "context_texts").drop("label_id"))

@@ -3,8 +3,10 @@
 from earshot.plans.features_sql import histogram
 from earshot.plans.recommendation_sql import SPLIT, collaborative
 
-_MINED = f"""{SPLIT},
-frequent AS (FROM train QUALIFY 1000 * count(*) OVER (PARTITION BY cluster_id, trackname) >= 15 * n_users),
+
+def _mined(support: float = 0.015, confidence: float = 0.3) -> str:
+    return f"""{SPLIT},
+frequent AS (FROM train QUALIFY count(*) OVER (PARTITION BY cluster_id, trackname) >= {support} * n_users),
 pairs AS (
     SELECT cluster_id, user_id, n_users, [a.trackname, b.trackname] AS items
     FROM frequent a JOIN frequent b USING (cluster_id, user_id, n_users) WHERE a.trackname < b.trackname
@@ -17,7 +19,7 @@ subsets AS (
 ),
 itemsets AS (
     SELECT cluster_id, items, n_users AS n_baskets, count(*) AS n FROM subsets
-    GROUP BY cluster_id, items, n_users HAVING 1000 * count(*) >= 15 * n_users
+    GROUP BY cluster_id, items, n_users HAVING count(*) >= {support} * n_users
 ),
 sides AS (
     SELECT *, list_filter(items, lambda item, i: (mask >> (i - 1)) % 2 = 1) AS antecedents,
@@ -31,7 +33,7 @@ mined AS (
         row_number() OVER (ORDER BY len(s.items), antecedents, consequents) AS rule_id
     FROM sides s JOIN itemsets a ON a.cluster_id = s.cluster_id AND a.items = antecedents
     JOIN itemsets c ON c.cluster_id = s.cluster_id AND c.items = consequents
-    WHERE 10 * s.n >= 3 * a.n
+    WHERE s.n >= {confidence} * a.n
 )"""
 
 
@@ -64,7 +66,9 @@ def _merged(rule_lists: str) -> str:
     FROM {rule_lists} r FULL JOIN cf_lists c USING (cluster_id, user_id, trackname)"""
 
 
-LISTS = f"""{_MINED}, {_rule_lists("mined")}, {collaborative()},
+def all_lists(support: float = 0.015, confidence: float = 0.3, rules: str = "FROM mined") -> str:
+    """The rule lists, collaborative lists and hybrid lists that some ``rules`` give."""
+    return f"""{_mined(support, confidence)}, book AS ({rules}), {_rule_lists("book")}, {collaborative()},
 allowances AS (SELECT cluster_id, greatest(1, count(DISTINCT trackname) // 5) AS allowance FROM clustered GROUP BY ALL),
 refined_lists AS (
     SELECT cluster_id, user_id, trackname, (row_number() OVER surest)::INT AS rank, support, confidence, lift
@@ -75,12 +79,15 @@ refined_lists AS (
 hybrid_lists AS ({_merged("rule_lists")}),
 refined_hybrid_lists AS ({_merged("refined_lists")})"""
 
+
+LISTS = all_lists()
+
 FREQUENT_ITEMSETS_SQL = f"""
-WITH {_MINED}
+WITH {_mined()}
 SELECT cluster_id, items, len(items)::INT AS n_items, n AS n_users, n / n_baskets AS support FROM itemsets
 """
 
-ASSOCIATION_RULES_SQL = f"WITH {_MINED} SELECT * EXCLUDE (rule_id) FROM mined"
+ASSOCIATION_RULES_SQL = f"WITH {_mined()} SELECT * EXCLUDE (rule_id) FROM mined"
 
 RULE_LISTS_SQL = f"WITH {LISTS} SELECT * EXCLUDE (rule_id) FROM rule_lists"
 
@@ -91,7 +98,7 @@ STORED_RULE_LISTS_SQL = f"WITH {SPLIT}, {_rule_lists('stored_rules')} SELECT * F
 HYBRID_LISTS_SQL = f"WITH {LISTS} SELECT cluster_id, user_id, trackname, rank, source FROM hybrid_lists"
 
 COMPLETED_RULE_STORE_SQL = f"""
-WITH {_MINED}
+WITH {_mined()}
 SELECT cluster_id, antecedents, consequents, support, confidence, lift, 'stored' AS origin FROM stored_rules
 UNION ALL
 SELECT cluster_id, antecedents, consequents, support, confidence, lift, 'mined'

@@ -1,12 +1,13 @@
 import json
 
+import numpy as np
 import pytest
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from earshot.errors import InputError
 from earshot.limits import GIANT_TRACKS, POPULAR_HOLDERS
-from earshot.operators.recommend import collaborative, itemsets, metrics
+from earshot.operators.recommend import approximate, cohorts, collaborative, itemsets, metrics
 from earshot.operators.recommend.baskets import Baskets
 from earshot.plans import evaluation, recommendation, recommendation_sql, rules
 from earshot.plans.inputs import clustered_entries
@@ -77,6 +78,49 @@ def test_approximate_lists_are_nearly_as_good_as_exact_ones(spark, request, fold
     assert (ours.user_id.nunique() == best.user_id.nunique()).all()
 
 
+def heavy_listeners(users: int, tracks: int) -> list[np.ndarray]:
+    draw, popularity = np.random.default_rng(0), 1 / np.arange(1, 3001)
+    return [draw.choice(3000, tracks, replace=False, p=popularity / popularity.sum()) for _ in range(users)]
+
+
+def shared_core(users: int) -> list[np.ndarray]:
+    return [np.append(np.arange(50), 50 + 5 * user + np.arange(5)) for user in range(users)]
+
+
+def test_approximate_lists_hold_for_heavy_listeners_and_shared_cores(spark, caplog):
+    clusters = [heavy_listeners(80, 400), heavy_listeners(260, 150), shared_core(60), shared_core(300)]
+    rows = [(c, f"{u}", f"{t}") for c, users in enumerate(clusters) for u, tracks in enumerate(users) for t in tracks]
+    baskets = Baskets.of(local_table(spark, rows, "cluster_id long, user_id string, trackname string"), hold_out=False)
+    with caplog.at_level("INFO", "earshot"):
+        found = frame(baskets.named(approximate.recommend(baskets, panel=4)), "rank")
+
+    assert "panels of 16" in caplog.text
+    for cluster, users in enumerate(clusters):
+        held = np.array([np.bincount(tracks, minlength=3000) for tracks in users], float)
+        shared = held @ held.T
+        exact = shared / (2 * len(users[0]) - shared) @ held * (1 - held)
+        ours = found[found.cluster_id == cluster]
+        scores = exact[ours.user_id.astype(int), ours.trackname.astype(int)]
+        assert scores.min() > 0 and ours.user_id.nunique() == len(users)
+        assert scores.sum() >= 0.9 * np.sort(exact)[:, -10:].sum()
+
+
+def test_any_number_of_hits_is_scored_by_crowd_unless_they_split_it(spark):
+    draw = np.random.default_rng(0)
+    hits = [f"hit{number}" for number in range(7)]
+    users = [[*hits, f"own{user}", *(f"minor{n}" for n in draw.choice(60, 3, replace=False))] for user in range(1500)]
+    baskets = whole_baskets(spark, *users)
+    with settings(spark, {POPULAR_HOLDERS.setting: 50}):
+        chosen = {row.trackname for row in baskets.rows.join(cohorts.hit_tracks(baskets), "item").collect()}
+    assert set(hits) <= chosen and len(chosen) == 8
+
+
+def test_a_lone_long_basket_gives_the_recommenders_no_cubic_table(spark):
+    long_basket = [f"t{number}" for number in range(180)]
+    baskets = whole_baskets(spark, long_basket, *([f"t{user}", f"a{user}", f"b{user}"] for user in range(59)))
+    assert itemsets.offering_rules(baskets.train).count() == 59 * (179 + 2)
+
+
 def test_publishing_again_replaces_all_lists(spark, awkward_dir, sample_dir, tmp_path):
     recommendation.publish_top_recommendations(spark, awkward_dir, tmp_path)
     published = recommendation.publish_top_recommendations(spark, sample_dir, tmp_path)
@@ -147,6 +191,10 @@ def test_any_labelled_table_can_be_judged_on_its_contextual_rows(spark, awkward_
     evaluation.cf_evaluation(spark, awkward_dir, tmp_path)
     scores = evaluation.cf_evaluation(spark, awkward_dir, tmp_path, path, label_column="my_run")
     assert {row.cluster_id for row in scores.collect()} == {1, 3}
+    other_path = str(tmp_path / "other.parquet")
+    spark.read.parquet(path).where("my_run = 1").write.parquet(other_path)
+    scores = evaluation.cf_evaluation(spark, awkward_dir, tmp_path, other_path, label_column="my_run")
+    assert {row.cluster_id for row in scores.collect()} == {1}
     with pytest.raises(InputError, match="other_run"):
         evaluation.cf_evaluation(spark, awkward_dir, path=path, label_column="other_run")
     with pytest.raises(InputError, match="user_id, trackname"):

@@ -165,7 +165,7 @@ def euclidean_silhouette(rows: DataFrame, width: int, error: float = SILHOUETTE_
         draw = uniform("id", seed=seed)
         open_points = points.where(F.col("run").isin(unsettled))
         probes = open_points.where((draw > drawn) & (draw <= drawn + share))
-        scored.append(materialize(_probe_scores(open_points, probes, width)))
+        scored.append(_probe_scores(open_points, probes, width))
         drawn += share
         estimate = stack(scored).groupBy("run").agg(F.avg("score").alias("silhouette"), F.stddev("score"), F.count("*"))
         unsettled = [
@@ -200,7 +200,7 @@ def _probe_scores(points: DataFrame, probes: DataFrame, width: int) -> DataFrame
                 yield from (_distance_sums(part, block, probe_labels, width) for part in slices(rows, step))
 
     schema = "run int, probe bigint, label bigint, size bigint, is_own boolean, total double"
-    return (
+    scores = materialize(
         map_chunks(points, work, schema)
         .groupBy("run", "probe", "label", "size", "is_own")
         .agg(F.sum("total").alias("total"))
@@ -212,6 +212,8 @@ def _probe_scores(points: DataFrame, probes: DataFrame, width: int) -> DataFrame
         .where("b IS NOT NULL")
         .selectExpr("run", "coalesce(try_divide(b - a, greatest(a, b)), 0D) AS score")
     )
+    shared.destroy()
+    return scores
 
 
 def _distance_sums(rows: pa.Table, probes: Block, probe_labels: np.ndarray, width: int) -> Columns:

@@ -15,7 +15,7 @@ from earshot.operators.graph.edges import with_ends
 from earshot.operators.joins import lookup
 from earshot.operators.linalg.blocks import smallest_linked
 from earshot.operators.windows import with_totals
-from earshot.runtime import materialize, task_count
+from earshot.runtime import materialize, release, task_count
 
 
 def components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -30,7 +30,8 @@ def components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             break
         between = with_ends(remaining, leaders[-1], min(n_nodes, 2 * count)).where("src_leader != dst_leader")
         ordered = between.selectExpr("least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst")
-        remaining = materialize(ordered.distinct())
+        previous, remaining = remaining, materialize(ordered.distinct())
+        release(previous)
     return named_after_smallest(follow(labels, leaders, n_nodes), n_nodes).toDF("node_id", "island_id", "island_size")
 
 
@@ -42,9 +43,11 @@ def follow(labels: DataFrame, steps: list[DataFrame], n_nodes: int) -> DataFrame
     if not steps:
         return labels
     step, *later = steps
-    step = materialize(follow(step.toDF("old", "label"), later, n_nodes)) if later else step
-    moved = lookup(labels, step.toDF("label", "new"), ["label"], "left", dimension_rows=n_nodes)
-    return moved.withColumn("label", F.coalesce("new", "label")).select(*labels.columns)
+    composed = follow(step.toDF("old", "label"), later, n_nodes)
+    moved = lookup(labels, composed.toDF("label", "new"), ["label"], "left", dimension_rows=n_nodes)
+    followed = materialize(moved.withColumn("label", F.coalesce("new", "label")).select(*labels.columns))
+    release(composed)
+    return followed
 
 
 def named_after_smallest(labels: DataFrame, n_nodes: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that build neighbour graphs of contexts and cluster them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +13,15 @@ from earshot.operators.graph.components import components
 from earshot.operators.graph.eigen import laplacian_spectrum
 from earshot.operators.graph.louvain import louvain, modularity
 from earshot.operators.graph.neighbors import MIN_SIMILARITY, NEIGHBORHOOD, nearest_neighbors
+from earshot.operators.joins import stack
 from earshot.operators.linalg.vectors import Vectors
-from earshot.plans.inputs import term_matrix
-from earshot.runtime import local_table, materialize, together
+from earshot.plans.inputs import labelling_name, term_matrix
+from earshot.runtime import concurrently, local_table, materialize, together
 from earshot.sources.store import Store
 from earshot.sources.tables import read_table
 
 EIGENGAP_VALUES = 330
 EIGENVALUE_ERROR = 0.005
-# Every k is scored on the same probes, so the differences between them are far more exact than this.
-SWEEP_SILHOUETTE_ERROR = 0.01
 SWEEP_SCHEMA = "k int, clusters_found int, silhouette double, davies_bouldin double"
 
 
@@ -29,9 +30,12 @@ def stored_neighbor_graph(
 ) -> Store:
     """The folder that holds the ``directed`` and ``undirected`` graph for these parameters, built if it lacks them."""
     graph = store.folder(f"knn_k{neighborhood}_sim{threshold}_n{vectors.count}")
+    return _completed(graph, lambda: nearest_neighbors(vectors, neighborhood - 1, threshold))
+
+
+def _completed(graph: Store, find_arcs: Callable[[], DataFrame]) -> Store:
     if not graph.has("directed", "undirected"):
-        arcs = graph.stage("directed", lambda: nearest_neighbors(vectors, neighborhood - 1, threshold))
-        graph.write("undirected", edges.undirected(arcs))
+        graph.write("undirected", edges.undirected(graph.stage("directed", find_arcs)))
     return graph
 
 
@@ -118,14 +122,60 @@ def louvain_mutual_communities(
 def spectral_graph_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = N_CLUSTERS, seed: int = SEED
 ) -> DataFrame:
-    """Cut the weighted neighbour graph into ``k`` clusters by its lowest Laplacian eigenvectors."""
+    """Cut the weighted neighbour graph into ``k`` clusters by its lowest Laplacian eigenvectors.
+
+    With ``k`` or more islands no edge needs cutting. Whole islands are then dealt out, and the run summary says so.
+    """
     graph = materialize(_saved_edges(spark, data_dir))
+    islands = materialize(components(graph, edges.nodes(graph)))
     run = Store(spark, output_dir).folder(f"spectral_k{k}")
-    labels = run.save("labels", spectral.spectral_clusters(graph, k, seed))
-    run.report("run_summary", nodes=labels.count(), edges=graph.count(), k=k, seed=seed)
+    labels = run.save("labels", spectral.spectral_clusters(graph, k, seed, islands))
+    sizes = islands.selectExpr("count(*) AS nodes", "count_if(node_id = island_id) AS islands").first().asDict()
+    run.report("run_summary", **sizes, edges=graph.count(), k=k, seed=seed, dealt_whole_islands=sizes["islands"] >= k)
     return labels
 
 
+def stored_graph_clustering(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, graph_path: str | None = None, seed: int = SEED
+) -> DataFrame:
+    """Cluster a stored neighbour graph and its mutual part by modularity, and spectrally into as many clusters.
+
+    ``graph_path`` is a folder that ``knn_graph_store`` wrote, by default its usual one in ``output_dir``; the graph is
+    built there only if it is missing. Finished clusterings are not repeated.
+    """
+    store = Store(spark, output_dir)
+    if graph_path is None:
+        graph = stored_neighbor_graph(store, term_matrix(spark, data_dir, output_dir).vectors)
+    else:
+        graph = Store(spark, graph_path)
+        _completed(graph, lambda: nearest_neighbors(term_matrix(spark, data_dir, output_dir).vectors))
+    runs = store.folder(f"clusters_{labelling_name(graph_path, graph.root.rpartition('/')[2])}_seed{seed}")
+
+    def partition(method: str, cluster: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        run, links = runs.folder(method), graph.read("undirected")
+        links = edges.mutual(links) if method.endswith("mutual") else links
+        labels = run.stage("labels", lambda: cluster(links).toDF("node_id", "community_id"))
+        if not run.has("run_summary"):
+            n_nodes, found = labels.selectExpr("count(*)", "count(DISTINCT community_id)").first()
+            score = modularity(links, labels, n_nodes)
+            run.report("run_summary", nodes=n_nodes, edges=links.count(), clusters=found, modularity=score)
+        summary = run.figures("run_summary")
+        return labels.selectExpr(
+            f"'{method}' AS method",
+            "node_id AS context_id",
+            "bigint(community_id) AS cluster_id",
+            f"{summary['clusters']}L AS n_clusters",
+            f"{summary['modularity']!r}D AS modularity",
+        )
+
+    def on_both_graphs(method: str, cluster: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+        return concurrently(spark, lambda name: partition(name, cluster), [method, f"{method}_mutual"])
+
+    communities = on_both_graphs("louvain", lambda links: louvain(links, seed))
+    k = max(1, runs.folder("louvain").figures("run_summary")["clusters"])
+    return stack(communities + on_both_graphs("spectral", lambda links: spectral.spectral_clusters(links, k, seed)))
+
+
 def normalized_laplacian(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the normalised Laplacian of the 15-neighbour graph of contexts."""
     return edges.normalized_laplacian(edges.affinity_graph(term_matrix(spark, data_dir).vectors))
@@ -145,36 +195,47 @@ def eigengap_k(spark: SparkSession, data_dir: str, n_values: int = EIGENGAP_VALU
 
 
 def spectral_k_sweep(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_k: int = 675, last_k: int = 725
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_k: int = 675,
+    last_k: int = 725,
+    at_once: int = 9,
 ) -> DataFrame:
     """Cluster the 15-neighbour graph spectrally for a range of k, and mark the k with the best silhouette.
 
-    One set of eigenvectors serves every k. Scores are added to the tab-separated table ``spectral_sweep``,
-    and values of k that it already has are not computed again. A k must be below the number of contexts.
+    One set of eigenvectors serves every k, and ``at_once`` of them are scored in the same passes, the silhouette
+    to within 0.005. Each k is appended to the tab-separated table ``spectral_sweep`` as soon as it is scored, and
+    those that the table already has are not computed again. A k must be below the number of contexts.
     """
     store = Store(spark, output_dir)
     tsv = {"format": "csv", "sep": "\t", "header": True}
-    known = store.read("spectral_sweep", SWEEP_SCHEMA, **tsv).collect() if store.has("spectral_sweep") else []
+    if not store.has("spectral_sweep"):
+        store.write("spectral_sweep", local_table(spark, [], SWEEP_SCHEMA), **tsv)
+    known = {row.k for row in store.read("spectral_sweep", SWEEP_SCHEMA, **tsv).collect()}
     vectors = term_matrix(spark, data_dir, output_dir).vectors
-    ks = sorted(set(range(first_k, min(last_k + 1, vectors.count))) - {row.k for row in known})
-    rows = sorted([*map(tuple, known), *(_score_spectral_ks(vectors, ks) if ks else [])])
+    if ks := sorted(set(range(first_k, min(last_k + 1, vectors.count))) - known):
+        spectrum = laplacian_spectrum(edges.affinity_graph(vectors), max(ks))
+        labels = store.save("spectral_sweep_labels", spectral.label_nodes(spectrum, ks))
+        for first in range(0, len(ks), at_once):
+            for row in _score_labellings(vectors, labels.where(F.col("k").isin(ks[first : first + at_once]))):
+                store.append("spectral_sweep", local_table(spark, [row], SWEEP_SCHEMA), **tsv)
     return (
-        store.save("spectral_sweep", local_table(spark, rows, SWEEP_SCHEMA).coalesce(1), **tsv)
+        store.read("spectral_sweep", SWEEP_SCHEMA, **tsv)
         .where(F.col("k").between(first_k, last_k))
         .withColumn("is_best", F.expr("row_number() OVER (ORDER BY silhouette DESC NULLS LAST, k) = 1"))
     )
 
 
-def _score_spectral_ks(vectors: Vectors, ks: list[int]) -> list[tuple]:
-    labels = spectral.label_nodes(laplacian_spectrum(edges.affinity_graph(vectors), max(ks)), ks)
-    rows = quality.labelled(vectors, materialize(labels.toDF("run", "id", "label")))
+def _score_labellings(vectors: Vectors, labels: DataFrame) -> list[tuple]:
+    rows = quality.labelled(vectors, labels.toDF("run", "id", "label"))
 
     def silhouettes() -> dict[int, float]:
-        return dict(quality.euclidean_silhouette(rows, vectors.width, SWEEP_SILHOUETTE_ERROR).collect())
+        return dict(quality.euclidean_silhouette(rows, vectors.width).collect())
 
     def indexes() -> list[Row]:
         ratios = quality.davies_bouldin(rows, vectors.width)
         return ratios.groupBy("run").agg(F.count("*"), F.avg("worst_ratio")).collect()
 
     by_k, found = together(rows.sparkSession, silhouettes, indexes)
-    return [(k, clusters, by_k.get(k), index) for k, clusters, index in found]
+    return [(k, clusters, by_k.get(k), index) for k, clusters, index in sorted(found)]

@@ -72,12 +72,12 @@ class Store:
         """The stored table ``name``, built first unless an earlier run finished it."""
         return self.read(name) if self.has(name) else self.save(name, build())
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, format: str = "parquet", **options) -> None:
         """Add rows to the newest version without rewriting it.
 
         They get a folder of their own. Spark's append mode would also commit what a stopped append left behind.
         """
-        self.write(self._additions(name), rows)
+        self.write(self._additions(name), rows, format, **options)
 
     def report(self, name: str, **figures: float | str | None) -> None:
         """Log a few figures and keep them as a one-line JSON table."""

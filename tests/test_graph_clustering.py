@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from earshot.limits import BLOCK_ROWS, BROADCAST_BYTES, TASK_ARCS
-from earshot.operators.graph import spectral
+from earshot.operators.graph import eigen, spectral
 from earshot.operators.graph.eigen import laplacian_spectrum
+from earshot.operators.graph.louvain import louvain
 from earshot.plans import graphs, graphs_sql
-from earshot.runtime import local_table
+from earshot.runtime import local_table, shared_folder
 from earshot.sources.store import Store
 from tests.support import dense
 from tests.support.compare import run_sql
@@ -46,6 +47,14 @@ def test_communities_match_sequential_louvain(spark, request, folder, task_arcs,
         assert all(islands[node] == islands[label] for node, label in labels.items())
 
 
+def test_a_long_path_is_swept_until_it_settles_and_leaves_one_scratch_table(spark):
+    path, scratch = {(node, node + 1): 1.0 for node in range(400)}, Store(spark, shared_folder(spark))
+    before = set(scratch.children())
+    labels = labels_of(louvain(local_table(spark, [(*pair, 1.0) for pair in path], EDGES)))
+    assert_good_communities(path, labels)
+    assert len(set(scratch.children()) - before) == 1
+
+
 def test_two_joined_triangles_are_told_apart(spark, tables):
     data_dir = tables(similarity_arcs=TWO_TRIANGLES)
     communities = graphs.louvain_communities(spark, data_dir)
@@ -69,8 +78,9 @@ def test_spectral_cut_matches_the_exact_one(spark, request, folder, block_rows):
     assert_good_cut(dense.saved_edges(data_dir), labels, k=55)
 
 
-def test_enough_islands_are_dealt_out_whole(spark, tables):
-    labels = labels_of(graphs.spectral_graph_clusters(spark, tables(similarity_arcs=cliques(7, 3)), k=3))
+def test_enough_islands_are_dealt_out_whole(spark, tables, tmp_path):
+    labels = labels_of(graphs.spectral_graph_clusters(spark, tables(similarity_arcs=cliques(7, 3)), tmp_path, k=3))
+    assert Store(spark, tmp_path / "spectral_k3").figures("run_summary")["dealt_whole_islands"]
     assert all(label == labels[node - node % 100] for node, label in labels.items())
     assert set(labels.values()) == {0, 1, 2}
 
@@ -85,6 +95,32 @@ def test_a_star_has_one_eigenvalue_many_times(spark):
     assert laplacian_spectrum(edges, 10).eigenvalues == pytest.approx([0] + [1] * 9, abs=1e-3)
 
 
+def test_unconverged_eigenvectors_are_never_returned(spark, monkeypatch):
+    monkeypatch.setattr(eigen, "MAX_REFINEMENTS", 1)
+    with pytest.raises(ArithmeticError, match="residual"):
+        laplacian_spectrum(local_table(spark, [(node, node + 1, 1.0) for node in range(2000)], EDGES), 5, 1e-6)
+
+
+def test_a_stored_graph_is_clustered_in_four_ways_once(spark, sample_dir, empty_dir, tmp_path):
+    stored = graphs.knn_graph_store(spark, sample_dir, tmp_path).collect()
+    (graph_path,) = tmp_path.glob("knn_*")
+    whole = {(row.src, row.dst): row.weight for row in stored}
+    mutual = {(row.src, row.dst): 1.0 for row in stored if row.is_mutual}
+    result = frame(graphs.stored_graph_clustering(spark, empty_dir, tmp_path, graph_path), "method", "context_id")
+
+    assert list(result.method.unique()) == ["louvain", "louvain_mutual", "spectral", "spectral_mutual"]
+    for method, rows in result.groupby("method"):
+        edges, labels = mutual if method.endswith("mutual") else whole, dict(zip(rows.context_id, rows.cluster_id))
+        if method.startswith("louvain"):
+            assert_good_communities(edges, labels)
+        else:
+            assert_good_cut(edges, labels, k=result.n_clusters[0])
+        assert set(rows.n_clusters) == {rows.cluster_id.nunique()}
+        assert np.allclose(rows.modularity, dense.modularity(edges, labels))
+    graphs.stored_graph_clustering(spark, empty_dir, tmp_path, graph_path)
+    assert not list(tmp_path.rglob("v00002"))
+
+
 def test_a_graph_too_large_to_broadcast_gives_the_same_eigenvalues(spark, sample_dir):
     edges = dense.saved_edges(sample_dir)
     table = local_table(spark, [(*pair, weight) for pair, weight in edges.items()], EDGES)
@@ -122,11 +158,33 @@ def test_sweep_adds_only_new_values_of_k_to_its_table(spark, awkward_dir, tmp_pa
     assert Store(spark, tmp_path).read("spectral_sweep", format="csv", sep="\t", header=True).count() == 4
 
 
+def test_a_stopped_sweep_keeps_its_finished_k_and_scores_them_right(spark, sample_dir, tmp_path, monkeypatch):
+    store, append = Store(spark, tmp_path), Store.append
+
+    def append_and_stop(*arguments, **options):
+        append(*arguments, **options)
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(Store, "append", append_and_stop)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        graphs.spectral_k_sweep(spark, sample_dir, tmp_path, first_k=5, last_k=7)
+    (row,) = store.read("spectral_sweep", graphs.SWEEP_SCHEMA, "csv", sep="\t", header=True).collect()
+
+    _, _, matrix, _ = dense.archive_matrix(sample_dir)
+    labels = frame(store.read("spectral_sweep_labels").where("k = 5"), "node_id").cluster_id
+    means, groups = dense.group_means(matrix, labels)
+    scatter = np.bincount(groups, np.linalg.norm(matrix - means[groups], axis=1)) / np.bincount(groups)
+    apart = np.linalg.norm(means[:, None] - means, axis=2) + np.diag([np.inf] * 5)
+    index = ((scatter[:, None] + scatter) / apart).max(axis=1).mean()
+    assert tuple(row) == pytest.approx((5, 5, dense.euclidean_silhouette(matrix, labels), index))
+
+
 @pytest.mark.parametrize(
     "job",
     [
         graphs.louvain_communities,
         graphs.spectral_graph_clusters,
+        graphs.stored_graph_clustering,
         graphs.eigengap_k,
         graphs.spectral_k_sweep,
         graphs.knn_approximate,

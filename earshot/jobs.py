@@ -12,6 +12,7 @@ from earshot.plans import (
     features,
     graphs,
     ingest,
+    labelling,
     names,
     profiling,
     quality,
@@ -25,6 +26,7 @@ from earshot.streaming import ingest as ingest_streams
 
 JOB_MODULES = (
     ingest,
+    labelling,
     names,
     profiling,
     features,

@@ -1,12 +1,15 @@
-"""Carrying cluster labels over to entries."""
+"""Carrying cluster labels over to entries, and back to contexts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import lookup
+from earshot.operators.windows import number_rows
 from earshot.runtime import checkpoint
 from earshot.sources.tables import require_columns
 
+NOISE_LABEL = -1
+
 
 def with_labels(entries: DataFrame, labels: DataFrame, key: str = "playlistname", how: str = "left") -> DataFrame:
     """Add the other columns of ``labels`` to the entries with the same ``key``. Repeated labels count once."""
@@ -32,3 +35,19 @@ def using_label(table: DataFrame, label_column: str, name: str = "cluster_id") -
     elif kind == "string":
         label = label.cast("decimal(38, 0)")
     return table.withColumn(name, label.cast("bigint"))
+
+
+def voted_contexts(processed: DataFrame, votes: Column) -> DataFrame:
+    """``expanded_features, label, id`` for the distinct texts of the contextual rows of a table with a ``label``.
+
+    A text takes the label with the most ``votes``, the smaller one in a tie, or null. Noise counts as no label.
+    """
+    require_columns(processed, ["is_contextual", "expanded_features"], "the processed table")
+    return (
+        processed.where("boolean(is_contextual) AND expanded_features IS NOT NULL")
+        .groupBy("expanded_features", "label")
+        .agg(F.sum(votes).alias("votes"))
+        .groupBy("expanded_features")
+        .agg(F.expr(f"min_by(label, struct(-votes, label)) FILTER (WHERE label != {NOISE_LABEL}) AS label"))
+        .transform(number_rows, ["expanded_features"], "id")
+    )

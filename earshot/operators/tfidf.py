@@ -112,6 +112,11 @@ class TermMatrix:
         vocabulary = vocabulary.select("term", "term_id", "df", "n_occurrences", "idf")
         return cls(contexts, vocabulary, _unit_rows(known, kept), n_contexts, n_terms)
 
+    def transform(self, texts: DataFrame) -> DataFrame:
+        """``id, indices, values`` for other texts, under this vocabulary. Those without its terms have no row."""
+        tokens = texts.select("id", F.explode(terms("expanded_features")).alias("term"))
+        return _unit_rows(lookup(tokens, self.vocabulary, ["term"]), ["id"])
+
     @cached_property
     def vectors(self) -> Vectors:
         """The rows, computed once for algorithms that pass over them repeatedly."""

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.operators import term_analysis
 from earshot.operators.histograms import histogram, measure_bins
 from earshot.operators.linalg.svd import truncated_svd
-from earshot.operators.tfidf import MAX_TERMS, TermMatrix, numbered_texts
+from earshot.operators.tfidf import MAX_DF_SHARE, MAX_TERMS, MIN_DF, TermMatrix, numbered_texts
 from earshot.plans.inputs import archived_contexts, term_matrix
 from earshot.plans.names import distinct_contexts
-from earshot.runtime import local_table, materialize
-from earshot.sources.features import stored_term_matrix
+from earshot.runtime import concurrently, local_table, materialize
+from earshot.sources.features import stored_term_matrix, write_term_matrix
 from earshot.sources.store import Store
 
 HISTOGRAM_BINS = 50
@@ -25,9 +25,44 @@ def tfidf_feature_store(spark: SparkSession, data_dir: str, output_dir: str | No
     return store.read("weights")
 
 
-def vocabulary(spark: SparkSession, data_dir: str, max_terms: int | None = MAX_TERMS) -> DataFrame:
+def vocabulary(
+    spark: SparkSession,
+    data_dir: str,
+    max_terms: int | None = MAX_TERMS,
+    min_df: int = MIN_DF,
+    max_df: float = MAX_DF_SHARE,
+) -> DataFrame:
     """Choose the terms that describe contexts, with their frequencies and inverse document frequency."""
-    return TermMatrix.fit(archived_contexts(spark, data_dir), max_terms=max_terms).vocabulary
+    return TermMatrix.fit(archived_contexts(spark, data_dir), min_df, max_df, max_terms).vocabulary
+
+
+def choose_vocabulary_size(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    limits: str = "5:0.95,1:1.0",
+    percents: str = "80,90,95,100",
+) -> DataFrame:
+    """Size the vocabulary by the share of the weight to keep, and show how many contexts each size leaves empty.
+
+    ``limits`` lists pairs of the fewest contexts and the greatest share of them that a term may occur in.
+    The matrix for the first limits and the first percentage is stored, and clustering jobs with the same
+    ``output_dir`` use it.
+    """
+    settings = [(int(least), float(most)) for least, most in (pair.split(":") for pair in limits.split(","))]
+    wanted = [int(percent) for percent in percents.split(",")]
+    contexts = materialize(archived_contexts(spark, data_dir))
+
+    def measure(setting: tuple[int, float]) -> list[tuple]:
+        matrix = TermMatrix.fit(contexts, *setting, max_terms=None)
+        sizes = term_analysis.vocabulary_sizes(matrix, wanted)
+        if setting == settings[0]:
+            write_term_matrix(Store(spark, output_dir), TermMatrix.fit(contexts, *setting, max_terms=sizes[0][0]))
+        return [(*setting, percent, *size, matrix.n_contexts - size[-1]) for percent, size in zip(wanted, sizes)]
+
+    rows = [row for measured in concurrently(spark, measure, dict.fromkeys(settings)) for row in measured]
+    counts = "n_terms bigint, n_nonzero bigint, n_vectors bigint, n_empty bigint"
+    return local_table(spark, rows, f"min_df int, max_df double, keep_percent int, {counts}")
 
 
 def drop_empty_contexts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,11 @@
 from earshot.plans.names_sql import lowered
 
 
-def term_matrix(texts: str = "context_texts", cap: str = "LIMIT 5678") -> str:
+def split_terms(text: str) -> str:
+    return rf"unnest(regexp_extract_all({lowered(text)}, '[\p{{L}}\p{{N}}_]{{2,}}'))"
+
+
+def term_matrix(texts: str = "context_texts", cap: str = "LIMIT 5678", min_df: int = 5, max_df: float = 0.95) -> str:
     """The tables ``contexts``, ``term_counts``, ``vocabulary`` and ``weights`` of some texts."""
     return rf"""
 contexts AS (
@@ -14,15 +18,13 @@ contexts AS (
 n AS (SELECT count(*) FROM contexts),
 occurrences AS (
     SELECT context_id, term, count(*) AS times
-    FROM (SELECT context_id,
-              unnest(regexp_extract_all({lowered("expanded_features")}, '[\p{{L}}\p{{N}}_]{{2,}}')) AS term
-          FROM contexts)
+    FROM (SELECT context_id, {split_terms("expanded_features")} AS term FROM contexts)
     GROUP BY ALL
 ),
 term_counts AS (SELECT term, count(*) AS df, sum(times)::BIGINT AS n_occurrences FROM occurrences GROUP BY term),
 vocabulary AS (
     SELECT *, ln((1 + (FROM n)) / (1 + df)) + 1 AS idf FROM term_counts
-    WHERE df >= 5 AND 100 * df <= 95 * (FROM n) ORDER BY n_occurrences DESC, term {cap}
+    WHERE df >= {min_df} AND df <= {max_df} * (FROM n) ORDER BY n_occurrences DESC, term {cap}
 ),
 weights AS (
     SELECT context_id, term, times * idf / sqrt(sum((times * idf) ** 2) OVER (PARTITION BY context_id)) AS weight
@@ -54,6 +56,30 @@ WITH {MATRIX}
 SELECT term, (row_number() OVER (ORDER BY term) - 1)::INT AS term_id, df, n_occurrences, idf FROM vocabulary
 """
 
+VOCABULARY_SIZES_SQL = " UNION ALL ".join(
+    f"""(
+WITH {term_matrix(cap="", min_df=min_df, max_df=max_df)},
+shares AS (
+    SELECT row_number() OVER heaviest AS place, 100 * sum(total) OVER heaviest / sum(total) OVER () AS share
+    FROM (SELECT term, sum(weight) AS total FROM weights GROUP BY term) WINDOW heaviest AS (ORDER BY total DESC, term)
+),
+sizes AS (
+    SELECT keep_percent, coalesce(
+        (SELECT min(place) FROM shares WHERE keep_percent < 100 AND round(share, 9) >= keep_percent),
+        (SELECT count(*) FROM vocabulary)) AS n_terms
+    FROM (SELECT unnest([80, 90, 95, 100]) AS keep_percent)
+),
+cells AS (
+    FROM weights JOIN (SELECT term, row_number() OVER (ORDER BY n_occurrences DESC, term) AS place FROM vocabulary)
+    USING (term)
+)
+SELECT {min_df} AS min_df, {max_df}::DOUBLE AS max_df, keep_percent, n_terms, count(term) AS n_nonzero,
+    count(DISTINCT context_id) AS n_vectors, (FROM n) - n_vectors AS n_empty
+FROM sizes LEFT JOIN cells ON place <= n_terms GROUP BY keep_percent, n_terms
+)"""
+    for min_df, max_df in ((5, 0.95), (1, 1.0))
+)
+
 NON_EMPTY_CONTEXTS_SQL = f"""
 WITH {MATRIX}
 SELECT context_id, expanded_features, count(*)::INT AS n_terms

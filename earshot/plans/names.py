@@ -13,12 +13,14 @@ from earshot.sources.tables import ENTRY_COLUMNS, read_table, require_columns
 class NameStages:
     """The four stages of name preparation, one row per distinct name.
 
-    Asking for a stage builds and stores only those stages before it that no run has finished.
+    Asking for a stage builds and stores only those stages before it that no run has finished. Names are
+    checked against the artists of ``artists``, a table of entries, which defaults to these entries.
     """
 
-    def __init__(self, entries: DataFrame, lexicon: Lexicon, store: Store):
+    def __init__(self, entries: DataFrame, lexicon: Lexicon, store: Store, artists: DataFrame | None = None):
         require_columns(entries, ENTRY_COLUMNS, "the entries table")
         self.entries = entries
+        self.artists = entries if artists is None else artists
         self.lexicon = lexicon
         self.store = store
 
@@ -35,7 +37,7 @@ class NameStages:
         return self.store.stage(
             "names_flagged",
             lambda: names.flag_contextual(
-                self.homogenized(), names.known_names(self.entries), self.lexicon.entities, self.lexicon.word_pos
+                self.homogenized(), names.known_names(self.artists), self.lexicon.entities, self.lexicon.word_pos
             ),
         )
 

@@ -11,11 +11,15 @@ def lowered(text: str) -> str:
     return f"lower(replace({final_sigma}, 'İ', 'i' || chr(775)))"
 
 
+def _sources(entries: str = "playlist_entries", artists: str = "playlist_entries") -> str:
+    return f"named_entries AS (FROM {entries}), artist_entries AS (FROM {artists})"
+
+
 _HOMOGENIZED = rf"""
 stripped AS (
     SELECT playlistname, count(*) AS n_entries,
         regexp_replace({lowered("playlistname")}, '[^\p{{L}}\p{{N}}_{_SPACE}]', '', 'g') AS text
-    FROM playlist_entries WHERE playlistname IS NOT NULL GROUP BY playlistname
+    FROM named_entries WHERE playlistname IS NOT NULL GROUP BY playlistname
 ),
 normalized AS (
     SELECT *, CASE WHEN regexp_full_match(text, 'nan|[{_SPACE}]*') THEN '' ELSE text END AS normalized,
@@ -42,12 +46,12 @@ filtered AS (
 _KNOWN = f"""
 known AS (
     SELECT name, bool_or(is_artist) AS is_artist, bool_or(NOT is_artist) AS is_genre
-    FROM (SELECT {lowered("artistname")} AS name, true AS is_artist FROM playlist_entries WHERE artistname IS NOT NULL
+    FROM (SELECT {lowered("artistname")} AS name, true AS is_artist FROM artist_entries WHERE artistname IS NOT NULL
           UNION ALL SELECT unnest({list(GENRES)}), false)
     GROUP BY name
 )"""
 
-FLAGGED = f"""{_HOMOGENIZED}, {_KNOWN},
+_FLAGGED = f"""{_HOMOGENIZED}, {_KNOWN},
 dominated AS (
     SELECT playlistname,
         first(phrase ORDER BY strpos(' ' || homogenized_playlist || ' ', ' ' || phrase || ' '), length(phrase) DESC)
@@ -71,7 +75,7 @@ flagged AS (
 ),
 flags AS (SELECT *, reason IN ('plain', 'rescued') AS is_contextual FROM flagged)"""
 
-ENRICHED = f"""{FLAGGED},
+_ENRICHED = f"""{_FLAGGED},
 wanted AS (SELECT DISTINCT filtered_playlist FROM filtered JOIN flags USING (playlistname) WHERE is_contextual),
 own_words AS (
     SELECT filtered_playlist, unnest(string_split(filtered_playlist, ' ')) AS word
@@ -90,7 +94,7 @@ enriched AS (
     SELECT user_id, artistname, trackname, playlistname, coalesce(homogenized_playlist, '') AS homogenized_playlist,
         coalesce(is_contextual, false) AS is_contextual, coalesce(f.filtered_playlist, '') AS filtered_playlist,
         expanded_features
-    FROM playlist_entries LEFT JOIN flags USING (playlistname) LEFT JOIN filtered f USING (playlistname)
+    FROM named_entries LEFT JOIN flags USING (playlistname) LEFT JOIN filtered f USING (playlistname)
     LEFT JOIN expanded x ON x.filtered_playlist = coalesce(f.filtered_playlist, '')
 ),
 entry_contexts AS (
@@ -98,13 +102,23 @@ entry_contexts AS (
     FROM enriched WHERE is_contextual GROUP BY ALL
 )"""
 
-HOMOGENIZED_NAMES_SQL = f"WITH {_HOMOGENIZED} SELECT playlistname, normalized, homogenized_playlist FROM homogenized"
 
-KNOWN_ENTITIES_SQL = f"WITH {_KNOWN} SELECT * FROM known"
+def enriched(entries: str, artists: str) -> str:
+    """The table ``enriched`` of some entries, whose names are checked against the artists of others."""
+    return f"{_sources(entries, artists)}, {_ENRICHED}"
+
+
+FLAGGED = f"{_sources()}, {_FLAGGED}"
+
+ENRICHED = f"{_sources()}, {_ENRICHED}"
+
+HOMOGENIZED_NAMES_SQL = f"WITH {FLAGGED} SELECT playlistname, normalized, homogenized_playlist FROM homogenized"
+
+KNOWN_ENTITIES_SQL = f"WITH {FLAGGED} SELECT * FROM known"
 
 NAME_FLAGS_SQL = f"WITH {FLAGGED} SELECT playlistname, is_contextual, reason FROM flags"
 
-FILTERED_NAMES_SQL = f"WITH {_HOMOGENIZED} SELECT * FROM filtered"
+FILTERED_NAMES_SQL = f"WITH {FLAGGED} SELECT * FROM filtered"
 
 EXPANDED_NAMES_SQL = f"WITH {ENRICHED} SELECT * FROM expanded"
 

@@ -1,4 +1,8 @@
-"""Jobs that judge and extend the labels of ``context_texts`` by the geometry of their vectors."""
+"""Jobs that judge and extend the labels of ``context_texts`` by the geometry of their vectors.
+
+``path`` and ``label_column`` name another table, or another labelling. The table holds either texts with a
+``context_id``, or processed entries, whose distinct contexts then take the commonest label of their rows.
+"""
 
 import logging
 
@@ -8,33 +12,40 @@ from pyspark.sql import functions as F
 from earshot.operators.clustering import quality
 from earshot.operators.clustering.centres import extend_labels
 from earshot.operators.joins import side_by_side
-from earshot.operators.labels import using_label
+from earshot.operators.labels import NOISE_LABEL, using_label, voted_contexts
 from earshot.operators.linalg.svd import truncated_svd
 from earshot.operators.linalg.vectors import Vectors
 from earshot.operators.tfidf import TermMatrix, distinct_texts
 from earshot.runtime import materialize
-from earshot.sources.tables import load_table, read_table, require_columns, table_path
+from earshot.sources.tables import load_table, require_columns, table_path
 
 log = logging.getLogger(__name__)
 
-NOISE_LABEL = -1
+LABEL = "label_id"
 RESULT_NAMES = {"id": "context_id", "label": "label_id"}
 
 
-def _all_vectors(spark: SparkSession, data_dir: str) -> Vectors:
+def _contexts(spark: SparkSession, data_dir: str, path: str | None, label_column: str) -> DataFrame:
+    """``context_id, expanded_features, label_id``."""
+    path = path or table_path(data_dir, "context_texts")
+    table = using_label(load_table(spark, path), label_column, "label")
+    if "context_id" not in table.columns:
+        table = voted_contexts(table, F.lit(1)).withColumnRenamed("id", "context_id")
+    require_columns(table, ["expanded_features"], path)
+    return table.selectExpr("bigint(context_id) AS context_id", "expanded_features", "label AS label_id")
+
+
+def _all_vectors(spark: SparkSession, data_dir: str, path: str | None, label_column: str) -> Vectors:
     """Vectors fitted on every text, each with its label or null."""
-    return TermMatrix.fit(distinct_texts(read_table(spark, data_dir, "context_texts"))).vectors
+    return TermMatrix.fit(distinct_texts(_contexts(spark, data_dir, path, label_column))).vectors
 
 
 def _labelled_vectors(spark: SparkSession, data_dir: str, path: str | None, label_column: str) -> Vectors:
     """Vectors fitted on the labelled texts alone."""
-    path = path or table_path(data_dir, "context_texts")
-    texts = using_label(load_table(spark, path), label_column, "label_id")
-    require_columns(texts, ["context_id", "expanded_features"], path)
-    texts = texts.withColumn("context_id", F.col("context_id").cast("bigint"))
+    texts = _contexts(spark, data_dir, path, label_column)
     matrix = TermMatrix.fit(distinct_texts(texts.where("label_id IS NOT NULL")))
     if not matrix.n_contexts:
-        log.warning("No text in %s has a label in '%s', so there is nothing to show.", path, label_column)
+        log.warning("No text in %s has a label in '%s', so there is nothing to show.", path or data_dir, label_column)
     return matrix.vectors
 
 
@@ -44,19 +55,16 @@ def _with_mean(figures: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def silhouette_by_context(
-    spark: SparkSession, data_dir: str, path: str | None = None, label_column: str = "label_id"
+    spark: SparkSession, data_dir: str, path: str | None = None, label_column: str = LABEL
 ) -> DataFrame:
-    """Show for every labelled context how well it sits in its cluster, by cosine silhouette.
-
-    ``path`` and ``label_column`` name another table of texts, or another labelling of them.
-    """
+    """Show for every labelled context how well it sits in its cluster, by cosine silhouette."""
     vectors = _labelled_vectors(spark, data_dir, path, label_column)
     scores = quality.cosine_silhouettes(quality.labelled(vectors), vectors.width)
     return _with_mean(scores, "silhouette", "mean_silhouette")
 
 
 def context_map_2d(
-    spark: SparkSession, data_dir: str, path: str | None = None, label_column: str = "label_id"
+    spark: SparkSession, data_dir: str, path: str | None = None, label_column: str = LABEL
 ) -> DataFrame:
     """Place the labelled contexts on a map spanned by their two leading singular vectors."""
     vectors = _labelled_vectors(spark, data_dir, path, label_column)
@@ -64,35 +72,48 @@ def context_map_2d(
     return points.selectExpr("context_id", "label_id", "values[0] AS x", "coalesce(get(values, 1), 0D) AS y")
 
 
-def silhouette_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
+def silhouette_cosine(
+    spark: SparkSession, data_dir: str, path: str | None = None, label_column: str = LABEL
+) -> DataFrame:
     """Score the whole labelling by its exact mean cosine silhouette."""
-    vectors = _all_vectors(spark, data_dir)
+    vectors = _all_vectors(spark, data_dir, path, label_column)
     rows = quality.labelled(vectors)
     mean = quality.cosine_silhouettes(rows, vectors.width).selectExpr("avg(silhouette) AS silhouette")
     return side_by_side(quality.label_counts(rows), mean)
 
 
-def silhouette_euclidean(spark: SparkSession, data_dir: str, error: float = quality.SILHOUETTE_ERROR) -> DataFrame:
+def silhouette_euclidean(
+    spark: SparkSession,
+    data_dir: str,
+    error: float = quality.SILHOUETTE_ERROR,
+    path: str | None = None,
+    label_column: str = LABEL,
+) -> DataFrame:
     """Estimate the labelling's mean silhouette under plain Euclidean distance; an ``error`` of 0 makes it exact."""
-    vectors = _all_vectors(spark, data_dir)
+    vectors = _all_vectors(spark, data_dir, path, label_column)
     rows = quality.labelled(vectors)
     estimate = quality.euclidean_silhouette(rows, vectors.width, error)
     return side_by_side(quality.label_counts(rows), estimate.drop("run"))
 
 
-def davies_bouldin(spark: SparkSession, data_dir: str) -> DataFrame:
+def davies_bouldin(spark: SparkSession, data_dir: str, path: str | None = None, label_column: str = LABEL) -> DataFrame:
     """Score the labelling by how wide its clusters are against the distances between them; lower is better."""
-    vectors = _all_vectors(spark, data_dir)
+    vectors = _all_vectors(spark, data_dir, path, label_column)
     return _with_mean(quality.davies_bouldin(quality.labelled(vectors), vectors.width), "worst_ratio", "db_index")
 
 
-def cluster_compactness(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_compactness(
+    spark: SparkSession, data_dir: str, path: str | None = None, label_column: str = LABEL
+) -> DataFrame:
     """Measure how closely the contexts of each cluster gather at its centre. Noise, labelled -1, is left out."""
-    vectors = _all_vectors(spark, data_dir)
+    vectors = _all_vectors(spark, data_dir, path, label_column)
     figures = quality.compactness(quality.labelled(vectors).where(F.col("label") != NOISE_LABEL), vectors.width)
     return _with_mean(figures, "compactness", "mean_compactness")
 
 
-def label_unlabelled_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_unlabelled_contexts(
+    spark: SparkSession, data_dir: str, path: str | None = None, label_column: str = LABEL
+) -> DataFrame:
     """Give contexts without a label that of the nearest cluster centre, without clustering again."""
-    return extend_labels(_all_vectors(spark, data_dir)).toDF("context_id", "label_id", "sq_distance")
+    vectors = _all_vectors(spark, data_dir, path, label_column)
+    return extend_labels(vectors).toDF("context_id", "label_id", "sq_distance")

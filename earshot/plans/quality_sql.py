@@ -9,7 +9,7 @@ members AS (
 sizes AS (SELECT label_id, count(*) AS size FROM members GROUP BY label_id),
 cells AS (FROM weights JOIN members USING (context_id))"""
 
-_SILHOUETTES = f"""{_MEMBERS},
+SILHOUETTES = f"""{_MEMBERS},
 closeness AS (
     SELECT x.context_id, y.label_id AS other, sum(x.weight * y.weight) AS total
     FROM cells x JOIN cells y ON x.term = y.term AND x.context_id <> y.context_id GROUP BY ALL
@@ -27,7 +27,7 @@ silhouettes AS (
     FROM distances
 )"""
 
-_CENTRES = f"""{_MEMBERS},
+CENTRES = f"""{_MEMBERS},
 centres AS (SELECT label_id, term, sum(weight / size) AS mean FROM cells JOIN sizes USING (label_id) GROUP BY ALL),
 lengths AS (SELECT label_id, sum(mean * mean) AS square FROM centres GROUP BY label_id),
 products AS (
@@ -36,26 +36,26 @@ products AS (
 to_own AS (FROM members JOIN products USING (context_id, label_id) JOIN lengths USING (label_id))"""
 
 CONTEXT_SILHOUETTES_SQL = f"""
-WITH {term_matrix("(FROM context_texts WHERE label_id IS NOT NULL)")}, {_SILHOUETTES}
+WITH {term_matrix("(FROM context_texts WHERE label_id IS NOT NULL)")}, {SILHOUETTES}
 SELECT *, avg(silhouette) OVER () AS mean_silhouette FROM silhouettes
 """
 
 COSINE_SILHOUETTE_SQL = f"""
-WITH {MATRIX}, {_SILHOUETTES}
+WITH {MATRIX}, {SILHOUETTES}
 SELECT count(*) AS n_contexts, count(DISTINCT label_id) AS n_labels,
     (SELECT avg(silhouette) FROM silhouettes) AS silhouette
 FROM members
 """
 
 COMPACTNESS_SQL = f"""
-WITH {MATRIX}, {_CENTRES}
+WITH {MATRIX}, {CENTRES}
 SELECT *, avg(compactness) OVER () AS mean_compactness
 FROM (SELECT label_id, count(*) AS n_contexts, avg(product / sqrt(square)) AS compactness
       FROM to_own WHERE label_id <> -1 GROUP BY label_id)
 """
 
 DAVIES_BOULDIN_SQL = f"""
-WITH {MATRIX}, {_CENTRES},
+WITH {MATRIX}, {CENTRES},
 spread AS (
     SELECT label_id, square, count(*) AS n_contexts,
         avg(sqrt(if(1 - 2 * product + square < 1e-12, 0, 1 - 2 * product + square))) AS scatter
@@ -76,7 +76,7 @@ FROM spread LEFT JOIN ratios USING (label_id)
 """
 
 EXTENDED_LABELS_SQL = f"""
-WITH {MATRIX}, {_CENTRES},
+WITH {MATRIX}, {CENTRES},
 options AS (
     SELECT context_id, unnest((SELECT list(label_id) FROM sizes)) AS label_id
     FROM contexts SEMI JOIN weights USING (context_id) WHERE contexts.label_id IS NULL

@@ -18,7 +18,7 @@ def stored_term_matrix(store: Store, distinct_contexts: Callable[[], DataFrame])
     were dropped as empty.
     """
     if not store.has(*FEATURE_TABLES, "feature_report"):
-        _write(store, TermMatrix.fit(distinct_contexts()))
+        write_term_matrix(store, TermMatrix.fit(distinct_contexts()))
     report = store.figures("feature_report")
     return _matrix(store.read("contexts"), store.read("vocabulary"), report["contexts"], report["terms"])
 
@@ -28,7 +28,8 @@ def _matrix(contexts: DataFrame, vocabulary: DataFrame, n_contexts: int, n_terms
     return TermMatrix(texts, vocabulary, rows, n_contexts, n_terms)
 
 
-def _write(store: Store, fitted: TermMatrix) -> None:
+def write_term_matrix(store: Store, fitted: TermMatrix) -> None:
+    """Store a matrix as the one that later jobs with this store will read."""
     contexts = store.save("contexts", fitted.rows.join(fitted.contexts.select("id", "expanded_features"), "id"))
     stored = _matrix(contexts, fitted.vocabulary, fitted.n_contexts, fitted.n_terms)
     tables = {"vocabulary": fitted.vocabulary.coalesce(1), "weights": stored.weights}

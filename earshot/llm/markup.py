@@ -43,7 +43,17 @@ SURROUNDING_WORDS = frozenset(
     modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply respond search
     share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-HEADLINE_BOX = re.compile(r"(?:article|entry|post|story)[-_]*header", re.IGNORECASE)
+# Names that use such a word about the article itself, as in 'entry-header', 'has-sidebar' or 'comments-open'.
+NOT_A_MARK = re.compile(
+    r"(?:article|entry|post)[-_]{0,2}header|(?:^|[-_])(?:category|has|no|tag|with)[-_]|[-_](?:enabled|free|open)$",
+    re.IGNORECASE,
+)
+# What a box of comments or adverts says first, where its markup says nothing.
+SURROUNDING_LABEL = re.compile(
+    r"(?:[0-9]+ |reader )?(?:advertisement|anzeige|comentarios|commentaires|comments?|kommentare|leave a reply"
+    r"|publicidad|publicité|related (?:articles|posts|stories)|replies|responses|sponsored)[ :()0-9]*",
+    re.IGNORECASE,
+)
 
 TAG = re.compile(
     r"""<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -100,6 +110,7 @@ class Outline:
         self._open: dict[str, list[Element]] = defaultdict(list, {"": [self.root]})
         self._pending: list[str] = []
         self._pending_links = 0
+        self._box_starts: set[int] = set()
         self._read(html)
 
     def _read(self, html: str) -> None:
@@ -169,9 +180,17 @@ class Outline:
             element.subtree = xxh3_64_intdigest("\n".join([element.tag, *element.content]).encode()) >> 1
             self.elements.append(element)
             if element.parent:
+                element.surrounds |= self._claims_label(element)
                 element.parent.content.append(f" {element.subtree}")
                 element.parent.landmarks |= element.landmarks
 
+    def _claims_label(self, element: Element) -> bool:
+        """Whether this is the innermost box that opens with a ``SURROUNDING_LABEL``."""
+        if element.tag not in ("div", "section") or element.landmarks or element.start in self._box_starts:
+            return False
+        self._box_starts.add(element.start)
+        return bool(SURROUNDING_LABEL.fullmatch(self.blocks[element.start]))
+
 
 def _child(outer: Element, tag: str, attributes: str) -> Element:
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
@@ -197,5 +216,5 @@ def _child(outer: Element, tag: str, attributes: str) -> Element:
 def _marks(tag: str, values: dict[str, str]) -> set[str]:
     """The ``SURROUNDING_WORDS`` in an element's names. The id of a heading only repeats its title."""
     named_by = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
-    names = HEADLINE_BOX.sub("", " ".join(values[name] for name in named_by if name in values))
+    names = " ".join(name for key in named_by for name in values.get(key, "").split() if not NOT_A_MARK.search(name))
     return {word.lower().rstrip("0123456789") for word in NAME_WORD.findall(names)} & SURROUNDING_WORDS

@@ -152,7 +152,7 @@ class _Remainder:
         return element.has_headline and element.stop - element.start > 1 and self.is_mostly_in(element)
 
     def is_framed_by(self, element: Element) -> bool:
-        """Whether an element that is marked as surroundings is really the frame of the page, as in 'has-sidebar'."""
+        """Whether an element that is marked as surroundings is really the frame of the page, as a form can be."""
         return element.has_article or element.tag not in SURROUNDING_TAGS and self.is_story(element)
 
     def is_menu(self, element: Element) -> bool:

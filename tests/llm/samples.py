@@ -54,7 +54,7 @@ def odd_documents() -> list[tuple]:
         prose(53, 40_000),
     ]
     sources, langs = ["web", "web", "books", None, "Émile", "news"], ["en", "de", None]
-    return [document(7 * number - 20, text, langs[number % 3], sources[number % 6]) for number, text in enumerate(texts)]
+    return [document(7 * n - 20, text, langs[n % 3], sources[n % 6]) for n, text in enumerate(texts)]
 
 
 def unruly_documents() -> list[tuple]:

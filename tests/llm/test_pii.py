@@ -11,7 +11,7 @@ from tests.llm import brute_force
 from tests.llm.samples import by_id, document, frame, prose, with_clashes
 from tests.support.tables import read_rows
 
-FRAGMENTS = ["a", "b.c", "@", ".", "-", "+", " ", "\n", "(", ")", "1", "25", "256", "007", "4111", "1111", "é", "٣", "_"]
+FRAGMENTS = [*"a b.c @ . - + ( ) 1 25 256 007 4111 1111 é ٣ _".split(), " ", "\n"]
 
 
 def found(text: str, **options) -> list[tuple[str, str]]:

@@ -29,7 +29,8 @@ def test_repeats_are_exact_where_hashes_collide(spark):
     texts = [" ".join(draw.choices(["a", "b", "ab", "\n"], k=draw.randrange(25))) for _ in range(200)]
     texts.append(" ".join(map(str, range(300_000))))
     counts = frame(spark, [document(0, text) for text in texts]).select(text_statistics("text").alias("n")).collect()
-    assert [(n.n_dup_lines, n.n_repeat_words) for (n,) in counts] == [brute_force.base_statistics(t)[3:5] for t in texts]
+    expected = [brute_force.base_statistics(text)[3:5] for text in texts]
+    assert [(n.n_dup_lines, n.n_repeat_words) for (n,) in counts] == expected
 
 
 def test_chi_square_quantiles_match_the_tables():

@@ -59,8 +59,10 @@ def test_blocks_are_decoded_trimmed_and_joined(page, expected):
         f"<form><div>Sale today</div><div>{STORY}</div></form><form>Your name</form>",
         f"<div role=main>{STORY}<ul><li><a href=/a>Other story</a><li><a href=/b>Yet another</a></ul></div>Imprint",
         f"<article><h2>Teaser</h2></article><article>{STORY}</article><div>{'A long reply. ' * 30}</div>",
+        f"<div>{STORY}</div><div><h3>2 comments</h3><p>{'A long reply. ' * 30}</div>",
+        STORY.replace("<p>", "<div class='body has-ads comments-open'><div><p>Anzeige<p>Buy</div><p>", 1),
     ],
-    ids=range(6),
+    ids=range(8),
 )
 def test_marked_surroundings_go_even_from_a_lone_page(page):
     assert text_of(page) == STORY_TEXT

@@ -26,7 +26,7 @@ from earshot.operators.joins import lookup
 from earshot.operators.linalg.blocks import SparseRows, inner_products
 from earshot.operators.linalg.vectors import Columns, Vectors, block_of, columns_of, compare, map_chunks
 from earshot.operators.windows import top_within
-from earshot.runtime import checkpoint, materialize, task_count
+from earshot.runtime import checkpoint, materialize, release, task_count
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +69,8 @@ def nearest_neighbors(
     if recall < 1:
         arcs, good_enough = search.improve(arcs, recall, seed)
     if not good_enough:
-        arcs = materialize(search.best(search.exact(arcs)))
+        scouted, arcs = arcs, materialize(search.best(search.exact(arcs)))
+        release(scouted)
 
     last_kept = kept.where(f"copy = {k + 1}").selectExpr("indices", "values", "id AS src")
     surplus = lookup(vectors.table, last_kept, ["indices", "values"]).where("id > src").select("id", "src")
@@ -155,7 +156,8 @@ class _Search:
             log.info("neighbour scouting pass %d: recall %.3f", attempt, reached)
             if reached >= recall:
                 return arcs, True
-            arcs = materialize(self.best(self.scout(seed + attempt).unionByName(arcs.drop("rank"))))
+            previous, arcs = arcs, materialize(self.best(self.scout(seed + attempt).unionByName(arcs.drop("rank"))))
+            release(previous)
         return arcs, False
 
     def exact(self, scouted: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def paragraph(seed: int) -> str:
 def unmarked_page(*paragraphs: str, box: str = "") -> str:
     """A page whose markup gives no hint of what is template."""
     story = "".join(f"<p>{text}</p>" for text in paragraphs)
-    return f"<div>Welcome to our site</div><div>{story}<p>Tell your friends about us</p></div>{box}<div>Since 1901</div>"
+    return f"<div>Welcome to our site</div><div>{story}<p>Tell your friends</p></div>{box}<div>Since 1901</div>"
 
 
 @pytest.mark.parametrize(
@@ -54,7 +54,7 @@ def test_blocks_are_decoded_trimmed_and_joined(page, expected):
     "page",
     [
         f"<header><h1>Site</h1></header><nav>Home</nav><article>{STORY}</article><aside>More</aside>",
-        f"<article>{STORY}<div class='ad-slot'>Buy</div><section id=comments><article>Nice!</article></section></article>",
+        f"<article>{STORY}<div class='ad-slot'>Buy</div><div id=comments><article>Nice!</article></div></article>",
         f"<div class=has-sidebar><div>{STORY}</div><div class=sideBar2 role=complementary>More</div></div>",
         f"<form><div>Sale today</div><div>{STORY}</div></form><form>Your name</form>",
         f"<div role=main>{STORY}<ul><li><a href=/a>Other story</a><li><a href=/b>Yet another</a></ul></div>Imprint",
@@ -85,7 +85,7 @@ def test_subtrees_go_only_on_the_host_where_they_recur(spark, request, large):
     rows += [(20 + n, "http://big.example/copy", unmarked_page(*stories[11])) for n in range(40)]
     rows += [(99, "https://small.example/", unmarked_page("Hello"))]
     texts = {page_id: row.text for page_id, row in by_id(extract_articles(frame(spark, rows, "pages"))).items()}
-    assert texts.pop(99) == "Welcome to our site\n\nHello\n\nTell your friends about us\n\nSince 1901"
+    assert texts.pop(99) == "Welcome to our site\n\nHello\n\nTell your friends\n\nSince 1901"
     assert texts == {page_id: "\n\n".join(stories[min(page_id, 11)]) for page_id, *_ in rows[:-1]}
 
 

@@ -1,31 +1,31 @@
 """Turn documents into pieces of token ids."""
 
 import os
-import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from earshot.errors import InputError
 from earshot.llm.batches import each, small_batches
-from earshot.llm.corpus import utf8
+from earshot.llm.corpus import decodable
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_BYTES = 4
 
-BATCH_BYTES = 2 << 20
-REMEMBERED_WORDS = 500_000
+BATCH_BYTES = 8 << 20
+REMEMBERED_PARTS = 1_000_000
 LONGEST_REMEMBERED = 64
 
-# Latin letters, in UTF-8, and the ASCII punctuation after them.
-PLAIN_WORD = re.compile(rb"((?:[A-Za-z]++|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])++)([!-/:-@\[-`{-~]*+)")
-PROBE = "The quick,  BROWN fox's tail.\n\tIt jumps!! 42 times (over) naïve dogs... ".encode()
+# Latin letters and the ASCII punctuation after them.
+PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[[:punct:]]*)$"
+PROBE = "The quick,  BROWN fox's tail.\n\tIt jumps!! 42 times (over) naïve dogs... "
 
 
 def token_pieces(docs: DataFrame, piece_length: int, end_id: int, tokenizer_path: str | None = None) -> DataFrame:
@@ -39,17 +39,17 @@ def token_pieces(docs: DataFrame, piece_length: int, end_id: int, tokenizer_path
     read; the default lies in the folder ``TOKENIZER_DIR``. Executors do not need the file.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(read_tokenizer(docs.sparkSession, tokenizer_path)))
-    ending, step = pack("<I", end_id), piece_length * ID_BYTES
+    ending, step = _packed([end_id]), piece_length * ID_BYTES
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, BATCH_BYTES):
-            encoded = enumerate(encoder.value.encode(text) + ending for text in each(batch["text"]))
+            encoded = enumerate(ids + ending for ids in each(encoder.value.encode(batch["text"])))
             cuts = ((row, at, ids[at : at + step]) for row, ids in encoded for at in range(0, len(ids), step))
             rows, places, pieces = zip(*cuts)
             owners, starts = batch["doc_id"].take(np.array(rows)), np.array(places, np.int64) // ID_BYTES
             yield pa.record_batch({"doc_id": owners, "start": starts, "ids": pieces})
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), decodable("text").alias("text"))
     piece, length = f"CAST(start DIV {piece_length} AS INT) AS piece", f"length(ids) DIV {ID_BYTES} AS length"
     cut = texts.mapInArrow(tokenize, "doc_id bigint, start bigint, ids binary")
     return cut.selectExpr("doc_id", piece, "start", length, "ids")
@@ -76,38 +76,56 @@ class Encoder:
         self.definition = definition
         self._encode = None
 
-    def encode(self, text: bytes) -> bytes:
+    def encode(self, texts: pa.Array) -> pa.Array:
         self._encode = self._encode or self._load()
-        return self._encode(text)
+        return self._encode(texts)
 
-    def _load(self) -> Callable[[bytes], bytes]:
+    def _load(self) -> Callable[[pa.Array], pa.Array]:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        model = tokenizer.model
 
-        def whole(text: bytes) -> bytes:
-            ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-            return pack(f"<{len(ids)}I", *ids)
+        def of_text(text: str) -> bytes:
+            return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
-        def from_parts(word: bytes) -> bytes:
-            plain = PLAIN_WORD.fullmatch(word)
-            return parts[plain[1].lower()] + parts[plain[2]] if plain else whole(word)
+        def of_part(part: str) -> bytes:
+            # Small ASCII letters need neither normalising nor splitting, which is most of the work.
+            is_bare = part.isascii() and part.isalpha()
+            return _packed([token.id for token in model.tokenize(part)]) if is_bare else of_text(part)
 
-        def by_word(text: bytes) -> bytes:
-            return b"".join(map(known.__getitem__, text.split()))
+        def of_parts(parts: pa.Array) -> pa.Array:
+            distinct = parts.dictionary_encode()
+            spelled = distinct.dictionary.to_numpy(zero_copy_only=False)
+            return pa.array([known[part] for part in spelled], pa.binary()).take(distinct.indices)
 
-        parts, known = _Memo(whole), _Memo(from_parts)
-        return by_word if by_word(PROBE) == whole(PROBE) else whole
+        def by_word(texts: pa.Array) -> pa.Array:
+            split = pc.ascii_split_whitespace(texts)
+            words = split.flatten().dictionary_encode()
+            letters, marks = pc.extract_regex(words.dictionary, PLAIN_WORD).flatten()
+            heads, tails = pc.coalesce(pc.ascii_lower(letters), words.dictionary), marks.fill_null("")
+            ids = pc.binary_join_element_wise(of_parts(heads), of_parts(tails), b"")
+            return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"")
+
+        def whole(texts: pa.Array) -> pa.Array:
+            return pa.array([of_text(text) for text in each(texts)], pa.binary())
+
+        known, probe = _Memo(of_part), pa.array([PROBE])
+        return by_word if by_word(probe) == whole(probe) else whole
+
+
+def _packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
 
 
 class _Memo(dict):
     """Remembers the results of a function for short keys, and starts afresh when it is full."""
 
-    def __init__(self, compute: Callable[[bytes], bytes]):
+    def __init__(self, compute: Callable[[str], bytes]):
         self.compute = compute
 
-    def __missing__(self, key: bytes) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= REMEMBERED_PARTS:
             self.clear()
         value = self.compute(key)
         if len(key) <= LONGEST_REMEMBERED:

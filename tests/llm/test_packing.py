@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -45,7 +46,7 @@ def count_sequences(rows: list, capacity: int) -> int:
 @given(text=st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "<|ENDOFTEXT|>"])).map("".join) | st.text())
 def test_the_encoder_gives_the_ids_of_the_whole_text(encoders, text):
     encoder, tokenizer = encoders
-    ids = np.frombuffer(encoder.encode(text.encode()), "<u4")
+    ids = np.frombuffer(encoder.encode(pa.array(["skipped", text, "", "other row"])[1:])[0].as_py(), "<u4")
     assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 

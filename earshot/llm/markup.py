@@ -75,6 +75,7 @@ class Element:
     """
 
     tag: str
+    classes: str = ""
     parent: "Element | None" = None
     start: int = 0
     stop: int = 0
@@ -94,6 +95,11 @@ class Element:
     def has_article(self) -> bool:
         return "main" in self.landmarks or "article" in self.landmarks and self.has_headline
 
+    def continues(self, sibling: "Element") -> bool:
+        """Whether this looks like another part of the same text: a paragraph, a heading or a box of the same kind."""
+        is_alike = (self.tag, self.classes) == (sibling.tag, sibling.classes)
+        return self.tag == "p" or self.tag in HEADINGS or is_alike and (self.tag == "section" or bool(self.classes))
+
 
 class Outline:
     """A page's ``blocks`` of text, the characters of each that lie in links, and the ``elements`` that hold text.
@@ -205,6 +211,7 @@ def _child(outer: Element, tag: str, attributes: str) -> Element:
     landmarks = LANDMARKS & {tag, values.get("role")}
     return Element(
         tag,
+        classes=values.get("class", ""),
         surrounds=bool(marks),
         landmarks=landmarks,
         in_article=outer.in_article or bool(landmarks),

@@ -24,6 +24,7 @@ from earshot.runtime import materialize, release
 
 HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 MENU_LINK_SHARE = 0.8
+TEXT_BOXES = ("div", "section", "td")
 
 
 @dataclass(frozen=True)
@@ -160,16 +161,21 @@ class _Remainder:
         return is_linked and not element.has_headline
 
     def article(self) -> Element:
-        """The element that the markup declares as the article, else the smallest one with a headline and most prose."""
-        standing = [element for element in self.page.elements if element.landmarks and _within(self._chars, element)]
-        articles = sorted((element for element in standing if element.tag == "article"), key=self.prose, reverse=True)
+        """The ``article`` with a headline, else the smallest box with most prose and, if possible, a headline."""
+        standing = [element for element in self.page.elements if _within(self._chars, element)]
+        if declared := [element for element in standing if element.tag == "article" and element.has_headline]:
+            return max(declared, key=self.prose)
+        bodies = [element for element in standing if self.is_mostly_in(element)]
         choices = chain(
-            (element for element in articles if element.has_headline),
-            (element for element in standing if "main" in element.landmarks),
-            filter(self.is_mostly_in, articles),
-            filter(self.is_story, standing),
+            filter(self.is_story, bodies),
+            (element for element in bodies if element.landmarks - {"h1"}),
+            (element for element in bodies if element.tag in TEXT_BOXES and element.stop - element.start > 1),
         )
-        return next(choices, self.page.root)
+        chosen = next(choices, self.page.root)
+        if chosen.tag not in TEXT_BOXES:
+            return chosen
+        siblings = (element for element in standing if element.parent is chosen.parent and element is not chosen)
+        return chosen.parent if any(sibling.continues(chosen) for sibling in siblings) else chosen
 
     def _total(self) -> None:
         self._chars = [0, *accumulate(len(block) * kept for block, kept in zip(self.page.blocks, self.kept))]

@@ -61,8 +61,11 @@ def test_blocks_are_decoded_trimmed_and_joined(page, expected):
         f"<article><h2>Teaser</h2></article><article>{STORY}</article><div>{'A long reply. ' * 30}</div>",
         f"<div>{STORY}</div><div><h3>2 comments</h3><p>{'A long reply. ' * 30}</div>",
         STORY.replace("<p>", "<div class='body has-ads comments-open'><div><p>Anzeige<p>Buy</div><p>", 1),
+        f"<main><div class=x1>{STORY}</div><div class=x2>A short reply.</div></main>",
+        f"<table><tr><td><a href=/>Home</a> | Since 1901<td>{STORY.replace('h1', 'h2')}</table>",
+        f"<div><section>{STORY.replace('</p>', '</p></section><section>', 1)}</section></div><div>Imprint</div>",
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_marked_surroundings_go_even_from_a_lone_page(page):
     assert text_of(page) == STORY_TEXT

@@ -20,7 +20,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from earshot.errors import InputError
@@ -36,7 +36,10 @@ BATCH_BYTES = 4 << 20
 BUCKET_BYTES = 8 << 20
 
 LAST_ID = (1 << 63) - 1
+GOLDEN_RATIO = 0x9E3779B97F4A7C15
 KEY = ["id", "variant"]
+PLACE = np.dtype([("id", "i8"), ("variant", "i8"), ("start", "i4")])
+PARCELS = "bucket int, parcel binary"
 WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
 
@@ -73,22 +76,23 @@ def remove_repeated_passages(
     def on_cover(n_words: int, _: None) -> np.ndarray:
         return cover.positions(n_words - anchor + 1 if n_words >= window else 0)
 
-    def around_anchors(n_words: int, anchors: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(_covered(anchors - (cover.period - 1), cover.period, n_words - window + 1))
+    def around_anchors(n_words: int, spans: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(_covered(spans - (cover.period - 1), n_words - window + 1))
 
     texts, buckets = _keyed(docs)
     anchors = _repeats(texts, on_cover, anchor, hash_words=1, buckets=buckets, mark_earliest=True)
-    extended = texts.join(anchors, KEY)
+    extended = texts.join(_spans(anchors, cover.period), KEY)
     windows = _repeats(extended, around_anchors, window, hash_words=2, buckets=buckets, mark_earliest=False)
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, BATCH_BYTES):
-            kept, n_words, n_removed = zip(*(_without(text, starts, window) for text, starts in _rows(batch)))
+            kept, n_words, n_removed = zip(*(_without(text, spans) for text, spans in _rows(batch)))
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": kept, "n_words": n_words, "n_removed": n_removed})
 
     # Both joins take the same columns of the texts, so Spark shuffles them only once.
-    schema = "doc_id bigint, text binary, n_words bigint, n_removed bigint"
-    return texts.join(windows, KEY, "left").mapInArrow(cut_out, schema).withColumn("text", F.col("text").cast("string"))
+    marked = texts.join(_spans(windows, window), KEY, "left")
+    cleaned = marked.mapInArrow(cut_out, "doc_id bigint, text binary, n_words bigint, n_removed bigint")
+    return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
 def _keyed(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -98,18 +102,18 @@ def _keyed(docs: DataFrame) -> tuple[DataFrame, int]:
     # Where ids alone tell the rows apart, a constant variant takes no room in a compressed shuffle.
     variant = F.lit(0).cast("bigint") if ids == rows else F.xxhash64("text")
     keyed = texts.withColumns({"id": F.coalesce("doc_id", F.lit(LAST_ID)), "variant": variant})
-    return keyed, max(shuffle_partitions(docs), math.ceil((size or 0) / BUCKET_BYTES))
+    tasks = shuffle_partitions(docs)
+    return keyed, tasks * math.ceil((size or 1) / (tasks * BUCKET_BYTES))
 
 
 def _repeats(
     texts: DataFrame, starts_of: Callable, length: int, hash_words: int, buckets: int, mark_earliest: bool
 ) -> DataFrame:
-    """``id, variant, starts``: where the stretches of ``length`` words at ``starts_of`` a text repeat an earlier one.
+    """Parcels with the ``PLACE`` of each stretch of ``length`` words, at ``starts_of`` a text, that repeats another.
 
-    With ``mark_earliest`` the first occurrence of a repeated stretch is listed too.
+    The first occurrence of a repeated stretch is listed only with ``mark_earliest``.
     """
-    place = [("id", "i8"), ("variant", "i8"), ("start", "i4")]
-    record = np.dtype([("hash", "u8", (hash_words,)), *place, ("marked", "?")])
+    record = np.dtype([("hash", "u8", (hash_words,)), *PLACE.descr, ("marked", "?")])
     multipliers = np.random.default_rng(SEED).integers(1 << 64, size=(length, hash_words, 1), dtype=np.uint64) | 1
 
     def hash_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,29 +121,46 @@ def _repeats(
             found = _stretches(batch, starts_of, multipliers, record)
             settled = _mark_repeats(found, mark_earliest)
             # Settled occurrences travel with their document rather than their hash, which spreads hot passages.
-            document = (found["id"] ^ found["variant"]).view(np.uint64) * multipliers.flat[0]
-            route = np.where(settled, document, found["hash"][:, 0]) >> 32
+            route = np.where(settled, _document_hash(found), found["hash"][:, 0])
             found["hash"][settled] = 0
-            yield _parcels(found, (route * buckets >> 32).astype(np.int32))
+            needed = found["marked"] | ~settled
+            yield _parcels(found[needed], route[needed], buckets)
 
     def compare_bucket(parcels: pa.Table) -> pa.Table:
-        found = np.frombuffer(bytearray().join(_unpacked(one, record) for one in each(parcels["parcel"])), record)
+        found = _unpacked(parcels, record)
         _mark_repeats(found, mark_earliest)
-        return _by_document(found[found["marked"]])
+        places = found[found["marked"]][list(PLACE.names)].astype(PLACE)
+        return pa.table(_parcels(places, _document_hash(places), buckets))
 
-    return (
-        texts.mapInArrow(hash_stretches, "bucket int, parcel binary")
-        .groupBy("bucket")
-        .applyInArrow(compare_bucket, "id bigint, variant bigint, starts array<int>")
-        .groupBy(*KEY)
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
-    )
+    return _by_bucket(texts.mapInArrow(hash_stretches, PARCELS)).applyInArrow(compare_bucket, PARCELS)
+
+
+def _spans(repeats: DataFrame, length: int) -> DataFrame:
+    """``id, variant, spans``: where the ``length`` positions from each place on begin and end, once merged."""
+
+    def merge(parcels: pa.Table) -> pa.Table:
+        places = _unpacked(parcels, PLACE)
+        ids, variants, starts = (places[name] for name in PLACE.names)
+        order = np.lexsort((starts, variants, ids))
+        ids, variants, starts = ids[order], variants[order], starts[order]
+        opens_document = np.append(True, (ids[1:] != ids[:-1]) | (variants[1:] != variants[:-1]))
+        opens_span = opens_document | (np.diff(starts, prepend=0) > length)
+        borders = np.column_stack([starts[opens_span], starts[np.roll(opens_span, -1)] + length]).reshape(-1)
+        offsets = np.append(2 * np.flatnonzero(opens_document[opens_span]), len(borders))
+        spans = pa.ListArray.from_arrays(offsets.astype(np.int32), borders)
+        return pa.table({"id": ids[opens_document], "variant": variants[opens_document], "spans": spans})
+
+    return _by_bucket(repeats).applyInArrow(merge, "id bigint, variant bigint, spans array<int>")
+
+
+def _by_bucket(parcels: DataFrame) -> GroupedData:
+    return parcels.repartitionById(shuffle_partitions(parcels), "bucket").groupBy("bucket")
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[tuple[bytes, np.ndarray | None]]:
-    """Each text with the starts that an earlier step listed for it, if any."""
-    listed = batch["starts"] if "starts" in batch.column_names else pa.nulls(len(batch))
-    return zip(each(batch["text"]), (starts.values.to_numpy() if starts.is_valid else None for starts in listed))
+    """Each text with the spans that an earlier step listed for it, if any."""
+    listed = batch["spans"] if "spans" in batch.column_names else pa.nulls(len(batch))
+    return zip(each(batch["text"]), (spans.values.to_numpy() if spans.is_valid else None for spans in listed))
 
 
 def _stretches(batch: pa.RecordBatch, starts_of: Callable, multipliers: np.ndarray, record: np.dtype) -> np.ndarray:
@@ -167,49 +188,51 @@ def _mark_repeats(found: np.ndarray, mark_earliest: bool) -> np.ndarray:
     tied[order[ties]] = tied[order[ties + 1]] = True
     alike = found[tied]
     order = np.flatnonzero(tied)[np.lexsort((alike["start"], alike["variant"], alike["id"], *alike["hash"].T))]
-    follows = ~np.diff(found["hash"][order], axis=0).any(axis=1)
-    later = np.zeros(len(found), bool)
-    later[order[1:][follows]] = True
-    found["marked"] |= later
+    alike = found[order]
+    follows = np.zeros(len(order), bool)
+    follows[1:] = (alike["hash"][1:] == alike["hash"][:-1]).all(axis=1)
+    earliest = np.flatnonzero(~follows)[np.cumsum(~follows) - 1]
+    # Repeated rows give the same place several times, which is no repeat.
+    elsewhere = np.any([alike[name] != alike[name][earliest] for name in PLACE.names], axis=0)
+    found["marked"][order[elsewhere]] = True
     if mark_earliest:
-        found["marked"][order[:-1][follows]] = True
-    return later
+        found["marked"][order[earliest[elsewhere]]] = True
+    tied[order] = follows
+    return tied
 
 
-def _parcels(found: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket. Its records are stored byte plane by byte plane, in which ids and starts compress well."""
-    order = np.argsort(bucket, kind="stable")
-    buckets, firsts = np.unique(bucket[order], return_index=True)
-    records = found.view(np.uint8).reshape(len(found), found.itemsize)[order]
-    compressor = zstandard.ZstdCompressor(level=1)
-    parcels = [compressor.compress(rows.T.tobytes()) for rows in np.split(records, firsts)[1:]]
-    return pa.record_batch({"bucket": buckets, "parcel": pa.array(parcels, pa.binary())})
+def _document_hash(records: np.ndarray) -> np.ndarray:
+    return (records["id"] ^ records["variant"]).view(np.uint64) * GOLDEN_RATIO
+
 
+def _parcels(records: np.ndarray, route: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A row for each bucket that the hashes in ``route`` send records to.
 
-def _unpacked(parcel: bytes, record: np.dtype) -> bytes:
-    return np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(record.itemsize, -1).T.tobytes()
+    Records are stored byte plane by byte plane, in which ids and starts compress well.
+    """
+    bucket = ((route >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    used, firsts = np.unique(bucket[order], return_index=True)
+    raw = records.view(np.uint8).reshape(len(records), records.itemsize)[order]
+    compressor = zstandard.ZstdCompressor(level=1)
+    parcels = [compressor.compress(rows.T.tobytes()) for rows in np.split(raw, firsts)[1:]]
+    return pa.record_batch({"bucket": used.astype(np.int32), "parcel": pa.array(parcels, pa.binary())})
 
 
-def _by_document(found: np.ndarray) -> pa.Table:
-    order = np.lexsort((found["variant"], found["id"]))
-    ids, variants = found["id"][order], found["variant"][order]
-    opens = np.ones(len(found), bool)
-    opens[1:] = (ids[1:] != ids[:-1]) | (variants[1:] != variants[:-1])
-    offsets = np.append(np.flatnonzero(opens), len(found)).astype(np.int32)
-    starts = pa.ListArray.from_arrays(offsets, found["start"][order])
-    return pa.table({"id": ids[opens], "variant": variants[opens], "starts": starts})
+def _unpacked(parcels: pa.Table, record: np.dtype) -> np.ndarray:
+    planes = (np.frombuffer(zstandard.decompress(parcel), np.uint8) for parcel in each(parcels["parcel"]))
+    return np.frombuffer(bytearray().join(plane.reshape(record.itemsize, -1).T.tobytes() for plane in planes), record)
 
 
-def _covered(starts: np.ndarray, length: int, count: int) -> np.ndarray:
-    """Which of ``count`` positions lie in a stretch of ``length`` that begins at one of ``starts``."""
-    opened, closed = (np.bincount(np.clip(at, 0, count), minlength=count + 1) for at in (starts, starts + length))
-    return np.cumsum(opened - closed)[:count] > 0
+def _covered(spans: np.ndarray, count: int) -> np.ndarray:
+    """Which of ``count`` positions lie in one of the spans, whose begins and ends alternate."""
+    return np.cumsum(np.bincount(np.clip(spans, 0, count), minlength=count))[:count] % 2 == 1
 
 
-def _without(text: bytes, starts: np.ndarray | None, window: int) -> tuple[bytes, int, int]:
-    if starts is None:
+def _without(text: bytes, spans: np.ndarray | None) -> tuple[bytes, int, int]:
+    if spans is None:
         return text, len(text.split()), 0
     spaced = WORD_AND_SPACE.findall(text)
-    removed = _covered(starts, window, len(spaced))
+    removed = _covered(spans, len(spaced))
     indent = text[: len(text) - len(text.lstrip())]
     return indent + b"".join(compress(spaced, (~removed).tolist())), len(spaced), int(removed.sum())

@@ -39,7 +39,9 @@ LAST_ID = (1 << 63) - 1
 GOLDEN_RATIO = 0x9E3779B97F4A7C15
 KEY = ["id", "variant"]
 PLACE = np.dtype([("id", "i8"), ("variant", "i8"), ("start", "i4")])
-PARCELS = "bucket int, parcel binary"
+PARCELS = "bucket int, parcel binary, is_packed boolean"
+# Parcels with fewer records than this, on average, are not worth packing.
+LEAST_PACKED = 32
 WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
 
@@ -208,20 +210,27 @@ def _document_hash(records: np.ndarray) -> np.ndarray:
 def _parcels(records: np.ndarray, route: np.ndarray, buckets: int) -> pa.RecordBatch:
     """A row for each bucket that the hashes in ``route`` send records to.
 
-    Records are stored byte plane by byte plane, in which ids and starts compress well.
+    Sizeable parcels are packed byte plane by byte plane, in which ids and starts compress well.
     """
     bucket = ((route >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     used, firsts = np.unique(bucket[order], return_index=True)
     raw = records.view(np.uint8).reshape(len(records), records.itemsize)[order]
-    compressor = zstandard.ZstdCompressor(level=1)
-    parcels = [compressor.compress(rows.T.tobytes()) for rows in np.split(raw, firsts)[1:]]
-    return pa.record_batch({"bucket": used.astype(np.int32), "parcel": pa.array(parcels, pa.binary())})
+    if is_packed := len(records) >= LEAST_PACKED * len(used):
+        compressor = zstandard.ZstdCompressor(level=1)
+        parcels = pa.array([compressor.compress(rows.T.tobytes()) for rows in np.split(raw, firsts)[1:]], pa.binary())
+    else:
+        offsets = (np.append(firsts, len(records)) * records.itemsize).astype(np.int32)
+        parcels = pa.Array.from_buffers(pa.binary(), len(used), [None, pa.py_buffer(offsets), pa.py_buffer(raw)])
+    flags = np.full(len(used), is_packed)
+    return pa.record_batch({"bucket": used.astype(np.int32), "parcel": parcels, "is_packed": flags})
 
 
 def _unpacked(parcels: pa.Table, record: np.dtype) -> np.ndarray:
-    planes = (np.frombuffer(zstandard.decompress(parcel), np.uint8) for parcel in each(parcels["parcel"]))
-    return np.frombuffer(bytearray().join(plane.reshape(record.itemsize, -1).T.tobytes() for plane in planes), record)
+    contents, is_packed = parcels["parcel"].to_numpy(), parcels["is_packed"].to_numpy()
+    planes = (np.frombuffer(zstandard.decompress(parcel), np.uint8) for parcel in contents[is_packed])
+    unpacked = (plane.reshape(record.itemsize, -1).T.tobytes() for plane in planes)
+    return np.frombuffer(bytearray().join([*contents[~is_packed], *unpacked]), record)
 
 
 def _covered(spans: np.ndarray, count: int) -> np.ndarray:

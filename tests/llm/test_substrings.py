@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from earshot.errors import InputError
-from earshot.llm import jobs, jobs_sql
+from earshot.llm import jobs, jobs_sql, substrings
 from earshot.llm.corpus import read_corpus
 from earshot.llm.substrings import DifferenceCover, remove_repeated_passages
 from tests.llm import brute_force
@@ -42,7 +42,9 @@ def test_a_shortest_passage_is_found_at_every_pair_of_offsets(spark):
 
 
 @pytest.mark.parametrize("window, cover", [(13, DifferenceCover()), (10, DifferenceCover(7, (1, 2, 4)))])
-def test_texts_of_two_words_full_of_chance_repeats(spark, window, cover):
+def test_chance_repeats_across_many_small_batches_and_buckets(spark, monkeypatch, window, cover):
+    monkeypatch.setattr(substrings, "BATCH_BYTES", 300)
+    monkeypatch.setattr(substrings, "BUCKET_BYTES", 100)
     draw = random.Random(window)
     texts = [" ".join(draw.choices("ab", k=draw.randrange(90))) for _ in range(60)]
     docs = frame(spark, [document(*row) for row in enumerate(texts)]).repartition(4)

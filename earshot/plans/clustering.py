@@ -135,7 +135,7 @@ def svd_birch_clusters(
 
 
 def birch_grid_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = N_CLUSTERS, at_once: int = 5
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = N_CLUSTERS, at_once: int = 8
 ) -> DataFrame:
     """Tune BIRCH over thresholds and branching factors on all contexts, and write the grid as CSV.
 

@@ -76,8 +76,10 @@ def drop_near_duplicates(
     """
     prints, leaders = _leaders(docs, shingle_words, radius, tile_rows)
     release(prints)
-    staying = leaders.select(F.col("leader").alias("key")).distinct()
-    return unwrapped(wrapped(docs, key=row_key("text")).dropDuplicates(["key"]).join(staying, "key"))
+    # A stored struct differs from a computed one in nullability, and casting it would cost the texts a second shuffle.
+    staying = leaders.select(F.col("leader").cast("string").alias("key")).distinct()
+    distinct_rows = wrapped(docs, key=row_key("text").cast("string")).dropDuplicates(["key"])
+    return unwrapped(distinct_rows.join(staying, "key"))
 
 
 def hamming_links(

@@ -10,7 +10,6 @@
 All tables stay distributed, even that of the sources, and a source may hold any share of the rows.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from earshot.llm.corpus import digest, row_key, unwrapped, wrapped
 from earshot.llm.robust import chi_square_quantile, robust_estimates, squared_distance
 from earshot.llm.text_statistics import text_statistics
-from earshot.operators.joins import lookup
+from earshot.operators.joins import lookup, salted_join
 from earshot.runtime import materialize, release
 
 FAILS_BASE_RULES = "n_words < 50 OR 2 * n_repeat_words > n_words"
@@ -71,7 +71,8 @@ def drop_outliers(
     """The rows that ``judge_documents`` keeps, with all their columns."""
     verdicts = judge_documents(docs, peers, min_peers, false_alarms)
     rejected = materialize(verdicts.where("NOT kept").select("key").distinct())
-    return unwrapped(wrapped(docs, key=row_key("text", *peers)).join(rejected, "key", "left_anti"))
+    keyed = wrapped(docs, key=row_key("text", *peers))
+    return unwrapped(salted_join(keyed, rejected, ["key"], "left_anti", key_source=verdicts))
 
 
 def _usual(passed: DataFrame, min_peers: int) -> DataFrame:

@@ -19,8 +19,8 @@ from earshot.llm.corpus import decodable
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_BYTES = 4
 
-BATCH_BYTES = 8 << 20
-REMEMBERED_PARTS = 1_000_000
+BATCH_BYTES = 4 << 20
+REMEMBERED_PARTS = 600_000
 LONGEST_REMEMBERED = 64
 
 # Latin letters and the ASCII punctuation after them.

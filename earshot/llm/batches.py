@@ -8,6 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+# Multiplying by this spreads 64-bit numbers evenly over their upper bits.
+GOLDEN_RATIO = 0x9E3779B97F4A7C15
+
 
 def each(values: pa.Array) -> Iterator:
     """The Python values of an array, made one at a time so that a batch of texts is never held twice."""

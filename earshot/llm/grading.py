@@ -2,7 +2,8 @@
 
 One weight vector gives each text a score, and ordered thresholds turn the score into
 P(grade >= g) = sigmoid(score - threshold of g) for every grade. These give the expected grade, and the
-probability of reaching a wanted grade, by which documents are selected.
+probability of reaching a wanted grade, by which documents are selected. A text's features are its words, their
+stems, which carry what is learnt about a word over to its other forms, and the shapes of its characters.
 
 The model is fitted on a bounded, seeded sample of the rated documents. A word's weight is penalised the more, the
 less it has to do with the grades, so a few telling words outweigh thousands of chance ones (after Wang and
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.draws import SEED, uniform
-from earshot.llm.batches import each, list_array, word_hashes
+from earshot.llm.batches import GOLDEN_RATIO, each, list_array, word_hashes
 from earshot.llm.corpus import unwrapped, utf8, wrapped
 from earshot.runtime import materialize, release
 
@@ -41,14 +42,19 @@ UPPER, LOWER, MARKS = string.ascii_uppercase.encode(), string.ascii_lowercase.en
 BARE_WORDS = bytes.maketrans(UPPER + MARKS, LOWER + b" " * len(MARKS))
 # The shape of a byte: 'A' for a capital, '0' for a digit, 'a' for other letters and all that is not ASCII.
 SHAPES = bytes.maketrans(UPPER + b"0123456789" + LOWER + bytes(range(128, 256)), b"A" * 26 + b"0" * 10 + b"a" * 154)
-# The first features are the pairs of adjacent shapes, then comes repetition, and words are hashed to the rest.
+# The first features are the pairs of adjacent shapes, then comes repetition; words and stems are hashed to the rest.
 REPETITION = 128 * 128
+# The stems of a word are its first so many bytes.
+STEM_BYTES = (4, 6, 8)
+STEM_MASKS = np.array([[256**length - 1] for length in STEM_BYTES], np.uint64)
 
 
 def text_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The indices and values of a text's features: square roots of shares, which do not grow with its length."""
-    hashes = word_hashes(text.translate(BARE_WORDS).split())
-    words, word_counts = np.unique((hashes % (FEATURES - REPETITION - 1)).astype(np.int32), return_counts=True)
+    bare_words = text.translate(BARE_WORDS).split()
+    hashes = word_hashes(bare_words)
+    hashed = np.concatenate([hashes, _stem_hashes(bare_words)]) % (FEATURES - REPETITION - 1)
+    words, word_counts = np.unique(hashed.astype(np.int32), return_counts=True)
     shapes = np.frombuffer(text.translate(SHAPES), np.uint8).astype(np.int32)
     pairs, pair_counts = np.unique(shapes[:-1] * 128 + shapes[1:], return_counts=True)
     word_pairs = np.sort(hashes[:-1] * 3 + hashes[1:])
@@ -57,6 +63,12 @@ def text_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([pairs, [REPETITION], words + REPETITION + 1]), np.sqrt(shares)
 
 
+def _stem_hashes(words: list[bytes]) -> np.ndarray:
+    """A hash for each of the ``STEM_BYTES`` that each word is long enough for."""
+    stems = np.array(words, "S8").view("<u8") & STEM_MASKS
+    return stems[stems > STEM_MASKS >> 8] * GOLDEN_RATIO >> 32
+
+
 @dataclass(frozen=True)
 class OrdinalModel:
     """The ``grades`` seen in training, ascending, a threshold for each but the lowest, and the shared ``weights``."""

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from earshot.errors import InputError
 from earshot.functions.draws import SEED
-from earshot.llm.batches import each, small_batches, word_hashes
+from earshot.llm.batches import GOLDEN_RATIO, each, small_batches, word_hashes
 from earshot.llm.corpus import utf8
 from earshot.runtime import shuffle_partitions
 
@@ -36,7 +36,6 @@ BATCH_BYTES = 4 << 20
 BUCKET_BYTES = 8 << 20
 
 LAST_ID = (1 << 63) - 1
-GOLDEN_RATIO = 0x9E3779B97F4A7C15
 KEY = ["id", "variant"]
 PLACE = np.dtype([("id", "i8"), ("variant", "i8"), ("start", "i4")])
 PARCELS = "bucket int, parcel binary, is_packed boolean"

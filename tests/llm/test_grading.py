@@ -50,6 +50,18 @@ def test_held_out_texts_get_their_grades(spark):
     assert all(row.kept == (row.tail_probability >= 0.5) == (grades[number] >= 4) for number, row in held_out.items())
 
 
+def test_unseen_forms_of_a_telling_word_are_recognised(spark):
+    def text(number: int) -> str:
+        forms = [f"dreadful{number}x{ending}" for ending in range(3)] if number % 2 else []
+        return " ".join([prose(number, 80), *forms, *(f"{number}x{ending}" for ending in range(3 - len(forms)))])
+
+    docs = frame(spark, [document(number, text(number)) for number in range(300)])
+    model = grading.fit_ordinal_model(docs, ratings(spark, [(number, 1 - number % 2) for number in range(200)]))
+    unseen = [document(0, f"{prose(0, 80)} dreadfully dreadfulness dreadfuls"), document(1, prose(1, 80))]
+    graded = by_id(model.grade(frame(spark, unseen), wanted=1))
+    assert not graded[0].kept and graded[1].kept
+
+
 def test_held_out_sample_documents(spark, medium_dir):
     docs, labels = read_corpus(spark, medium_dir), jobs.graded_labels(read_corpus(spark, medium_dir, "labels"))
     model = grading.fit_ordinal_model(docs, labels.where("doc_id % 4 > 0"))

@@ -156,7 +156,11 @@ def _sample(docs: DataFrame, ratings: DataFrame, max_examples: int, max_cells: i
 
 
 class Likelihood:
-    """The penalised negative log-likelihood of a sample, and its gradient."""
+    """The penalised negative log-likelihood of a sample, and its gradient.
+
+    The parameters count thresholds from the mean score, and the weights of widely varying features in small
+    units. That moves no optimum, but it is reached in fewer steps.
+    """
 
     def __init__(self, sample: pa.Table, ranks: np.ndarray, penalty: float):
         self.ranks, self.penalty = ranks, penalty
@@ -165,11 +169,16 @@ class Likelihood:
             for batch in sample.to_batches(max_chunksize=1024)
         ]
         self.relevance = self._relevance()
+        ones = np.ones(len(ranks))
+        self.means = self._feature_sums(ones) / len(ranks)
+        scatter = self._feature_sums(ones, power=2) - len(ranks) * self.means**2
+        self.units = (1 + scatter.clip(0) * self.relevance**2) ** -0.5
 
     def model(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weights and the thresholds. The first threshold is free and the others follow at positive distances."""
         first, *steps = parameters[FEATURES:] * THRESHOLD_UNIT
-        return parameters[:FEATURES] * self.relevance, np.cumsum([first, *np.logaddexp(0, steps)])
+        weights = parameters[:FEATURES] * self.units * self.relevance
+        return weights, np.cumsum([first + _dot(self.means, weights), *np.logaddexp(0, steps)])
 
     def __call__(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds = self.model(parameters)
@@ -178,14 +187,15 @@ class Likelihood:
         # sigmoid(upper) - sigmoid(lower) = sigmoid(upper) * sigmoid(-lower) * (1 - exp(lower - upper))
         too_low, too_high = np.logaddexp(0, lower), np.logaddexp(0, -upper)
         width = np.maximum(-np.expm1(lower - upper), 1e-100)
-        penalised, steps = parameters[:FEATURES], parameters[FEATURES + 1 :] * THRESHOLD_UNIT
+        penalised, steps = parameters[:FEATURES] * self.units, parameters[FEATURES + 1 :] * THRESHOLD_UNIT
         loss = (too_low + too_high - np.log(width)).sum() + self.penalty / 2 * _dot(penalised, penalised)
 
         by_lower, by_upper = 1 / width - np.exp(-too_low), np.exp(-too_high) - 1 / width
-        by_weight = self.penalty * penalised - self.relevance * self._feature_sums(by_lower + by_upper)
+        pulls = by_lower + by_upper
+        by_weight = self.penalty * penalised - self.relevance * self._feature_sums(pulls - pulls.mean())
         by_threshold = np.bincount(self.ranks, by_lower)[1:] + np.bincount(self.ranks, by_upper)[:-1]
         by_step = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(-np.logaddexp(0, -steps)))
-        return loss, np.concatenate([by_weight, by_step * THRESHOLD_UNIT])
+        return loss, np.concatenate([by_weight * self.units, by_step * THRESHOLD_UNIT])
 
     def _scores(self, weights: np.ndarray) -> np.ndarray:
         sums = [np.add.reduceat(weights[at] * values, np.cumsum(cells) - cells) for cells, at, values in self.slabs]

@@ -11,9 +11,14 @@ def draw_order(*keys: str, seed: int = SEED) -> Column:
     return F.md5(F.concat_ws("|", F.lit(str(seed)), *(F.col(key).cast("string") for key in keys)))
 
 
+def seed_bytes(seed: int) -> Column:
+    """The low 32 bits of a seed, for hashing. Spark would compile a number into its code, anew for every seed."""
+    return F.lit((int(seed) % (1 << 32)).to_bytes(4, "little"))
+
+
 def uniform(*keys: Column | str, seed: int = SEED) -> Column:
     """A number in (0, 1] that depends only on the seed and the keys."""
-    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) + 1) / float(1 << 53)
+    return (F.shiftrightunsigned(F.xxhash64(seed_bytes(seed), *keys), 11) + 1) / float(1 << 53)
 
 
 def exponential(*keys: Column | str, seed: int = SEED) -> Column:

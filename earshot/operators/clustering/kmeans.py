@@ -132,7 +132,9 @@ def _refine(vectors: Vectors, seeds: list[np.ndarray], max_iterations: int, tole
             yield np.concatenate([*sizes, [square_norms(block).sum()]])
 
         ends = np.cumsum([len(centres) for centres in moving.values()])
-        *sums, tallies = vectors.sum(contribute, [*(centres.shape for centres in moving.values()), (ends[-1] + 1,)])
+        shapes = [*(centres.shape for centres in moving.values()), (ends[-1] + 1,)]
+        # For each fit a vector fills its own cells of one sum, and at most one size and the energy.
+        *sums, tallies = vectors.sum(contribute, shapes, filled=len(moving) * (vectors.cells + 2 * vectors.count))
         shared.destroy()
         *all_sizes, (energy,) = np.split(tallies, ends)
         for (attempt, centres), total, sizes in zip(list(moving.items()), sums, all_sizes, strict=True):

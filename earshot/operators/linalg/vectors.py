@@ -105,11 +105,14 @@ class Piece(NamedTuple):
     values: np.ndarray
 
 
-def sum_cells(table: DataFrame, contribute: Contribution, n_cells: int, n_chunks: int) -> list[Piece]:
+def sum_cells(
+    table: DataFrame, contribute: Contribution, n_cells: int, n_chunks: int, filled: float = math.inf
+) -> list[Piece]:
     """Add up, slot by slot, the arrays of ``n_cells`` in all that each of about ``n_chunks`` chunks contributes.
 
     Only non-zero cells travel. They are shuffled piece by piece and added on the executors, in a tree,
     until what is left is small enough to collect. A cell may still be in several of the returned pieces.
+    ``filled`` is a bound on the non-zero cells of all contributions together, if one is known.
     """
     schema = "slot int, piece int, cells binary, sums binary"
 
@@ -132,7 +135,7 @@ def sum_cells(table: DataFrame, contribute: Contribution, n_cells: int, n_chunks
         yield pa.record_batch(encode(key[0].as_py(), key[1].as_py(), total))
 
     pieces = map_chunks(table, cut, schema)
-    while n_chunks > 1 and n_chunks * max(n_cells, PIECE_CELLS // FAN_IN) > 4 * PIECE_CELLS:
+    while n_chunks > 4 * FAN_IN or n_chunks > 1 and min(n_chunks * n_cells, filled) > 4 * PIECE_CELLS:
         n_chunks = math.ceil(n_chunks / FAN_IN)
         branches = pieces.withColumn("branch", F.spark_partition_id() % n_chunks)
         pieces = branches.groupBy("slot", "piece", "branch").applyInArrow(combine, schema)
@@ -143,10 +146,10 @@ def sum_cells(table: DataFrame, contribute: Contribution, n_cells: int, n_chunks
 
 
 def sum_arrays(
-    table: DataFrame, contribute: Contribution, shapes: Sequence[tuple], n_chunks: int
+    table: DataFrame, contribute: Contribution, shapes: Sequence[tuple], n_chunks: int, filled: float = math.inf
 ) -> Iterator[np.ndarray]:
     """The ``sum_cells`` of arrays of the given ``shapes``, made dense one array at a time."""
-    pieces = sum_cells(table, contribute, sum(map(math.prod, shapes)), n_chunks)
+    pieces = sum_cells(table, contribute, sum(map(math.prod, shapes)), n_chunks, filled)
     return (assemble(pieces, slot, shape) for slot, shape in enumerate(shapes))
 
 
@@ -205,11 +208,13 @@ class Vectors:
     def n_chunks(self) -> int:
         return max(self.partitions, 12 * self.cells // CHUNK_BYTES, self.count // CHUNK_ROWS)
 
-    def sum(self, contribute: Callable[[Block], Iterable[np.ndarray]], shapes: Sequence[tuple]) -> Iterator[np.ndarray]:
-        """Add up, over all blocks, the arrays that ``contribute`` yields for a block."""
+    def sum(
+        self, contribute: Callable[[Block], Iterable[np.ndarray]], shapes: Sequence[tuple], filled: float = math.inf
+    ) -> Iterator[np.ndarray]:
+        """Add up the arrays that ``contribute`` yields for each block, with at most ``filled`` non-zeros in all."""
         width = self.width
         vectors = self.table.select(*vector_columns(self.table))
-        return sum_arrays(vectors, lambda chunk: contribute(block_of(chunk, width)), shapes, self.n_chunks)
+        return sum_arrays(vectors, lambda chunk: contribute(block_of(chunk, width)), shapes, self.n_chunks, filled)
 
 
 def sum_by(table: DataFrame, keys: Sequence[str], width: int) -> DataFrame:

@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from earshot.errors import InputError
+from earshot.functions.draws import seed_bytes
 from earshot.operators import windows
 from earshot.operators.joins import lookup
-from earshot.operators.linalg import blocks
+from earshot.operators.linalg import blocks, vectors
 from earshot.runtime import materialize, shared_folder
 from earshot.sources.store import Store
 from tests.support.tables import interrupt, settings
@@ -52,6 +53,19 @@ def test_scratch_tables_and_unnamed_outputs_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in [*materialize(spark.range(3)).inputFiles(), Store(spark).root])
 
 
+def test_a_seed_hashes_like_the_number_that_it_stands_for(spark):
+    alike = (F.xxhash64(seed_bytes(seed), "id") == F.xxhash64(F.lit(seed), "id") for seed in (0, 42, -958, 2**31 - 1))
+    assert all(map(all, spark.range(20).select(*alike).collect()))
+
+
+@pytest.mark.parametrize("filled, n_pieces", [(np.inf, 3), (2, 6)])
+def test_sums_that_are_known_to_be_sparse_are_collected_without_a_shuffle(spark, filled, n_pieces):
+    cells = 3 * vectors.PIECE_CELLS
+    pieces = vectors.sum_cells(spark.range(0, 10, 1, 2), lambda rows: [len(rows) * np.eye(1, cells)], cells, 2, filled)
+    total = vectors.assemble(pieces, 0, (cells,))
+    assert total[0] == total.sum() == 10 and len(pieces) == n_pieces
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):

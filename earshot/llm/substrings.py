@@ -13,7 +13,7 @@ of the documents.
 
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import compress
 
@@ -41,8 +41,14 @@ PLACE = np.dtype([("id", "i8"), ("variant", "i8"), ("start", "i4")])
 PARCELS = "bucket int, parcel binary, is_packed boolean"
 # Parcels with fewer records than this, on average, are not worth packing.
 LEAST_PACKED = 32
+# A task holds records back until it has so many for each bucket, or so many in all.
+PARCEL_RECORDS = 256
+HELD_RECORDS = 1 << 20
 WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
+# Records, and for each the hash that chooses its bucket.
+Routed = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class DifferenceCover:
@@ -117,15 +123,18 @@ def _repeats(
     record = np.dtype([("hash", "u8", (hash_words,)), *PLACE.descr, ("marked", "?")])
     multipliers = np.random.default_rng(SEED).integers(1 << 64, size=(length, hash_words, 1), dtype=np.uint64) | 1
 
+    def routed(batch: pa.RecordBatch) -> Routed:
+        found = _stretches(batch, starts_of, multipliers, record)
+        settled = _mark_repeats(found, mark_earliest)
+        # Settled occurrences travel with their document rather than their hash, which spreads hot passages.
+        route = np.where(settled, _document_hash(found), found["hash"][:, 0])
+        found["hash"][settled] = 0
+        needed = found["marked"] | ~settled
+        return found[needed], route[needed]
+
     def hash_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, BATCH_BYTES):
-            found = _stretches(batch, starts_of, multipliers, record)
-            settled = _mark_repeats(found, mark_earliest)
-            # Settled occurrences travel with their document rather than their hash, which spreads hot passages.
-            route = np.where(settled, _document_hash(found), found["hash"][:, 0])
-            found["hash"][settled] = 0
-            needed = found["marked"] | ~settled
-            yield _parcels(found[needed], route[needed], buckets)
+        loads = _gathered(map(routed, small_batches(batches, BATCH_BYTES)), min(PARCEL_RECORDS * buckets, HELD_RECORDS))
+        return (_parcels(records, route, buckets) for records, route in loads)
 
     def compare_bucket(parcels: pa.Table) -> pa.Table:
         found = _unpacked(parcels, record)
@@ -206,6 +215,19 @@ def _document_hash(records: np.ndarray) -> np.ndarray:
     return (records["id"] ^ records["variant"]).view(np.uint64) * GOLDEN_RATIO
 
 
+def _gathered(parts: Iterable[Routed], least: int) -> Iterator[Routed]:
+    """Consecutive parts joined until they hold ``least`` records; the last load may be smaller."""
+    held, count = [], 0
+    for records, route in parts:
+        held.append((records, route))
+        count += len(records)
+        if count >= least:
+            load, held, count = tuple(map(np.concatenate, zip(*held))), [], 0
+            yield load
+    if count:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
 def _parcels(records: np.ndarray, route: np.ndarray, buckets: int) -> pa.RecordBatch:
     """A row for each bucket that the hashes in ``route`` send records to.
 

@@ -41,8 +41,11 @@ def test_a_shortest_passage_is_found_at_every_pair_of_offsets(spark):
     assert {doc_id: row.n_removed for doc_id, row in found.items()} == expected
 
 
-@pytest.mark.parametrize("window, cover", [(13, DifferenceCover()), (10, DifferenceCover(7, (1, 2, 4)))])
-def test_chance_repeats_across_many_small_batches_and_buckets(spark, monkeypatch, window, cover):
+@pytest.mark.parametrize(
+    "window, cover, held", [(13, DifferenceCover(), 10_000), (10, DifferenceCover(7, (1, 2, 4)), 70)]
+)
+def test_chance_repeats_across_many_small_batches_and_buckets(spark, monkeypatch, window, cover, held):
+    monkeypatch.setattr(substrings, "HELD_RECORDS", held)
     monkeypatch.setattr(substrings, "BATCH_BYTES", 300)
     monkeypatch.setattr(substrings, "BUCKET_BYTES", 100)
     draw = random.Random(window)

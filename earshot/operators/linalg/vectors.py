@@ -258,7 +258,11 @@ def means_to_sums(means: DataFrame) -> DataFrame:
 
 
 def compare(
-    points: DataFrame, centres: DataFrame, summarise: Callable[[pa.Table, pa.Table], Columns], schema: str
+    points: DataFrame,
+    centres: DataFrame,
+    summarise: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Call ``summarise`` on bounded blocks such that every point meets every centre exactly once.
 
@@ -266,7 +270,7 @@ def compare(
     ``run`` column, only rows of the same run meet. Centres that fit are broadcast and the points stay
     where they are; otherwise both are shuffled into tiles.
     """
-    size = BLOCK_ROWS.of(points)
+    size = block_rows or BLOCK_ROWS.of(points)
     by_run = ["run"] if "run" in points.columns and "run" in centres.columns else []
 
     def meet(some_points: pa.Table, some_centres: pa.Table) -> Iterator[Columns]:
@@ -304,4 +308,6 @@ def split_runs(rows: pa.Table, by_run: bool = True) -> dict[int, pa.Table]:
     if not by_run:
         return {0: rows}
     rows, runs = rows.combine_chunks(), rows["run"].to_numpy()
-    return {int(run): rows.take(np.flatnonzero(runs == run)) for run in np.unique(runs)}
+    order = np.argsort(runs, kind="stable")
+    names, starts = np.unique(runs[order], return_index=True)
+    return {int(run): rows.take(members) for run, members in zip(names, np.split(order, starts[1:]))}

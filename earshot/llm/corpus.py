@@ -9,6 +9,7 @@ SCHEMAS = {
     "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
     "labels": {"doc_id": "bigint", "quality": "int", "toxic": "int"},
+    "embeddings": {"vec_id": "bigint", "embedding": "array<double>", "label": "bigint"},
 }
 
 WHITE_SPACE = r"\x20\x09-\x0D"

@@ -1,5 +1,6 @@
 """Turn documents into pieces of token ids."""
 
+import json
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from earshot.errors import InputError
-from earshot.llm.batches import each, small_batches
+from earshot.llm.batches import cut_bytes, each, flat_bytes, small_batches
 from earshot.llm.corpus import decodable
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
 BATCH_BYTES = 4 << 20
@@ -25,11 +27,27 @@ LONGEST_REMEMBERED = 64
 
 # Latin letters and the ASCII punctuation after them.
 PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[[:punct:]]*)$"
-PROBE = "The quick,  BROWN fox's tail.\n\tIt jumps!! 42 times (over) naïve dogs... "
+
+# The declared steps of a tokenizer that drops white space, ignores case and parts letters from punctuation.
+WORD_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+]
+# Those of a byte-level tokenizer, which keeps a space with the word after it and spells that space as this mark.
+BYTE_STEPS = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
+SPACE_MARK = "Ġ"
 
 
 def token_pieces(docs: DataFrame, piece_length: int, end_id: int, tokenizer_path: str | None = None) -> DataFrame:
-    """``doc_id, piece, start, length, ids``: each document's token ids and then ``end_id``, cut into pieces.
+    """``doc_id, piece, start, length, ids, doc_tokens``: each document's ids and then ``end_id``, cut into pieces.
 
     Only the last piece of a document is shorter than ``piece_length``. ``ids`` holds little-endian unsigned
     32-bit numbers. A null or empty text gives one piece with the ``end_id`` alone, and repeated rows each give
@@ -44,19 +62,24 @@ def token_pieces(docs: DataFrame, piece_length: int, end_id: int, tokenizer_path
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, BATCH_BYTES):
             encoded = enumerate(ids + ending for ids in each(encoder.value.encode(batch["text"])))
-            cuts = ((row, at, ids[at : at + step]) for row, ids in encoded for at in range(0, len(ids), step))
-            rows, places, pieces = zip(*cuts)
-            owners, starts = batch["doc_id"].take(np.array(rows)), np.array(places, np.int64) // ID_BYTES
-            yield pa.record_batch({"doc_id": owners, "start": starts, "ids": pieces})
+            cuts = ((row, at, len(ids), ids[at : at + step]) for row, ids in encoded for at in range(0, len(ids), step))
+            rows, *places, pieces = zip(*cuts)
+            owners, (starts, totals) = batch["doc_id"].take(np.array(rows)), np.array(places, np.int64) // ID_BYTES
+            yield pa.record_batch({"doc_id": owners, "start": starts, "ids": pieces, "doc_tokens": totals})
 
     texts = docs.select(F.col("doc_id").cast("bigint"), decodable("text").alias("text"))
     piece, length = f"CAST(start DIV {piece_length} AS INT) AS piece", f"length(ids) DIV {ID_BYTES} AS length"
-    cut = texts.mapInArrow(tokenize, "doc_id bigint, start bigint, ids binary")
-    return cut.selectExpr("doc_id", piece, "start", length, "ids")
+    cut = texts.mapInArrow(tokenize, "doc_id bigint, start bigint, ids binary, doc_tokens bigint")
+    return cut.selectExpr("doc_id", piece, "start", length, "ids", "doc_tokens")
+
+
+def installed_tokenizer(name: str) -> str:
+    """The path of a file in the folder ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ.get("TOKENIZER_DIR", ""), name)
 
 
 def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
-    path = path or os.path.join(os.environ.get("TOKENIZER_DIR", ""), DEFAULT_TOKENIZER)
+    path = path or installed_tokenizer(DEFAULT_TOKENIZER)
     if "://" in path:
         return spark.read.text(path, wholetext=True).first()[0]
     if not Path(path).is_file():
@@ -67,9 +90,8 @@ def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
 class Encoder:
     """Encodes texts to packed ids. A Python worker keeps it, and what it remembers, from task to task.
 
-    Some tokenizers drop white space, ignore case and part letters from punctuation. For these the ids of a text
-    are those of its words in a row, so each distinct word is encoded only once, which is many times faster.
-    A probe shows whether the tokenizer is of that kind; any other encodes whole texts.
+    Under ``WORD_STEPS`` or ``BYTE_STEPS`` the ids of a text are those of its words in a row, so each distinct word
+    is encoded only once, which is many times faster. A tokenizer that declares other steps encodes whole texts.
     """
 
     def __init__(self, definition: str):
@@ -84,15 +106,18 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        model = tokenizer.model
+        model, declared = tokenizer.model, json.loads(self.definition)
+        steps = _steps(declared["normalizer"]) + _steps(declared["pre_tokenizer"])
+        added = declared["added_tokens"]
 
         def of_text(text: str) -> bytes:
             return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
         def of_part(part: str) -> bytes:
-            # Small ASCII letters need neither normalising nor splitting, which is most of the work.
-            is_bare = part.isascii() and part.isalpha()
-            return _packed([token.id for token in model.tokenize(part)]) if is_bare else of_text(part)
+            # ASCII letters need neither normalising nor splitting, which is most of the work.
+            if part.isascii() and part.removeprefix(" ").isalpha():
+                return _packed([token.id for token in model.tokenize(part.replace(" ", SPACE_MARK))])
+            return of_text(part)
 
         def of_parts(parts: pa.Array) -> pa.Array:
             distinct = parts.dictionary_encode()
@@ -107,11 +132,53 @@ class Encoder:
             ids = pc.binary_join_element_wise(of_parts(heads), of_parts(tails), b"")
             return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"")
 
+        def by_spaced_word(texts: pa.Array) -> pa.Array:
+            data, offsets = flat_bytes(texts)
+            borders = _sure_borders(data, offsets)
+            firsts = np.searchsorted(borders, offsets).astype(np.int32)
+            return pc.binary_join(pa.ListArray.from_arrays(firsts, of_parts(cut_bytes(data, borders))), b"")
+
         def whole(texts: pa.Array) -> pa.Array:
             return pa.array([of_text(text) for text in each(texts)], pa.binary())
 
-        known, probe = _Memo(of_part), pa.array([PROBE])
-        return by_word if by_word(probe) == whole(probe) else whole
+        def in_parts(texts: pa.Array) -> pa.Array:
+            ids = by_word(texts) if steps == WORD_STEPS else by_spaced_word(texts)
+            # An added token is matched before the text is split, and may span several parts.
+            for token in added:
+                holds = pc.match_substring(texts, token["content"])
+                if holds.true_count:
+                    ids = pc.replace_with_mask(ids, holds, whole(texts.filter(holds)))
+            return ids
+
+        known = _Memo(of_part)
+        is_plain = not declared["model"].get("dropout") and not any(token["normalized"] for token in added)
+        return in_parts if is_plain and steps in (WORD_STEPS, BYTE_STEPS) else whole
+
+
+def _steps(declared: dict | None) -> list[dict]:
+    """A normaliser or pre-tokeniser as a flat list of steps, without the setting that only concerns offsets."""
+    if declared is None:
+        return []
+    if declared["type"] == "Sequence":
+        return [step for part in declared.get("normalizers", declared.get("pretokenizers")) for step in _steps(part)]
+    return [{setting: value for setting, value in declared.items() if setting != "trim_offsets"}]
+
+
+def _sure_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places at which a byte-level tokenizer splits, whatever stands around the two ASCII characters that show it.
+
+    These are the end of a run of letters, the place before the last white space of a run, and the place after it
+    unless it is a space.
+    """
+    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    control = (data >= ord("\t")) & (data <= ord("\r"))
+    visible = (data > ord(" ")) & (data <= ord("~"))
+    visible[offsets[offsets < len(data)]] = False
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80) | control[:-1] & visible[1:]
+    is_border[:-2] |= (control | (data == ord(" ")))[:-1] & visible[1:]
+    is_border[offsets] = True
+    return np.flatnonzero(is_border)
 
 
 def _packed(ids: list[int]) -> bytes:

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from earshot.llm.corpus import SCHEMAS
 from earshot.runtime import local_table
 
-ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
+ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "array<double>": pa.list_(pa.float64())}
 SYLLABLES = "ba ke li mo nu ra se ti vo zu an el in or um".split()
 
 # Names that the operators use for their own columns, and two that need quoting.
 CLASHING = """row key size count fingerprint kept score shard slot host origin draw arc number serial starts id variant
-    sequence_id offset taken target point center peers _salt _part _row a.b `odd`""".split()
+    sequence_id offset taken target point center peers values run window skip turn member language term
+    _salt _part _row a.b `odd`""".split()
 
 
 def prose(seed: int, n_words: int, syllables: list[str] = SYLLABLES) -> str:

@@ -4,16 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.draws import SEED
-from earshot.llm import grading, mixing, packing, pii, quality_rules, simhash, substrings
+from earshot.llm import divergence, grading, mixing, packing, pattern_packing, pii, quality_rules, simhash, substrings
 from earshot.llm.corpus import read_corpus, utf8, word_count, words
 from earshot.llm.fingerprints import fingerprint
+from earshot.llm.negatives import mine_hard_negatives
 from earshot.llm.sharding import assign_shards
 from earshot.llm.site_templates import extract_articles
-from earshot.llm.tokens import token_pieces
+from earshot.llm.tokens import BYTE_TOKENIZER, installed_tokenizer, token_pieces
 from earshot.runtime import materialize
 
 END_OF_DOCUMENT = 1
 SHARDS = 24
+ANCHOR_EVERY = 100
 # What a stored row needs besides its text.
 ROW_BYTES = 8
 JUNK, TOXIC, CLEAN = range(3)
@@ -62,7 +64,7 @@ def packing_manifest(
 ) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32, sequence_id, offset``: packed pieces, with checksums for their ids."""
     pieces = token_pieces(docs, capacity, END_OF_DOCUMENT, tokenizer_path)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "doc_tokens"), capacity)
 
 
 def quality_grades(
@@ -133,3 +135,35 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
     return assign_shards(measured, shards, F.col("size"), F.col("text_sha256")).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS INT) AS grown_shard"
     )
+
+
+def source_divergence(
+    spark: SparkSession,
+    data_dir: str,
+    min_documents: int = divergence.MIN_DOCUMENTS,
+    top_terms: int = divergence.TOP_TERMS,
+) -> DataFrame:
+    """Rank for each source the other sources of its language by how far their words differ, and its telling terms."""
+    audit = divergence.SourceAudit.of(read_corpus(spark, data_dir), min_documents)
+    pairs = audit.pairs().selectExpr("lang", "source", "'pair' AS part", "other AS item", "value", "rank")
+    return pairs.union(audit.terms(top_terms).selectExpr("lang", "source", "'term'", "term", "value", "rank"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = ANCHOR_EVERY) -> DataFrame:
+    """Mine training triples for the embeddings whose id is divisible by ``anchor_every``, against all others."""
+    return mine_hard_negatives(read_corpus(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_every == 0)
+
+
+def pattern_packed_pieces(
+    spark: SparkSession,
+    data_dir: str,
+    capacity: int = pattern_packing.SEQUENCE_TOKENS,
+    max_padding: float = pattern_packing.MAX_PADDING,
+    tokenizer_path: str | None = None,
+) -> DataFrame:
+    """Tokenise all documents and fill sequences to the brim, by patterns that leave nearly all documents whole."""
+    tokenizer_path = tokenizer_path or installed_tokenizer(BYTE_TOKENIZER)
+    pieces = token_pieces(read_corpus(spark, data_dir), capacity, END_OF_DOCUMENT, tokenizer_path)
+    packed = pattern_packing.pack_by_patterns(pieces.drop("piece"), capacity, max_padding)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")

@@ -72,14 +72,14 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return parsed.getFileSystem(context._jsc.hadoopConfiguration()), parsed
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a new scratch table, so later plans know its size and can prune it.
 
     The table lasts until it is given to ``release`` or the application ends.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "table")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression=compression)
     files, path = hadoop_path(spark, folder)
     files.deleteOnExit(path)
     table = spark.read.schema(frame.schema).parquet(folder)

@@ -61,13 +61,20 @@ def lookup(
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", key_source: DataFrame | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_source: DataFrame | None = None,
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """A shuffled join that spreads the facts of hot keys over many tasks, each with a copy of their dimension rows.
 
-    Hot keys are sought in ``key_source`` if that is cheaper to scan than the facts themselves.
+    The ``hot_keys`` may be known as ``hot``, or be sought in a ``key_source`` that is cheaper to scan than the facts.
     """
-    is_hot = F.xxhash64(*keys).isin(hot_keys(facts if key_source is None else key_source, keys))
+    if hot is None:
+        hot = hot_keys(facts if key_source is None else key_source, keys)
+    is_hot = F.xxhash64(*keys).isin(hot)
     salts = shuffle_partitions(facts)
     # Salting by input partition also spreads exact copies, and gives the same salt on a retry.
     spread = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))

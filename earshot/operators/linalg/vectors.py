@@ -289,7 +289,7 @@ def compare(
     result = to_arrow_schema(StructType.fromDDL(schema))
 
     def in_tile(some_points: pa.Table, some_centres: pa.Table) -> pa.Table:
-        found = [pa.table(columns) for columns in meet(some_points, some_centres)]
+        found = [pa.table(columns) for columns in meet(some_points.drop_columns(TILE), some_centres)]
         return pa.concat_tables(found or [result.empty_table()])
 
     parts = [

@@ -5,8 +5,10 @@ import pickle
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
@@ -39,6 +41,7 @@ SESSION_SETTINGS = {
 }
 
 _scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_open_scope: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -75,20 +78,55 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
 def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a new scratch table, so later plans know its size and can prune it.
 
-    The table lasts until it is given to ``release`` or the application ends.
+    The table lasts until it is given to ``release``, or its ``scratch_scope`` or the application ends.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "table")
     frame.write.parquet(folder, compression=compression)
-    files, path = hadoop_path(spark, folder)
+    return _as_scratch(spark.read.schema(frame.schema).parquet(folder), folder)
+
+
+def bucketed(frame: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like ``materialize``, but joins and aggregations by ``key`` will read the table in place, without a shuffle."""
+    spark = frame.sparkSession
+    folder, name = new_folder(spark, "table"), f"earshot_{uuid.uuid4().hex}"
+    frame.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=folder)
+    table = spark.table(name)
+    # Spark learns of buckets only through the catalog. The plan now knows them, and the files outlive the entry.
+    spark.sql(f"DROP TABLE {name}")
+    return _as_scratch(table, folder)
+
+
+def _as_scratch(table: DataFrame, folder: str) -> DataFrame:
+    files, path = hadoop_path(table.sparkSession, folder)
     files.deleteOnExit(path)
-    table = spark.read.schema(frame.schema).parquet(folder)
     _scratch_folders[table] = folder
+    if (made := _open_scope.get()) is not None:
+        made.append(table)
     return table
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the scratch tables made in a block when it ends, except those given to the function that it yields."""
+    outer, made = _open_scope.get(), []
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.remove(table)
+        if outer is not None:
+            outer.append(table)
+        return table
+
+    token = _open_scope.set(made)
+    try:
+        yield keep
+    finally:
+        _open_scope.reset(token)
+        release(*made)
+
+
 def release(*tables: DataFrame | None) -> None:
-    """Free scratch tables that nothing will read again. Anything that ``materialize`` did not return is left alone."""
+    """Free scratch tables that nothing will read again. Any other table is left alone."""
     for table in tables:
         if table is not None and (folder := _scratch_folders.pop(table, None)):
             files, path = hadoop_path(table.sparkSession, folder)
@@ -131,7 +169,8 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
 def concurrently(spark: SparkSession, job: Callable[[T], R], arguments: Iterable[T], at_once: int = 4) -> list[R]:
     """Run independent Spark jobs side by side, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(at_once, thread_name_prefix=CONCURRENT_THREAD) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), argument) for argument in arguments]
+        in_session = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, in_session(job), argument) for argument in arguments]
         return [future.result() for future in futures]
 
 

@@ -47,3 +47,6 @@ POPULAR_HOLDERS = Limit("spark.earshot.popularHolders", 1000)
 
 # A basket with more tracks is offered once per cohort of users instead of to each neighbour.
 GIANT_TRACKS = Limit("spark.earshot.giantTracks", 2000)
+
+# A product of bit sets compares about this many pairs of baskets at the cost of shuffling one pair.
+PRODUCT_ADVANTAGE = Limit("spark.earshot.productAdvantage", 16)

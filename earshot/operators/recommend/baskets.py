@@ -1,14 +1,14 @@
 """Baskets: the distinct tracks of one user in one cluster."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.draws import SEED, draw_order
-from earshot.operators.joins import lookup
+from earshot.operators.joins import lookup, stack
 from earshot.operators.windows import group_bound, rank_within, top_within, with_totals
-from earshot.runtime import checkpoint, materialize
+from earshot.runtime import checkpoint, materialize, release
 from earshot.sources.tables import require_columns
 
 OWNER = ("cluster_id", "user_id")
@@ -60,6 +60,15 @@ def _draw(owners: DataFrame, n: int, seed: int) -> DataFrame:
     return top_within(owners, ["cluster_id"], [draw_order("user_id", seed=seed), "user_id"], n, "draw_no")
 
 
+def _with_items(split: DataFrame, most_holders: int) -> DataFrame:
+    totals = {
+        "item": F.min("row_id"),
+        "holders": F.count_if("is_train"),
+        "holder_tracks": F.sum(F.expr("IF(is_train, size, 0)")),
+    }
+    return materialize(with_totals(split, TRACK, most_holders, **totals))
+
+
 @dataclass(frozen=True)
 class Baskets:
     """The baskets of the clusters that have enough users, stored once and keyed by numbers.
@@ -68,6 +77,7 @@ class Baskets:
     track names, so lists can be joined, summed and ranked on numbers and named only at the end.
     ``size`` counts a basket's training tracks, ``holders`` the baskets that train on an item and
     ``holder_tracks`` their summed sizes. ``largest_cluster`` counts rows, and so bounds any list's length.
+    A basket that ``is_guest`` can get a collaborative list, but is nobody's neighbour.
     """
 
     rows: DataFrame
@@ -89,15 +99,48 @@ class Baskets:
             .withColumn("size", F.expr("2 * n_tracks DIV 3" if hold_out else "n_tracks"))
             .selectExpr("*", "position <= size AS is_train", "CAST(n_tracks - size AS INT) AS n_test")
         )
-        rows = with_totals(
-            split,
-            TRACK,
-            group_bound(held, TRACK, most_users),
-            item=F.min("row_id"),
-            holders=F.count_if("is_train"),
-            holder_tracks=F.sum(F.expr("IF(is_train, size, 0)")),
-        )
-        return cls(materialize(rows), largest_cluster, most_tracks)
+        rows = _with_items(split.withColumn("is_guest", F.lit(False)), group_bound(held, TRACK, most_users))
+        release(held)
+        return cls(rows, largest_cluster, most_tracks)
+
+    @classmethod
+    def of_split(cls, split: DataFrame) -> "Baskets":
+        """Take distinct rows ``cluster_id, user_id, origin, trackname, is_train, is_guest`` as they are.
+
+        A user has one basket for each ``origin`` in a cluster.
+        """
+        held = materialize(split.orderBy(*TRACK, "user_id").withColumn("row_id", F.monotonically_increasing_id()))
+        keys = [*OWNER, "origin"]
+        clusters = checkpoint(_large_clusters(held.groupBy(*keys).agg(F.count("*").alias("n_tracks")), 1))
+        bounds = clusters.selectExpr("max(n_users)", "max(n_rows)", "max(most_tracks)").first()
+        most_users, largest_cluster, most_tracks = (bound or 0 for bound in bounds)
+
+        gated = lookup(held, clusters.select("cluster_id", "n_users"), ["cluster_id"])
+        totals = {"basket": F.min("row_id"), "size": F.count_if("is_train"), "n_tracks": F.count("*")}
+        sized = with_totals(gated, keys, most_tracks, **totals).withColumn("n_test", F.expr("int(n_tracks - size)"))
+        rows = _with_items(sized, group_bound(held, TRACK, most_users))
+        release(held)
+        return cls(rows, largest_cluster, most_tracks)
+
+    def pooled(self) -> "Baskets":
+        """The same baskets in one cluster, each with its former cluster as ``origin``."""
+        kept = ["user_id", "trackname", "is_train", "is_guest"]
+        return Baskets.of_split(self.rows.selectExpr("0L AS cluster_id", "cluster_id AS origin", *kept))
+
+    def with_guests(self, labelled: DataFrame) -> "Baskets":
+        """These baskets and a guest for each user of new labelled entries, in the clusters that have both.
+
+        A guest holds its new tracks, however few, and whatever its user already has in the cluster.
+        """
+        stored = self.rows.select(*OWNER, "trackname")
+        new = materialize(holdings(labelled))
+        shared = materialize(new.select("cluster_id").distinct().intersect(stored.select("cluster_id").distinct()))
+        guests = new.union(lookup(stored, new.select(*OWNER).distinct(), OWNER, "left_semi")).distinct()
+        both = stack([stored.withColumn("is_guest", F.lit(False)), guests.withColumn("is_guest", F.lit(True))])
+        both = lookup(both, shared, ["cluster_id"], "left_semi", key_source=stored)
+        baskets = Baskets.of_split(both.selectExpr("*", "is_guest AS origin", "true AS is_train"))
+        release(new, shared)
+        return baskets
 
     @property
     def train(self) -> DataFrame:
@@ -110,7 +153,13 @@ class Baskets:
     @property
     def owners(self) -> DataFrame:
         """One row per basket."""
-        return self.rows.where("position = 1").select("basket", *OWNER, "size", "n_test", "n_users")
+        origin = [name for name in self.rows.columns if name == "origin"]
+        return self.rows.where("row_id = basket").select("basket", *OWNER, *origin, "size", "n_test", "n_users")
+
+    @property
+    def guests(self) -> DataFrame:
+        """The ``owners`` that are guests."""
+        return replace(self, rows=self.rows.where("is_guest")).owners
 
     def sample(self, n: int = SAMPLED_USERS, seed: int = SEED) -> DataFrame:
         """The ``owners`` that ``draw_users`` draws."""

@@ -20,16 +20,16 @@ from earshot.limits import GIANT_TRACKS, POPULAR_HOLDERS
 from earshot.operators.joins import lookup, stack
 from earshot.operators.recommend.baskets import Baskets
 from earshot.operators.recommend.offers import basket_stock, by_score, own_weights, ranked_lists, tally
-from earshot.operators.recommend.similarity import JACCARD, overlaps
+from earshot.operators.recommend.similarity import JACCARD, neighbors_through, overlaps, total
 from earshot.operators.windows import rank_within, with_totals
 from earshot.runtime import materialize, release
 
 
-def recommend_by_cohort(baskets: Baskets, seekers: DataFrame) -> DataFrame:
+def recommend_by_cohort(baskets: Baskets, seekers: DataFrame, hits: DataFrame) -> DataFrame:
     """``basket, item, rank, score, list_length`` down to the ``depth`` of each of the ``seekers``."""
-    train, at_most = _mark_hits(baskets), baskets.largest_cluster
+    train, at_most = _mark_hits(baskets, hits), baskets.largest_cluster
     crowds = _crowds(train, at_most)
-    weights = materialize(_corrections(train, crowds, seekers))
+    weights = materialize(corrections(train, crowds, seekers))
     giants = _giants(baskets, weights, crowds)
     weights = stack([lookup(weights, giants, ["source"], "left"), own_weights(seekers)]).fillna({"is_giant": False})
     members = _cohort_members(seekers, crowds, weights.where("is_giant"), at_most)
@@ -39,28 +39,28 @@ def recommend_by_cohort(baskets: Baskets, seekers: DataFrame) -> DataFrame:
     inside, outside = (personal.join(members, "basket", how) for how in ("left_semi", "left_anti"))
     stock = basket_stock(train)
     common = _common_lists(train, crowds, members, stock.join(giants, "source", "left_semi"), at_most)
-    corrections = stack(scores for scores, _ in tally(inside, stock, _total(inside, "source_size"), at_most))
+    corrected = stack(scores for scores, _ in tally(inside, stock, total(inside, "source_size"), at_most))
     lists = [
-        ranked_lists(outside, stock, _total(outside, "source_size"), at_most),
-        _corrected_lists(members, common, corrections, at_most),
+        ranked_lists(outside, stock, total(outside, "source_size"), at_most),
+        _corrected_lists(members, common, corrected, at_most),
     ]
     return stack(lists).where("rank <= depth").drop("depth")
 
 
-def _total(table: DataFrame, column: str) -> float:
-    return table.selectExpr(f"sum(double({column}))").first()[0] or 0
-
-
 def hit_tracks(baskets: Baskets) -> DataFrame:
-    """The ``item`` of each much-held track whose holders are cheaper to compare by crowd than by pair."""
+    """The ``item`` of each much-held track whose holders are cheaper to compare by crowd than by pair.
+
+    It comes with its ``cluster_id``, and the ``work`` in pairs that the much-held tracks still cause there.
+    """
     much_held = baskets.train.where(f"holders > {POPULAR_HOLDERS.of(baskets.rows)}")
     ties = much_held.selectExpr("cluster_id", "n_users", "basket", "size AS kind", "item AS source")
-    return _worth_grouping(ties.selectExpr("*", "1 AS source_size", "1 AS weight"), "takers * takers").toDF("item")
+    hits = _worth_grouping(ties.selectExpr("*", "1 AS source_size", "1 AS weight"), "takers * takers")
+    return hits.withColumnRenamed("source", "item")
 
 
-def _mark_hits(baskets: Baskets) -> DataFrame:
-    marked = lookup(baskets.train, hit_tracks(baskets).withColumn("hit", F.lit(True)), ["item"], "left")
-    return materialize(marked.selectExpr("basket", "size", "item", "holders", "hit IS NOT NULL AS is_hit"))
+def _mark_hits(baskets: Baskets, hits: DataFrame) -> DataFrame:
+    marked = lookup(baskets.train, hits.selectExpr("item", "true AS hit"), ["item"], "left")
+    return materialize(marked.selectExpr("basket", "size", "is_guest", "item", "holders", "hit IS NOT NULL AS is_hit"))
 
 
 def _giants(baskets: Baskets, weights: DataFrame, crowds: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def _giants(baskets: Baskets, weights: DataFrame, crowds: DataFrame) -> DataFram
         .join(baskets.owners.select("basket", "cluster_id", "n_users"), "basket")
         .join(crowds.selectExpr("basket", "crowd AS kind"), "basket", "left")
     )
-    return _worth_grouping(ties, "takers * source_size").withColumn("is_giant", F.lit(True))
+    return _worth_grouping(ties, "takers * source_size").selectExpr("source", "true AS is_giant")
 
 
 def _worth_grouping(ties: DataFrame, cost: str) -> DataFrame:
@@ -83,7 +83,7 @@ def _worth_grouping(ties: DataFrame, cost: str) -> DataFrame:
     sources = ties.groupBy("cluster_id", "n_users", "source", "source_size").agg(F.expr("double(count(*)) AS takers"))
     ranked = materialize(rank_within(sources, ["cluster_id"], [F.expr(cost).desc(), "source"]))
     if not (most := ranked.agg(F.max("rank")).first()[0]):
-        return ranked.select("source")
+        return ranked.selectExpr("cluster_id", "source", "0D AS work")
     groups = (
         lookup(ties, ranked.select("source", "rank"), ["source"])
         .withColumn("chosen", F.explode(F.lit([1 << power for power in range((most - 1).bit_length() + 1)])))
@@ -99,9 +99,10 @@ def _worth_grouping(ties: DataFrame, cost: str) -> DataFrame:
         .groupBy("cluster_id", "chosen")
         .agg(F.expr(f"sum({cost}) + max(double(groups) * n_users) AS work"))
         .groupBy("cluster_id")
-        .agg(F.expr("min_by(chosen, struct(work, chosen)) AS chosen"))
+        .agg(F.expr("min_by(chosen, struct(work, chosen)) AS chosen"), F.min("work").alias("work"))
     )
-    worthwhile = materialize(ranked.join(best, "cluster_id").where("rank <= chosen").select("source"))
+    worthwhile = ranked.join(best, "cluster_id").where("rank <= chosen")
+    worthwhile = materialize(worthwhile.select("cluster_id", "source", "work"))
     release(ranked)
     return worthwhile
 
@@ -113,12 +114,10 @@ def _crowds(train: DataFrame, at_most: int) -> DataFrame:
     return materialize(led.selectExpr("basket", "size", "hits", "-1 - leader AS crowd"))
 
 
-def _corrections(train: DataFrame, crowds: DataFrame, seekers: DataFrame) -> DataFrame:
-    """For neighbours through an ordinary track, the part of their similarity that their crowds do not explain."""
-    ordinary = train.where("holders > 1 AND NOT is_hit").drop("is_hit")
+def corrections(train: DataFrame, crowds: DataFrame, seekers: DataFrame) -> DataFrame:
+    """For neighbours through an ordinary track, the part of their similarity that their ``hits`` do not explain."""
     return (
-        overlaps(ordinary.join(seekers.select("basket", "depth"), "basket"), ordinary, _total(ordinary, "holders"))
-        .where("basket != neighbor")
+        neighbors_through(train.where("NOT is_hit"), seekers)
         .join(crowds.select("basket", "hits"), "basket", "left")
         .join(crowds.selectExpr("basket AS neighbor", "hits AS neighbor_hits"), "neighbor", "left")
         .withColumn("both", F.expr("coalesce(array_size(array_intersect(hits, neighbor_hits)), 0)"))
@@ -151,7 +150,8 @@ def _common_lists(
 ) -> DataFrame:
     """``cohort, item, score, rank, list_length``: what crowds and giants offer to every basket of a cohort."""
     crowd_stock = (
-        train.join(crowds.selectExpr("basket", "crowd AS source"), "basket")
+        train.where("NOT is_guest")
+        .join(crowds.selectExpr("basket", "crowd AS source"), "basket")
         .groupBy("source", "item")
         .agg(F.expr("double(count(*)) AS strength"))
     )
@@ -159,7 +159,7 @@ def _common_lists(
     crowd_hits = crowds.where("crowd = -1 - basket").selectExpr("crowd AS basket", "size", "explode(hits) AS item")
     crowd_hits = materialize(with_totals(crowd_hits, ["item"], at_most, holders=F.count("*")))
     between_crowds = (
-        overlaps(crowd_hits, crowd_hits, _total(crowd_hits, "holders"))
+        overlaps(crowd_hits, crowd_hits, total(crowd_hits, "holders"))
         .selectExpr("basket AS crowd", "neighbor AS source", f"{JACCARD} AS weight")
         .join(crowd_stock.select("source", "source_size").distinct(), "source")
     )
@@ -169,7 +169,7 @@ def _common_lists(
         .select("basket", "depth", "source", "source_size", "weight")
         .unionByName(cohorts.select("basket", "depth", F.inline("giants")))
     )
-    lists = ranked_lists(weights, crowd_stock.unionByName(giant_stock), _total(weights, "source_size"), at_most)
+    lists = ranked_lists(weights, crowd_stock.unionByName(giant_stock), total(weights, "source_size"), at_most)
     return materialize(lists.selectExpr("basket AS cohort", "item", "score", "rank", "list_length"))
 
 

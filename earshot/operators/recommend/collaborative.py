@@ -1,36 +1,93 @@
-"""User-based collaborative filtering: a track scores the summed similarity of the neighbours who have it."""
+"""User-based collaborative filtering: a track scores the summed similarity of the neighbours who have it.
+
+The lists are exact. They are found pair by pair, except around hit tracks and giant baskets: there a cluster is
+scored by ``cohorts`` of like baskets or by bit-set ``products``, whichever its measured work favours.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from earshot.limits import GIANT_TRACKS, POPULAR_HOLDERS
+from earshot.operators.joins import lookup, stack
 from earshot.operators.recommend.baskets import Baskets
-from earshot.operators.recommend.cohorts import recommend_by_cohort
-from earshot.operators.recommend.offers import basket_stock, own_weights, ranked_lists
-from earshot.operators.recommend.similarity import JACCARD, Workload, overlaps
+from earshot.operators.recommend.cohorts import hit_tracks, recommend_by_cohort
+from earshot.operators.recommend.offers import basket_stock, by_score, own_weights, ranked_lists, tally
+from earshot.operators.recommend.products import recommend_by_products, scattered_clusters
+from earshot.operators.recommend.similarity import JACCARD, Workload, neighbors_through, overlaps, total
+from earshot.operators.windows import with_totals
+from earshot.runtime import materialize, release
 
 UNCUT = 2**31 - 1
+AS_WEIGHTS = ("basket", "depth", "neighbor AS source", "neighbor_size AS source_size", f"{JACCARD} AS weight")
+# Less than any similarity, and more than what rounding leaves of similarities that cancel out.
+ROUNDING_ERROR = 1e-11
 
 
 def recommend(baskets: Baskets, depth: int | str = UNCUT, targets: DataFrame | None = None) -> DataFrame:
     """Exact lists as ``basket, item, rank, score, list_length``; the length is that of the uncut list.
 
-    ``depth`` cuts each list at a number, or at a column of ``baskets.owners`` such as 'n_test'. With
-    ``targets``, a subset of the owners, only those get lists while everyone still serves as a neighbour.
+    With ``targets``, a subset of ``baskets.owners``, only those get lists while everyone but the guests still serves
+    as a neighbour. ``depth`` cuts each list at a number, or at a column of the targets or owners such as 'n_test'.
     """
-    seekers = (baskets.owners if targets is None else targets).selectExpr("basket", "size", f"{depth} AS depth")
+    owners = baskets.owners if targets is None else targets
+    seekers = owners.selectExpr("cluster_id", "basket", "size", f"{depth} AS depth")
     workload = Workload.of(baskets.train)
     skewed = workload.most_holders > POPULAR_HOLDERS.of(seekers) or workload.most_tracks > GIANT_TRACKS.of(seekers)
     if skewed and depth != UNCUT:
-        return recommend_by_cohort(baskets, seekers)
-
-    train = baskets.train.selectExpr("basket", "size", f"{depth} AS depth", "item", "holders")
-    shared_tracks = train.where("holders > 1")
-    seeking = shared_tracks if targets is None else shared_tracks.join(targets, "basket", "left_semi")
-    weights = (
-        overlaps(seeking, shared_tracks, workload.matches)
-        .where("basket != neighbor")
-        .selectExpr("basket", "depth", "neighbor AS source", "neighbor_size AS source_size", f"{JACCARD} AS weight")
-        .unionByName(own_weights(seekers))
-    )
+        return _around_hits(baskets, seekers)
+
+    shared_tracks = baskets.train.where("holders > 1")
+    if targets is None:
+        seeking = shared_tracks.selectExpr("basket", "size", f"{depth} AS depth", "item", "holders")
+    else:
+        seeking = shared_tracks.select("basket", "item", "holders").join(seekers.drop("cluster_id"), "basket")
+    pairs = overlaps(seeking, shared_tracks.where("NOT is_guest"), workload.matches).where("basket != neighbor")
+    weights = pairs.selectExpr(*AS_WEIGHTS).unionByName(own_weights(seekers))
     most_offers = min(workload.most_offers, baskets.largest_cluster)
-    return ranked_lists(weights, basket_stock(train), workload.offers, most_offers).where("rank <= depth").drop("depth")
+    lists = ranked_lists(weights, basket_stock(baskets.train), workload.offers, most_offers)
+    return lists.where("rank <= depth").drop("depth")
+
+
+def _around_hits(baskets: Baskets, seekers: DataFrame) -> DataFrame:
+    hits = hit_tracks(baskets)
+    scattered = materialize(scattered_clusters(baskets, hits))
+    if scattered.isEmpty():
+        release(scattered)
+        return recommend_by_cohort(baskets, seekers.drop("cluster_id"), hits)
+
+    def part(how: str) -> tuple[Baskets, DataFrame]:
+        rows, own = (lookup(table, scattered, ["cluster_id"], how) for table in (baskets.rows, seekers))
+        return replace(baskets, rows=rows), own.drop("cluster_id")
+
+    others, other_seekers = part("left_anti")
+    lists = recommend_by_products(*part("left_semi"))
+    return lists if other_seekers.isEmpty() else stack([recommend_by_cohort(others, other_seekers, hits), lists])
+
+
+def recommend_from_others(baskets: Baskets, depth: int | str, targets: DataFrame) -> DataFrame:
+    """``basket, item, rank, score`` where a user has several baskets in a cluster, which are not neighbours.
+
+    Lists are made with them, deeper by as many tracks as they offer, and then their part of the scores is taken back.
+    """
+    at_most = baskets.largest_cluster
+    seekers = targets.selectExpr("cluster_id", "basket", "size", f"{depth} AS depth")
+    own_tracks = with_totals(baskets.train, ["user_id", "item"], at_most, first=F.min("row_id"), copies=F.count("*"))
+    as_items = {"item": F.col("first"), "holders": F.col("copies")}
+    own_tracks = materialize(own_tracks.where("copies > 1").withColumns(as_items))
+    siblings = materialize(neighbors_through(own_tracks, seekers).selectExpr(*AS_WEIGHTS))
+    tallies = tally(siblings, basket_stock(baskets.train), total(siblings, "source_size"), at_most)
+    unearned = materialize(stack(scores for scores, _ in tallies).selectExpr("basket", "item", "score AS unearned"))
+    release(own_tracks, siblings)
+
+    offered = unearned.groupBy("basket").agg(F.count("*").alias("offered"))
+    deeper = materialize(seekers.join(offered, "basket", "left").fillna(0))
+    scores = (
+        recommend(baskets, "depth + offered", deeper)
+        .join(unearned, ["basket", "item"], "left")
+        .selectExpr("basket", "item", "score - coalesce(unearned, 0) AS score")
+        .where(F.col("score") > ROUNDING_ERROR)
+    )
+    ranked = by_score(scores, at_most).join(deeper.select("basket", "depth"), "basket")
+    return ranked.where("rank <= depth").drop("depth")

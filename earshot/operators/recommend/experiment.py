@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from earshot.functions.draws import SEED
 from earshot.operators.joins import lookup
-from earshot.operators.recommend import collaborative, metrics, rules
+from earshot.operators.recommend import collaborative, itemsets, metrics, rules
 from earshot.operators.recommend.baskets import MIN_USERS, Baskets
 from earshot.operators.recommend.itemsets import MIN_CONFIDENCE, MIN_SUPPORT
-from earshot.runtime import concurrently, materialize
+from earshot.runtime import concurrently, materialize, release
 from earshot.sources.rules import RULE_METRICS
 
 HYBRIDS = ("hybrid", "refined")
 RECOMMENDERS = ("cf", *HYBRIDS)
+# In these orders a rule can come before a shorter one that it contains, so none may be skipped in mining.
+LONG_RULE_ORDERS = ("confidence", "lift")
 
 
 @dataclass
@@ -24,7 +26,7 @@ class Experiment:
 
     'cf' is collaborative filtering alone, 'hybrid' puts the tracks that rules offer ahead of it, and
     'refined' only those of high lift. Rules are mined from the training tracks, never from held-out ones.
-    A cluster that has ``stored_rules`` takes those instead.
+    They are applied in the ``rule_order``. A cluster that has ``stored_rules`` takes those instead, as they are.
     With ``sampled_users`` only that many users per cluster are scored. Each table is built on first use.
     """
 
@@ -36,11 +38,23 @@ class Experiment:
     min_lift: float = rules.MIN_LIFT
     seed: int = SEED
     stored_rules: DataFrame | None = None
+    rule_order: str = rules.BY_LENGTH
+
+    def __post_init__(self):
+        rules.check_order(self.rule_order)
 
     def with_thresholds(self, min_support: float, min_confidence: float) -> "Experiment":
         """An experiment with other rules, on the same split and the same collaborative lists."""
-        other = replace(self, min_support=min_support, min_confidence=min_confidence)
-        other.baskets, other.targets, other.cf_lists = self.baskets, self.targets, self.cf_lists
+        return self._sharing(min_support=min_support, min_confidence=min_confidence)
+
+    def with_rule_order(self, order: str) -> "Experiment":
+        """An experiment that applies the same rules in another order, and shares all that comes before."""
+        return self._sharing("uncertain_rules" if order in LONG_RULE_ORDERS else "offering_rules", rule_order=order)
+
+    def _sharing(self, *tables: str, **changes) -> "Experiment":
+        other = replace(self, **changes)
+        for table in ("baskets", "targets", "cf_lists", *tables):
+            setattr(other, table, getattr(self, table))
         return other
 
     @cached_property
@@ -62,13 +76,26 @@ class Experiment:
     def stored_clusters(self) -> DataFrame:
         return materialize(self.stored_rules.select("cluster_id").distinct())
 
+    @cached_property
+    def offering_rules(self) -> DataFrame:
+        return materialize(itemsets.offering_rules(self._unmined(), self.min_support, self.min_confidence))
+
+    @cached_property
+    def uncertain_rules(self) -> DataFrame:
+        """All mined rules but those of confidence 1, whose consequents every matching basket already has."""
+        frequent = itemsets.frequent_itemsets(self._unmined(), self.min_support)
+        return materialize(itemsets.association_rules(frequent, self.min_confidence).where("confidence < 1"))
+
+    def _unmined(self) -> DataFrame:
+        train = self.baskets.train
+        return train if self.stored_rules is None else lookup(train, self.stored_clusters, ["cluster_id"], "left_anti")
+
     @cached_property
     def rule_lists(self) -> DataFrame:
         train = self.baskets.train
         seeking = train.join(self.targets, "basket", "left_semi") if self.sampled_users else train
-        if self.stored_rules is not None:
-            train = lookup(train, self.stored_clusters, ["cluster_id"], "left_anti")
-        book = rules.mine_rule_book(train, self.min_support, self.min_confidence)
+        mined = self.uncertain_rules if self.rule_order in LONG_RULE_ORDERS else self.offering_rules
+        book = rules.rule_book(mined, self.rule_order)
         lists = rules.recommend(seeking, book, self.baskets.largest_cluster)
         return materialize(lists if self.stored_rules is None else lists.unionByName(self._stored_lists(seeking)))
 
@@ -106,6 +133,20 @@ class Experiment:
     def scores(self, recommender: str = "cf") -> DataFrame:
         return metrics.cluster_scores(self.user_metrics(recommender))
 
+    def pooled_scores(self) -> DataFrame:
+        """The collaborative ``scores`` of the same users and tracks when neighbours may come from any cluster.
+
+        Every basket of another user counts on its own, also in clusters too small to evaluate.
+        """
+        everyone = Baskets.of(self.labelled, min_users=1, seed=self.seed)
+        pooled = everyone.pooled()
+        release(everyone.rows)
+        evaluated = self.targets.selectExpr("cluster_id AS origin", "user_id")
+        targets = materialize(pooled.owners.join(evaluated, ["origin", "user_id"], "left_semi"))
+        lists = collaborative.recommend_from_others(pooled, "n_test", targets)
+        owners = targets.withColumn("cluster_id", F.col("origin"))
+        return metrics.cluster_scores(metrics.user_metrics(lists, pooled.test, owners))
+
     def sampled_scores(self, recommender: str) -> DataFrame:
         """The ``scores``, with the scored users as ``n_targets`` and all the cluster's users as ``n_users``."""
         scores = self.scores(recommender).selectExpr("cluster_id", "p", "int(n_users) AS n_targets", "f_score")

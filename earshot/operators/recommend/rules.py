@@ -3,26 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.errors import InputError
 from earshot.operators.joins import lookup
-from earshot.operators.recommend.itemsets import MIN_CONFIDENCE, MIN_SUPPORT, offering_rules
 from earshot.operators.windows import rank_within
-from earshot.runtime import checkpoint, materialize, release
+from earshot.runtime import checkpoint, materialize
 from earshot.sources.rules import RULE_METRICS
 
 MIN_LIFT = 2.0
 # Refined rule lists hold at most this percentage of a cluster's distinct tracks.
 CATALOGUE_PERCENT = 20
+# Rules are applied shortest first, or strongest first by one of their figures.
+BY_LENGTH = "length"
+RULE_ORDERS = (BY_LENGTH, *RULE_METRICS)
 
 
-def mine_rule_book(
-    train: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
-) -> DataFrame:
-    """Mine rules for ``recommend``, with a ``rule_id`` that orders them by length, antecedents and consequents."""
-    rules = materialize(offering_rules(train, min_support, min_confidence))
-    ordered = rules.orderBy("cluster_id", F.size("antecedents"), "antecedents", "consequents")
-    book = materialize(ordered.withColumn("rule_id", F.monotonically_increasing_id()))
-    release(rules)
-    return book
+def check_order(order: str) -> None:
+    if order not in RULE_ORDERS:
+        raise InputError(f"Rules cannot be ordered by '{order}'; choose from {', '.join(RULE_ORDERS)}.")
+
+
+def rule_book(mined: DataFrame, order: str = BY_LENGTH) -> DataFrame:
+    """Give mined rules a ``rule_id`` in one of the ``RULE_ORDERS``. Ties go by length, antecedents and consequents."""
+    check_order(order)
+    strength = [] if order == BY_LENGTH else [F.desc(order)]
+    length = F.size("antecedents") + F.size("consequents")
+    ordered = mined.orderBy("cluster_id", *strength, length, "antecedents", "consequents")
+    return materialize(ordered.withColumn("rule_id", F.monotonically_increasing_id()))
 
 
 def usable_rules(stored: DataFrame) -> DataFrame:

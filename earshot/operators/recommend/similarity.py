@@ -41,25 +41,31 @@ def overlaps(seekers: DataFrame, others: DataFrame, matches: float) -> DataFrame
     Both have ``basket, size, item, holders``. The result has ``neighbor, neighbor_size, shared`` after the
     seeker's own columns. Only baskets with an item in common ever meet, and the holders of a much-held
     item are cut into tiles so that no task gets more than its share of their matches.
-
-    If ``others`` are a sample in which each row ``stands_for`` several, rows count that often, and the result
-    also has the least ``stands_for`` of each pair.
     """
     parts = f"ceil(holders / {math.isqrt(GROUP_ROWS.of(seekers))})"
     left, right = tiled(seekers, others, "basket", parts, parts)
-    sampled = [name for name in others.columns if name == "stands_for"]
-    right = right.selectExpr("item", *TILE, "basket AS neighbor", "size AS neighbor_size", *sampled)
-    totals = ["sum(stands_for) AS shared", "min(stands_for) AS stands_for"] if sampled else ["count(*) AS shared"]
+    right = right.selectExpr("item", *TILE, "basket AS neighbor", "size AS neighbor_size")
     tasks = task_count(seekers, matches, least=20_000, most=20_000_000)
     keys = ["item", *TILE]
     return (
         left.repartition(tasks, *keys)
         .join(right.repartition(tasks, *keys).hint("shuffle_hash"), keys)
         .groupBy(*seekers.drop("item", "holders").columns, "neighbor", "neighbor_size")
-        .agg(*map(F.expr, totals))
+        .agg(F.count("*").alias("shared"))
     )
 
 
+def total(table: DataFrame, column: str) -> float:
+    return table.selectExpr(f"sum(double({column}))").first()[0] or 0
+
+
+def neighbors_through(tracks: DataFrame, seekers: DataFrame) -> DataFrame:
+    """The ``overlaps`` in some training ``tracks`` between ``seekers``, with their ``depth``, and their neighbours."""
+    shared = tracks.where("holders > 1")
+    seeking = shared.select("basket", "size", "item", "holders").join(seekers.select("basket", "depth"), "basket")
+    return overlaps(seeking, shared.where("NOT is_guest"), total(shared, "holders")).where("basket != neighbor")
+
+
 def jaccard_neighbors(baskets: Baskets) -> DataFrame:
     """Every ordered pair of different users of a cluster who share a training track, with their similarity."""
     shared_tracks = baskets.train.where("holders > 1").select("basket", "size", "item", "holders")

@@ -18,6 +18,7 @@ from earshot.operators.recommend import itemsets, metrics
 from earshot.operators.recommend.baskets import SAMPLED_USERS
 from earshot.operators.recommend.experiment import HYBRIDS, RECOMMENDERS, Experiment
 from earshot.operators.recommend.itemsets import MIN_CONFIDENCE, MIN_SUPPORT
+from earshot.operators.recommend.rules import check_order
 from earshot.plans.inputs import clustered_entries, labelling_name, stored_rules
 from earshot.runtime import concurrently, materialize, together
 from earshot.sources.rules import RULE_COLUMNS
@@ -178,6 +179,56 @@ def rule_threshold_sweep(
     )
 
 
+def rule_order_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    path: str | None = None,
+    label_column: str = LABEL,
+    orders: str = "support,confidence,lift",
+) -> DataFrame:
+    """Compare orders in which mined rules are applied, by how the plain and the refined hybrid score.
+
+    A track takes its place and figures from the first rule that offers it. ``orders`` lists, separated by commas,
+    'length' for shortest first or the figure to fall by. Each result is stored as ``<variant>_by_<order>``, and those
+    that an earlier run finished are not evaluated again.
+    """
+    experiment, store = _open(spark, data_dir, output_dir, path, label_column)
+    chosen = list(dict.fromkeys(order.strip() for order in orders.split(",")))
+    for order in chosen:
+        check_order(order)
+    ordered = cache(experiment.with_rule_order)
+
+    def judge(order: str, variant: str) -> DataFrame:
+        scores = ordered(order).scores(variant).join(ordered(order).rule_reach(variant), "cluster_id", "left")
+        setting = [f"'{order}' AS rule_order", f"'{variant}' AS variant", "cluster_id", "p"]
+        return scores.fillna(0).selectExpr(*setting, "n_users", "rule_items", "f_score")
+
+    runs = [(order, variant) for order in chosen for variant in HYBRIDS]
+    return stack(store.stage(f"{variant}_by_{order}", partial(judge, order, variant)) for order, variant in runs)
+
+
+def context_gain_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    path: str | None = None,
+    label_column: str = LABEL,
+) -> DataFrame:
+    """Test whether contexts help at all: score collaborative filtering with and without cluster bounds.
+
+    Both recommenders face the same users and held-out tracks. Their scores are stored under ``cf`` and ``pooled_cf``,
+    and ``gain`` is what the clusters add.
+    """
+    experiment, store = _open(spark, data_dir, output_dir, path, label_column)
+    within, pooled = _stored_scores(experiment, store, ["cf"])["cf"], store.folder("pooled_cf")
+    if not pooled.has("scores"):
+        write_scores(pooled, experiment.pooled_scores())
+    baseline = read_scores(pooled).selectExpr("cluster_id", "p", "f_score AS baseline_f")
+    both = within.withColumnRenamed("f_score", "context_f").join(baseline, ["cluster_id", "p"])
+    return both.withColumn("gain", F.expr("IF(abs(context_f - baseline_f) < 1e-12, 0D, context_f - baseline_f)"))
+
+
 def sampled_cf_evaluation(
     spark: SparkSession,
     data_dir: str,

@@ -7,6 +7,7 @@ _DEPTHS = "unnest([0.1, 0.3, 0.5, 0.7, 1.0]::DOUBLE[])"
 _TIERS = "unnest(['top_1', 'top_5', 'top_10', 'top_all']) AS tier, unnest([1, 5, 10, NULL]) AS tier_size"
 _ONCE = "dense_rank() OVER (ORDER BY round(mean_f, 9) DESC, cluster_id)"
 _PER_DEPTH = "row_number() OVER (PARTITION BY p ORDER BY f_score DESC)"
+_VARIANTS = (("hybrid", "rule_lists", "hybrid_lists"), ("refined", "refined_lists", "refined_hybrid_lists"))
 
 
 def _metrics(lists: str) -> str:
@@ -66,10 +67,7 @@ SELECT '{variant}' AS variant, cluster_id, p,
     if(cluster_id IN (SELECT cluster_id FROM stored_rules), 'stored', 'mined') AS origin, n_users,
     (SELECT count(*) FROM {offers} o WHERE o.cluster_id = s.cluster_id) AS rule_items, f_score
 FROM ({_scores(merged)}) s"""
-    for variant, offers, merged in (
-        ("hybrid", "rule_lists", "hybrid_lists"),
-        ("refined", "refined_lists", "refined_hybrid_lists"),
-    )
+    for variant, offers, merged in _VARIANTS
 )
 
 THRESHOLD_SWEEP_SQL = " UNION ALL ".join(
@@ -85,6 +83,44 @@ FROM ({_scores("hybrid_lists")}) s
     for confidence in (0.1, 0.3)
 )
 
+
+def _reordered(figure: str) -> str:
+    return f"SELECT * REPLACE (row_number() OVER (ORDER BY {figure} DESC, rule_id) AS rule_id) FROM mined"
+
+
+RULE_ORDER_SCORES_SQL = " UNION ALL ".join(
+    f"""(
+WITH {all_lists(rules=_reordered(figure))}
+SELECT '{figure}' AS rule_order, '{variant}' AS variant, cluster_id, p, n_users,
+    (SELECT count(*) FROM {offers} o WHERE o.cluster_id = s.cluster_id) AS rule_items, f_score
+FROM ({_scores(merged)}) s
+)"""
+    for figure in ("support", "confidence", "lift")
+    for variant, offers, merged in _VARIANTS
+)
+
+CONTEXT_GAIN_SQL = f"""
+WITH {LISTS},
+everyone AS (SELECT *, count(*) OVER (PARTITION BY cluster_id, user_id) AS size FROM split WHERE is_train),
+anywhere AS (
+    SELECT a.cluster_id, a.user_id, b.cluster_id AS other_cluster, b.user_id AS other_user,
+        count(*) / (a.size + b.size - count(*)) AS jaccard
+    FROM sized a JOIN everyone b USING (trackname) WHERE a.user_id <> b.user_id
+    GROUP BY a.cluster_id, a.user_id, b.cluster_id, b.user_id, a.size, b.size
+),
+pooled_scores AS (
+    SELECT n.cluster_id, n.user_id, trackname, sum(jaccard) AS score
+    FROM anywhere n JOIN everyone t ON t.cluster_id = other_cluster AND t.user_id = other_user GROUP BY ALL
+),
+pooled_lists AS (
+    SELECT *, row_number() OVER (PARTITION BY cluster_id, user_id ORDER BY round(score, 9) DESC, trackname) AS rank
+    FROM pooled_scores ANTI JOIN train USING (cluster_id, user_id, trackname)
+)
+SELECT cluster_id, p, n_users, c.f_score AS context_f, b.f_score AS baseline_f,
+    if(abs(context_f - baseline_f) < 1e-12, 0, context_f - baseline_f) AS gain
+FROM ({_scores("cf_lists")}) c JOIN ({_scores("pooled_lists")}) b USING (cluster_id, p, n_users)
+"""
+
 SAMPLED_SCORES_SQL = f"WITH {LISTS} {_sampled_scores('cf_lists')}"
 
 SAMPLED_HYBRID_SCORES_SQL = f"""

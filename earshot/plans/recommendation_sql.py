@@ -1,5 +1,6 @@
 """What the collaborative jobs return, stated pair by pair in DuckDB SQL. The tests compare the jobs with it."""
 
+from earshot.plans.labelling_sql import LABELLED_EXPORT_SQL
 from earshot.plans.profiling_sql import CLUSTERED
 
 SPLIT = f"""{CLUSTERED},
@@ -55,3 +56,28 @@ TOP_RECOMMENDATIONS_SQL = f"""
 WITH {SPLIT}, {collaborative("whole")}
 SELECT cluster_id, user_id, rank, trackname, score FROM cf_lists WHERE rank <= 10
 """
+
+EXPORT_RECOMMENDATIONS_SQL = f"""
+WITH filed AS MATERIALIZED (
+    SELECT DISTINCT cluster_id, user_id, trackname FROM ({LABELLED_EXPORT_SQL})
+    WHERE cluster_id IS NOT NULL AND user_id IS NOT NULL AND trackname IS NOT NULL
+), {SPLIT},
+kept AS (SELECT *, count(*) OVER (PARTITION BY cluster_id, user_id) AS size FROM whole),
+seeds AS (
+    SELECT *, count(*) OVER (PARTITION BY cluster_id, user_id) AS size
+    FROM (FROM filed UNION SELECT cluster_id, user_id, trackname FROM kept SEMI JOIN filed USING (cluster_id, user_id))
+),
+neighbors AS (
+    SELECT cluster_id, a.user_id, b.user_id AS neighbor_id, count(*) / (a.size + b.size - count(*)) AS jaccard
+    FROM seeds a JOIN kept b USING (cluster_id, trackname) WHERE a.user_id <> b.user_id
+    GROUP BY cluster_id, a.user_id, b.user_id, a.size, b.size
+),
+scores AS (
+    SELECT n.cluster_id, n.user_id, trackname, sum(jaccard) AS score
+    FROM neighbors n JOIN kept t ON t.cluster_id = n.cluster_id AND t.user_id = neighbor_id GROUP BY ALL
+)
+SELECT cluster_id, user_id,
+    (row_number() OVER (PARTITION BY cluster_id, user_id ORDER BY round(score, 9) DESC, trackname))::INT AS rank,
+    trackname, score
+FROM scores ANTI JOIN seeds USING (cluster_id, user_id, trackname) QUALIFY rank <= 10
+"""

@@ -46,6 +46,7 @@ TIGHT_LIMITS = {
     limits.TASK_ARCS.setting: 100,
     limits.POPULAR_HOLDERS.setting: 20,
     limits.GIANT_TRACKS.setting: 30,
+    limits.PRODUCT_ADVANTAGE.setting: 0,
 }
 
 

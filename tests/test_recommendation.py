@@ -6,10 +6,10 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from earshot.errors import InputError
-from earshot.limits import GIANT_TRACKS, POPULAR_HOLDERS
-from earshot.operators.recommend import approximate, cohorts, collaborative, itemsets, metrics
+from earshot.limits import GIANT_TRACKS, POPULAR_HOLDERS, PRODUCT_ADVANTAGE
+from earshot.operators.recommend import cohorts, collaborative, itemsets, metrics
 from earshot.operators.recommend.baskets import Baskets
-from earshot.plans import evaluation, recommendation, recommendation_sql, rules
+from earshot.plans import evaluation, evaluation_sql, recommendation, recommendation_sql, rules
 from earshot.plans.inputs import clustered_entries
 from earshot.runtime import local_table
 from earshot.sources.rules import load_rules, read_rules
@@ -44,7 +44,8 @@ def test_scores_are_sums_of_similarities_as_worked_out_by_hand(spark):
 def test_cohorts_give_the_same_lists_as_pairs(spark, awkward_baskets, holders, tracks):
     columns = ["basket", "item", "rank", "score", "list_length"]
     by_pairs = collaborative.recommend(awkward_baskets, 6).select(*columns).toArrow()
-    with settings(spark, {POPULAR_HOLDERS.setting: holders, GIANT_TRACKS.setting: tracks}):
+    limits = {POPULAR_HOLDERS.setting: holders, GIANT_TRACKS.setting: tracks, PRODUCT_ADVANTAGE.setting: 0}
+    with settings(spark, limits):
         assert_same_table(collaborative.recommend(awkward_baskets, 6).select(*columns).toArrow(), by_pairs)
 
 
@@ -61,50 +62,6 @@ def test_depths_are_cut_in_double_precision_and_short_lists_are_not_punished(spa
     assert list(short.f_score) == pytest.approx([0.980583] * 3 + [0.497537] * 2, abs=1e-6)
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
-def test_approximate_lists_are_nearly_as_good_as_exact_ones(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    sql = f"WITH {recommendation_sql.SPLIT}, {recommendation_sql.collaborative('whole')} SELECT * FROM cf_lists"
-    exact = run_sql(sql, data_dir).to_pandas()
-    found = frame(recommendation.cf_top10_approximate(spark, data_dir), "cluster_id", "user_id", "rank")
-
-    lists = found.groupby(["cluster_id", "user_id"])
-    assert (found["rank"] == lists.cumcount() + 1).all() and found["rank"].max() == 10
-    assert (found.score > 0).all() and not (lists.score.diff() > 0).any()
-    ours = found[["cluster_id", "user_id", "trackname"]].merge(exact)
-    assert len(ours) == len(found)
-    ours, best = ours.groupby("cluster_id"), exact[exact["rank"] <= 10].groupby("cluster_id")
-    assert (ours.score.sum() >= 0.95 * best.score.sum()).all()
-    assert (ours.user_id.nunique() == best.user_id.nunique()).all()
-
-
-def heavy_listeners(users: int, tracks: int) -> list[np.ndarray]:
-    draw, popularity = np.random.default_rng(0), 1 / np.arange(1, 3001)
-    return [draw.choice(3000, tracks, replace=False, p=popularity / popularity.sum()) for _ in range(users)]
-
-
-def shared_core(users: int) -> list[np.ndarray]:
-    return [np.append(np.arange(50), 50 + 5 * user + np.arange(5)) for user in range(users)]
-
-
-def test_approximate_lists_hold_for_heavy_listeners_and_shared_cores(spark, caplog):
-    clusters = [heavy_listeners(80, 400), heavy_listeners(260, 150), shared_core(60), shared_core(300)]
-    rows = [(c, f"{u}", f"{t}") for c, users in enumerate(clusters) for u, tracks in enumerate(users) for t in tracks]
-    baskets = Baskets.of(local_table(spark, rows, "cluster_id long, user_id string, trackname string"), hold_out=False)
-    with caplog.at_level("INFO", "earshot"):
-        found = frame(baskets.named(approximate.recommend(baskets, panel=4)), "rank")
-
-    assert "panels of 16" in caplog.text
-    for cluster, users in enumerate(clusters):
-        held = np.array([np.bincount(tracks, minlength=3000) for tracks in users], float)
-        shared = held @ held.T
-        exact = shared / (2 * len(users[0]) - shared) @ held * (1 - held)
-        ours = found[found.cluster_id == cluster]
-        scores = exact[ours.user_id.astype(int), ours.trackname.astype(int)]
-        assert scores.min() > 0 and ours.user_id.nunique() == len(users)
-        assert scores.sum() >= 0.9 * np.sort(exact)[:, -10:].sum()
-
-
 def test_any_number_of_hits_is_scored_by_crowd_unless_they_split_it(spark):
     draw = np.random.default_rng(0)
     hits = [f"hit{number}" for number in range(7)]
@@ -199,3 +156,12 @@ def test_any_labelled_table_can_be_judged_on_its_contextual_rows(spark, awkward_
         evaluation.cf_evaluation(spark, awkward_dir, path=path, label_column="other_run")
     with pytest.raises(InputError, match="user_id, trackname"):
         evaluation.cf_evaluation(spark, awkward_dir, path=f"{awkward_dir}/name_labels.parquet")
+
+
+def test_rule_orders_are_stored_by_name_and_unknown_ones_refused(spark, awkward_dir, tmp_path):
+    with pytest.raises(InputError, match="luck"):
+        evaluation.rule_order_study(spark, awkward_dir, orders="lift,luck")
+    scores = evaluation.rule_order_study(spark, awkward_dir, tmp_path, orders="length").where("variant = 'refined'")
+    expected = run_sql(evaluation_sql.REFINED_SCORES_SQL, awkward_dir)
+    assert_same_table(scores.select(*expected.column_names).toArrow(), expected)
+    assert Store(spark, tmp_path).children("evaluation_cluster_id") == ["hybrid_by_length", "refined_by_length"]

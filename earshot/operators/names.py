@@ -64,6 +64,21 @@ def known_names(entries: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame
     )
 
 
+def homogenized_known_names(entries: DataFrame, lemmas: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame:
+    """``name, n_artists, is_genre``: artists and genres spelled as ``homogenize`` spells playlist names.
+
+    A homogenised name has lost its punctuation and its plurals, so only these can match 'R&B' or 'The Strokes'.
+    """
+    artists = entries.where("artistname IS NOT NULL").selectExpr("artistname AS playlistname", "true AS artist")
+    listed = local_table(entries.sparkSession, [(genre, False) for genre in genres], "name string, artist boolean")
+    return (
+        homogenize(artists.distinct().union(listed), lemmas)
+        .where("homogenized_playlist != ''")
+        .groupBy(F.col("homogenized_playlist").alias("name"))
+        .agg(F.count_if("artist").alias("n_artists"), F.expr("bool_or(NOT artist) AS is_genre"))
+    )
+
+
 def _named_things(entities: DataFrame, word_pos: DataFrame) -> DataFrame:
     """``phrase, descriptive`` for each person, organisation or work."""
     descriptive = word_pos.where(F.col("pos").isin(*DESCRIPTIVE_CLASSES)).select("word", "pos").distinct()

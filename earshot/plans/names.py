@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators import names
+from earshot.operators.joins import lookup
 from earshot.operators.windows import top_rows
+from earshot.runtime import materialize, together
 from earshot.sources.lexicon import Lexicon
 from earshot.sources.store import Store
 from earshot.sources.tables import ENTRY_COLUMNS, read_table, require_columns
@@ -14,31 +16,49 @@ class NameStages:
     """The four stages of name preparation, one row per distinct name.
 
     Asking for a stage builds and stores only those stages before it that no run has finished. Names are
-    checked against the artists of ``artists``, a table of entries, which defaults to these entries.
+    checked against the artists of ``artists``, a table of entries, which defaults to these entries. Artists and
+    genres are only lower-cased for that, or homogenised like the names if they are to be ``spelled_alike``; the
+    stages that depend on it are then kept in a folder of that name.
     """
 
-    def __init__(self, entries: DataFrame, lexicon: Lexicon, store: Store, artists: DataFrame | None = None):
+    def __init__(
+        self,
+        entries: DataFrame,
+        lexicon: Lexicon,
+        store: Store,
+        artists: DataFrame | None = None,
+        spelled_alike: bool = False,
+    ):
         require_columns(entries, ENTRY_COLUMNS, "the entries table")
         self.entries = entries
         self.artists = entries if artists is None else artists
         self.lexicon = lexicon
-        self.store = store
+        self.spelled_alike = spelled_alike
+        self.shared = store
+        self.store = store.folder("spelled_alike") if spelled_alike else store
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> "NameStages":
-        return cls(read_table(spark, data_dir, "playlist_entries"), Lexicon(spark, data_dir), Store(spark, output_dir))
+    def open(
+        cls, spark: SparkSession, data_dir: str, output_dir: str | None = None, spelled_alike: bool = False
+    ) -> "NameStages":
+        entries = read_table(spark, data_dir, "playlist_entries")
+        return cls(entries, Lexicon(spark, data_dir), Store(spark, output_dir), spelled_alike=spelled_alike)
 
     def homogenized(self) -> DataFrame:
-        return self.store.stage(
+        return self.shared.stage(
             "names_homogenized", lambda: names.homogenize(names.count_names(self.entries), self.lexicon.lemmas)
         )
 
+    def known(self) -> DataFrame:
+        if self.spelled_alike:
+            return names.homogenized_known_names(self.artists, self.lexicon.lemmas)
+        return names.known_names(self.artists)
+
     def flagged(self) -> DataFrame:
+        lexicon = self.lexicon
         return self.store.stage(
             "names_flagged",
-            lambda: names.flag_contextual(
-                self.homogenized(), names.known_names(self.artists), self.lexicon.entities, self.lexicon.word_pos
-            ),
+            lambda: names.flag_contextual(self.homogenized(), self.known(), lexicon.entities, lexicon.word_pos),
         )
 
     def filtered(self) -> DataFrame:
@@ -64,9 +84,25 @@ def known_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.known_names(read_table(spark, data_dir, "playlist_entries"))
 
 
-def flag_contextual_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Say for each playlist name whether it describes a listening context, and why."""
-    return NameStages.open(spark, data_dir, output_dir).flagged().select("playlistname", "is_contextual", "reason")
+def flag_contextual_names(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, spelled_alike: bool = False
+) -> DataFrame:
+    """Say for each playlist name whether it describes a listening context, and why.
+
+    With ``spelled_alike``, artists and genres are homogenised like the names before they are compared.
+    """
+    flagged = NameStages.open(spark, data_dir, output_dir, spelled_alike).flagged()
+    return flagged.select("playlistname", "is_contextual", "reason")
+
+
+def artist_genre_name_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the names that are an artist or genre once both are spelled alike, and which the literal match misses."""
+    stages = NameStages.open(spark, data_dir, output_dir)
+    known = names.homogenized_known_names(stages.artists, stages.lexicon.lemmas)
+    flagged, known = together(spark, stages.flagged, lambda: materialize(known))
+    matches = lookup(flagged, known.withColumnRenamed("name", "homogenized_playlist"), ["homogenized_playlist"])
+    figures = ["n_artists", "is_genre", "n_entries", "is_contextual AS is_missed"]
+    return matches.selectExpr("playlistname", "homogenized_playlist", *figures)
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +118,11 @@ def expand_name_terms(spark: SparkSession, data_dir: str, output_dir: str | None
     return names.expansions(stages.filtered(), stages.lexicon.relations)
 
 
-def enrich_entries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def enrich_entries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, spelled_alike: bool = False
+) -> DataFrame:
     """Give every entry its homogenised, flagged, filtered and expanded name, stored as ``processed_entries``."""
-    return NameStages.open(spark, data_dir, output_dir).processed_entries()
+    return NameStages.open(spark, data_dir, output_dir, spelled_alike).processed_entries()
 
 
 def distinct_contexts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

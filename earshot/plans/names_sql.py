@@ -118,6 +118,19 @@ KNOWN_ENTITIES_SQL = f"WITH {FLAGGED} SELECT * FROM known"
 
 NAME_FLAGS_SQL = f"WITH {FLAGGED} SELECT playlistname, is_contextual, reason FROM flags"
 
+_ARTISTS_AND_GENRES = f"(SELECT artistname AS playlistname FROM playlist_entries UNION SELECT unnest({list(GENRES)}))"
+
+NAME_AUDIT_SQL = f"""
+WITH spelled AS (
+    WITH {_sources(_ARTISTS_AND_GENRES)}, {_HOMOGENIZED}
+    SELECT homogenized_playlist, count(*) FILTER (playlistname IN (SELECT artistname FROM artist_entries)) AS n_artists,
+        bool_or(playlistname IN {GENRES}) AS is_genre
+    FROM homogenized WHERE homogenized_playlist <> '' GROUP BY ALL
+), names AS (WITH {FLAGGED} FROM flags)
+SELECT playlistname, homogenized_playlist, n_artists, is_genre, n_entries, is_contextual AS is_missed
+FROM names JOIN spelled USING (homogenized_playlist)
+"""
+
 FILTERED_NAMES_SQL = f"WITH {FLAGGED} SELECT * FROM filtered"
 
 EXPANDED_NAMES_SQL = f"WITH {ENRICHED} SELECT * FROM expanded"

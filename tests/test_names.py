@@ -1,7 +1,7 @@
 import pytest
 
 from earshot.errors import InputError
-from earshot.plans.names import NameStages, enrich_entries
+from earshot.plans.names import NameStages, enrich_entries, flag_contextual_names
 from earshot.sources.lexicon import Lexicon
 from earshot.sources.store import Store
 from earshot.sources.tables import read_table
@@ -46,3 +46,14 @@ def test_entries_without_an_artist_column_are_refused(spark, empty_dir):
     entries = read_table(spark, empty_dir, "playlist_entries").drop("artistname")
     with pytest.raises(InputError, match="artistname"):
         NameStages(entries, Lexicon(spark, empty_dir), Store(spark))
+
+
+def test_punctuated_artists_and_genres_match_only_when_spelled_alike(spark, tables, tmp_path):
+    entries = [("u", "The Glo-Worms", "t", name) for name in ("R&B!", "the gloworm", "Hip-Hop", "rock")]
+    data_dir = tables(playlist_entries=entries, lemmas=[("gloworms", "gloworm")])
+
+    def known(**options) -> set[str]:
+        flags = flag_contextual_names(spark, data_dir, tmp_path, **options)
+        return {row.playlistname for row in flags.where("reason = 'known'").collect()}
+
+    assert (known(), known(spelled_alike=True)) == ({"rock"}, {"rock", "R&B!", "the gloworm"})

@@ -16,6 +16,7 @@ from earshot.plans.features import LATENT_DIMENSIONS
 from earshot.plans.inputs import term_matrix
 from earshot.runtime import checkpoint, concurrently, local_table, materialize
 from earshot.sources.store import Store
+from earshot.sources.subclusters import stored_subclusters
 
 ELBOW_KS = range(2, 100)
 # Costs at neighbouring k differ by more than this share anyway, through the luck of their starts.
@@ -111,6 +112,26 @@ def birch_clusters(
     return _save_run(run, labels, k=k, threshold=threshold, branching=branching)
 
 
+def birch_summary_tree(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = birch.THRESHOLD,
+    branching: int = birch.BRANCHING,
+) -> DataFrame:
+    """Store the BIRCH model of the contexts, and describe each node of its tree by what lies below it.
+
+    A node's ``path`` of zeros and ones extends that of its parent. The radii show at which depth the contexts fall
+    into compact groups. The stored model can be read back to be labelled for any k, or merged with another.
+    """
+    folder = Store(spark, output_dir).folder(f"birch_model_threshold{threshold}_branching{branching}")
+    model = stored_subclusters(
+        folder, lambda: birch.find_subclusters(term_matrix(spark, data_dir, output_dir).vectors, threshold, branching)
+    )
+    nodes = folder.stage("nodes", lambda: model.tree.nodes(model.summaries))
+    return nodes.selectExpr("path", "depth", "n_summaries AS n_subclusters", "size AS n_contexts", "radius")
+
+
 def svd_birch_clusters(
     spark: SparkSession,
     data_dir: str,
@@ -141,7 +162,8 @@ def birch_grid_search(
 
     Each cell has the seconds that fitting and labelling took, the sub-clusters and clusters found, and the
     Euclidean silhouette, which is -1 for a single cluster. ``is_best`` marks the highest silhouette.
-    ``at_once`` cells run side by side; use 1 for timings that do not disturb each other.
+    ``at_once`` cells run side by side; use 1 for timings that do not disturb each other. Silhouettes and seconds are
+    also written as tables of thresholds by branching factors.
     """
     vectors = term_matrix(spark, data_dir, output_dir).vectors
     routed = checkpoint(birch.as_summaries(vectors))
@@ -165,7 +187,15 @@ def birch_grid_search(
         .sortWithinPartitions("run")
         .drop("run")
     )
-    return Store(spark, output_dir).save("birch_grid", results, "csv", header=True)
+    store = Store(spark, output_dir)
+    grid = store.save("birch_grid", results, "csv", header=True)
+
+    def write_wide(figure: str) -> None:
+        wide = grid.coalesce(1).groupBy("threshold").pivot("branching_factor", list(GRID_BRANCHINGS)).max(figure)
+        store.write(f"birch_grid_{figure}", wide.sortWithinPartitions("threshold"), "csv", header=True)
+
+    concurrently(spark, write_wide, ("silhouette", "seconds"))
+    return grid
 
 
 def raw_vs_svd_sweep(

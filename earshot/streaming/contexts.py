@@ -7,13 +7,13 @@ from earshot.operators.clustering import birch
 from earshot.operators.clustering.kmeans import N_CLUSTERS
 from earshot.operators.tfidf import choose_terms, term_counts
 from earshot.plans.inputs import term_matrix
-from earshot.runtime import checkpoint, materialize
+from earshot.runtime import checkpoint, materialize, release
 from earshot.sources.store import Store
 from earshot.streaming.feeds import FILES_PER_BATCH, arrivals, catch_up, replay
 from earshot.streaming.upserts import UpsertTable
 
 MODEL_SCHEMA = (
-    "shard int, id bigint, size bigint, energy double, members array<bigint>, indices array<int>, values array<double>"
+    "shard long, id long, size long, energy double, members array<long>, indices array<int>, values array<double>"
 )
 
 
@@ -41,6 +41,7 @@ def stream_vocabulary(
         # Spark saves the digests as the batch is read, so even a repeated batch must be read.
         texts = materialize(new_texts.select("expanded_features"))
         table.upsert(batch_id, lambda: added_counts(texts, batch_id))
+        release(texts)
 
     unseen = (
         arrivals(store, data_dir, "context_texts", inbox, files_per_batch)
@@ -86,5 +87,5 @@ def stream_birch_clusters(
 
     stream = replay(store, lambda: checkpoint(birch.as_summaries(vectors)), files_per_batch)
     catch_up(stream.writeStream.foreachBatch(update), store)
-    found = birch.Subclusters.of(model.read(), vectors.width, threshold, branching)
+    found = birch.Subclusters.of(model.read(), vectors.width, threshold)
     return found.label(vectors, k).withColumnRenamed("id", "context_id")

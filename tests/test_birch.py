@@ -1,15 +1,20 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
+from earshot.errors import InputError
 from earshot.limits import BLOCK_ROWS, WARD_ROWS
 from earshot.operators.clustering import birch
 from earshot.operators.clustering.ward import ward_groups
-from earshot.plans.clustering import birch_clusters, birch_grid_search, svd_birch_clusters
+from earshot.operators.linalg.vectors import Vectors
+from earshot.plans.clustering import birch_clusters, birch_grid_search, birch_summary_tree, svd_birch_clusters
 from earshot.sources.store import Store
+from earshot.sources.subclusters import stored_subclusters
 from earshot.streaming.contexts import stream_birch_clusters
 from tests.support import dense
 from tests.support.laws import assert_birch, frame
-from tests.support.tables import dense_vectors, settings
+from tests.support.tables import dense_vectors, settings, sparse_vectors
 
 
 @pytest.mark.parametrize("job", [birch_clusters, stream_birch_clusters])
@@ -32,6 +37,50 @@ def test_near_equal_vectors_are_one_sub_cluster_however_many_shards_they_fill(sp
     assert (len(result), result.subcluster_id.nunique(), result.cluster_id.nunique()) == (5000, 1, 1)
 
 
+@pytest.mark.parametrize("shard_rows", [400, 100])
+def test_one_more_pass_through_the_tree_merges_nothing(spark, medium_dir, shard_rows):
+    _, _, matrix, _ = dense.archive_matrix(medium_dir)
+    with settings(spark, {BLOCK_ROWS.setting: shard_rows}):
+        model = birch.find_subclusters(sparse_vectors(spark, matrix), threshold=0.5)
+        assert model.count > shard_rows and model.rerouted().count == model.count
+        shards = frame(model.tree.into_shards(model.summaries, model.count), "id").shard.to_numpy()
+
+    means, groups = dense.group_means(matrix, frame(model.memberships, "id").subcluster_id)
+    have_met = (shards[:, None] == shards) & ~np.eye(len(means), dtype=bool)
+    apart = np.where(have_met, dense.square_distances(means, means), np.inf)
+    sizes, spreads = np.bincount(groups), np.bincount(groups, ((matrix - means[groups]) ** 2).sum(axis=1))
+    joint = sizes[:, None] + sizes
+    too_wide = (spreads[:, None] + spreads + apart * np.outer(sizes, sizes) / joint) / joint > 0.5**2 - 1e-9
+    assert (too_wide & (apart <= apart.min(axis=1)[:, None] + 1e-9)).any(axis=1).all()
+
+
+def test_a_stored_tree_adds_up_from_its_leaves_and_is_not_fitted_again(spark, sample_dir, empty_dir, tmp_path):
+    _, _, matrix, _ = dense.archive_matrix(sample_dir)
+    with settings(spark, {BLOCK_ROWS.setting: 50}):
+        birch_summary_tree(spark, sample_dir, tmp_path, threshold=0.5)
+    nodes = {row.path: row for row in birch_summary_tree(spark, empty_dir, tmp_path, threshold=0.5).collect()}
+
+    assert (nodes[""].n_contexts, nodes[""].radius) == (len(matrix), pytest.approx(np.sqrt(matrix.var(axis=0).sum())))
+    assert max(row.depth for row in nodes.values()) > 3
+    for path, node in nodes.items():
+        children = [nodes[path + bit] for bit in "01" if path + bit in nodes]
+        assert not children or node[2:4] == tuple(np.sum([child[2:4] for child in children], axis=0))
+
+
+def test_stored_models_are_merged_without_their_vectors(spark, tmp_path):
+    blobs = np.arange(600) % 30
+    points = 10 * np.eye(30)[blobs] + np.random.default_rng(0).normal(scale=0.05, size=(600, 30))
+    vectors = dense_vectors(spark, points)
+    early, late = (Vectors.of(vectors.table.where(part), 30) for part in ("id < 300", "id >= 300"))
+    first = stored_subclusters(Store(spark, tmp_path), lambda: birch.find_subclusters(early, threshold=0.5))
+    model = first.merged(birch.find_subclusters(late, threshold=0.5))
+
+    result = frame(model.label(vectors, k=30), "id")
+    assert dense.partition(result.subcluster_id) == dense.partition(result.cluster_id) == dense.partition(blobs)
+    with pytest.raises(InputError, match="one threshold"):
+        first.merged(replace(first, threshold=0.6))
+
+
 def test_many_copies_of_one_vector_share_a_cluster(spark, awkward_dir, tight_limits, tmp_path):
     _, _, matrix, _ = dense.archive_matrix(awkward_dir)
     result = frame(birch_clusters(spark, awkward_dir, tmp_path, k=6, threshold=0.6, branching=3), "context_id")
@@ -71,12 +120,15 @@ def test_grid_has_every_cell_and_one_best(spark, awkward_dir, tmp_path):
     assert grid.groupby("threshold").subclusters.mean().is_monotonic_decreasing
     assert list(grid.silhouette[grid.is_best]) == [grid.silhouette.max()]
     assert Store(spark, tmp_path).read("birch_grid", format="csv", header=True).columns == list(grid.columns)
+    wide = Store(spark, tmp_path).read("birch_grid_silhouette", format="csv", header=True)
+    assert wide.columns == ["threshold", "25", "50", "100"]
+    assert [float(cell) for row in wide.collect() for cell in row[1:]] == list(grid.silhouette)
 
     _, _, matrix, _ = dense.archive_matrix(awkward_dir)
     labels = frame(birch_clusters(spark, awkward_dir, k=6, threshold=0.1, branching=25), "context_id").cluster_id
     assert grid.silhouette[0] == pytest.approx(dense.euclidean_silhouette(matrix, labels))
 
 
-@pytest.mark.parametrize("job", [birch_clusters, svd_birch_clusters, stream_birch_clusters])
+@pytest.mark.parametrize("job", [birch_clusters, birch_summary_tree, svd_birch_clusters, stream_birch_clusters])
 def test_no_texts_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).count() == 0

@@ -7,10 +7,15 @@ The *exact* pass then meets vectors through an inverted index. With terms ordere
 two vectors whose rarest shared term is t have a cosine of at most the product of their *reaches* at t,
 the lengths of what remains of each from t on. Pairs whose product is under the floor never meet, which
 removes nearly all of the long lists of the common terms.
+
+That leaves most terms with few seekers or few holders, who meet at linear cost. The other, *crowded* terms follow
+in rounds from rare to common, each round through a ``TileIndex``. Every seeker first visits its most promising tile,
+and then only the tiles that can beat what it has found, so floors rise before the longest lists are opened.
 """
 
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,9 +27,11 @@ from pyspark.sql import functions as F
 from earshot.functions.draws import SEED, uniform
 from earshot.functions.numbers import rank_key
 from earshot.limits import BLOCK_ROWS
+from earshot.operators.graph.arcs import ARC_SCHEMA, SLACK, arc_columns, top_arcs
+from earshot.operators.graph.tile_index import TileIndex
 from earshot.operators.joins import lookup
 from earshot.operators.linalg.blocks import SparseRows, inner_products
-from earshot.operators.linalg.vectors import Columns, Vectors, block_of, columns_of, compare, map_chunks
+from earshot.operators.linalg.vectors import VECTOR_COLUMNS, Columns, Vectors, block_of, columns_of, compare, map_chunks
 from earshot.operators.windows import top_within
 from earshot.runtime import checkpoint, materialize, release, task_count
 
@@ -34,16 +41,13 @@ log = logging.getLogger(__name__)
 NEIGHBORHOOD = 10
 MIN_SIMILARITY = 0.15
 
-ARC_SCHEMA = "src bigint, dst bigint, similarity double"
 SCOUTED_TERMS = 5
 SCOUTED_WINDOW = 256
 MAX_SCOUTING_PASSES = 6
 RECALL_PROBES = 1000
 REACH_BANDS = 16
-# Similarities are compared to nine decimals; bounds are loosened by a little more than that.
-SLACK = 2e-9
-
-Arcs = tuple[np.ndarray, np.ndarray, np.ndarray]
+# The terms of one round differ by at most this factor in their number of holders.
+ROUND_GROWTH = 8
 
 
 def nearest_neighbors(
@@ -69,8 +73,7 @@ def nearest_neighbors(
     if recall < 1:
         arcs, good_enough = search.improve(arcs, recall, seed)
     if not good_enough:
-        scouted, arcs = arcs, materialize(search.best(search.exact(arcs)))
-        release(scouted)
+        arcs = search.exact(arcs)
 
     last_kept = kept.where(f"copy = {k + 1}").selectExpr("indices", "values", "id AS src")
     surplus = lookup(vectors.table, last_kept, ["indices", "values"]).where("id > src").select("id", "src")
@@ -104,6 +107,12 @@ class _Search:
         ranked = top_within(merged.withColumn("key", rank_key("similarity")), ["src"], [F.desc("key"), "dst"], self.k)
         return ranked.select("src", "dst", "rank", "similarity")
 
+    def raised(self, arcs: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Replace stored lists by those that also take in some candidates."""
+        better = materialize(self.best(candidates.unionByName(arcs.drop("rank"))))
+        release(arcs)
+        return better
+
     def scout(self, seed: int) -> DataFrame:
         """Candidates from sorted windows.
 
@@ -130,8 +139,8 @@ class _Search:
             for window in _windows(chunk["term"].to_numpy()):
                 window_ids, first = np.unique(ids[window], return_index=True)
                 rows = block[window.start + first]
-                found.append(_top_arcs(inner_products(rows, rows), window_ids, window_ids, k, threshold))
-            yield _arc_columns(found)
+                found.append(top_arcs(inner_products(rows, rows), window_ids, window_ids, k, threshold))
+            yield arc_columns(found)
 
         schema = "term int, parts bigint, picks array<int>, id bigint, indices array<int>, values array<double>"
         tasks = task_count(self.rows, SCOUTED_TERMS * self.shape.count, least=2000, most=250_000)
@@ -144,7 +153,7 @@ class _Search:
 
         def true_neighbors(others: pa.Table, probes: pa.Table) -> Columns:
             products = inner_products(block_of(probes, width), block_of(others, width))
-            return _arc_columns([_top_arcs(products, probes["id"].to_numpy(), others["id"].to_numpy(), k, threshold)])
+            return arc_columns([top_arcs(products, probes["id"].to_numpy(), others["id"].to_numpy(), k, threshold)])
 
         probes = self.rows.where(uniform("id", seed=seed) * self.shape.count <= RECALL_PROBES)
         truth = self.best(compare(self.rows, probes, true_neighbors, ARC_SCHEMA))
@@ -156,16 +165,42 @@ class _Search:
             log.info("neighbour scouting pass %d: recall %.3f", attempt, reached)
             if reached >= recall:
                 return arcs, True
-            previous, arcs = arcs, materialize(self.best(self.scout(seed + attempt).unionByName(arcs.drop("rank"))))
-            release(previous)
+            arcs = self.raised(arcs, self.scout(seed + attempt))
         return arcs, False
 
-    def exact(self, scouted: DataFrame) -> DataFrame:
-        """Candidates that include every true neighbour with its full similarity.
+    def exact(self, arcs: DataFrame) -> DataFrame:
+        """Turn scouted lists into those of the true neighbours, with their full similarities.
 
         Under a term only what remains of the vectors is multiplied. That is the whole cosine under a
         pair's rarest shared term and less under the others, so it can never push out a true neighbour.
         """
+        postings = self._postings(arcs)
+        layout = checkpoint(_layout(postings))
+        rounds = _crowded_terms(layout)
+        easy = layout.where(~F.col("term").isin([term for terms in rounds for term in terms]))
+        arcs = self.raised(arcs, self._meet(self._into_tiles(postings, easy)))
+        for terms in rounds:
+            crowded = self._with_layout(postings, layout.where(F.col("term").isin(terms)))
+            tails = _as_tails(crowded).select("term", "band", "seeks", "id", *VECTOR_COLUMNS)
+            arcs = self._through_index(arcs, tails)
+        return arcs
+
+    def _through_index(self, arcs: DataFrame, postings: DataFrame) -> DataFrame:
+        index = TileIndex.of(postings.where("NOT seeks"), self.shape.width, self.k, self.threshold)
+        for best_only in (True, False):
+            last = arcs.where(f"rank = {self.k}").selectExpr("src AS id", "similarity AS floor", "dst AS last_id")
+            seekers = postings.where("seeks").drop("band", "seeks").join(last, "id", "left")
+            visits = index.visits(seekers.fillna({"floor": float(self.threshold), "last_id": -(2**63)}), best_only)
+            count = visits.count()
+            log.info("neighbour search: %d visits to %s", count, "the most promising tiles" if best_only else "tiles")
+            if count:
+                arcs = self.raised(arcs, index.search(visits, count))
+            release(visits)
+        index.release()
+        return arcs
+
+    def _meet(self, tiles: DataFrame) -> DataFrame:
+        """The best arcs between the seekers and the holders of each tile."""
         width, k, threshold = self.shape.width, self.k, self.threshold
 
         def compare_tiles(pack: pa.Table) -> pa.Table:
@@ -179,12 +214,10 @@ class _Search:
                 held, seeking = slice(start, middle), slice(middle, stop)
                 if start < middle < stop:
                     products = inner_products(block[seeking], block[held])
-                    found.append(_top_arcs(products, ids[seeking], ids[held], k, threshold, floors[seeking]))
-            return pa.table(_arc_columns(found))
+                    found.append(top_arcs(products, ids[seeking], ids[held], k, threshold, floors[seeking]))
+            return pa.table(arc_columns(found))
 
-        tiles = self._into_tiles(self._postings(scouted))
-        # Common terms are cut into more tiles as the data grows, and each tile repeats its rows.
-        most_rows = float(self.frequency @ np.ceil(self.frequency / BLOCK_ROWS.of(self.rows)))
+        most_rows = 2 * float(self.frequency.sum())
         tasks = task_count(self.rows, most_rows, least=10_000, most=2_000_000)
         packs = tasks * math.ceil(max(most_rows, 1) / tasks / 100_000)
         packed = tiles.withColumn("pack", F.expr(f"int(pmod(xxhash64(term, seeker_part, holder_part), {packs}))"))
@@ -221,39 +254,49 @@ class _Search:
             .withColumn("band", F.expr(band))
         )
 
-    def _into_tiles(self, postings: DataFrame) -> DataFrame:
-        """Send each posting, with the rest of its vector, to the bounded tiles in which it can have a partner.
+    def _with_layout(self, postings: DataFrame, layout: DataFrame) -> DataFrame:
+        """The postings of the terms in a ``layout`` that have any ``partners``."""
+        placed = lookup(postings, layout, ["term", "band"], dimension_rows=self.shape.width * REACH_BANDS)
+        return placed.withColumn("partners", F.expr("IF(seeks, holders_so_far, seekers_so_far)")).where("partners > 0")
 
-        A term's seekers are lined up from the least demanding and its holders from the farthest reaching.
-        Only the tiles under the resulting staircase exist. The layout has a row per term and band.
-        """
+    def _into_tiles(self, postings: DataFrame, layout: DataFrame) -> DataFrame:
+        """Send each posting, with the rest of its vector, to the bounded tiles in which it can have a partner."""
         size = BLOCK_ROWS.of(postings)
-        layout = (
-            postings.groupBy("term", "band")
-            .agg(F.expr("count_if(seeks) AS seekers"), F.expr("count_if(NOT seeks) AS holders"))
-            .selectExpr(
-                "*",
-                "sum(seekers) OVER (PARTITION BY term ORDER BY band) AS seekers_so_far",
-                "sum(holders) OVER (PARTITION BY term ORDER BY band DESC) AS holders_so_far",
-            )
-        )
         position = "IF(seeks, seekers_so_far, holders_so_far) - 1 - pmod(xxhash64(id), IF(seeks, seekers, holders))"
+        parts = "IF(seeks, own, other) AS seeker_part", "IF(seeks, other, own) AS holder_part"
         return (
-            lookup(postings, layout, ["term", "band"], dimension_rows=self.shape.width * REACH_BANDS)
-            .selectExpr("*", f"({position}) DIV {size} AS own", "IF(seeks, holders_so_far, seekers_so_far) AS partners")
-            .where("partners > 0")
+            _as_tails(self._with_layout(postings, layout))
+            .withColumn("own", F.expr(f"({position}) DIV {size}"))
             .withColumn("other", F.expr(f"explode(sequence(0L, (partners - 1) DIV {size}))"))
-            .selectExpr(
-                "term",
-                "IF(seeks, own, other) AS seeker_part",
-                "IF(seeks, other, own) AS holder_part",
-                "seeks",
-                "id",
-                "floor",
-                "slice(indices, place + 1, size(indices)) AS indices",
-                "slice(values, place + 1, size(values)) AS values",
-            )
+            .selectExpr("term", *parts, "seeks", "id", "floor", "indices", "values")
+        )
+
+
+def _as_tails(postings: DataFrame) -> DataFrame:
+    return postings.withColumns({name: F.expr(f"slice({name}, place + 1, size({name}))") for name in VECTOR_COLUMNS})
+
+
+def _layout(postings: DataFrame) -> DataFrame:
+    """Line up a term's seekers from the least demanding band on, and its holders from the farthest reaching."""
+    return (
+        postings.groupBy("term", "band")
+        .agg(F.expr("count_if(seeks) AS seekers"), F.expr("count_if(NOT seeks) AS holders"))
+        .selectExpr(
+            "*",
+            "sum(seekers) OVER (PARTITION BY term ORDER BY band) AS seekers_so_far",
+            "sum(holders) OVER (PARTITION BY term ORDER BY band DESC) AS holders_so_far",
         )
+    )
+
+
+def _crowded_terms(layout: DataFrame) -> list[list[int]]:
+    """In rounds, the terms under which more than a block of seekers can reach more than a block of holders."""
+    size = BLOCK_ROWS.of(layout)
+    crowded = layout.where(f"least(seekers_so_far, holders_so_far) > {size}")
+    rounds = defaultdict(list)
+    for term, holders in dict(sorted(crowded.select("term", "holders_so_far").collect())).items():
+        rounds[int(math.log(holders / size, ROUND_GROWTH))].append(term)
+    return [rounds[number] for number in sorted(rounds)]
 
 
 def _windows(terms: np.ndarray) -> Iterator[slice]:
@@ -265,31 +308,3 @@ def _windows(terms: np.ndarray) -> Iterator[slice]:
             stop = np.searchsorted(terms, terms[stop])
         yield slice(start, stop)
         start = stop
-
-
-def _top_arcs(
-    products: np.ndarray,
-    ids: np.ndarray,
-    other_ids: np.ndarray,
-    k: int,
-    threshold: float,
-    floors: np.ndarray | None = None,
-) -> Arcs:
-    """The best ``k`` arcs of each row of a block of similarities, none of them to itself or below its floor."""
-    floors = np.full(len(ids), threshold) if floors is None else floors
-    eligible = products > np.maximum(floors, 0)[:, None]
-    if len(other_ids) > k + 1 and np.count_nonzero(eligible) > 4 * k * len(ids):
-        eligible &= products >= np.partition(products, -k - 1, axis=1)[:, -k - 1, None] - SLACK
-    rows, columns = np.nonzero(eligible)
-    src, dst, similarity = ids[rows], other_ids[columns], products[rows, columns]
-    key = np.rint(similarity * 1e9)
-    valid = np.flatnonzero((src != dst) & (key > np.rint(threshold * 1e9)))
-    order = valid[np.lexsort((dst[valid], -key[valid], rows[valid]))]
-    best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
-    return src[best], dst[best], similarity[best]
-
-
-def _arc_columns(found: list[Arcs]) -> Columns:
-    nothing = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-    src, dst, similarity = map(np.concatenate, zip(nothing, *found, strict=True))
-    return {"src": src, "dst": dst, "similarity": similarity}

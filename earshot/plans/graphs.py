@@ -11,7 +11,7 @@ from earshot.operators.clustering.kmeans import N_CLUSTERS
 from earshot.operators.graph import edges, spectral
 from earshot.operators.graph.components import components
 from earshot.operators.graph.eigen import laplacian_spectrum
-from earshot.operators.graph.louvain import louvain, modularity
+from earshot.operators.graph.louvain import LEVEL_SHARE, TOLERANCE, louvain, modularity
 from earshot.operators.graph.neighbors import MIN_SIMILARITY, NEIGHBORHOOD, nearest_neighbors
 from earshot.operators.joins import stack
 from earshot.operators.linalg.vectors import Vectors
@@ -95,9 +95,9 @@ def mutual_graph_islands(spark: SparkSession, data_dir: str) -> DataFrame:
     return components(edges.mutual(graph), edges.nodes(graph))
 
 
-def _communities(graph: DataFrame, run: Store, seed: int) -> DataFrame:
+def _communities(graph: DataFrame, run: Store, seed: int, tolerance: float, level_share: float) -> DataFrame:
     graph = materialize(graph)
-    communities = run.save("labels", louvain(graph, seed))
+    communities = run.save("labels", louvain(graph, seed, tolerance, level_share))
     n_nodes, found = communities.selectExpr("count(*)", "count_if(node_id = community_id)").first()
     score = modularity(graph, communities, n_nodes)
     run.report("run_summary", nodes=n_nodes, edges=graph.count(), communities=found, modularity=score, seed=seed)
@@ -105,18 +105,32 @@ def _communities(graph: DataFrame, run: Store, seed: int) -> DataFrame:
 
 
 def louvain_communities(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    tolerance: float = TOLERANCE,
+    level_share: float = LEVEL_SHARE,
 ) -> DataFrame:
-    """Find communities of high modularity in the weighted neighbour graph, without fixing their number."""
-    return _communities(_saved_edges(spark, data_dir), Store(spark, output_dir).folder("louvain"), seed)
+    """Find communities of high modularity in the weighted neighbour graph, without fixing their number.
+
+    A level ends when single moves could add at most ``tolerance``, or ``level_share`` of what the level has gained.
+    """
+    run = Store(spark, output_dir).folder("louvain")
+    return _communities(_saved_edges(spark, data_dir), run, seed, tolerance, level_share)
 
 
 def louvain_mutual_communities(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    tolerance: float = TOLERANCE,
+    level_share: float = LEVEL_SHARE,
 ) -> DataFrame:
     """Find many small, tight communities in the mutual neighbour graph."""
-    graph = edges.mutual(_saved_edges(spark, data_dir))
-    return _communities(graph, Store(spark, output_dir).folder("louvain_mutual"), seed)
+    run = Store(spark, output_dir).folder("louvain_mutual")
+    return _communities(edges.mutual(_saved_edges(spark, data_dir)), run, seed, tolerance, level_share)
 
 
 def spectral_graph_clusters(

@@ -6,7 +6,7 @@ import pytest
 from earshot.limits import BLOCK_ROWS, BROADCAST_BYTES, TASK_ARCS
 from earshot.operators.graph import eigen, spectral
 from earshot.operators.graph.eigen import laplacian_spectrum
-from earshot.operators.graph.louvain import louvain
+from earshot.operators.graph.louvain import Level, louvain
 from earshot.plans import graphs, graphs_sql
 from earshot.runtime import local_table, shared_folder
 from earshot.sources.store import Store
@@ -55,6 +55,39 @@ def test_a_long_path_is_swept_until_it_settles_and_leaves_one_scratch_table(spar
     assert len(set(scratch.children()) - before) == 1
 
 
+def level_of(spark, edges: dict) -> Level:
+    nodes = {node for pair in edges for node in pair}
+    arcs = [(*pair[::way], weight) for pair, weight in edges.items() for way in (1, -1)] + [(n, n, 0.0) for n in nodes]
+    return Level.of(local_table(spark, arcs, EDGES), len(arcs), len(nodes), 2 * sum(edges.values()))
+
+
+def test_a_late_sweep_weighs_only_the_frontier_and_still_knows_the_modularity(spark, medium_dir):
+    edges = dense.saved_edges(medium_dir)
+    level, ends = level_of(spark, edges), [node for pair in edges for node in pair]
+    state = level.climb(None, seed=0, tolerance=2e-4, level_share=0).best
+    awake = {row.node_id for row in state.where("awake").collect()}
+    late = level.sweep(state, share=0.8, seed=1)
+
+    assert late.weighed_arcs == len(awake) + sum(node in awake for node in ends) < level.n_arcs / 3
+    assert late.modularity == pytest.approx(dense.modularity(edges, labels_of(state.select("node_id", "label"))))
+
+
+def test_a_sweep_weighs_the_arcs_in_their_buckets(spark, sample_dir, capsys):
+    with settings(spark, {TASK_ARCS.setting: 100}):
+        level = level_of(spark, dense.saved_edges(sample_dir))
+    level.moves(level.arcs, level.sweep(level.alone(), 0.8, 0).state, 0.8, 1).explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_hubs_and_unbroadcast_states_give_the_same_communities(spark, request):
+    spokes = [(-1, 100 * clique + node, 0.25) for clique in range(12) for node in range(5)]
+    edges = local_table(spark, cliques(12, 5) + spokes, EDGES)
+    expected = labels_of(louvain(edges))
+    request.getfixturevalue("tight_limits")
+    assert labels_of(louvain(edges)) == expected and len(set(expected.values())) == 12
+
+
 def test_two_joined_triangles_are_told_apart(spark, tables):
     data_dir = tables(similarity_arcs=TWO_TRIANGLES)
     communities = graphs.louvain_communities(spark, data_dir)
@@ -95,6 +128,24 @@ def test_a_star_has_one_eigenvalue_many_times(spark):
     assert laplacian_spectrum(edges, 10).eigenvalues == pytest.approx([0] + [1] * 9, abs=1e-3)
 
 
+def test_converged_eigenvectors_are_locked_while_the_rest_are_filtered(spark, medium_dir, caplog):
+    edges = dense.saved_edges(medium_dir)
+    table = local_table(spark, [(*pair, weight) for pair, weight in edges.items()], EDGES)
+    with caplog.at_level("INFO", eigen.__name__), settings(spark, {BLOCK_ROWS.setting: 500}):
+        found = laplacian_spectrum(table, 150, tolerance=1e-4).eigenvalues
+
+    widths = [record.args[1] for record in caplog.records if record.name == eigen.__name__]
+    assert widths[0] == 180 and widths[-1] < 90
+    assert found == pytest.approx(np.linalg.eigvalsh(dense.laplacian(edges)[2])[:150], abs=1e-5)
+
+
+def test_numbering_by_community_keeps_most_edges_inside_their_block(spark, medium_dir):
+    edges = dense.saved_edges(medium_dir)
+    table = local_table(spark, [(*pair, weight) for pair, weight in edges.items()], EDGES)
+    blocks = {row.node_id: row.position // 128 for row in eigen.number_nodes(table, by_community=True).collect()}
+    assert np.mean([blocks[src] == blocks[dst] for src, dst in edges]) > 0.7 and len(set(blocks.values())) > 10
+
+
 def test_unconverged_eigenvectors_are_never_returned(spark, monkeypatch):
     monkeypatch.setattr(eigen, "MAX_REFINEMENTS", 1)
     with pytest.raises(ArithmeticError, match="residual"):

@@ -43,6 +43,12 @@ SURROUNDING_WORDS = frozenset(
     modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply respond search
     share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Words that say only what shape a box has or where it stands.
+BOX_WORDS = frozenset(
+    """area articles bar block bottom box buttons container form icons inline left links list module panel posts
+    right section slot stories thread tools top unit wrap wrapper""".split()
+)
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement adverts".split())
 # Names that use such a word about the article itself, as in 'entry-header', 'has-sidebar' or 'comments-open'.
 NOT_A_MARK = re.compile(
     r"(?:article|entry|post)[-_]{0,2}header|(?:^|[-_])(?:category|has|no|tag|with)[-_]|[-_](?:enabled|free|open)$",
@@ -72,6 +78,7 @@ class Element:
 
     ``subtree`` hashes its tag, its text and the hashes of its children. Attributes are left out, so a menu
     has one hash whichever of its entries is marked as current. ``landmarks`` are those that it is or holds.
+    It is ``in_article`` within any landmark, and ``in_story`` within an ``article`` element.
     """
 
     tag: str
@@ -82,6 +89,7 @@ class Element:
     subtree: int = 0
     surrounds: bool = False
     in_article: bool = False
+    in_story: bool = False
     in_link: bool = False
     muted: bool = False
     landmarks: frozenset[str] = frozenset()
@@ -200,11 +208,13 @@ class Outline:
 
 def _child(outer: Element, tag: str, attributes: str) -> Element:
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
-    marks = _marks(tag, values) if values else set()
+    marks = _marks(tag, values, outer.in_article or tag not in BLOCKS) if values else set()
     if tag in SURROUNDING_TAGS or tag == "form":
         marks.add(tag)
     if outer.in_article:
         marks.discard("header")
+    if tag not in BLOCKS and (outer.in_article or outer.tag in PROSE):
+        marks &= ADVERT_WORDS
     if outer.tag in ("code", "pre"):
         marks.clear()
     hidden = tag in CONTROLS or "hidden" in values or "style" in values and bool(INVISIBLE.search(values["style"]))
@@ -215,13 +225,20 @@ def _child(outer: Element, tag: str, attributes: str) -> Element:
         surrounds=bool(marks),
         landmarks=landmarks,
         in_article=outer.in_article or bool(landmarks),
+        in_story=outer.in_story or "article" in landmarks,
         in_link=outer.in_link or tag == "a" and "href" in values,
         muted=outer.muted or hidden or bool(marks) and tag not in BLOCKS,
     )
 
 
-def _marks(tag: str, values: dict[str, str]) -> set[str]:
-    """The ``SURROUNDING_WORDS`` in an element's names. The id of a heading only repeats its title."""
-    named_by = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
-    names = " ".join(name for key in named_by for name in values.get(key, "").split() if not NOT_A_MARK.search(name))
-    return {word.lower().rstrip("0123456789") for word in NAME_WORD.findall(names)} & SURROUNDING_WORDS
+def _marks(tag: str, values: dict[str, str], whole_names: bool) -> set[str]:
+    """The ``SURROUNDING_WORDS`` in an element's names. The id of a heading only repeats its title.
+
+    With ``whole_names``, a name counts only if it says nothing else: 'related-posts' does, 'related-work' does not.
+    """
+    named_by, marks = ("class", "role") if tag in HEADINGS else ("class", "role", "id"), set()
+    for name in (name for key in named_by for name in values.get(key, "").split() if not NOT_A_MARK.search(name)):
+        words = {word.lower().rstrip("0123456789") for word in NAME_WORD.findall(name)} - BOX_WORDS - {""}
+        if not whole_names or words <= SURROUNDING_WORDS:
+            marks |= words & SURROUNDING_WORDS
+    return marks

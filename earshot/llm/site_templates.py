@@ -9,7 +9,7 @@ Only hashes are counted, with partial aggregation, so a host may hold any share
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from itertools import accumulate, chain, compress
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -38,7 +38,7 @@ class Recurrence:
         return (F.col("pages") >= self.pages) & (F.col("pages") >= self.share * F.col("host_pages"))
 
 
-# Articles quote and copy each other, so a paragraph needs far more evidence than a box or a list.
+# Articles quote and copy each other, so a paragraph, or any part of an article element, needs far more evidence.
 RECURRING_BOX = Recurrence(pages=3, share=0.1)
 RECURRING_PROSE = Recurrence(pages=5, share=0.7)
 
@@ -114,15 +114,17 @@ def main_text(page: Outline, frequent: Collection[int] = (), pervasive: Collecti
     """What is left of one page without its template and the marked surroundings of its article."""
     left = _Remainder(page)
 
+    def is_outer_box(element: Element) -> bool:
+        return element.tag not in PROSE and not element.in_story
+
     def is_minor_box(element: Element) -> bool:
-        return element.tag not in PROSE and not left.is_mostly_in(element) and not element.has_article
+        return is_outer_box(element) and not left.is_mostly_in(element) and not element.has_article
 
     left.delete([e for e in page.elements if e.subtree in pervasive or e.subtree in frequent and is_minor_box(e)])
     left.delete([e for e in page.elements if e.surrounds and not left.is_framed_by(e)])
-    left.delete([e for e in page.elements if e.tag not in PROSE and left.is_menu(e)])
-    article = left.article()
-    inside = slice(article.start, article.stop)
-    return "\n\n".join(compress(page.blocks[inside], left.kept[inside]))
+    left.delete([e for e in page.elements if (is_outer_box(e) or e.tag == "article") and left.is_menu(e)])
+    inside = sorted({block for part in left.article() for block in range(part.start, part.stop) if left.kept[block]})
+    return "\n\n".join(page.blocks[block] for block in inside)
 
 
 class _Remainder:
@@ -160,11 +162,14 @@ class _Remainder:
         is_linked = _within(self._links, element) > MENU_LINK_SHARE * _within(self._chars, element)
         return is_linked and not element.has_headline
 
-    def article(self) -> Element:
-        """The ``article`` with a headline, else the smallest box with most prose and, if possible, a headline."""
+    def article(self) -> list[Element]:
+        """The ``article`` elements with a headline, else the smallest box with most prose and, if possible, a headline.
+
+        Beside the longest, an article that opens with a link is a teaser for another page.
+        """
         standing = [element for element in self.page.elements if _within(self._chars, element)]
-        if declared := [element for element in standing if element.tag == "article" and element.has_headline]:
-            return max(declared, key=self.prose)
+        if declared := [e for e in standing if e.tag == "article" and e.has_headline and not e.parent.in_story]:
+            return [max(declared, key=self.prose), *(e for e in declared if not self.page.link_chars[e.start])]
         bodies = [element for element in standing if self.is_mostly_in(element)]
         choices = chain(
             filter(self.is_story, bodies),
@@ -173,9 +178,9 @@ class _Remainder:
         )
         chosen = next(choices, self.page.root)
         if chosen.tag not in TEXT_BOXES:
-            return chosen
+            return [chosen]
         siblings = (element for element in standing if element.parent is chosen.parent and element is not chosen)
-        return chosen.parent if any(sibling.continues(chosen) for sibling in siblings) else chosen
+        return [chosen.parent if any(sibling.continues(chosen) for sibling in siblings) else chosen]
 
     def _total(self) -> None:
         self._chars = [0, *accumulate(len(block) * kept for block, kept in zip(self.page.blocks, self.kept))]

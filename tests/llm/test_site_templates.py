@@ -1,6 +1,8 @@
 # The pages in this file are made up for the tests, and some are broken on purpose.
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -71,6 +73,36 @@ def test_marked_surroundings_go_even_from_a_lone_page(page):
     assert text_of(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "part, expected",
+    [
+        ("<p>Open the <span class=menu-item>File</span> <span class=menu>menu</span>", "Open the File menu"),
+        ("<section id=related-work>Others</section><section id=binary-search>Halve</section>", "Others\n\nHalve"),
+        ("<div class=topic-social-policy>Pensions</div><div class=share-buttons>Post it</div>", "Pensions"),
+        ("<ul><li><a href=/a>A source</a><li><a href=/b>Another</a></ul>", "A source\n\nAnother"),
+        ("</article><article><h1>Two</h1>End</article><article><h1><a href=/c>Next</a></h1>Ooh", "Two\n\nEnd"),
+    ],
+    ids=range(5),
+)
+def test_the_article_keeps_parts_that_only_resemble_surroundings(part, expected):
+    assert text_of(f"<nav>Home</nav><article>{STORY}{part}</article>") == f"{STORY_TEXT}\n\n{expected}"
+
+
+def test_templates_are_what_a_plain_count_per_host_finds(spark):
+    draw, chances = random.Random(0), {"Always": 1, "Mostly": 0.85, "Often": 0.4, "Sometimes": 0.15, "Rarely": 0.04}
+    hosts = ["a"] * 40 + ["b"] * 20 + ["c"] * 4 + ["marked"] * 20
+    boxes = [[box for box, chance in chances.items() if draw.random() < chance] for _ in hosts]
+    seen = Counter((host, box) for host, shown in zip(hosts, boxes, strict=True) for box in shown)
+    rows, expected = [], {}
+    for number, (host, shown) in enumerate(zip(hosts, boxes, strict=True)):
+        tag, pages, share = ("article", 5, 0.7) if host == "marked" else ("div", 3, 0.1)
+        body = f"<h1>Story {number}</h1><p>{paragraph(number)}</p>" + "".join(f"<div>{box}</div>" for box in shown)
+        rows.append((number, f"http://{host}/{number}", f"<{tag}>{body}</{tag}>"))
+        kept = [box for box in shown if seen[host, box] < max(pages, share * hosts.count(host))]
+        expected[number] = "\n\n".join([f"Story {number}", paragraph(number), *kept])
+    assert {row.page_id: row.text for row in extract_articles(frame(spark, rows, "pages")).collect()} == expected
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.sampled_from("<p> </p> <b> </b> <li> <td> <nav> </nav> <h1> < > <!-- <svg/> <a = ' & x".split())))
 def test_any_string_is_a_page(parts):

@@ -8,6 +8,7 @@ Every row is handled on its own, so nothing is shuffled. Positions and lengths c
 text is an empty one. A task needs about 25 bytes of memory per character of its longest row.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable
 
 import numpy as np
@@ -15,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from earshot.llm.batches import slices
+from earshot.llm.batches import each, slices
 from earshot.llm.corpus import decodable
+from earshot.operators.linalg.blocks import spans
 
 PRIMES = np.array([[4_294_967_291], [4_294_967_279]], np.uint64)
 BASES = np.array([[2_654_435_761], [2_246_822_519]], np.uint64)
@@ -26,18 +28,51 @@ INVERSES = np.array([[pow(int(base), -1, int(prime))] for base, prime in zip(BAS
 STRIDE = 2048
 BATCH_BYTES = 1 << 20
 
+# The prefix lengths that a fingerprint records: eight in every doubling, so each is within an eighth of the next.
+CHECKPOINTS = np.unique([(step << doublings) >> 3 for doublings in range(31) for step in range(8, 16)])
+DIGITS = 8
+HEAD_DIGITS = 3 * DIGITS
+
 
 def fingerprint(text: Column | str) -> Column:
-    """24 hexadecimal digits, which equal texts share: the length and the last entry of the prefix array."""
+    """Numbers of eight hexadecimal digits, which equal texts share.
+
+    They are the length, the last entry of the prefix array under both primes, and its entry under the first at each
+    of the ``CHECKPOINTS`` that the text reaches.
+    """
 
     def printed(hashes: PrefixHashes) -> pa.Array:
         (starts,), (lengths,) = hashes.starts, hashes.lengths
-        parts = zip(lengths.tolist(), *hashes.span(starts, lengths).tolist())
-        return pa.array([f"{length:08x}{first:08x}{second:08x}" for length, first, second in parts])
+        reached = np.searchsorted(CHECKPOINTS, lengths, "right")
+        prefixes = hashes.span(np.repeat(starts, reached), CHECKPOINTS[spans(np.zeros_like(reached), reached)])[0]
+        heads = np.column_stack([lengths.astype(np.uint64), *hashes.span(starts, lengths)])
+        parts = zip(heads.astype(">u4"), np.split(prefixes.astype(">u4"), np.cumsum(reached)))
+        return pa.array([(head.tobytes() + rest.tobytes()).hex() for head, rest in parts])
 
     return _from_hashes(printed, "string", [text])
 
 
+def fingerprint_likeness(left: Column | str, right: Column | str) -> Column:
+    """From two fingerprints alone, the share of the longer text up to the last checkpoint at which both agree.
+
+    It is 1 exactly for equal texts, even empty ones, and null if a fingerprint is.
+    """
+
+    def alike(ours: str, theirs: str) -> float:
+        if ours == theirs:
+            return 1.0
+        places = range(HEAD_DIGITS, min(len(ours), len(theirs)), DIGITS)
+        agreeing = bisect_left(places, True, key=lambda at: ours[at : at + DIGITS] != theirs[at : at + DIGITS])
+        return CHECKPOINTS[agreeing - 1] / int(max(ours, theirs)[:DIGITS], 16) if agreeing else 0.0
+
+    @F.arrow_udf("double")
+    def compare_fingerprints(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        pairs = zip(each(lefts), each(rights), strict=True)
+        return pa.array((None if None in pair else alike(*pair) for pair in pairs), pa.float64())
+
+    return compare_fingerprints(left, right)
+
+
 def spans_equal(
     left: Column | str, left_start: Column, right: Column | str, right_start: Column, length: Column
 ) -> Column:

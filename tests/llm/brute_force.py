@@ -99,6 +99,15 @@ def common_prefix(left: str, right: str) -> int:
     return next((place for place, (a, b) in enumerate(zip(left, right)) if a != b), min(len(left), len(right)))
 
 
+def is_checkpoint(length: int) -> bool:
+    return len(f"{length:b}".rstrip("0")) <= 4
+
+
+def checkpoint_likeness(left: str, right: str) -> float:
+    head = next(filter(is_checkpoint, range(common_prefix(left, right), -1, -1)))
+    return 1.0 if left == right else head / max(len(left), len(right))
+
+
 def likeness(left: str, right: str) -> float:
     head = common_prefix(left, right)
     tail = common_prefix(left[head:][::-1], right[head:][::-1])

@@ -29,10 +29,22 @@ def test_span_hashes_are_the_polynomials_of_the_spans():
 def test_fingerprints_depend_on_the_whole_text_alone(spark, corpus_dir):
     found = by_id(jobs.document_fingerprints(spark, corpus_dir))
     for doc_id, text, *_ in read_rows(corpus_dir, "documents"):
-        assert found.pop(doc_id).fingerprint == "".join(f"{n:08x}" for n in (len(text or ""), *polynomial(text or "")))
+        text, printed = text or "", found.pop(doc_id).fingerprint
+        checkpoints = list(filter(brute_force.is_checkpoint, range(1, len(text) + 1)))
+        numbers = [len(text), *polynomial(text), *(polynomial(text[:length])[0] for length in checkpoints)]
+        assert printed == "".join(f"{number:08x}" for number in numbers)
     assert not found
 
 
+def test_stored_fingerprints_give_the_likeness_without_their_texts(spark):
+    texts = ["", "a", "b", *("😀" * head + "x" * tail for head in (1, 17, 500, 5000) for tail in (0, 1, 300))]
+    pairs = [(left, right) for left in texts for right in texts]
+    stored = local_table(spark, pairs, "a string, b string").select(*map(fingerprints.fingerprint, "ab")).collect()
+    printed = local_table(spark, [*stored, (None, stored[0][0])], "a string, b string")
+    found = [near for (near,) in printed.select(fingerprints.fingerprint_likeness("a", "b")).collect()]
+    assert found == [*(brute_force.checkpoint_likeness(*pair) for pair in pairs), None]
+
+
 def test_equality_extension_and_likeness_match_brute_force(spark):
     draw = random.Random(3)
     # Polynomial hashes modulo a power of two cannot tell these two texts apart.

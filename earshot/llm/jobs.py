@@ -56,15 +56,16 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, capacity: int = packing.SEQUENCE_TOKENS, tokenizer_path: str | None = None
 ) -> DataFrame:
     """Tokenise all documents and say where in which training sequence each of their pieces goes."""
-    return packing_manifest(read_corpus(spark, data_dir), capacity, tokenizer_path)
+    pieces = checked_pieces(read_corpus(spark, data_dir), capacity, tokenizer_path)
+    return packing.pack_pieces(pieces.drop("ids"), capacity)
 
 
-def packing_manifest(
+def checked_pieces(
     docs: DataFrame, capacity: int = packing.SEQUENCE_TOKENS, tokenizer_path: str | None = None
 ) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32, sequence_id, offset``: packed pieces, with checksums for their ids."""
+    """``doc_id, piece, start, length, ids_crc32, ids``: the token pieces of documents, each with its checksum."""
     pieces = token_pieces(docs, capacity, END_OF_DOCUMENT, tokenizer_path)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "doc_tokens"), capacity)
+    return pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "ids")
 
 
 def quality_grades(
@@ -103,10 +104,13 @@ def source_mix(
     max_epochs: float = mixing.MAX_EPOCHS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Say how many words of each document a mix takes in which the sources weigh 3, 1, 2 in turn."""
+    """Say how many words of each document a mix takes in which the sources weigh 3, 1, 2 in turn.
+
+    ``taken_by_shard`` spreads those words over the shards, whose quotas the apportionment decides.
+    """
     sized = materialize(read_corpus(spark, data_dir).select("doc_id", "source", word_count("text").alias("size")))
     mix = mixing.plan_mix(sized, F.col("size"), budget_share=budget_share, max_epochs=max_epochs, seed=seed)
-    return mix.taken().select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mix.taken().select("doc_id", "size", "source_size", "target", "taken", "source", "taken_by_shard")
 
 
 def near_duplicates(

@@ -26,10 +26,8 @@ WEIGHT_CYCLE = (3, 1, 2)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
 SHARDS = 16
-
-# Blocks are as large as they can be while the smallest target still spans this many.
-LEAST_BLOCKS = 256
-MOST_BLOCK_TOKENS = 4096
+# A source misses its target by less than a block, and the number of blocks does not add to the cost.
+BLOCK_TOKENS = 8
 
 
 @dataclass(frozen=True)
@@ -51,9 +49,15 @@ class Mix:
         return self.sources.selectExpr("origin.source", f"posexplode({blocks}) AS (shard, blocks)")
 
     def taken(self) -> DataFrame:
-        """Each row with its ``size``, its source's ``source_size`` and ``target``, and the tokens ``taken`` of it."""
+        """Each row with its ``size``, its source's ``source_size`` and ``target``, and the tokens ``taken`` of it.
+
+        ``taken_by_shard`` has the part of those that falls into the quota of each shard.
+        """
         figures = {name: F.col(name) for name in ("size", "source_size", "target")}
-        return unwrapped(self.placed, **figures, taken=_taken())
+        blocks = "coalesce(get(through, shard - 1), 0)", "total"
+        ends = (f"(begin + {self.block_tokens} * {count})" for count in blocks)
+        by_shard = F.expr(f"transform(through, (total, shard) -> {_taken(*ends)})")
+        return unwrapped(self.placed, **figures, taken=F.expr(_taken()), taken_by_shard=by_shard)
 
     def spans(self) -> DataFrame:
         """The mix itself: a row for each stretch of ``n_tokens`` from ``first_token`` that a ``shard`` takes."""
@@ -76,7 +80,7 @@ class Mix:
 
         At most two rows of a source are taken in part; these are rounded. Rows without tokens are left out.
         """
-        copies = F.round(F.try_divide(_taken(), "size")).cast("int")
+        copies = F.round(F.try_divide(F.expr(_taken()), "size")).cast("int")
         return unwrapped(self.placed.select("row", F.explode(F.array_repeat(F.lit(0), copies))))
 
 
@@ -87,7 +91,7 @@ def plan_mix(
     budget_share: float = BUDGET_SHARE,
     max_epochs: float = MAX_EPOCHS,
     shards: int = SHARDS,
-    block_tokens: int | None = None,
+    block_tokens: int = BLOCK_TOKENS,
     seed: int = SEED,
 ) -> Mix:
     """Plan a mix of ``budget_share`` times the tokens of a table with ``doc_id`` and ``source``.
@@ -97,9 +101,9 @@ def plan_mix(
     source comes within about a block of its target, and no token is used more than ``max_epochs`` times, rounded up.
 
     A null or negative ``size`` counts as 0. Tied quotients go to the source with the smaller name. Repeated rows each
-    count; of those with the same id and size, any may be the one that is taken more often.
+    count, and those with the same id and size are ordered by their ``text``, if they have one.
     """
-    if shards < 1 or budget_share < 0 or max_epochs < 0 or block_tokens is not None and block_tokens < 1:
+    if shards < 1 or budget_share < 0 or max_epochs < 0 or block_tokens < 1:
         raise InputError("A mix needs a shard, blocks of a token or more, and no negative budget or epochs.")
     # Inside a struct a null source joins like any other.
     drawn = wrapped(rows, origin=F.struct("source"), size=F.greatest(size.cast("bigint"), F.lit(0)))
@@ -110,9 +114,6 @@ def plan_mix(
 
     weighted = materialize(_weighted(arcs.groupBy("origin").agg(F.sum("arc_size").alias("source_size")), weights))
     targeted = _with_targets(weighted.withColumn("cap", F.col("source_size") * float(max_epochs)), budget_share)
-    if block_tokens is None:
-        smallest = targeted.where("target > 0").agg(F.min("target")).first()[0] or 0
-        block_tokens = min(max(int(smallest / LEAST_BLOCKS), 1), MOST_BLOCK_TOKENS)
     first_block = F.expr(f"pmod(xxhash64({seed}, origin), greatest(source_size DIV {block_tokens}, 1))")
     sources = materialize(
         targeted.join(_apportion(targeted, block_tokens, shards), "origin")
@@ -122,22 +123,23 @@ def plan_mix(
     release(weighted)
 
     arc_starts = arcs.select("origin", "arc", _sum_before("arc_size", ["origin"], "arc").alias("arc_start"))
-    position = F.col("arc_start") + _sum_before("size", ["origin", "arc"], "draw")
+    content = [F.xxhash64("row.text")] if "text" in rows.columns else []
+    position = F.col("arc_start") + _sum_before("size", ["origin", "arc"], "draw", *content)
     placed = drawn.join(arc_starts.join(sources, "origin"), ["origin", "arc"]).withColumn("position", position)
     return Mix(sources, placed, block_tokens)
 
 
-def _taken() -> Column:
-    """How many tokens of a placed row lie between the ``begin`` and the ``finish`` of its source's blocks."""
+def _taken(begin: str = "begin", finish: str = "finish") -> str:
+    """SQL for how many tokens of a placed row lie between two places on its source's unrolled ring."""
 
     def tokens_before(token: str) -> str:
         return f"({token} DIV source_size * size + least(greatest({token} % source_size - position, 0), size))"
 
-    return F.expr(f"IF(size = 0, 0, {tokens_before('finish')} - {tokens_before('begin')})")
+    return f"IF(size = 0, 0, {tokens_before(finish)} - {tokens_before(begin)})"
 
 
-def _sum_before(value: str, keys: list[str], order: str) -> Column:
-    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _sum_before(value: str, keys: list[str], *order: Column | str) -> Column:
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(value).over(so_far) - F.col(value)
 
 

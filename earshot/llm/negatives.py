@@ -80,7 +80,8 @@ def mine_hard_negatives(
     return (
         _search(rows, seekers, just_below, negatives, block_rows)
         .join(best, ["serial", "window"])
-        .selectExpr("anchor_id", "positive_id", "rank", "id AS negative_id", "positive_score", "score AS negative_score")
+        .withColumnsRenamed({"id": "negative_id", "score": "negative_score"})
+        .select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
     )
 
 
@@ -110,7 +111,7 @@ def _search(
         keys = {name: block[name].to_numpy() for name in ("id", "serial", "label")}
         found = [
             (anchor["serial"], anchor["id"], window, keys["id"][row], score)
-            for anchor, query in zip(seekers.drop_columns("values").to_pylist(), _padded(seekers["values"]), strict=True)
+            for anchor, query in zip(seekers.drop_columns("values").to_pylist(), _padded(seekers["values"]))
             for window, row, score in columns.best(query, *wanted(keys, anchor), k)
         ]
         return dict(zip(names, np.array(found, np.int64).reshape(-1, len(names)).T.copy(), strict=True))

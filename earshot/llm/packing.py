@@ -4,8 +4,12 @@ Let N(g) be the number of open sequences with room for exactly g more tokens. Ea
 goes where the sum of all N(g)² becomes smallest. That keeps gaps of every size on offer, so that later
 pieces find ones that they fill exactly.
 
-Pieces are dealt to lots of bounded size, which are packed independently. A lot fills thousands of sequences
-and leaves only a few of them part empty.
+The rule was made for endless streams, and would open sequences just to avoid gaps. Here the pieces are known, so
+a sequence is closed once even the shortest cannot fit, and a new one competes with the open ones only as long as
+the tokens need another anyway.
+
+Pieces are dealt to lots of bounded size, which are packed independently. The pieces of each lot's emptiest
+sequence are then packed again together.
 """
 
 import math
@@ -18,46 +22,68 @@ from pyspark.sql import functions as F
 
 from earshot.errors import InputError
 from earshot.llm.corpus import unwrapped, wrapped
-from earshot.operators.windows import number_rows
+from earshot.operators.joins import stack
+from earshot.operators.linalg.vectors import columns_except, ddl
+from earshot.operators.windows import number_rows, rank_within
 from earshot.runtime import materialize
 
 SEQUENCE_TOKENS = 4096
 LOT_PIECES = 32_768
 
-NO_ROOM = 1 << 40
+LAST_RESORT, NO_ROOM = 1 << 39, 1 << 40
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, lot_pieces: int = LOT_PIECES) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to a table of ``doc_id, piece, length``.
+    """Add ``sequence_id``, ``offset`` and ``copy`` to a table of ``doc_id, piece, length``.
 
     The pieces of a sequence follow each other from offset 0 without gaps and hold at most ``capacity`` tokens.
-    Repeated rows are each placed, and a null length counts as 0. Ties go to the tighter gap, and pieces of
-    equal length are placed in the order of their ids. Only the lengths are sent to Python.
+    Repeated rows are each placed, and ``copy`` numbers those of one id and piece from 0. A null length counts as 0.
+    Ties go to the tighter gap, and pieces of equal length are placed in the order of their ids. Only the lengths are
+    sent to Python.
     """
     length = F.coalesce("length", F.lit(0)).cast("bigint")
     # The serial numbers tell repeated rows apart. They are stored at once, so a retry cannot change them.
-    stored = materialize(wrapped(pieces, length=length, serial=F.monotonically_increasing_id()))
+    stored = materialize(wrapped(pieces, length=length, serial=F.monotonically_increasing_id()), compression="zstd")
     count, shortest, longest = stored.agg(F.count("*"), F.min("length"), F.max("length")).first()
     if count and not 0 <= shortest <= longest <= capacity:
         raise InputError(f"Pieces of {shortest} to {longest} tokens do not fit sequences of {capacity}.")
+
+    lengths = stored.selectExpr("serial", "length", "struct(row.doc_id, row.piece) AS name")
+    places = _places(rank_within(lengths, ["name"], ["length", "serial"], "copy", count), count, capacity, lot_pieces)
+    placed = stored.join(places.select("serial", "sequence_id", "offset", "copy").hint("shuffle_hash"), "serial")
+    return unwrapped(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"), copy=F.col("copy") - 1)
+
+
+def _places(lengths: DataFrame, count: int, capacity: int, lot_pieces: int, first_id: int = 0) -> DataFrame:
+    """Add a ``sequence_id`` from ``first_id`` on, and an ``offset``, to each of ``count`` lengths."""
     lots = max(1, math.ceil(count / lot_pieces))
 
     def pack_lot(lot: pa.Table) -> pa.Table:
         lot = lot.sort_by("turn")
-        sequences, offsets = sum_of_squares(lot["length"].to_numpy(), capacity)
-        ids = sequences * lots + lot["lot"].to_numpy()
-        return pa.table({"serial": lot["serial"], "sequence_id": ids, "offset": offsets})
+        sizes = lot["length"].to_numpy()
+        sequences, offsets = sum_of_squares(sizes, capacity)
+        emptiest = sequences == np.bincount(sequences, sizes).argmin()
+        placed = {
+            "sequence_id": first_id + sequences * lots + lot["lot"].to_numpy(),
+            "offset": offsets,
+            "is_spare": emptiest & (2 * emptiest.sum() <= len(lot)),
+        }
+        return pa.table(columns_except(lot, "turn", "lot") | placed)
 
     # Dealt in turn, longest first, the lots get the same number of pieces and the same mix of lengths.
-    lengths = stored.select("serial", "length", "row.doc_id", "row.piece")
     places = (
-        number_rows(lengths, [F.desc("length"), "doc_id", "piece", "serial"], "turn")
-        .select("serial", "length", "turn", (F.col("turn") % lots).alias("lot"))
+        number_rows(lengths, [F.desc("length"), "name", "copy"], "turn")
+        .withColumn("lot", F.col("turn") % lots)
         .repartition(2 * lots, "lot")
         .groupBy("lot")
-        .applyInArrow(pack_lot, "serial bigint, sequence_id bigint, offset bigint")
+        .applyInArrow(pack_lot, f"{ddl(lengths)}, sequence_id bigint, offset bigint, is_spare boolean")
     )
-    return unwrapped(stored.join(places, "serial"), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+    if lots == 1:
+        return places
+    places = materialize(places)
+    spare = places.where("is_spare").select(*lengths.columns)
+    repacked = _places(spare, spare.count(), capacity, lot_pieces, first_id + 2 * count)
+    return stack([places.where("NOT is_spare"), repacked])
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -79,18 +105,20 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The sequence and the offset of each length, placed in the given order."""
     with_gap = defaultdict(list)
-    # What the sum of squares gains when a sequence leaves or takes on a gap. New and full ones are not counted.
+    shortest, needed = int(lengths[lengths > 0].min(initial=capacity)), math.ceil(lengths.sum() / capacity)
+    # What the sum of squares gains when a sequence leaves or takes on a gap. New and closed ones are not counted.
     leaving, taking = np.full(capacity + 1, NO_ROOM), np.ones(capacity + 1, np.int64)
-    leaving[capacity] = taking[0] = 0
+    leaving[capacity] = taking[:shortest] = 0
 
     def recount(gap: int) -> None:
-        if 0 < gap < capacity:
+        if shortest <= gap < capacity:
             count = len(with_gap[gap])
             leaving[gap], taking[gap] = 1 - 2 * count if count else NO_ROOM, 1 + 2 * count
 
     sequences, offsets, opened = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), 0
     for index in np.flatnonzero(lengths).tolist():
         length = int(lengths[index])
+        leaving[capacity] = 0 if opened < needed else LAST_RESORT
         rest = int((leaving[length:] + taking[: capacity + 1 - length]).argmin())
         gap = rest + length
         sequence = opened if gap == capacity else with_gap[gap].pop()

@@ -18,6 +18,9 @@ from tests.llm.samples import document, frame, odd_documents, prose, unruly_docu
 from tests.support import tables
 from tests.support.compare import assert_same_table
 
+GROUP_SCHEMA = "lang string, source string, language long, member int, mass long, language_mass long"
+TERM_SCHEMA = "language long, term string, total long, profile array<struct<member: int, count: long>>"
+
 
 def smoothed(counts: list[int]) -> list[int]:
     mass = sum(counts) + len(counts)
@@ -60,7 +63,7 @@ def mixed_documents() -> list[tuple]:
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(arrays(np.int64, array_shapes(min_dims=2, max_dims=2, max_side=9), elements=st.sampled_from([0, 0, 1, 2, 10**13])))
+@given(arrays(int, array_shapes(min_dims=2, max_dims=2, max_side=9), elements=st.sampled_from([0, 0, 1, 2, 10**13])))
 def test_intersected_runs_give_the_sum_over_all_terms(columns):
     places = np.flatnonzero(columns)
     runs = divergence.run_length_encode(places, columns.ravel()[places])
@@ -99,10 +102,7 @@ def test_counts_of_trillions_are_scaled_exactly(spark):
     counts = {"a": [3 * 10**12, 5], "b": [10**12, 10**12]}
     groups = [("en", source, 1, member, sum(counts[source]) + 2, 5 * 10**12 + 7) for member, source in enumerate("ab")]
     terms = [(1, term, a + b, [(0, a), (1, b)]) for term, a, b in zip("xy", *counts.values(), strict=True)]
-    audit = SourceAudit(
-        local_table(spark, groups, "lang string, source string, language long, member int, mass long, language_mass long"),
-        local_table(spark, terms, "language long, term string, total long, profile array<struct<member:int,count:long>>"),
-    )
+    audit = SourceAudit(local_table(spark, groups, GROUP_SCHEMA), local_table(spark, terms, TERM_SCHEMA))
     a, b, overall = (smoothed(column) for column in (*counts.values(), [row[2] for row in terms]))
     assert {row.source: row.value for row in audit.pairs().collect()} == {"a": chi_square(a, b), "b": chi_square(b, a)}
     expected = {"x": chi_square(a[:1], overall[:1]), "y": chi_square(b[1:], overall[1:])}

@@ -64,11 +64,12 @@ def test_spans_fill_the_quotas_and_use_tokens_evenly(mix):
     for span in mix.spans().collect():
         assert 0 <= span.first_token < span.first_token + span.n_tokens <= span.tokens
         in_shards[span.source, span.shard] += span.n_tokens
-        in_documents[span.doc_id] += span.n_tokens
+        in_documents[span.doc_id, span.shard] += span.n_tokens
         uses.update((span.doc_id, span.first_token + place) for place in range(span.n_tokens))
     rows = mix.taken().collect()
     assert in_shards == Counter({(row.source, row.shard): 16 * row.blocks for row in mix.quotas().collect()})
-    assert in_documents == Counter({row.doc_id: row.taken for row in rows})
+    assert in_documents == Counter({(row.doc_id, n): row.taken_by_shard[n] for row in rows for n in range(5)})
+    assert all(row.taken == sum(row.taken_by_shard) for row in rows)
     for source in WEIGHTS:
         counts = {uses[row.doc_id, token] for row in rows if row.source == source for token in range(row.tokens)}
         assert max(counts) <= min(2, min(counts) + 1)

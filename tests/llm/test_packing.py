@@ -1,3 +1,5 @@
+import bisect
+import math
 import os
 import random
 import zlib
@@ -9,7 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from earshot.errors import InputError
 from earshot.llm import jobs
@@ -50,6 +52,13 @@ def test_the_encoder_gives_the_ids_of_the_whole_text(encoders, text):
     assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_a_tokenizer_with_other_steps_gets_no_shortcut():
+    tokenizer = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
+    tokenizer.normalizer = normalizers.Replace("two words", "one")
+    ids = np.frombuffer(Encoder(tokenizer.to_str()).encode(pa.array(["just two words"]))[0].as_py(), "<u4")
+    assert tokenizer.decode(ids) == "just one"
+
+
 def test_each_piece_goes_where_the_sum_of_squares_is_smallest():
     def squares(gaps: list[int]) -> int:
         return sum(count**2 for gap, count in Counter(gaps).items() if 0 < gap < 20)
@@ -57,6 +66,8 @@ def test_each_piece_goes_where_the_sum_of_squares_is_smallest():
     lengths, gaps = random.Random(1).choices(range(1, 21), k=400), [20]
     for length, sequence, offset in zip(lengths, *sum_of_squares(np.array(lengths), 20)):
         options = [[*gaps[:index], gap - length, *gaps[index + 1 :]] for index, gap in enumerate(gaps) if gap >= length]
+        if len(gaps) > math.ceil(sum(lengths) / 20):
+            options = options[:-1] or options
         assert offset == 20 - gaps[sequence]
         gaps[sequence] -= length
         assert gaps in options and squares(gaps) == min(map(squares, options))
@@ -83,6 +94,27 @@ def test_lots_are_packed_tightly_however_the_input_is_partitioned(spark):
     assert count_sequences(packed, 64) <= 1.03 * sum(length for *_, length in rows) / 64
 
 
+def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
+    gaps = []
+    for length in sorted(lengths, reverse=True):
+        place = bisect.bisect_left(gaps, length)
+        bisect.insort(gaps, (gaps.pop(place) if place < len(gaps) else capacity) - length)
+    return len(gaps)
+
+
+@pytest.mark.parametrize("spread", [(513, 513), (1000, 1000), (300, 700), (1000, 1400), (900, 2100), (1, 4096)])
+def test_every_spread_of_lengths_is_packed_about_as_tightly_as_by_best_fit(spread):
+    lengths = np.sort(np.random.default_rng(0).integers(*spread, 5000, endpoint=True))[::-1]
+    assert sum_of_squares(lengths, 4096)[0].max() + 1 <= 1.01 * best_fit_decreasing(lengths.tolist(), 4096)
+
+
+def test_the_part_empty_sequences_of_lots_are_joined(spark):
+    pieces = local_table(spark, [(n // 2, 0, 1000) for n in range(1000)], "doc_id bigint, piece int, length bigint")
+    packed = pack_pieces(pieces, 4096, lot_pieces=130).collect()
+    assert count_sequences(packed, 4096) == 250
+    assert sorted((row.doc_id, row.copy) for row in packed) == [divmod(n, 2) for n in range(1000)]
+
+
 def test_sequences_give_back_their_documents(spark):
     pieces = token_pieces(with_clashes(frame(spark, unruly_documents())), 100, 1, tokenizer_file().as_uri())
     unpacked = Counter()

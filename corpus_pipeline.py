@@ -4,16 +4,20 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 return the columns of ``documents`` and drop any others. An empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm.corpus import as_documents, read_corpus, word_count
-from earshot.llm.jobs import packing_manifest
+from earshot.llm.jobs import checked_pieces
 from earshot.llm.mixing import plan_mix
+from earshot.llm.packing import assemble_sequences, pack_pieces
 from earshot.llm.pii import redact
 from earshot.llm.quality_rules import drop_outliers
 from earshot.llm.simhash import drop_near_duplicates
-from earshot.runtime import materialize, release
+from earshot.runtime import scratch_scope
+from earshot.sources.store import Store
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the token pieces of every row, repeats included. A text without tokens is its end mark alone."""
-    return packing_manifest(docs)
+    """Place the token ids of every row, numbering repeats by ``copy``. A text without tokens is its end mark alone."""
+    return pack_pieces(checked_pieces(docs))
 
 
 STAGES = [
@@ -50,10 +54,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in ``sf_dir``. Each result is written as Parquet and read again."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
-        release(previous)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` in ``sf_dir``, and return the placed pieces.
+
+    Each result is kept as a Parquet table under its stage's name, and the assembled training data as ``sequences``.
+    A rerun with the same ``output_dir`` goes on after the last finished table.
+    """
+    store, docs = Store(spark, output_dir), read_corpus(spark, sf_dir)
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = store.stage(name, partial(stage, spark, docs, sf_dir))
+    store.stage("sequences", partial(assemble_sequences, docs))
     return docs

@@ -1,15 +1,20 @@
 # The address and the damaged texts in this file are made up for the tests.
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from earshot.cli import main
 from earshot.jobs import catalogue
 from earshot.llm import jobs
 from earshot.llm.corpus import SCHEMAS
+from earshot.llm.tokens import DEFAULT_TOKENIZER, installed_tokenizer
 from earshot.runtime import materialize
+from earshot.sources.store import Store
 from tests.llm.samples import document, frame, odd_documents, prose, unruly_documents, with_clashes, write_corpus
+from tests.support.tables import interrupt
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
@@ -31,7 +36,19 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert set(mixed) <= set(redacted)
     assert Counter(row.source for row in mixed) == pytest.approx({"a": 62, "b": 29.5}, abs=1)
     assert Counter(row.doc_id for row in packed) == Counter(row.doc_id for row in mixed)
-    assert Counter(corpus_pipeline.run(spark, folder).collect()) == Counter(packed)
+
+    store = Store(spark, tmp_path / "output")
+    assert Counter(corpus_pipeline.run(spark, folder, store.root).collect()) == Counter(packed)
+    assert len({(row.doc_id, row.copy, row.piece) for row in packed}) == len(packed)
+    interrupt(store.path("sequences"))
+    corpus_pipeline.run(spark, folder, store.root)
+    assert [path.parent.name for path in tmp_path.rglob("v00002")] == ["sequences"]
+
+    tokenizer, trained_on = Tokenizer.from_file(installed_tokenizer(DEFAULT_TOKENIZER)), Counter()
+    for row in store.read("sequences").collect():
+        trained_on.update(zip(row.doc_ids, map(tuple, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))))
+    ids = (tokenizer.encode(row.text, add_special_tokens=False).ids for row in mixed)
+    assert trained_on == Counter((row.doc_id, (*own, 1)) for row, own in zip(mixed, ids, strict=True))
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)

@@ -30,7 +30,7 @@ from earshot.runtime import materialize, release
 MIN_DOCUMENTS = 3
 TOP_TERMS = 200
 SCALE = 1_000_000_000
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 3 << 20
 
 # ASCII letters are lower-cased, all other ASCII characters separate terms, and the rest stay as they are.
 TERM_BYTES = np.array(
@@ -60,7 +60,7 @@ class SourceAudit:
         A null is read as '', a repeated row counts as a further document, and other columns are ignored. A source
         without terms still takes part, with even shares. A text is read whole, in about twelve times its size.
         """
-        texts = docs.select(*(or_empty(name).alias(name) for name in ("lang", "source")), decodable("text").alias("text"))
+        texts = docs.select(or_empty("lang"), or_empty("source"), decodable("text")).toDF("lang", "source", "text")
         numbered = number_rows(texts.select("lang", "source").distinct(), ["lang", "source"], "place")
         members = with_totals(numbered, ["lang"], language=F.min("place"))
         members = materialize(members.selectExpr("lang", "source", "language", "int(place - language) AS member"))
@@ -193,7 +193,8 @@ def run_length_encode(places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarra
 def _compare_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language, n_terms, *lists in zip(*batch.columns, strict=True):
-            for members, partners, values in compare_columns(n_terms.as_py(), *(row.values.to_numpy() for row in lists)):
+            starts, counts, masses = (numbers.values.to_numpy() for numbers in lists)
+            for members, partners, values in compare_columns(n_terms.as_py(), starts, counts, masses):
                 languages = np.full(len(values), language.as_py())
                 yield pa.record_batch({"language": languages, "member": members, "partner": partners, "value": values})
 

@@ -3,10 +3,8 @@
 A linear *scouting* pass compares each vector with those that sort next to it under a few of its terms.
 That finds most neighbours, and gives every vector a floor below which no true neighbour lies.
 
-The *exact* pass then meets vectors through an inverted index. With terms ordered from rare to common,
-two vectors whose rarest shared term is t have a cosine of at most the product of their *reaches* at t,
-the lengths of what remains of each from t on. Pairs whose product is under the floor never meet, which
-removes nearly all of the long lists of the common terms.
+The *exact* pass then meets vectors through their ``Postings``, where the floors remove nearly all of the
+long lists of the common terms.
 
 That leaves most terms with few seekers or few holders, who meet at linear cost. The other, *crowded* terms follow
 in rounds from rare to common, each round through a ``TileIndex``. Every seeker first visits its most promising tile,
@@ -14,10 +12,9 @@ and then only the tiles that can beat what it has found, so floors rise before t
 """
 
 import logging
-import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +24,11 @@ from pyspark.sql import functions as F
 from earshot.functions.draws import SEED, uniform
 from earshot.functions.numbers import rank_key
 from earshot.limits import BLOCK_ROWS
-from earshot.operators.graph.arcs import ARC_SCHEMA, SLACK, arc_columns, top_arcs
+from earshot.operators.graph.arcs import ARC_SCHEMA, SLACK, Arcs, arc_columns, top_arcs
+from earshot.operators.graph.postings import Postings, Side, term_frequency
 from earshot.operators.graph.tile_index import TileIndex
 from earshot.operators.joins import lookup
-from earshot.operators.linalg.blocks import SparseRows, inner_products
+from earshot.operators.linalg.blocks import inner_products
 from earshot.operators.linalg.vectors import VECTOR_COLUMNS, Columns, Vectors, block_of, columns_of, compare, map_chunks
 from earshot.operators.windows import top_within
 from earshot.runtime import checkpoint, materialize, release, task_count
@@ -45,9 +43,6 @@ SCOUTED_TERMS = 5
 SCOUTED_WINDOW = 256
 MAX_SCOUTING_PASSES = 6
 RECALL_PROBES = 1000
-REACH_BANDS = 16
-# The terms of one round differ by at most this factor in their number of holders.
-ROUND_GROWTH = 8
 
 
 def nearest_neighbors(
@@ -64,9 +59,8 @@ def nearest_neighbors(
     """
     # Beyond its first k + 1 copies a vector is nobody's neighbour, and has the list of the last of those.
     copies = top_within(vectors.table.select("id", "indices", "values"), ["indices", "values"], ["id"], k + 1, "copy")
-    (frequency,) = vectors.sum(lambda block: [np.bincount(block.indices, minlength=block.shape[1])], [(vectors.width,)])
     kept = checkpoint(copies.repartition(vectors.partitions, "id"))
-    search = _Search(kept.drop("copy"), vectors, frequency, k, threshold)
+    search = _Search(kept.drop("copy"), vectors, term_frequency(vectors), k, threshold)
 
     arcs = materialize(search.best(search.scout(seed)))
     good_enough = False
@@ -169,19 +163,20 @@ class _Search:
         return arcs, False
 
     def exact(self, arcs: DataFrame) -> DataFrame:
-        """Turn scouted lists into those of the true neighbours, with their full similarities.
-
-        Under a term only what remains of the vectors is multiplied. That is the whole cosine under a
-        pair's rarest shared term and less under the others, so it can never push out a true neighbour.
-        """
-        postings = self._postings(arcs)
-        layout = checkpoint(_layout(postings))
-        rounds = _crowded_terms(layout)
-        easy = layout.where(~F.col("term").isin([term for terms in rounds for term in terms]))
-        arcs = self.raised(arcs, self._meet(self._into_tiles(postings, easy)))
+        """Turn scouted lists into those of the true neighbours. A partial similarity can never push one of them out."""
+        k, threshold = self.k, self.threshold
+
+        def pick(products: np.ndarray, seekers: Side, holders: Side) -> Arcs:
+            return top_arcs(products, seekers["id"], holders["id"], k, threshold, seekers["floor"])
+
+        last = arcs.where(f"rank = {k}").selectExpr("src AS id", "similarity")
+        floor = f"greatest(similarity, {float(threshold)}D) - {SLACK} AS floor"
+        floored = self.rows.join(last, "id", "left").selectExpr("id", floor, "true AS holds", *VECTOR_COLUMNS)
+        postings = Postings.of(floored, self.frequency)
+        rounds = postings.crowded_terms()
+        arcs = self.raised(arcs, postings.without(list(chain(*rounds))).meet(pick))
         for terms in rounds:
-            crowded = self._with_layout(postings, layout.where(F.col("term").isin(terms)))
-            tails = _as_tails(crowded).select("term", "band", "seeks", "id", *VECTOR_COLUMNS)
+            tails = postings.under(terms).tails().select("term", "band", "seeks", "id", *VECTOR_COLUMNS)
             arcs = self._through_index(arcs, tails)
         return arcs
 
@@ -199,105 +194,6 @@ class _Search:
         index.release()
         return arcs
 
-    def _meet(self, tiles: DataFrame) -> DataFrame:
-        """The best arcs between the seekers and the holders of each tile."""
-        width, k, threshold = self.shape.width, self.k, self.threshold
-
-        def compare_tiles(pack: pa.Table) -> pa.Table:
-            pack = pack.sort_by([(key, "ascending") for key in ("term", "seeker_part", "holder_part", "seeks")])
-            block, ids, floors = block_of(pack, width), pack["id"].to_numpy(), pack["floor"].to_numpy()
-            tiles = np.column_stack([pack[key].to_numpy() for key in ("term", "seeker_part", "holder_part")])
-            borders = np.flatnonzero(np.r_[True, (tiles[1:] != tiles[:-1]).any(axis=1), True])
-            holders = np.add.reduceat(~pack["seeks"].to_numpy(), borders[:-1], dtype=int)
-            found = []
-            for start, middle, stop in zip(borders[:-1], borders[:-1] + holders, borders[1:], strict=True):
-                held, seeking = slice(start, middle), slice(middle, stop)
-                if start < middle < stop:
-                    products = inner_products(block[seeking], block[held])
-                    found.append(top_arcs(products, ids[seeking], ids[held], k, threshold, floors[seeking]))
-            return pa.table(arc_columns(found))
-
-        most_rows = 2 * float(self.frequency.sum())
-        tasks = task_count(self.rows, most_rows, least=10_000, most=2_000_000)
-        packs = tasks * math.ceil(max(most_rows, 1) / tasks / 100_000)
-        packed = tiles.withColumn("pack", F.expr(f"int(pmod(xxhash64(term, seeker_part, holder_part), {packs}))"))
-        return packed.repartitionById(tasks, "pack").groupBy("pack").applyInArrow(compare_tiles, ARC_SCHEMA)
-
-    def _postings(self, scouted: DataFrame) -> DataFrame:
-        """One row for each vector and term as a holder, and another as a seeker where its floor is within reach.
-
-        ``band`` grades a holder's reach, or the least reach that a seeker needs of a holder.
-        """
-        width = self.shape.width
-        rarity = np.argsort(np.argsort(self.frequency, kind="stable"))
-
-        def rare_first(chunk: pa.Table) -> Iterator[Columns]:
-            block = block_of(chunk, width)
-            block = SparseRows.from_cells(block.rows, rarity[block.indices], block.values, block.shape)
-            squares = block.values**2
-            before = np.cumsum(squares) - squares
-            # The running sum over a whole chunk carries an error that the added constant outweighs.
-            reach = np.sqrt(1 + 1e-7 - (before - before[block.starts][block.rows]))
-            reaches = columns_of(block.with_values(reach))["values"]
-            yield {"id": chunk["id"], "floor": chunk["floor"], "reaches": reaches} | columns_of(block)
-
-        last = scouted.where(f"rank = {self.k}").selectExpr("src AS id", "similarity")
-        floor = F.greatest(F.col("similarity"), F.lit(float(self.threshold))) - SLACK
-        floored = self.rows.join(last, "id", "left").select("id", floor.alias("floor"), "indices", "values")
-        schema = "id bigint, floor double, reaches array<double>, indices array<int>, values array<double>"
-        band = f"least(int({REACH_BANDS} * IF(seeks, greatest(floor, 0) / reach, reach)), {REACH_BANDS - 1})"
-        return (
-            checkpoint(map_chunks(floored, rare_first, schema))
-            .selectExpr("id", "floor", "indices", "values", "posexplode(reaches) AS (place, reach)")
-            .selectExpr("*", "indices[place] AS term", "explode(array(false, true)) AS seeks")
-            .where("NOT seeks OR floor <= reach")
-            .withColumn("band", F.expr(band))
-        )
-
-    def _with_layout(self, postings: DataFrame, layout: DataFrame) -> DataFrame:
-        """The postings of the terms in a ``layout`` that have any ``partners``."""
-        placed = lookup(postings, layout, ["term", "band"], dimension_rows=self.shape.width * REACH_BANDS)
-        return placed.withColumn("partners", F.expr("IF(seeks, holders_so_far, seekers_so_far)")).where("partners > 0")
-
-    def _into_tiles(self, postings: DataFrame, layout: DataFrame) -> DataFrame:
-        """Send each posting, with the rest of its vector, to the bounded tiles in which it can have a partner."""
-        size = BLOCK_ROWS.of(postings)
-        position = "IF(seeks, seekers_so_far, holders_so_far) - 1 - pmod(xxhash64(id), IF(seeks, seekers, holders))"
-        parts = "IF(seeks, own, other) AS seeker_part", "IF(seeks, other, own) AS holder_part"
-        return (
-            _as_tails(self._with_layout(postings, layout))
-            .withColumn("own", F.expr(f"({position}) DIV {size}"))
-            .withColumn("other", F.expr(f"explode(sequence(0L, (partners - 1) DIV {size}))"))
-            .selectExpr("term", *parts, "seeks", "id", "floor", "indices", "values")
-        )
-
-
-def _as_tails(postings: DataFrame) -> DataFrame:
-    return postings.withColumns({name: F.expr(f"slice({name}, place + 1, size({name}))") for name in VECTOR_COLUMNS})
-
-
-def _layout(postings: DataFrame) -> DataFrame:
-    """Line up a term's seekers from the least demanding band on, and its holders from the farthest reaching."""
-    return (
-        postings.groupBy("term", "band")
-        .agg(F.expr("count_if(seeks) AS seekers"), F.expr("count_if(NOT seeks) AS holders"))
-        .selectExpr(
-            "*",
-            "sum(seekers) OVER (PARTITION BY term ORDER BY band) AS seekers_so_far",
-            "sum(holders) OVER (PARTITION BY term ORDER BY band DESC) AS holders_so_far",
-        )
-    )
-
-
-def _crowded_terms(layout: DataFrame) -> list[list[int]]:
-    """In rounds, the terms under which more than a block of seekers can reach more than a block of holders."""
-    size = BLOCK_ROWS.of(layout)
-    crowded = layout.where(f"least(seekers_so_far, holders_so_far) > {size}")
-    rounds = defaultdict(list)
-    for term, holders in dict(sorted(crowded.select("term", "holders_so_far").collect())).items():
-        rounds[int(math.log(holders / size, ROUND_GROWTH))].append(term)
-    return [rounds[number] for number in sorted(rounds)]
-
 
 def _windows(terms: np.ndarray) -> Iterator[slice]:
     """Cut sorted terms into windows of at most ``SCOUTED_WINDOW`` rows, between terms where possible."""

@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 
 from earshot.limits import BLOCK_ROWS
 from earshot.operators.graph.arcs import ARC_SCHEMA, SLACK, arc_columns, top_arcs
+from earshot.operators.graph.postings import HEAVIEST_TERMS
 from earshot.operators.joins import lookup
 from earshot.operators.linalg.blocks import SparseRows, inner_products, square_norms
 from earshot.operators.linalg.vectors import Columns, block_of, columns_of, compare, map_chunks, slices, split_runs
 from earshot.runtime import materialize, release, task_count
 
-# Holders are sorted by this many of their heaviest terms.
-SORTED_TERMS = 3
 PROFILES_PER_TILE = 8
 # So many seekers are weighed against so many profiles at a time.
 WEIGHED_ROWS = 512
@@ -59,8 +58,7 @@ class TileIndex:
                 for rows in _alike(block_of(holders, width), np.arange(len(holders)), size):
                     yield _tile(holders.take(rows), width)
 
-        heaviest = F.expr(f"slice(sort_array(arrays_zip(values, indices), false).indices, 1, {SORTED_TERMS})")
-        keyed = holders.select("term", "band", heaviest.alias("heaviest"), "indices", "values", "id")
+        keyed = holders.select("term", "band", F.expr(HEAVIEST_TERMS).alias("heaviest"), "indices", "values", "id")
         ordered = keyed.orderBy(*keyed.columns).selectExpr("term AS run", "id", "indices", "values")
         tiles = map_chunks(ordered.withColumn("digest", F.xxhash64("indices", "values")), cut, TILE_SCHEMA)
         return cls(materialize(tiles), width, k, threshold)

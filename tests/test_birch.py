@@ -2,10 +2,12 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from earshot.errors import InputError
 from earshot.limits import BLOCK_ROWS, WARD_ROWS
 from earshot.operators.clustering import birch
+from earshot.operators.clustering.partners import COST_SCALE, cheapest_partners
 from earshot.operators.clustering.ward import ward_groups
 from earshot.operators.linalg.vectors import Vectors
 from earshot.plans.clustering import birch_clusters, birch_grid_search, birch_summary_tree, svd_birch_clusters
@@ -113,6 +115,22 @@ def test_ward_is_exact_however_many_passes_it_takes(spark, finishing_rows):
     assert dense.partition(groups.cluster_id) == dense.partition(dense.ward(points, 7))
 
 
+@pytest.mark.parametrize("other_id", [True, False])
+def test_the_index_finds_the_cheapest_of_all_partners(spark, medium_dir, other_id):
+    draw, matrix = np.random.default_rng(0), dense.archive_matrix(medium_dir)[2]
+    means, sizes = matrix * draw.uniform(0.3, 1, (len(matrix), 1)), draw.integers(1, 6, len(matrix))
+    seekers = means if other_id else matrix
+    size = F.lit(sizes.tolist())[F.col("id")]
+    sides = [sparse_vectors(spark, side).table.withColumn("size", size) for side in (seekers, means)]
+    with settings(spark, {BLOCK_ROWS.setting: 40}):
+        found = frame(cheapest_partners(*sides, matrix.shape[1], other_id), "id")
+
+    costs = dense.square_distances(seekers, means) / (1 / sizes[:, None] + 1 / sizes)
+    costs[np.eye(len(sizes), dtype=bool) & other_id] = np.inf
+    assert found.partner.tolist() == costs.argmin(axis=1).tolist()
+    assert np.allclose(found.cost / COST_SCALE, costs.min(axis=1))
+
+
 def test_grid_has_every_cell_and_one_best(spark, awkward_dir, tmp_path):
     grid = frame(birch_grid_search(spark, awkward_dir, tmp_path, k=6), "threshold", "branching_factor")
 

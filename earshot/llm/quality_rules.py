@@ -19,7 +19,9 @@ from earshot.runtime import materialize, release
 FAILS_BASE_RULES = "n_words < 50 OR 2 * n_repeat_words > n_words"
 
 PEERS = ("lang", "source")
-MIN_PEERS = 30
+# A group of so many texts counts as much as the wider group around it, and its weight grows with this power.
+EVEN_PEERS = 15
+PEER_POWER = 4
 FALSE_ALARMS = 1e-4
 
 # The coordinates of a document, each with the spread that counts as ordinary however alike its peers are.
@@ -35,7 +37,7 @@ COORDINATES = {
 
 
 def judge_documents(
-    docs: DataFrame, peers: Sequence[str] = PEERS, min_peers: int = MIN_PEERS, false_alarms: float = FALSE_ALARMS
+    docs: DataFrame, peers: Sequence[str] = PEERS, even_peers: int = EVEN_PEERS, false_alarms: float = FALSE_ALARMS
 ) -> DataFrame:
     """``doc_id``, the ``text_statistics``, ``base_failed``, ``distance``, ``kept`` and a ``key`` for every row.
 
@@ -43,8 +45,9 @@ def judge_documents(
     distance and no say in what is usual. Any other is kept unless it lies further out than all but the share
     ``false_alarms`` of normally distributed points. Length alone never makes an outlier.
 
-    A document's peers agree with it in the columns ``peers``, where null is a value like any other. If they are
-    fewer than ``min_peers``, the last of these columns is left out, and so on up to the whole corpus.
+    A document's peers agree with it in the columns ``peers``, where null is a value like any other. Their
+    estimate is blended with that of the group without the last of these columns, and so on up to the whole corpus:
+    ``even_peers`` texts weigh half, twice as many 94%, and half as many 6%.
     Copies of a text count once among their peers, so being copied cannot make junk usual, and all get the same
     verdict. Other columns are ignored.
     """
@@ -55,7 +58,7 @@ def judge_documents(
         .withColumn("base_failed", F.expr(FAILS_BASE_RULES))
         .withColumn("point", F.expr(f"IF(base_failed, NULL, array({', '.join(COORDINATES)}))"))
     )
-    usual = _usual(measured.where("NOT base_failed"), min_peers)
+    usual = _usual(measured.where("NOT base_failed"), even_peers)
     farthest = chi_square_quantile(1 - false_alarms, len(COORDINATES)) ** 0.5
     return (
         lookup(measured, usual, ["peers"], "left")
@@ -66,25 +69,31 @@ def judge_documents(
 
 
 def drop_outliers(
-    docs: DataFrame, peers: Sequence[str] = PEERS, min_peers: int = MIN_PEERS, false_alarms: float = FALSE_ALARMS
+    docs: DataFrame, peers: Sequence[str] = PEERS, even_peers: int = EVEN_PEERS, false_alarms: float = FALSE_ALARMS
 ) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all their columns."""
-    verdicts = judge_documents(docs, peers, min_peers, false_alarms)
+    verdicts = judge_documents(docs, peers, even_peers, false_alarms)
     rejected = materialize(verdicts.where("NOT kept").select("key").distinct())
     keyed = wrapped(docs, key=row_key("text", *peers))
     return unwrapped(salted_join(keyed, rejected, ["key"], "left_anti", key_source=verdicts))
 
 
-def _usual(passed: DataFrame, min_peers: int) -> DataFrame:
-    """``peers, center, precision``: for each group of peers, the estimate of its narrowest scope with enough texts."""
+def _usual(passed: DataFrame, even_peers: int) -> DataFrame:
+    """``peers, center, precision``: for each group of peers, the blend of the estimates of its scopes."""
     texts = materialize(passed.select("key.content", "peers", "scopes", "point").distinct())
     estimates = robust_estimates(texts.selectExpr("explode(scopes) AS scope", "point"), list(COORDINATES.values()))
     offered = texts.select("peers", "scopes").distinct().selectExpr("peers", "posexplode(scopes) AS (depth, scope)")
+    trust = F.expr(f"1 / (1 + pow({even_peers} / size, {PEER_POWER})) AS trust")
+    blends = (
+        f"""aggregate(nested, nested[0].{name},
+            (wider, own) -> zip_with(wider, own.{name}, (a, b) -> a + own.trust * (b - a))) AS {name}"""
+        for name in ("center", "precision")
+    )
     usual = materialize(
         lookup(offered, estimates, ["scope"])
-        .where((F.col("size") >= min_peers) | (F.col("depth") == 0))
         .groupBy("peers")
-        .agg(F.max_by("center", "depth").alias("center"), F.max_by("precision", "depth").alias("precision"))
+        .agg(F.sort_array(F.collect_list(F.struct("depth", trust, "center", "precision"))).alias("nested"))
+        .selectExpr("peers", *blends)
     )
     release(texts, estimates)
     return usual

@@ -43,7 +43,7 @@ def pack_by_patterns(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, max_pad
         raise InputError(f"The share of padding must be from 0 to 1, not {max_padding}.")
     # The serial numbers tell repeated rows apart. They are stored at once, so a retry cannot change them.
     working = {"length": F.col("length").cast("bigint"), "serial": F.monotonically_increasing_id()}
-    stored = materialize(wrapped(pieces.where(F.col("length") != 0), **working))
+    stored = materialize(wrapped(pieces.where(F.col("length") != 0), **working), compression="zstd")
     layout = Layout(choose_patterns(_histogram(stored, capacity), capacity), capacity, max_padding)
     shared = pieces.sparkSession.sparkContext.broadcast(layout)
 

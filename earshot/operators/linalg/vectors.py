@@ -26,6 +26,8 @@ SQUARE_LENGTH = "aggregate(values, 0D, (total, value) -> total + value * value)"
 # A task works on about this many bytes or rows of its partition at a time.
 CHUNK_BYTES = 64 << 20
 CHUNK_ROWS = 60_000
+# Points meet a block of centres in bands of this many, whose arrays are small enough for the allocator to reuse.
+BAND_ROWS = 512
 # Arrays are summed in pieces of this many cells, each by its own task.
 PIECE_CELLS = 1 << 20
 # One task adds up at most about this many contributions to a piece.
@@ -271,10 +273,11 @@ def compare(
     where they are; otherwise both are shuffled into tiles.
     """
     size = block_rows or BLOCK_ROWS.of(points)
+    height = block_rows or min(size, BAND_ROWS)
     by_run = ["run"] if "run" in points.columns and "run" in centres.columns else []
 
     def meet(some_points: pa.Table, some_centres: pa.Table) -> Iterator[Columns]:
-        return (summarise(left, right) for right in slices(some_centres, size) for left in slices(some_points, size))
+        return (summarise(left, right) for right in slices(some_centres, size) for left in slices(some_points, height))
 
     if fits_broadcast(centres):
         shared = points.sparkSession.sparkContext.broadcast(split_runs(centres.toArrow(), bool(by_run)))

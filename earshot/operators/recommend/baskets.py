@@ -128,18 +128,16 @@ class Baskets:
         return Baskets.of_split(self.rows.selectExpr("0L AS cluster_id", "cluster_id AS origin", *kept))
 
     def with_guests(self, labelled: DataFrame) -> "Baskets":
-        """These baskets and a guest for each user of new labelled entries, in the clusters that have both.
+        """These baskets and a guest for each user of other labelled entries, in the clusters that have both.
 
-        A guest holds its new tracks, however few, and whatever its user already has in the cluster.
+        A guest may hold any number of tracks.
         """
-        stored = self.rows.select(*OWNER, "trackname")
-        new = materialize(holdings(labelled))
-        shared = materialize(new.select("cluster_id").distinct().intersect(stored.select("cluster_id").distinct()))
-        guests = new.union(lookup(stored, new.select(*OWNER).distinct(), OWNER, "left_semi")).distinct()
+        stored, guests = self.rows.select(*OWNER, "trackname"), materialize(holdings(labelled))
+        shared = materialize(guests.select("cluster_id").distinct().intersect(stored.select("cluster_id").distinct()))
         both = stack([stored.withColumn("is_guest", F.lit(False)), guests.withColumn("is_guest", F.lit(True))])
         both = lookup(both, shared, ["cluster_id"], "left_semi", key_source=stored)
         baskets = Baskets.of_split(both.selectExpr("*", "is_guest AS origin", "true AS is_train"))
-        release(new, shared)
+        release(guests, shared)
         return baskets
 
     @property

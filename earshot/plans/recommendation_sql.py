@@ -65,7 +65,7 @@ WITH filed AS MATERIALIZED (
 kept AS (SELECT *, count(*) OVER (PARTITION BY cluster_id, user_id) AS size FROM whole),
 seeds AS (
     SELECT *, count(*) OVER (PARTITION BY cluster_id, user_id) AS size
-    FROM (FROM filed UNION SELECT cluster_id, user_id, trackname FROM kept SEMI JOIN filed USING (cluster_id, user_id))
+    FROM (FROM filed UNION FROM held SEMI JOIN filed USING (cluster_id, user_id))
 ),
 neighbors AS (
     SELECT cluster_id, a.user_id, b.user_id AS neighbor_id, count(*) / (a.size + b.size - count(*)) AS jaccard

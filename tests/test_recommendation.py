@@ -165,3 +165,15 @@ def test_rule_orders_are_stored_by_name_and_unknown_ones_refused(spark, awkward_
     expected = run_sql(evaluation_sql.REFINED_SCORES_SQL, awkward_dir)
     assert_same_table(scores.select(*expected.column_names).toArrow(), expected)
     assert Store(spark, tmp_path).children("evaluation_cluster_id") == ["hybrid_by_length", "refined_by_length"]
+
+
+def test_a_new_export_is_read_together_with_even_one_stored_track(spark, tables, monkeypatch):
+    regulars = [(f"u{user}", None, track, "gym") for user in range(50) for track in "abc"]
+    data_dir = tables(playlist_entries=[*regulars, ("back", None, "a", "gym")], name_labels=[("gym", 7)])
+    filed = [(7, "back", "z"), (7, "new", "b"), (7, "new", "z"), (7, None, "a"), (8, "new", "a")]
+    labelled = local_table(spark, filed, "cluster_id long, user_id string, trackname string")
+    monkeypatch.setattr(recommendation, "label_new_export", lambda *_: labelled)
+
+    lists = frame(recommendation.recommend_for_new_export(spark, data_dir), "user_id", "rank")
+    assert (list(lists.user_id), list(lists.trackname)) == (["back", "back", "new", "new"], list("bcac"))
+    assert list(lists.score) == [50 / 4] * 4

@@ -14,7 +14,7 @@ from earshot.functions.draws import seed_bytes
 from earshot.operators import windows
 from earshot.operators.joins import lookup
 from earshot.operators.linalg import blocks, vectors
-from earshot.runtime import materialize, shared_folder
+from earshot.runtime import bucketed, materialize, scratch_scope, shared_folder, together
 from earshot.sources.store import Store
 from tests.support.tables import interrupt, settings
 
@@ -117,3 +117,15 @@ def test_sparse_blocks_compute_what_dense_ones_do(height, width, density, seed):
         sums = (groups == np.arange(height)[:, None]) @ matrix
         assert np.allclose(blocks.group_sums(block, groups, height), sums)
         assert np.allclose(blocks.to_dense(blocks.sums_like(block, groups, height)), sums)
+
+
+def test_a_scope_frees_all_scratch_but_what_is_kept(spark):
+    scratch = Store(spark, shared_folder(spark))
+    before = set(scratch.children())
+    with scratch_scope():
+        with scratch_scope() as keep:
+            together(spark, lambda: materialize(spark.range(3)))
+            kept = keep(bucketed(spark.range(5), "id", 2))
+        assert kept.count() == 5 and len(set(scratch.children()) - before) == 1
+    assert set(scratch.children()) <= before
+    assert not spark.catalog.listTables(pattern="earshot_*")

@@ -6,7 +6,7 @@ import math
 import pytest
 
 from earshot.operators.graph import edges
-from earshot.operators.recommend import metrics, rules
+from earshot.operators.recommend import itemsets, metrics, rules
 from earshot.operators.recommend.baskets import Baskets
 from earshot.operators.recommend.experiment import Experiment
 from earshot.plans import evaluation, features, ingest, profiling, recommendation
@@ -37,7 +37,8 @@ def test_the_split_trains_on_the_first_two_thirds_of_each_basket(spark, tables):
 def test_the_first_rule_wins_even_if_a_later_one_is_stronger(spark):
     rows = [(0, f"u{user}", track) for user, tracks in enumerate(["abx", "abz", "aby", "acd"]) for track in tracks]
     baskets = Baskets.of(local_table(spark, rows, ENTRIES), hold_out=False, min_users=1)
-    lists = baskets.named(rules.recommend(baskets.train, rules.mine_rule_book(baskets.train, 0.25, 0.25)))
+    book = rules.rule_book(itemsets.offering_rules(baskets.train, 0.25, 0.25))
+    lists = baskets.named(rules.recommend(baskets.train, book))
     # For the first user, a -> z has confidence 1/4 and comes before b -> z, which has 1/3.
     first = lists.where("user_id = 'u0'").sort("rank").select("trackname", "confidence", "lift").collect()
     assert first == [(track, 0.25, 1.0) for track in "cdyz"]

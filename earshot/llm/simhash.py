@@ -43,7 +43,7 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """A 64-bit number in which a bit is set if it is set in more than half of the hashes of the text's shingles.
 
     A to Z are lower-cased and repeated shingles all vote. A text with too few words is one shingle, and one
-    with none, such as a null, gets 0.
+    with none, such as a null, gets 0. A very long text is read whole, so a task needs memory for all its shingles.
     """
 
     @F.arrow_udf("bigint")

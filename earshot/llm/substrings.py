@@ -74,7 +74,7 @@ def remove_repeated_passages(
     input. A removed word takes the white space after it along, and the rest of the layout stays.
     A text that is null (it becomes '') or shorter than the window loses nothing. Rows with the same id and
     text are one document and each get its result; different texts under one id are ordered by their hashes.
-    Other columns are ignored.
+    Other columns are ignored. A very long text is read whole, so a task needs memory for all its words at once.
     """
     anchor = window - cover.period + 1
     if anchor < 1:

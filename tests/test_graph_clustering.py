@@ -75,7 +75,8 @@ def test_a_late_sweep_weighs_only_the_frontier_and_still_knows_the_modularity(sp
 def test_a_sweep_weighs_the_arcs_in_their_buckets(spark, sample_dir, capsys):
     with settings(spark, {TASK_ARCS.setting: 100}):
         level = level_of(spark, dense.saved_edges(sample_dir))
-    level.moves(level.arcs, level.sweep(level.alone(), 0.8, 0).state, 0.8, 1).explain()
+    state = level.sweep(level.alone(), 0.8, 0).state
+    level.choices(level.arcs, state.where("awake"), state, 0.8, 1).explain()
     plan = capsys.readouterr().out
     assert "Bucketed: true" in plan and "Exchange hashpartitioning" not in plan
 

@@ -2,7 +2,8 @@
 
 Each text becomes a point of six transformed statistics. A minimum-covariance-determinant estimate says what is
 usual for its language and source, and a document is rejected if its Mahalanobis distance from that is too
-great. No threshold has to be set per language, and no Python runs on the executors.
+great. Covariances are regularised by the counting noise that the lengths of the corpus's texts imply. No threshold
+or spread has to be set by hand, and no Python runs on the executors.
 """
 
 from collections.abc import Sequence
@@ -24,15 +25,16 @@ EVEN_PEERS = 15
 PEER_POWER = 4
 FALSE_ALARMS = 1e-4
 
-# The coordinates of a document, each with the spread that counts as ordinary however alike its peers are.
-# Square roots even out the variance of shares. Repeats vary most, since they grow with the length of a text.
+# The coordinates of a document, each with the variance that chance alone gives it in a text of that length. The root
+# of a share among n units varies by 1 / 4n, whatever the share. Characters come word by word, and a repeat marks two
+# windows of three words at once. Word lengths are taken to vary by as much as their mean.
 COORDINATES = {
-    "ln(word_chars / n_words)": 0.08,
-    "sqrt(n_symbols / word_chars)": 0.04,
-    "sqrt(n_capitals / word_chars)": 0.06,
-    "sqrt(n_non_letters / word_chars)": 0.08,
-    "sqrt(n_dup_lines / n_lines)": 0.15,
-    "sqrt(n_repeat_words / n_words)": 0.15,
+    "ln(word_chars / n_words)": "1 / n_words",
+    "sqrt(n_symbols / word_chars)": "1 / (4 * n_words)",
+    "sqrt(n_capitals / word_chars)": "1 / (4 * n_words)",
+    "sqrt(n_non_letters / word_chars)": "1 / (4 * n_words)",
+    "sqrt(n_dup_lines / n_lines)": "1 / (4 * n_lines)",
+    "sqrt(n_repeat_words / n_words)": "6 / (4 * n_words)",
 }
 
 
@@ -78,10 +80,20 @@ def drop_outliers(
     return unwrapped(salted_join(keyed, rejected, ["key"], "left_anti", key_source=verdicts))
 
 
+def _chance_spreads(texts: DataFrame) -> list[float]:
+    """The spread that counts as ordinary in each coordinate, however alike the half of a group behind an estimate is.
+
+    That half often has no symbol or repeat at all. Chance must not condemn a short text, so this is the chance
+    variance of the corpus's shorter ones: one standard deviation above the mean over all distinct texts.
+    """
+    spreads = (f"round(sqrt(avg({chance}) + stddev_pop({chance})), 6)" for chance in COORDINATES.values())
+    return [spread or 1.0 for spread in texts.selectExpr(*spreads).first()]
+
+
 def _usual(passed: DataFrame, even_peers: int) -> DataFrame:
     """``peers, center, precision``: for each group of peers, the blend of the estimates of its scopes."""
-    texts = materialize(passed.select("key.content", "peers", "scopes", "point").distinct())
-    estimates = robust_estimates(texts.selectExpr("explode(scopes) AS scope", "point"), list(COORDINATES.values()))
+    texts = materialize(passed.select("key.content", "peers", "scopes", "point", "n_words", "n_lines").distinct())
+    estimates = robust_estimates(texts.selectExpr("explode(scopes) AS scope", "point"), _chance_spreads(texts))
     offered = texts.select("peers", "scopes").distinct().selectExpr("peers", "posexplode(scopes) AS (depth, scope)")
     trust = F.expr(f"1 / (1 + pow({even_peers} / size, {PEER_POWER})) AS trust")
     blends = (

@@ -52,6 +52,48 @@ def test_estimates_ignore_a_third_of_outliers(spark, tight_limits):
     assert estimates[3].center == [1, 2] and estimates[3].precision == pytest.approx([1e4, 0, 0, 1e4], abs=1e-3)
 
 
+def plain_mcd_distances(points: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+    """Reweighted MCD in six dimensions, by sorting, from many random starts."""
+
+    def fit(members: np.ndarray, widening: float) -> tuple[float, np.ndarray]:
+        covariance = widening * np.cov(points[members].T, bias=True) + np.diag(ridge)
+        offsets = points - points[members].mean(axis=0)
+        return np.linalg.det(covariance), np.einsum("ij,ji->i", offsets, np.linalg.solve(covariance, offsets.T))
+
+    # The consistency factors for the inner 50% and 97.5% of a normal distribution, and the border of the latter.
+    of_half, of_typical, border = 1.7845, 1.0493, 14.449
+    draw, fits = np.random.default_rng(0), []
+    for _ in range(50):
+        found = fit(draw.choice(len(points), 7, replace=False), 1)
+        for _ in range(20):
+            found = fit(found[1].argsort()[: (len(points) + 7) // 2], of_half)
+        fits.append(found)
+    return fit(min(fits, key=lambda found: found[0])[1] <= border, of_typical)[1] ** 0.5
+
+
+def test_distances_match_a_plain_estimate_and_expose_a_broken_correlation(spark):
+    def styled(seed: int, capitals: float, numbers: float) -> str:
+        draw = random.Random(seed)
+        styles, shares = [str.upper, lambda word: str(draw.randrange(10 ** len(word))), str], [capitals**2, numbers**2]
+        words = prose(seed, 1500).split(" ")
+        return " ".join(draw.choices(styles, [*shares, 1 - sum(shares)])[0](word) for word in words)
+
+    # Capitals and numbers rise together, except in the last text, whose share of each is ordinary by itself.
+    levels = np.random.default_rng(1).normal(0.38, 0.1, 200).clip(0.05, 0.7)
+    texts = [*(styled(seed, level, level) for seed, level in enumerate(levels)), styled(200, 0.53, 0.2)]
+    docs = frame(spark, [document(number, text) for number, text in enumerate(texts)])
+    n = judge_documents(docs).drop("key").toPandas().sort_values("doc_id")
+    shares = [n[name] / n.word_chars for name in ("n_symbols", "n_capitals", "n_non_letters")]
+    shares += [n.n_dup_lines / n.n_lines, n.n_repeat_words / n.n_words]
+    points = np.column_stack([np.log(n.word_chars / n.n_words), *np.sqrt(shares)])
+    chance = np.column_stack([1 / n.n_words, *[0.25 / n.n_words] * 3, 0.25 / n.n_lines, 1.5 / n.n_words])
+
+    expected = plain_mcd_distances(points, chance.mean(axis=0) + chance.std(axis=0))
+    assert n.distance.to_numpy() == pytest.approx(expected, rel=0.05, abs=0.05)
+    assert (points[:-1].min(axis=0) <= points[-1]).all() and (points[-1] <= points[:-1].max(axis=0)).all()
+    assert list(n.doc_id[~n.kept]) == [200]
+
+
 def test_what_is_usual_depends_on_language_and_source(spark):
     def table_row(seed: int) -> str:
         return " | ".join(prose(seed, 80).split())

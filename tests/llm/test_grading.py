@@ -9,7 +9,9 @@ from earshot.llm import grading, jobs
 from earshot.llm.batches import list_array
 from earshot.llm.corpus import read_corpus
 from earshot.runtime import local_table
-from tests.llm.samples import by_id, document, frame, odd_documents, prose, unruly_documents, with_clashes
+from tests.conftest import data_dir
+from tests.llm.samples import by_id, document, frame, odd_documents, prose, unruly_documents, with_clashes, write_corpus
+from tests.support.tables import read_rows
 
 TELLING_WORDS = {1: ["dreadful", "awful"], 2: ["dull"], 4: [], 7: ["superb", "lucid"]}
 
@@ -40,6 +42,32 @@ def test_the_likelihood_and_its_gradient():
     assert rise / 2e-5 == pytest.approx(likelihood(point)[1] @ direction, rel=1e-5)
 
 
+def test_the_fit_matches_a_dense_solver():
+    ranks, penalty = np.arange(60) % 4, 0.1
+    texts = [rated_text(seed, list(TELLING_WORDS)[rank]) for seed, rank in enumerate(ranks)]
+    indices, values = zip(*(grading.text_features(text.encode()) for text in texts))
+    columns = {"indices": list_array(indices, np.int32), "values": list_array(values, np.float64)}
+    likelihood = grading.Likelihood(pa.table({"cells": list(map(len, indices))} | columns), ranks, penalty)
+    fitted = grading.minimize(likelihood, np.zeros(grading.FEATURES + 3))
+    weights, thresholds = likelihood.model(fitted)
+
+    used = np.unique(np.concatenate(indices))
+    features = np.array([np.bincount(used.searchsorted(at), row, len(used)) for at, row in zip(indices, values)])
+    axes, lengths, _ = np.linalg.svd((features - features.mean(axis=0)) * likelihood.relevance[used], False)
+    design, slopes, cuts = axes * lengths, np.zeros(60), np.array([-1.0, 0.0, 1.0])
+    for _ in range(20_000):
+        at_most = np.c_[np.zeros(60), 1 / (1 + np.exp((design @ slopes)[:, None] - cuts)), np.ones(60)]
+        lower, upper = at_most[np.arange(60), ranks], at_most[np.arange(60), ranks + 1]
+        by_lower, by_upper = lower * (1 - lower) / (upper - lower), upper * (1 - upper) / (upper - lower)
+        slopes -= 0.02 * (design.T @ (by_upper - by_lower) + penalty * slopes)
+        cuts -= 0.02 * (np.bincount(ranks, by_lower)[1:] - np.bincount(ranks, by_upper)[:-1])
+
+    least = penalty / 2 * slopes @ slopes - np.log(upper - lower).sum()
+    assert likelihood(fitted)[0] == pytest.approx(least, rel=0.002)
+    found = 1 / (1 + np.exp((features @ weights[used])[:, None] - thresholds))
+    assert found == pytest.approx(at_most[:, 1:-1], abs=0.02)
+
+
 def test_held_out_texts_get_their_grades(spark):
     grades = {number: list(TELLING_WORDS)[number % 4] for number in range(600)}
     docs = frame(spark, [document(number, rated_text(number, grade)) for number, grade in grades.items()])
@@ -70,6 +98,17 @@ def test_held_out_sample_documents(spark, medium_dir):
     assert kept[jobs.JUNK] <= 0.1 and kept[jobs.TOXIC] < kept[jobs.CLEAN] and kept[jobs.CLEAN] >= 0.95
 
 
+def test_the_job_grades_every_document_and_drops_held_out_junk_and_toxic_ones(spark, tmp_path):
+    documents, labels = (read_rows(data_dir("sf0.1"), name) for name in ("documents", "labels"))
+    folder = write_corpus(tmp_path, documents=documents, labels=[label for label in labels if label[0] % 4])
+    graded = by_id(jobs.quality_grades(spark, folder))
+    assert graded.keys() == {row[0] for row in documents}
+    held_out = [(graded[doc_id].kept, good, toxic) for doc_id, good, toxic in labels if doc_id % 4 == 0]
+    assert np.mean([kept for kept, good, toxic in held_out if good and not toxic]) >= 0.98
+    assert np.mean([kept for kept, good, toxic in held_out if good and toxic]) <= 0.15
+    assert np.mean([kept for kept, good, _ in held_out if not good]) <= 0.05
+
+
 def test_nulls_repeats_and_clashing_columns(spark):
     rows = odd_documents() + unruly_documents()
     docs = with_clashes(frame(spark, rows))

@@ -31,7 +31,7 @@ from earshot.operators.linalg.vectors import (
     map_chunks,
     slices,
 )
-from earshot.runtime import checkpoint
+from earshot.runtime import checkpoint, materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -160,31 +160,39 @@ def _weighted_sample(vectors: Vectors, k: int, seed: int) -> DataFrame:
     if vectors.count <= size:
         return vectors.table.withColumn("weight", F.lit(1.0))
     keys = vectors.table.drop(*VECTOR_COLUMNS).columns
-    measured, candidates = vectors.table.withColumn("gap", F.lit(1.0)), []
+    measured, n_candidates = vectors.table.withColumns({"cell": F.lit(-1), "gap": F.lit(1.0)}), 0
     for turn in range(SEEDING_PASSES):
         race = [exponential(*keys, seed=seed + 1 + turn) / F.greatest("gap", F.lit(1e-100)), *keys]
-        candidates.append(measured.orderBy(*race).limit(2 * k).select(*vectors.table.columns).toArrow())
-        measured = _near_candidates(vectors, candidates)
+        candidates = measured.orderBy(*race).limit(2 * k).select(*vectors.table.columns).toArrow()
+        previous, measured = measured, materialize(_nearer(measured, candidates, n_candidates, vectors.width))
+        release(previous)
+        n_candidates += len(candidates)
     cells = measured.groupBy("cell").agg(F.count("*").alias("rows"), F.sum("gap").alias("cost")).toArrow()
     shares = np.bincount(cells["cell"], 1 / (len(cells) * cells["rows"].to_numpy()))
     by_cost = F.col("gap") / (cells["cost"].to_numpy().sum() or 1.0)
     chance = F.least(F.lit(1.0), size * F.greatest(F.lit(1 / vectors.count), by_cost, F.get(F.lit(shares), "cell")))
     drawn = measured.withColumn("weight", 1 / chance).where(uniform(*keys, seed=seed) * F.col("weight") <= 1)
-    return checkpoint(drawn.drop("cell", "gap"))
+    sample = checkpoint(drawn.drop("cell", "gap"))
+    release(measured)
+    return sample
 
 
-def _near_candidates(vectors: Vectors, candidates: list[pa.Table]) -> DataFrame:
-    """Add the number of the nearest candidate, as ``cell``, and the squared distance to it, as ``gap``."""
-    width, size = vectors.width, BLOCK_ROWS.of(vectors.table)
-    centres = block_of(pa.concat_tables(candidates, promote_options="permissive"), width)
+def _nearer(measured: DataFrame, candidates: pa.Table, first: int, width: int) -> DataFrame:
+    """Renew each row's nearest candidate, ``cell``, and the squared distance to it, ``gap``.
+
+    Only the new ``candidates``, which are numbered from ``first``, are measured. Ties go to the earliest.
+    """
+    centres, size = block_of(candidates, width), BLOCK_ROWS.of(measured)
 
     def work(chunk: pa.Table):
         for rows in slices(chunk, size):
             distances = square_distances(block_of(rows, width), centres).round(12)
-            cells = distances.argmin(axis=1).astype(np.int32)
-            yield columns_except(rows) | {"cell": cells, "gap": distances.min(axis=1)}
+            cells, gaps, offered = rows["cell"].to_numpy(), rows["gap"].to_numpy(), distances.min(axis=1)
+            moves = (cells < 0) | (offered < gaps)
+            cells = np.where(moves, first + distances.argmin(axis=1), cells).astype(np.int32)
+            yield columns_except(rows) | {"cell": cells, "gap": np.where(moves, offered, gaps)}
 
-    return map_chunks(vectors.table, work, f"{ddl(vectors.table)}, cell int, gap double")
+    return map_chunks(measured, work, ddl(measured))
 
 
 def _fit_on_sample(

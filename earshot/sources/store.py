@@ -45,6 +45,11 @@ class Store:
             return path
         raise InputError(f"There is no finished table '{name}' in {self.root}.")
 
+    def size(self, name: str) -> int:
+        """The bytes in the newest finished version."""
+        files, path = hadoop_path(self.spark, self.path(name))
+        return files.getContentSummary(path).getLength()
+
     def read(self, name: str, schema: StructType | str | None = None, format: str = "parquet", **options) -> DataFrame:
         """The newest finished version, with whatever was appended to it."""
         paths = [self.path(name), *self._finished(self._additions(name))]

@@ -7,7 +7,7 @@ from earshot.operators.clustering import birch
 from earshot.operators.clustering.kmeans import N_CLUSTERS
 from earshot.operators.tfidf import choose_terms, term_counts
 from earshot.plans.inputs import term_matrix
-from earshot.runtime import checkpoint, materialize, release
+from earshot.runtime import checkpoint, materialize, scratch_scope
 from earshot.sources.store import Store
 from earshot.streaming.feeds import FILES_PER_BATCH, arrivals, catch_up, replay
 from earshot.streaming.upserts import UpsertTable
@@ -37,11 +37,11 @@ def stream_vocabulary(
         with_stored = counts.unionByName(table.read(batch_id, counts.select("term")))
         return with_stored.groupBy("term").agg(F.sum("df").alias("df"), F.sum("n_occurrences").alias("n_occurrences"))
 
+    @scratch_scope()
     def update(new_texts: DataFrame, batch_id: int) -> None:
         # Spark saves the digests as the batch is read, so even a repeated batch must be read.
         texts = materialize(new_texts.select("expanded_features"))
         table.upsert(batch_id, lambda: added_counts(texts, batch_id))
-        release(texts)
 
     unseen = (
         arrivals(store, data_dir, "context_texts", inbox, files_per_batch)
@@ -82,6 +82,7 @@ def stream_birch_clusters(
         touched = model.read(batch_id, arriving.select("shard").distinct())
         return birch.absorb(arriving, vectors.count, vectors.width, threshold, branching, touched)
 
+    @scratch_scope()
     def update(arriving: DataFrame, batch_id: int) -> None:
         model.upsert(batch_id, lambda: absorbed(arriving, batch_id))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from earshot.operators import names
 from earshot.operators.labels import labelled_entries
 from earshot.operators.recommend.baskets import OWNER, holdings
-from earshot.runtime import materialize
+from earshot.runtime import materialize, scratch_scope
 from earshot.sources.lexicon import Lexicon
 from earshot.sources.store import Store
 from earshot.sources.tables import read_table
@@ -44,6 +44,7 @@ def stream_name_flags(
         flagged = names.flag_contextual(homogenized, known.read(batch_id + 1), lexicon.entities, lexicon.word_pos)
         return flagged.drop("normalized", "reason")
 
+    @scratch_scope()
     def update(entries: DataFrame, batch_id: int) -> None:
         mentioned = names.known_names(entries).select("name")
         newly_known = materialize(mentioned.join(known.read(batch_id, mentioned), "name", "left_anti"))
@@ -77,6 +78,7 @@ def stream_baskets(
             .selectExpr(*OWNER, "merged AS tracks")
         )
 
+    @scratch_scope()
     def update(entries: DataFrame, batch_id: int) -> None:
         baskets.upsert(batch_id, lambda: grown_baskets(entries, batch_id))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.ingest import heal_lines, kept_entries
-from earshot.runtime import materialize
+from earshot.runtime import materialize, scratch_scope
 from earshot.sources.store import Store
 from earshot.streaming.feeds import FILES_PER_BATCH, arrivals, catch_up
 from earshot.streaming.upserts import UpsertTable
@@ -48,6 +48,7 @@ def stream_ingest_daily_outcomes(
         .agg(F.count("*").alias("n_lines"))
     )
 
+    @scratch_scope()
     def store_changes(changed: DataFrame, batch_id: int) -> None:
         # Spark saves the aggregation's state as the batch is read, so even a repeated batch must be read.
         changed = materialize(changed)

@@ -1,7 +1,10 @@
-"""Upserts on plain Parquet."""
+"""Upserts on plain Parquet, at a cost that follows the batch rather than the table."""
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,63 +12,106 @@ from earshot.operators.joins import stack
 from earshot.runtime import local_table
 from earshot.sources.store import Store
 
-SNAPSHOT_EVERY = 20
-BUCKETS = 16
+SLOTS = 1 << 16
+# Parquet records the least and greatest slot of every page, so small pages let a reader skip more.
+PAGE_ROWS = 512
+# A scan is given at most this many ranges of slots, and none if reading the whole table is as quick as finding them.
+MAX_RANGES = 256
+SMALL_TABLE_BYTES = 1 << 20
+LEAST_MERGED = 4
+
+
+class Part(NamedTuple):
+    """A stored table of ``size`` bytes with the changes of the batches from ``first`` to ``last``."""
+
+    name: str
+    first: int
+    last: int
+    size: int
 
 
 class UpsertTable:
     """A table with a key, to which each batch of a stream adds only the rows that it changed.
 
     The newest row of a key wins. A batch has its own folder and is written at most once, and it works
-    from the table as it was before that batch, so repeating a batch after a stop changes nothing. Every
-    ``SNAPSHOT_EVERY`` batches the whole table is written, and readers skip all that came earlier.
+    from the table as it was before that batch, so repeating a batch after a stop changes nothing. When the latest
+    parts are of like size, a batch takes their rows into its own, and readers skip them from then on. A large part
+    is thus rewritten only after as much again has arrived, and the number of parts grows as a logarithm.
 
-    Rows are filed in buckets by a hash of the columns ``filed_by``, by default the key, and sorted by them.
-    A reader who asks for values of these columns opens only their buckets.
+    Rows are sorted by their *slot*, a hash of the columns ``filed_by``, by default the key. A reader who asks for
+    values of these columns opens every file's index, but reads only the pages that can hold their slots.
     """
 
     def __init__(self, store: Store, name: str, keys: Sequence[str], schema: str, filed_by: Sequence[str] = ()):
         self.batches = store.folder(name)
         self.keys = list(keys)
         self.filed_by = list(filed_by or keys)
-        self.schema = f"{schema}, _batch bigint, _bucket int"
+        self.empty = local_table(store.spark, [], f"{schema}, _batch bigint, _slot int")
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those from ``before`` a batch.
 
         ``matching`` keeps the rows that agree with one of its rows, on columns that never change for a key.
         """
-        history = self._history(before)
+        parts = self.parts(before)
+        history = self._rows(parts)
         if matching is not None:
-            if set(self.filed_by) <= set(matching.columns) and history.inputFiles():
-                touched = matching.agg(F.collect_set(self._bucket())).first()[0]
-                history = history.where(F.col("_bucket").isin(touched))
-            history = history.join(matching, matching.columns, "left_semi").select(*history.columns)
-        columns = history.drop("_batch", "_bucket").columns
-        newest = F.max_by(F.struct(*columns), "_batch").alias("newest")
-        return history.groupBy(*self.keys).agg(newest).select("newest.*")
+            if set(self.filed_by) <= set(matching.columns) and sum(part.size for part in parts) > SMALL_TABLE_BYTES:
+                history = history.where(self._in_slots_of(matching))
+            history = history.join(matching, matching.columns, "left_semi")
+        return self._newest(history).drop("_batch", "_slot")
 
     def upsert(self, batch_id: int, changes: Callable[[], DataFrame]) -> None:
         """Store the rows that a batch adds or replaces, unless it has already done so."""
-        name = f"batch-{batch_id:010d}"
-        if self.batches.has(name):
+        parts = self.parts()
+        if parts and parts[0].last >= batch_id:
             return
-        rows = changes()
-        if batch_id and batch_id % SNAPSHOT_EVERY == 0:
-            rows = rows.unionByName(self.read(before=batch_id).join(rows, self.keys, "left_anti"))
-        filed = rows.withColumns({"_batch": F.lit(batch_id).cast("bigint"), "_bucket": self._bucket()})
-        ordered = filed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *self.filed_by)
-        self.batches.write(name, ordered, partition_by=["_bucket"])
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.filed_by), F.lit(BUCKETS)).cast("int")
-
-    def _history(self, before: int | None) -> DataFrame:
-        tables = []
+        name = f"batch-{batch_id:010d}"
+        rows = changes().withColumns({"_batch": F.lit(batch_id).cast("bigint"), "_slot": self._slot()})
+        if merged := parts[: worth_merging([part.size for part in parts])]:
+            name, rows = f"{name}-from-{merged[-1].first}", self._newest(rows.unionByName(self._rows(merged)))
+        self.batches.write(name, rows.orderBy("_slot"), **{"parquet.page.row.count.limit": PAGE_ROWS})
+
+    def parts(self, before: int | None = None) -> list[Part]:
+        """The finished parts that no later one has taken in, newest first."""
+        parts = []
         for name in reversed(self.batches.children()):
-            batch_id = int(name.removeprefix("batch-"))
-            if (before is None or batch_id < before) and self.batches.has(name):
-                tables.append(self.batches.read(name, self.schema))
-                if batch_id % SNAPSHOT_EVERY == 0:
-                    break
-        return stack(tables) if tables else local_table(self.batches.spark, [], self.schema)
+            last, _, first = name.removeprefix("batch-").partition("-from-")
+            if (before is None or int(last) < before) and self.batches.has(name):
+                parts.append(Part(name, int(first or last), int(last), self.batches.size(name)))
+                before = parts[-1].first
+        return parts
+
+    def _rows(self, parts: Sequence[Part]) -> DataFrame:
+        tables = [self.batches.read(part.name, self.empty.schema).select(*self.empty.columns) for part in parts]
+        return stack(tables) if tables else self.empty
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*self.empty.columns), "_batch").alias("newest")
+        return rows.groupBy(*self.keys).agg(newest).select("newest.*")
+
+    def _slot(self) -> Column:
+        return F.pmod(F.xxhash64(*self.filed_by), F.lit(SLOTS)).cast("int")
+
+    def _in_slots_of(self, matching: DataFrame) -> Column:
+        """Ranges joined by OR; of a long IN list, Parquet's page index would use only the two extremes."""
+        ranges = covering_ranges(matching.agg(F.collect_set(self._slot())).first()[0], MAX_RANGES)
+        if 2 * sum(high - low + 1 for low, high in ranges) > SLOTS:
+            return F.lit(True)
+        # Parts that were stored without slots are read whole.
+        return F.expr(" OR ".join(["_slot IS NULL", *(f"_slot >= {low} AND _slot <= {high}" for low, high in ranges)]))
+
+
+def covering_ranges(slots: Sequence[int], at_most: int) -> list[tuple[int, int]]:
+    """The narrowest cover of the slots by ``at_most`` inclusive ranges: it leaves out the widest gaps."""
+    if not len(slots):
+        return []
+    ordered = np.unique(slots)
+    widest = np.argsort(-np.diff(ordered), kind="stable")[: at_most - 1]
+    return [(int(run[0]), int(run[-1])) for run in np.split(ordered, np.sort(widest) + 1)]
+
+
+def worth_merging(sizes: Sequence[int]) -> int:
+    """How many of the newest parts to merge: the most among which none outweighs all the others, or 0."""
+    leading = enumerate(zip(accumulate(sizes), accumulate(sizes, max), strict=True), start=1)
+    return max((n for n, (total, largest) in leading if n >= LEAST_MERGED and 2 * largest <= total), default=0)

@@ -4,9 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from earshot.runtime import local_table
+from earshot.runtime import shared_folder
 from earshot.sources.store import Store
-from earshot.streaming import final_sql, upserts
+from earshot.streaming import final_sql
 from earshot.streaming.contexts import stream_birch_clusters, stream_vocabulary
 from earshot.streaming.entries import stream_baskets, stream_name_flags
 from earshot.streaming.ingest import stream_ingest_csv, stream_ingest_daily_outcomes
@@ -81,25 +81,8 @@ def test_a_restart_absorbs_no_context_twice(spark, sample_dir, tmp_path, monkeyp
     assert_birch(matrix, result, threshold=0.7, k=5)
 
 
-def test_snapshots_let_readers_skip_old_batches(spark, monkeypatch):
-    monkeypatch.setattr(upserts, "SNAPSHOT_EVERY", 3)
-    schema = "key string, value int"
-    table = UpsertTable(Store(spark), "table", ["key"], schema)
-    for batch_id, key in enumerate("abcad"):
-        for value in (batch_id, -1):
-            table.upsert(batch_id, lambda row=(key, value): local_table(spark, [row], schema))
-
-    assert dict(table.read().collect()) == {"a": 3, "b": 1, "c": 2, "d": 4}
-    assert dict(table.read(before=3).collect()) == {"a": 0, "b": 1, "c": 2}
-    assert {int(path.split("batch-")[1][:10]) for path in table.read().inputFiles()} == {3, 4}
-
-
-def test_a_batch_reads_only_the_buckets_of_its_keys(spark, tmp_path):
-    schema = "key string, value int"
-    table = UpsertTable(Store(spark, tmp_path), "table", ["key"], schema)
-    table.upsert(0, lambda: local_table(spark, [(f"key{number}", number) for number in range(200)], schema))
-    # The files of all other buckets are damaged on purpose, so reading any of them would fail.
-    for file in tmp_path.rglob("*.parquet"):
-        if "key7" not in pq.ParquetFile(file).read()["key"].to_pylist():
-            file.write_bytes(b"damaged")
-    assert table.read(1, local_table(spark, [["key7"]], "key string")).collect() == [("key7", 7)]
+def test_batches_leave_no_scratch_behind(spark, awkward_dir):
+    scratch = Store(spark, shared_folder(spark))
+    before = scratch.children()
+    stream_baskets(spark, awkward_dir)
+    assert not [name for name in scratch.children() if name.startswith("table-") and name not in before]

@@ -12,6 +12,12 @@ import numpy as np
 Step = tuple[float, float, float]
 
 
+def chebyshev_degree(low: float, cut: float, top: float, gain: float) -> int:
+    """The highest degree at which ``top`` gains at most ``gain`` over the range from ``low`` to ``cut``."""
+    reach = (2 * top - cut - low) / (cut - low)
+    return int(math.acosh(gain) / max(math.acosh(max(reach, 1.0)), 1e-9))
+
+
 def chebyshev_steps(low: float, cut: float, top: float, gain: float, max_degree: int) -> list[Step]:
     """Coefficients ``a, b, c`` of ``next = a * M @ current + b * current + c * previous``.
 
@@ -20,7 +26,7 @@ def chebyshev_steps(low: float, cut: float, top: float, gain: float, max_degree:
     """
     middle, radius = (cut + low) / 2, (cut - low) / 2
     reach = (top - middle) / radius
-    degree = max(1, min(max_degree, int(math.acosh(gain) / max(math.acosh(max(reach, 1.0)), 1e-9))))
+    degree = max(1, min(max_degree, chebyshev_degree(low, cut, top, gain)))
     ratio = 1 / reach
     steps = [(ratio / radius, -middle * ratio / radius, 0.0)]
     for _ in range(degree - 1):

@@ -11,12 +11,13 @@ pytest.register_assert_rewrite("tests.support.compare", "tests.support.laws")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "3",
+            "spark.local.dir": str(tmp_path_factory.mktemp("spark")),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",

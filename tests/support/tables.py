@@ -47,6 +47,7 @@ TIGHT_LIMITS = {
     limits.POPULAR_HOLDERS.setting: 20,
     limits.GIANT_TRACKS.setting: 30,
     limits.PRODUCT_ADVANTAGE.setting: 0,
+    limits.SKEW_FACTOR.setting: 0,
 }
 
 

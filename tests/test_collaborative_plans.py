@@ -4,8 +4,16 @@ import numpy as np
 import pytest
 
 from earshot.errors import InputError
-from earshot.limits import BLOCK_ROWS, GIANT_TRACKS, POPULAR_HOLDERS, PRODUCT_ADVANTAGE
-from earshot.operators.recommend import approximate, cohorts, collaborative, products, similarity
+from earshot.limits import (
+    BLOCK_ROWS,
+    CLUSTER_ROWS,
+    GIANT_TRACKS,
+    GROUP_ROWS,
+    POPULAR_HOLDERS,
+    PRODUCT_ADVANTAGE,
+    SKEW_FACTOR,
+)
+from earshot.operators.recommend import approximate, cohorts, collaborative, lots, products, similarity
 from earshot.operators.recommend.baskets import Baskets
 from earshot.plans import recommendation, recommendation_sql
 from earshot.runtime import local_table
@@ -155,7 +163,7 @@ def test_every_plan_serves_guests_without_making_them_neighbours(spark, monkeypa
     users, guests = listeners(300, 3, 80), [*listeners(150, 1, 20, seed=1), np.array([2900, 2901, 5000])]
     baskets = whole(spark, users).with_guests(entries(spark, [guests, guests], first_user=1000))
     limits = {POPULAR_HOLDERS.setting: holders, PRODUCT_ADVANTAGE.setting: advantage, BLOCK_ROWS.setting: 100}
-    with settings(spark, limits):
+    with settings(spark, limits | {SKEW_FACTOR.setting: 0}):
         found = frame(baskets.named(collaborative.recommend(baskets, 7, baskets.guests)), "rank")
     assert_exact(found, exact_scores(users, guests), 7, first_user=1000)
 
@@ -163,8 +171,30 @@ def test_every_plan_serves_guests_without_making_them_neighbours(spark, monkeypa
 def test_clusters_of_crowds_and_scattered_ones_each_get_their_plan(spark):
     clusters = [shared_core(400), listeners(400, 3, 30)]
     baskets = whole(spark, *clusters)
-    with settings(spark, {POPULAR_HOLDERS.setting: 50}):
+    with settings(spark, {POPULAR_HOLDERS.setting: 50, SKEW_FACTOR.setting: 0}):
         assert products.scattered_clusters(baskets, cohorts.hit_tracks(baskets)).collect() == [(1,)]
         found = frame(baskets.named(collaborative.recommend(baskets, 5)), "rank")
     for cluster, users in enumerate(clusters):
         assert_exact(found[found.cluster_id == cluster], exact_scores(users), 5)
+
+
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {CLUSTER_ROWS.setting: 1000}, {GROUP_ROWS.setting: 25_000, CLUSTER_ROWS.setting: 0}],
+    ids=["small", "small_and_large", "hot_seekers"],
+)
+def test_one_hit_among_ordinary_tracks_sends_no_cluster_to_the_cohorts(spark, monkeypatch, limits):
+    monkeypatch.setattr(collaborative, "hit_tracks", lambda _: pytest.fail("A cluster was taken for skewed."))
+    monkeypatch.setattr(lots, "LOT_OFFERS", 300_000)
+    clusters = [listeners(300, 3, 40), listeners(40, 3, 10, seed=1)]
+    guests = [*listeners(60, 1, 40, seed=2), np.array([5000])]
+    baskets = whole(spark, *clusters)
+    visited = baskets.with_guests(entries(spark, [guests, guests], first_user=1000))
+    with settings(spark, limits | {POPULAR_HOLDERS.setting: 240}):
+        found = frame(baskets.named(collaborative.recommend(baskets, 7)), "rank")
+        for_guests = frame(visited.named(collaborative.recommend(visited, 7, visited.guests)), "rank")
+
+    assert sum(0 in tracks for tracks in clusters[0]) > 240
+    for cluster, users in enumerate(clusters):
+        assert_exact(found[found.cluster_id == cluster], exact_scores(users), 7)
+        assert_exact(for_guests[for_guests.cluster_id == cluster], exact_scores(users, guests), 7, first_user=1000)

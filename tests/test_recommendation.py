@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from earshot.errors import InputError
-from earshot.limits import GIANT_TRACKS, POPULAR_HOLDERS, PRODUCT_ADVANTAGE
+from earshot.limits import GIANT_TRACKS, POPULAR_HOLDERS, PRODUCT_ADVANTAGE, SKEW_FACTOR
 from earshot.operators.recommend import cohorts, collaborative, itemsets, metrics
 from earshot.operators.recommend.baskets import Baskets
 from earshot.plans import evaluation, evaluation_sql, recommendation, recommendation_sql, rules
@@ -45,7 +45,7 @@ def test_cohorts_give_the_same_lists_as_pairs(spark, awkward_baskets, holders, t
     columns = ["basket", "item", "rank", "score", "list_length"]
     by_pairs = collaborative.recommend(awkward_baskets, 6).select(*columns).toArrow()
     limits = {POPULAR_HOLDERS.setting: holders, GIANT_TRACKS.setting: tracks, PRODUCT_ADVANTAGE.setting: 0}
-    with settings(spark, limits):
+    with settings(spark, limits | {SKEW_FACTOR.setting: 0}):
         assert_same_table(collaborative.recommend(awkward_baskets, 6).select(*columns).toArrow(), by_pairs)
 
 

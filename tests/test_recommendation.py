@@ -6,9 +6,10 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from earshot.errors import InputError
-from earshot.limits import GIANT_TRACKS, POPULAR_HOLDERS, PRODUCT_ADVANTAGE, SKEW_FACTOR
+from earshot.limits import GIANT_TRACKS, GROUP_ROWS, POPULAR_HOLDERS, PRODUCT_ADVANTAGE, SKEW_FACTOR
 from earshot.operators.recommend import cohorts, collaborative, itemsets, metrics
 from earshot.operators.recommend.baskets import Baskets
+from earshot.operators.recommend.experiment import Experiment
 from earshot.plans import evaluation, evaluation_sql, recommendation, recommendation_sql, rules
 from earshot.plans.inputs import clustered_entries
 from earshot.runtime import local_table
@@ -17,6 +18,7 @@ from earshot.sources.scores import read_tiers
 from earshot.sources.store import Store
 from earshot.sources.tables import CSV_OPTIONS
 from tests.support.compare import assert_same_table, run_sql
+from tests.support.disk import DiskMeter
 from tests.support.laws import frame
 from tests.support.tables import interrupt, settings
 
@@ -177,3 +179,17 @@ def test_a_new_export_is_read_together_with_even_one_stored_track(spark, tables,
     lists = frame(recommendation.recommend_for_new_export(spark, data_dir), "user_id", "rank")
     assert (list(lists.user_id), list(lists.trackname)) == (["back", "back", "new", "new"], list("bcac"))
     assert list(lists.score) == [50 / 4] * 4
+
+
+def ring_of_listeners(spark):
+    rows = [(0, f"u{user}", f"t{(user + step * step) % 70}") for user in range(60) for step in range(6)]
+    return local_table(spark, rows, "cluster_id bigint, user_id string, trackname string")
+
+
+def test_short_lists_of_a_large_cluster_are_merged_without_being_stored(spark):
+    experiment = Experiment(ring_of_listeners(spark))
+    expected = experiment.scores("hybrid").toArrow()
+    meter = DiskMeter(spark)
+    with settings(spark, {GROUP_ROWS.setting: 100}):
+        assert_same_table(experiment.scores("hybrid").toArrow(), expected)
+    assert meter.scratch() == 0

@@ -12,6 +12,7 @@ from earshot.runtime import local_table, shared_folder
 from earshot.sources.store import Store
 from tests.support import dense
 from tests.support.compare import run_sql
+from tests.support.disk import DiskMeter
 from tests.support.laws import assert_good_communities, assert_good_cut, frame
 from tests.support.tables import settings
 
@@ -55,6 +56,13 @@ def test_a_long_path_is_swept_until_it_settles_and_leaves_one_scratch_table(spar
     assert len(set(scratch.children()) - before) == 1
 
 
+def test_sweeps_leave_no_shuffle_files_behind(spark):
+    meter = DiskMeter(spark)
+    communities = louvain(local_table(spark, cliques(30, 4), EDGES))
+    assert len(set(labels_of(communities).values())) == 30
+    assert meter.shuffles() == 0
+
+
 def level_of(spark, edges: dict) -> Level:
     nodes = {node for pair in edges for node in pair}
     arcs = [(*pair[::way], weight) for pair, weight in edges.items() for way in (1, -1)] + [(n, n, 0.0) for n in nodes]

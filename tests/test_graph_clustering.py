@@ -89,6 +89,20 @@ def test_a_sweep_weighs_the_arcs_in_their_buckets(spark, sample_dir, capsys):
     assert "Bucketed: true" in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_a_full_sweep_with_unbroadcast_states_shuffles_its_arcs_once(spark, capsys):
+    edges = {(a, b): weight + a % 7 for a, b, weight in cliques(6, 5)} | {(0, 101): 0.5, (102, 203): 2.0}
+    broadcast = level_of(spark, edges)
+    state = broadcast.sweep(broadcast.alone(), 0.8, 0).state
+    expected = broadcast.choices(broadcast.arcs, state, state, 0.8, 1).collect()
+    with settings(spark, {BROADCAST_BYTES.setting: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        level = level_of(spark, edges)
+        choices = level.choices(level.arcs, state, state, 0.8, 1)
+        choices.explain()
+        assert sorted(choices.select(*expected[0].asDict()).collect()) == sorted(expected)
+    # The other two bring the state to either end.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
+
+
 def test_hubs_and_unbroadcast_states_give_the_same_communities(spark, request):
     spokes = [(-1, 100 * clique + node, 0.25) for clique in range(12) for node in range(5)]
     edges = local_table(spark, cliques(12, 5) + spokes, EDGES)

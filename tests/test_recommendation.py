@@ -193,3 +193,17 @@ def test_short_lists_of_a_large_cluster_are_merged_without_being_stored(spark):
     with settings(spark, {GROUP_ROWS.setting: 100}):
         assert_same_table(experiment.scores("hybrid").toArrow(), expected)
     assert meter.scratch() == 0
+
+
+@pytest.mark.parametrize("group_rows", [1000, 4])
+def test_whole_baskets_draw_nothing_and_name_each_owner_once(spark, monkeypatch, group_rows):
+    monkeypatch.setattr("earshot.operators.recommend.baskets.draw_order", lambda *_, **__: pytest.fail("Drawn."))
+    entries = ring_of_listeners(spark)
+    with settings(spark, {GROUP_ROWS.setting: group_rows}):
+        baskets = Baskets.of(entries.union(entries), hold_out=False)
+
+    held = frame(baskets.with_owner(baskets.train), "item")
+    assert sorted(zip(held.cluster_id, held.user_id, held.trackname)) == sorted(entries.collect())
+    assert held.trackname.is_monotonic_increasing and held["item"].nunique() == held.trackname.nunique()
+    assert (held.holders == held.groupby("item").basket.transform("size")).all()
+    assert baskets.rows.where("user_id IS NOT NULL").count() == 60

@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
 from struct import pack
 
@@ -12,9 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from earshot.errors import InputError
-from earshot.llm.batches import cut_bytes, each, flat_bytes, small_batches
+from earshot.llm.batches import GOLDEN_RATIO, cut_bytes, each, flat_bytes, small_batches
 from earshot.llm.corpus import decodable
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -22,11 +24,15 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
 BATCH_BYTES = 4 << 20
-REMEMBERED_PARTS = 600_000
-LONGEST_REMEMBERED = 64
+REMEMBERED_BYTES = 64 << 20
+SLOT_BITS = 23
+WORDS_PER_CALL = 32
 
 # Latin letters and the ASCII punctuation after them.
 PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[[:punct:]]*)$"
+# Words that ``WORD_STEPS`` and ``BYTE_STEPS`` neither change nor split.
+LOWER_WORD = "^[a-zß-öø-ÿ]+$"
+SPACED_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 # The declared steps of a tokenizer that drops white space, ignores case and parts letters from punctuation.
 WORD_STEPS = [
@@ -41,9 +47,12 @@ WORD_STEPS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
 ]
-# Those of a byte-level tokenizer, which keeps a space with the word after it and spells that space as this mark.
+# Those of a byte-level tokenizer, which keeps a space with the word after it.
 BYTE_STEPS = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
-SPACE_MARK = "Ġ"
+# Both spell a byte as its Latin-1 character, and the invisible ones as the characters that follow Latin-1.
+BYTE_MARKS = np.arange(256, dtype="<u2")
+BYTE_MARKS[[*range(33), *range(127, 161), 173]] = range(256, 324)
+NULL_MARK = chr(BYTE_MARKS[0])
 
 
 def token_pieces(docs: DataFrame, piece_length: int, end_id: int, tokenizer_path: str | None = None) -> DataFrame:
@@ -108,27 +117,24 @@ class Encoder:
         tokenizer.no_padding()
         model, declared = tokenizer.model, json.loads(self.definition)
         steps = _steps(declared["normalizer"]) + _steps(declared["pre_tokenizer"])
-        added = declared["added_tokens"]
+        added, null_id = declared["added_tokens"], _parting_id(declared["model"])
 
         def of_text(text: str) -> bytes:
             return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
-        def of_part(part: str) -> bytes:
-            # ASCII letters need neither normalising nor splitting, which is most of the work.
-            if part.isascii() and part.removeprefix(" ").isalpha():
-                return _packed([token.id for token in model.tokenize(part.replace(" ", SPACE_MARK))])
-            return of_text(part)
-
-        def of_parts(parts: pa.Array) -> pa.Array:
-            distinct = parts.dictionary_encode()
-            spelled = distinct.dictionary.to_numpy(zero_copy_only=False)
-            return pa.array([known[part] for part in spelled], pa.binary()).take(distinct.indices)
+        def of_new_parts(parts: pa.Array) -> pa.Array:
+            # Plain words need neither normalising nor splitting, which is most of the work.
+            is_word = pc.match_substring_regex(parts, LOWER_WORD if steps == WORD_STEPS else SPACED_WORD)
+            words = _word_ids(model, _spelled(parts.filter(is_word)), null_id)
+            others, marked = whole(parts.filter(pc.invert(is_word))), is_word.to_numpy(zero_copy_only=False)
+            places = np.where(marked, np.cumsum(marked), len(words) + np.cumsum(~marked)) - 1
+            return pa.concat_arrays([words, others]).take(places)
 
         def by_word(texts: pa.Array) -> pa.Array:
             split = pc.ascii_split_whitespace(texts)
             words = split.flatten().dictionary_encode()
             letters, marks = pc.extract_regex(words.dictionary, PLAIN_WORD).flatten()
-            heads, tails = pc.coalesce(pc.ascii_lower(letters), words.dictionary), marks.fill_null("")
+            heads, tails = pc.coalesce(pc.utf8_lower(letters), words.dictionary), marks.fill_null("")
             ids = pc.binary_join_element_wise(of_parts(heads), of_parts(tails), b"")
             return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"")
 
@@ -150,7 +156,7 @@ class Encoder:
                     ids = pc.replace_with_mask(ids, holds, whole(texts.filter(holds)))
             return ids
 
-        known = _Memo(of_part)
+        of_parts = _Memo(of_new_parts).get
         is_plain = not declared["model"].get("dropout") and not any(token["normalized"] for token in added)
         return in_parts if is_plain and steps in (WORD_STEPS, BYTE_STEPS) else whole
 
@@ -165,7 +171,7 @@ def _steps(declared: dict | None) -> list[dict]:
 
 
 def _sure_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places at which a byte-level tokenizer splits, whatever stands around the two ASCII characters that show it.
+    """Places at which a byte-level tokenizer splits, whatever stands around the two Latin characters that show it.
 
     These are the end of a run of letters, the place before the last white space of a run, and the place after it
     unless it is a space.
@@ -173,6 +179,10 @@ def _sure_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     control = (data >= ord("\t")) & (data <= ord("\r"))
     visible = (data > ord(" ")) & (data <= ord("~"))
+    # The characters that begin with this byte are the accented letters and two signs, × and ÷.
+    accented = (data[:-1] == 0xC3) & (data[1:] & 0x1F != 0x17)
+    letter[1:] |= accented
+    visible[:-1] |= accented
     visible[offsets[offsets < len(data)]] = False
     is_border = np.zeros(len(data) + 1, bool)
     is_border[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80) | control[:-1] & visible[1:]
@@ -185,16 +195,73 @@ def _packed(ids: list[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
-class _Memo(dict):
-    """Remembers the results of a function for short keys, and starts afresh when it is full."""
+def _spelled(words: pa.Array) -> list[str]:
+    data, offsets = flat_bytes(words)
+    marks = BYTE_MARKS[data].tobytes().decode("utf-16-le")
+    return [marks[start:stop] for start, stop in pairwise(offsets.tolist())]
+
+
+def _parting_id(model: dict) -> int | None:
+    """The id of the null byte, if the declared model gives the words on both sides of it the ids they have alone."""
+    sees_ends = any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges", "unk_token")))
+    if model["type"] != "BPE" or sees_ends or NULL_MARK in "".join(map("".join, model["merges"])):
+        return None
+    return model["vocab"].get(NULL_MARK)
+
+
+def _word_ids(model: Model, words: list[str], null_id: int | None) -> pa.Array:
+    """The packed ids of spelled words. Given a ``_parting_id``, several of them share a call of the model."""
+    ids, ends, step = [], [0], 1 if null_id is None else WORDS_PER_CALL
+    for first in range(0, len(words), step):
+        ids += [token.id for token in model.tokenize(NULL_MARK.join(words[first : first + step]))]
+        ends.append(len(ids))
+    ids, ends = np.array(ids, "<u4"), np.array(ends)
+    if null_id is not None:
+        nulls = np.flatnonzero(ids == null_id)
+        ends = np.sort(np.append(ends, nulls))
+        ids, ends = np.delete(ids, nulls), ends - np.searchsorted(nulls, ends)
+    offsets = (ID_BYTES * ends).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+
+def _slots(keys: pa.Array) -> np.ndarray:
+    """A hash of the first and the last eight bytes of each key."""
+    data, offsets = flat_bytes(keys)
+    eights = np.ndarray(len(data) + 9, "<u8", np.pad(data, 8), strides=1)
+    spare_bits = 8 * (8 - np.minimum(np.diff(offsets), 8).astype(np.uint8))
+    hashes = eights[8:][offsets[:-1]] << spare_bits
+    hashes *= GOLDEN_RATIO
+    hashes += eights[offsets[1:]] >> spare_bits
+    hashes *= GOLDEN_RATIO
+    hashes >>= 64 - SLOT_BITS
+    return hashes.view(np.int64)
+
+
+class _Memo:
+    """Remembers the results of a function of texts, and starts afresh when it is full.
+
+    Keys and results lie in arrays, so that a whole batch is looked up at once. A slot holds the place of the last key
+    that was hashed to it, and any other key counts as new.
+    """
 
-    def __init__(self, compute: Callable[[str], bytes]):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
         self.compute = compute
-
-    def __missing__(self, key: str) -> bytes:
-        if len(self) >= REMEMBERED_PARTS:
-            self.clear()
-        value = self.compute(key)
-        if len(key) <= LONGEST_REMEMBERED:
-            self[key] = value
-        return value
+        self._clear()
+
+    def _clear(self) -> None:
+        self.places, self.keys = np.zeros(1 << SLOT_BITS, np.int32), pa.array([""], pa.large_string())
+        self.values = self.compute(self.keys)
+
+    def get(self, keys: pa.Array) -> pa.Array:
+        if self.keys.nbytes + self.values.nbytes >= REMEMBERED_BYTES:
+            self._clear()
+        keys = keys.cast(pa.large_string())
+        slots = _slots(keys)
+        places = self.places[slots]
+        missed = pc.indices_nonzero(pc.not_equal(self.keys.take(places), keys)).to_numpy()
+        if len(missed):
+            new = keys.take(missed).dictionary_encode()
+            self.values = pa.concat_arrays([self.values, self.compute(new.dictionary)])
+            places[missed] = self.places[slots[missed]] = len(self.keys) + new.indices.to_numpy()
+            self.keys = pa.concat_arrays([self.keys, new.dictionary])
+        return self.values.take(places)

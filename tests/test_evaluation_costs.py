@@ -4,9 +4,11 @@ from unittest.mock import Mock
 
 import pytest
 
-from earshot.operators.recommend import baskets
+from earshot.limits import GROUP_ROWS
+from earshot.operators.recommend import baskets, itemsets
 from earshot.operators.recommend.experiment import Experiment
 from tests.support.compare import assert_same_table
+from tests.support.tables import settings
 from tests.test_recommendation import ring_of_listeners
 
 
@@ -19,6 +21,18 @@ def watch(monkeypatch):
     return watched
 
 
+@pytest.fixture
+def plan(spark, capsys):
+    """The steps of a table's plan when no input is small enough to be broadcast unasked."""
+
+    def steps(table) -> list[str]:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            table.select("*").explain("formatted")
+        return [line.lstrip(" :+-*").split()[0] for line in capsys.readouterr().out.split("\n\n")[0].splitlines()[1:]]
+
+    return steps
+
+
 @pytest.fixture(scope="module")
 def experiment(spark) -> Experiment:
     return Experiment(ring_of_listeners(spark))
@@ -28,3 +42,12 @@ def test_pooled_tracks_are_numbered_once(experiment, watch):
     expected, numberings = experiment.scores().toArrow(), watch(baskets, "_with_items")
     assert_same_table(experiment.pooled_scores().toArrow(), expected)
     assert numberings.call_count == 1
+
+
+def test_the_frequent_sets_of_ordinary_clusters_are_shuffled_once_for_their_rules(spark, experiment, plan):
+    frequent = itemsets.frequent_itemsets(experiment.baskets.train)
+    frequent = frequent.union(frequent.selectExpr("1", "n_baskets", "items", "holders + 1"))
+    mined = itemsets.association_rules(frequent)
+    assert plan(mined).count("Exchange") == 1
+    with settings(spark, {GROUP_ROWS.setting: 10}):
+        assert_same_table(mined.toArrow(), itemsets.association_rules(frequent).toArrow())

@@ -5,8 +5,9 @@ from unittest.mock import Mock
 import pytest
 
 from earshot.limits import GROUP_ROWS
-from earshot.operators.recommend import baskets, itemsets
+from earshot.operators.recommend import baskets, itemsets, rules
 from earshot.operators.recommend.experiment import Experiment
+from earshot.runtime import local_table
 from tests.support.compare import assert_same_table
 from tests.support.tables import settings
 from tests.test_recommendation import ring_of_listeners
@@ -51,3 +52,17 @@ def test_the_frequent_sets_of_ordinary_clusters_are_shuffled_once_for_their_rule
     assert plan(mined).count("Exchange") == 1
     with settings(spark, {GROUP_ROWS.setting: 10}):
         assert_same_table(mined.toArrow(), itemsets.association_rules(frequent).toArrow())
+
+
+def test_stored_rules_meet_only_the_tracks_they_name_and_are_traced_once(spark, watch):
+    sides = "rule_id long, cluster_id long, antecedents array<string>, consequents array<string>"
+    stored = local_table(spark, [(1, 0, ["t30"], ["t31", "unheard"])], sides)
+    stored = stored.selectExpr("*", "0.1D AS support", "0.5D AS confidence", "3D AS lift")
+    experiment = Experiment(ring_of_listeners(spark), stored_rules=stored)
+    matchings, tracings = watch(rules, "recommend"), watch(rules, "beyond_neighbors")
+    plain, refined = (experiment.rule_usage(variant).first() for variant in ("hybrid", "refined"))
+
+    assert {row.item for row in matchings.call_args.args[0].collect()} == {"t30", "t31"}
+    assert tracings.call_count == 1
+    listed = sum(row.list_length for row in experiment.cf_lists.where("rank = 1").collect())
+    assert plain == refined and plain.total_recs >= listed + plain.users_with_rules > listed

@@ -5,12 +5,12 @@ import pyarrow as pa
 import pytest
 
 from earshot.limits import BLOCK_ROWS, WARD_ROWS
-from earshot.operators.clustering import centres, screening, ward
+from earshot.operators.clustering import centres, quality, screening, ward
 from earshot.operators.linalg.blocks import SparseRows
 from earshot.operators.linalg.vectors import columns_of
 from tests.support import dense
 from tests.support.laws import frame
-from tests.support.tables import settings, sparse_vectors
+from tests.support.tables import dense_vectors, settings, sparse_vectors
 
 
 def variations(count: int, themes: int, width: int = 400) -> np.ndarray:
@@ -49,3 +49,19 @@ def test_broadcast_sparse_means_are_merged_and_searched_without_comparing_all_pa
 
     assert dense.partition(groups.cluster_id) == dense.partition(dense.ward(points, 7))
     assert nearest.centre.tolist() == dense.square_distances(points, points[:70]).argmin(axis=1).tolist()
+
+
+def test_distances_are_summed_per_label_before_they_are_shuffled(spark, monkeypatch):
+    points, labels = np.random.default_rng(0).normal(size=(400, 3)), np.arange(400) % 4
+    rows = dense_vectors(spark, points).table.selectExpr("0 AS run", "id", "id % 4 AS label", "values")
+    map_chunks, sums = quality.map_chunks, []
+
+    def counted(*arguments):
+        sums.append(map_chunks(*arguments).count())
+        return map_chunks(*arguments)
+
+    monkeypatch.setattr(quality, "map_chunks", counted)
+    with settings(spark, {BLOCK_ROWS.setting: 200}):
+        found = quality.euclidean_silhouette(rows, 3, error=0).first().silhouette
+    assert found == pytest.approx(dense.euclidean_silhouette(points, labels))
+    assert sum(sums) == 2 * len(points)

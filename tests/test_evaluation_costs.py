@@ -4,7 +4,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from earshot.limits import GROUP_ROWS
+from earshot.limits import BROADCAST_BYTES, GROUP_ROWS
+from earshot.operators.labels import labelled_entries
 from earshot.operators.recommend import baskets, itemsets, rules
 from earshot.operators.recommend.experiment import Experiment
 from earshot.runtime import local_table
@@ -66,3 +67,11 @@ def test_stored_rules_meet_only_the_tracks_they_name_and_are_traced_once(spark,
     assert tracings.call_count == 1
     listed = sum(row.list_length for row in experiment.cf_lists.where("rank = 1").collect())
     assert plain == refined and plain.total_recs >= listed + plain.users_with_rules > listed
+
+
+def test_entries_are_not_sorted_to_meet_labels_that_are_too_many_to_broadcast(spark, plan):
+    entries = local_table(spark, [("gym",), ("gym",), ("rain",), (None,)], "playlistname string")
+    labels = local_table(spark, [("gym", 1), ("gym", 1), ("rain", None)], "playlistname string, cluster_id long")
+    with settings(spark, {BROADCAST_BYTES.setting: 0}):
+        labelled = labelled_entries(entries, labels)
+    assert "Sort" not in plan(labelled) and labelled.collect() == [("gym", 1)] * 2

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from earshot.errors import InputError
 from earshot.limits import GROUP_ROWS
-from earshot.operators.joins import likely_matches, lookup
+from earshot.operators.joins import likely_matches, lookup, stack
 from earshot.operators.windows import rank_within
 from earshot.runtime import checkpoint, materialize
 from earshot.sources.rules import RULE_METRICS
@@ -45,24 +45,27 @@ def recommend(train: DataFrame, rules: DataFrame, at_most: int | None = None) ->
     A rule offers its consequents to the baskets of its cluster that hold all its antecedents and lack
     them. Each distinct set of antecedents is matched once: its first track finds the candidate baskets
     and every further track filters them. ``at_most`` is a bound on the length of a list, if one is known.
+    Unless a cluster has more rules than a task should take, one shuffle serves to bar, choose and rank the offers.
     """
     held = train.select("cluster_id", "basket", "item")
     conditions = checkpoint(rules.selectExpr("cluster_id", "antecedents[0] AS item", "antecedents").distinct())
-    longest = conditions.selectExpr("max(size(antecedents))").first()[0] or 1
+    sizes = F.expr("max(size(antecedents)) AS longest"), F.expr("sum(size(consequents)) AS offers")
+    figures = rules.groupBy("cluster_id").agg(*sizes).agg(F.max("longest"), F.max("offers")).first()
+    longest, most_offers = (figure or 1 for figure in figures)
     matches = lookup(held, conditions, ["cluster_id", "item"])
     for place in range(1, longest):
         wanted = matches.withColumn("item", F.expr(f"coalesce(get(antecedents, {place}), item)"))
         matches = wanted.join(held.drop("cluster_id"), ["basket", "item"], "left_semi")
+    matches = materialize(matches.drop("item"))
     offers = rules.select("cluster_id", "antecedents", "consequents", "rule_id")
-    first_offers = (
-        lookup(matches, offers, ["cluster_id", "antecedents"])
-        .select("basket", F.explode("consequents").alias("item"), "rule_id")
-        .join(held, ["basket", "item"], "left_anti")
-        .groupBy("basket", "item")
-        .agg(F.min("rule_id").alias("rule_id"))
-        .join(rules.select("rule_id", "cluster_id", *RULE_METRICS), "rule_id")
-    )
-    return rank_within(first_offers, ["basket"], ["rule_id", "item"], at_most=at_most)
+    offers = lookup(matches, offers, ["cluster_id", "antecedents"])
+    offers = offers.selectExpr("basket", "explode(consequents) AS item", "rule_id", "false AS is_own")
+    both = stack([offers, held.selectExpr("basket", "item", "true AS is_own")])
+    if most_offers <= GROUP_ROWS.of(rules):
+        both, at_most = both.repartition("basket"), most_offers
+    firsts = both.groupBy("basket", "item").agg(F.min("rule_id").alias("rule_id"), F.max("is_own").alias("barred"))
+    ranked = rank_within(firsts.where("NOT barred"), ["basket"], ["rule_id", "item"], at_most=at_most)
+    return ranked.drop("barred").join(rules.select("rule_id", "cluster_id", *RULE_METRICS), "rule_id")
 
 
 def recommend_stored(train: DataFrame, stored: DataFrame) -> DataFrame:

@@ -75,3 +75,8 @@ def test_entries_are_not_sorted_to_meet_labels_that_are_too_many_to_broadcast(sp
     with settings(spark, {BROADCAST_BYTES.setting: 0}):
         labelled = labelled_entries(entries, labels)
     assert "Sort" not in plan(labelled) and labelled.collect() == [("gym", 1)] * 2
+
+
+def test_offers_are_barred_chosen_and_ranked_in_one_shuffle(experiment, plan):
+    steps = plan(rules.recommend(experiment.baskets.train, rules.rule_book(experiment.offering_rules), 1000))
+    assert steps[steps.index("Window") : steps.index("Generate")].count("Exchange") == 1

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.numbers import excess
+from earshot.limits import GROUP_ROWS
 from earshot.operators.joins import stack
 from earshot.operators.windows import split_hot_groups
 from earshot.runtime import materialize, release, task_count
@@ -19,6 +20,8 @@ MIN_SUPPORT = 0.015
 MIN_CONFIDENCE = 0.3
 # Whole clusters are dealt to lots of about this many frequent sets.
 LOT_SETS = 500_000
+# The work of the heaviest prefix is bounded by that of the fullest of this many buckets.
+LOAD_BUCKETS = 1024
 
 CLUSTER = ("cluster_id", "n_baskets")
 
@@ -105,10 +108,16 @@ def _extend(prefixes: DataFrame, name: str) -> DataFrame:
 
 
 def _spread(prefixes: DataFrame) -> DataFrame:
-    """Deal prefixes out by the work they cause, so that a long basket is shared among tasks."""
-    prefixes = prefixes.where("size(later) > 0")
-    work = prefixes.selectExpr("sum(size(later))").first()[0] or 0
-    return prefixes.repartition(task_count(prefixes, work, 20_000, 10_000_000), *prefixes.drop("later").columns)
+    """Deal prefixes out by the work they cause, so that a long basket is shared among tasks.
+
+    Equal prefixes of different baskets go together unless that overloads a task. Their extensions are then counted
+    where they arise, without a shuffle.
+    """
+    prefixes, keys = prefixes.where("size(later) > 0"), prefixes.drop("later", "basket").columns
+    buckets = prefixes.groupBy(F.pmod(F.xxhash64(*keys), F.lit(LOAD_BUCKETS))).agg(F.expr("sum(size(later)) AS work"))
+    work, heaviest = (figure or 0 for figure in buckets.agg(F.sum("work"), F.max("work")).first())
+    keys += ["basket"] if heaviest > GROUP_ROWS.of(prefixes) + work / LOAD_BUCKETS else []
+    return prefixes.repartition(task_count(prefixes, work, 20_000, 2_000_000), *keys)
 
 
 def association_rules(itemsets: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:

@@ -80,3 +80,12 @@ def test_entries_are_not_sorted_to_meet_labels_that_are_too_many_to_broadcast(sp
 def test_offers_are_barred_chosen_and_ranked_in_one_shuffle(experiment, plan):
     steps = plan(rules.recommend(experiment.baskets.train, rules.rule_book(experiment.offering_rules), 1000))
     assert steps[steps.index("Window") : steps.index("Generate")].count("Exchange") == 1
+
+
+def test_triples_are_counted_where_they_arise_unless_a_prefix_is_too_common(spark, experiment, plan, monkeypatch):
+    monkeypatch.setattr(itemsets, "task_count", lambda *_: 3)
+    frequent = itemsets.frequent_itemsets(experiment.baskets.train)
+    with settings(spark, {GROUP_ROWS.setting: 1}):
+        spread = itemsets.frequent_itemsets(experiment.baskets.train)
+    assert plan(frequent).count("Exchange") == plan(spread).count("Exchange") - 1
+    assert_same_table(frequent.toArrow(), spread.toArrow())

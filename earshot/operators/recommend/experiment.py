@@ -147,7 +147,7 @@ class Experiment:
         if recommender != "cf":
             longest = self.longest_rule_list + self.baskets.largest_basket
             lists = rules.merge_lists(self._rule_part(recommender), lists, longest)
-        return metrics.user_metrics(lists, self.baskets.test, self.targets)
+        return metrics.user_metrics(lists, self.baskets.test, self.targets, self.baskets.largest_basket)
 
     def scores(self, recommender: str = "cf") -> DataFrame:
         return metrics.cluster_scores(self.user_metrics(recommender))
@@ -162,7 +162,7 @@ class Experiment:
         targets = materialize(pooled.owners.join(evaluated, ["origin", "user_id"], "left_semi"))
         lists = collaborative.recommend_from_others(pooled, "n_test", targets)
         owners = targets.withColumn("cluster_id", F.col("origin"))
-        return metrics.cluster_scores(metrics.user_metrics(lists, pooled.test, owners))
+        return metrics.cluster_scores(metrics.user_metrics(lists, pooled.test, owners, pooled.largest_basket))
 
     def sampled_scores(self, recommender: str) -> DataFrame:
         """The ``scores``, with the scored users as ``n_targets`` and all the cluster's users as ``n_users``."""

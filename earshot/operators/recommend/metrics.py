@@ -15,20 +15,27 @@ BETA_SQUARED = 0.01
 # Reports average this many of the best clusters, and all of them.
 TIER_SIZES = (1, 5, 10)
 TIERS = (*(f"top_{size}" for size in TIER_SIZES), "top_all")
+# The held-out tracks of a basket up to this size are searched as one array.
+SEARCHED_TRACKS = 20_000
 
 
 def _cut(p: str) -> str:
     return f"greatest(1, floor(n_test * {p}))"
 
 
-def user_metrics(lists: DataFrame, test: DataFrame, owners: DataFrame) -> DataFrame:
-    """Precision, recall and F for each of the ``owners`` and each depth ``p``; without a list they are 0."""
+def user_metrics(lists: DataFrame, test: DataFrame, owners: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Precision, recall and F for each of the ``owners`` and each depth ``p``; without a list they are 0.
+
+    If baskets have ``at_most`` the ``SEARCHED_TRACKS``, all steps go by basket and the lists move at most once.
+    """
+    if at_most is not None and at_most <= SEARCHED_TRACKS:
+        held_out = test.repartition("basket").groupBy("basket", "n_test").agg(F.collect_list("item").alias("items"))
+        marked = lists.join(held_out.hint("shuffle_hash"), "basket", "left")
+        marked = marked.withColumn("n_test", F.expr("IF(array_contains(items, item), n_test, NULL)"))
+    else:
+        marked = lists.join(test.select("basket", "item", "n_test"), ["basket", "item"], "left")
     hits = ", ".join(f"count_if(n_test IS NOT NULL AND rank <= {_cut(f'{p}D')})" for p in DEPTHS)
-    found = (
-        lists.join(test.select("basket", "item", "n_test"), ["basket", "item"], "left")
-        .groupBy("basket")
-        .agg(F.count("*").alias("listed"), F.expr(f"array({hits}) AS hits"))
-    )
+    found = marked.groupBy("basket").agg(F.count("*").alias("listed"), F.expr(f"array({hits}) AS hits"))
     return (
         owners.join(found, "basket", "left")
         .select("*", F.posexplode(F.lit(list(DEPTHS))).alias("step", "p"))

@@ -89,3 +89,11 @@ def test_triples_are_counted_where_they_arise_unless_a_prefix_is_too_common(spar
         spread = itemsets.frequent_itemsets(experiment.baskets.train)
     assert plan(frequent).count("Exchange") == plan(spread).count("Exchange") - 1
     assert_same_table(frequent.toArrow(), spread.toArrow())
+
+
+@pytest.mark.parametrize("recommender", ["cf", "hybrid"])
+def test_lists_held_out_tracks_and_owners_are_each_shuffled_once(experiment, plan, monkeypatch, recommender):
+    scored = experiment.user_metrics(recommender)
+    assert plan(scored).count("Exchange") == 3
+    monkeypatch.setattr("earshot.operators.recommend.metrics.SEARCHED_TRACKS", 0)
+    assert_same_table(scored.toArrow(), experiment.user_metrics(recommender).toArrow())

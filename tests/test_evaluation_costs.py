@@ -97,3 +97,13 @@ def test_lists_held_out_tracks_and_owners_are_each_shuffled_once(experiment, pla
     assert plan(scored).count("Exchange") == 3
     monkeypatch.setattr("earshot.operators.recommend.metrics.SEARCHED_TRACKS", 0)
     assert_same_table(scored.toArrow(), experiment.user_metrics(recommender).toArrow())
+
+
+def test_one_sort_drops_repeats_and_draws_the_held_out_tracks(spark, watch, plan):
+    entries, stored = ring_of_listeners(spark), watch(baskets, "materialize")
+    split = baskets.Baskets.of(entries.union(entries))
+    steps = plan(stored.call_args_list[0].args[0])
+    assert (steps.count("Exchange"), steps.count("Sort"), steps.count("HashAggregate")) == (1, 1, 0)
+
+    expected = baskets.holdout_split(entries)
+    assert_same_table(split.with_owner(split.rows).select(*expected.columns).toArrow(), expected.toArrow())

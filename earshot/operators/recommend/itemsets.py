@@ -26,6 +26,11 @@ LOAD_BUCKETS = 1024
 CLUSTER = ("cluster_id", "n_baskets")
 
 
+def frequent_holdings(train: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """The rows of ``Baskets.train`` whose track is frequent, as every track of a mined rule is."""
+    return train.where(excess(F.col("holders"), F.col("n_users"), min_support) >= 0)
+
+
 def frequent_itemsets(train: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """``cluster_id, n_baskets, items, holders`` for the sets held by at least ``min_support`` of a cluster's baskets.
 

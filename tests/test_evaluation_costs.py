@@ -107,3 +107,12 @@ def test_one_sort_drops_repeats_and_draws_the_held_out_tracks(spark, watch, plan
 
     expected = baskets.holdout_split(entries)
     assert_same_table(split.with_owner(split.rows).select(*expected.columns).toArrow(), expected.toArrow())
+
+
+def test_mined_rules_meet_only_frequent_tracks(experiment, watch):
+    matchings = watch(rules, "recommend")
+    lists = experiment.with_thresholds(0.03, 0.3).rule_lists.toArrow()
+    held, book, _ = matchings.call_args.args
+    assert held.count() == experiment.baskets.train.where("holders > 1").count() < experiment.baskets.train.count()
+    assert len(lists) > 0
+    assert_same_table(lists, rules.recommend(experiment.baskets.train, book).toArrow())

@@ -73,6 +73,14 @@ class Experiment:
         targets = self.targets if self.sampled_users else None
         return materialize(collaborative.recommend(self.baskets, "n_test", targets))
 
+    @cached_property
+    def list_lengths(self) -> DataFrame:
+        """``basket, list_length`` of the uncut collaborative lists. Their heads suffice if no score has needed more."""
+        if "cf_lists" in vars(self):
+            return self.cf_lists.where("rank = 1").select("basket", "list_length")
+        targets = self.targets if self.sampled_users else None
+        return materialize(collaborative.recommend(self.baskets, 1, targets).select("basket", "list_length"))
+
     @cached_property
     def stored_clusters(self) -> DataFrame:
         return materialize(self.stored_rules.select("cluster_id").distinct())
@@ -137,7 +145,10 @@ class Experiment:
 
     def prepare(self, *recommenders: str) -> None:
         """Build the lists that these recommenders need, the collaborative and the rule lists side by side."""
-        tables = ["cf_lists"]
+        self._prepare_with("cf_lists", *recommenders)
+
+    def _prepare_with(self, collaborative_table: str, *recommenders: str) -> None:
+        tables = [collaborative_table]
         if set(recommenders) - {"cf"}:
             tables.append("refined_lists" if "refined" in recommenders else "rule_lists")
         concurrently(self.targets.sparkSession, lambda table: getattr(self, table), tables)
@@ -177,8 +188,8 @@ class Experiment:
         A mined rule that offers a track proves that a neighbour has it, so the rule list is part of the
         uncut collaborative list and the merged list has the length of the latter. Stored rules can add to it.
         """
-        self.prepare(recommender)
-        lengths = self.cf_lists.where("rank = 1").select("basket", "list_length")
+        self._prepare_with("list_lengths", recommender)
+        lengths = self.list_lengths
         if self.stored_rules is not None:
             beyond = self._rule_part(recommender).join(self.beyond_neighbors, ["basket", "item"], "left_semi")
             added = beyond.selectExpr("basket", "1L")

@@ -116,3 +116,11 @@ def test_mined_rules_meet_only_frequent_tracks(experiment, watch):
     assert held.count() == experiment.baskets.train.where("holders > 1").count() < experiment.baskets.train.count()
     assert len(lists) > 0
     assert_same_table(lists, rules.recommend(experiment.baskets.train, book).toArrow())
+
+
+def test_rule_statistics_store_one_length_per_user_and_no_lists(experiment):
+    unscored = Experiment(experiment.labelled)
+    statistics = unscored.activation().toArrow()
+    assert "cf_lists" not in vars(unscored)
+    experiment.prepare("hybrid")
+    assert_same_table(statistics, experiment.activation().toArrow())

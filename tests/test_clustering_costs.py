@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from earshot.limits import BLOCK_ROWS, WARD_ROWS
+from earshot.limits import BLOCK_ROWS, BROADCAST_BYTES, WARD_ROWS
 from earshot.operators.clustering import centres, quality, screening, ward
 from earshot.operators.linalg.blocks import SparseRows
 from earshot.operators.linalg.vectors import columns_of
@@ -65,3 +65,17 @@ def test_distances_are_summed_per_label_before_they_are_shuffled(spark, monkeypa
         found = quality.euclidean_silhouette(rows, 3, error=0).first().silhouette
     assert found == pytest.approx(dense.euclidean_silhouette(points, labels))
     assert sum(sums) == 2 * len(points)
+
+
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_BYTES.setting: 0, BLOCK_ROWS.setting: 2}], ids=["small", "large"])
+def test_compactness_takes_each_vector_to_its_own_centre_only(spark, monkeypatch, limits):
+    monkeypatch.setattr(quality, "compare", lambda *_: pytest.fail("All pairs were compared."))
+    points, labels = variations(90, 20), np.maximum(np.arange(90) // 3, 15)
+    rows = sparse_vectors(spark, points).table.selectExpr("0 AS run", "greatest(id DIV 3, 15) AS label", "*")
+    with settings(spark, limits):
+        found = frame(quality.compactness(rows, 400), "label")
+
+    means, groups = dense.group_means(points, labels)
+    cosines = (points * dense.unit_rows(means)[groups]).sum(axis=1)
+    assert found.n_contexts.tolist() == np.bincount(groups).tolist()
+    assert np.allclose(found.compactness, np.bincount(groups, cosines) / np.bincount(groups))

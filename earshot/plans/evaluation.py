@@ -325,7 +325,6 @@ def recommendation_trace(
 ) -> DataFrame:
     """Trace per cluster how many tracks and users the rules reach, in the plain and the refined hybrid."""
     experiment = _experiment(spark, data_dir, path, label_column)
-    experiment.prepare(*RECOMMENDERS)
     return stack(experiment.trace(variant) for variant in HYBRIDS)
 
 

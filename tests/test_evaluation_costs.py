@@ -6,8 +6,9 @@ import pytest
 
 from earshot.limits import BROADCAST_BYTES, GROUP_ROWS
 from earshot.operators.labels import labelled_entries
-from earshot.operators.recommend import baskets, itemsets, rules
+from earshot.operators.recommend import baskets, collaborative, itemsets, rules
 from earshot.operators.recommend.experiment import Experiment
+from earshot.plans import evaluation
 from earshot.runtime import local_table
 from tests.support.compare import assert_same_table
 from tests.support.tables import settings
@@ -124,3 +125,12 @@ def test_rule_statistics_store_one_length_per_user_and_no_lists(experiment):
     assert "cf_lists" not in vars(unscored)
     experiment.prepare("hybrid")
     assert_same_table(statistics, experiment.activation().toArrow())
+
+
+def test_both_traces_share_one_pass_that_keeps_only_the_heads_of_the_lists(spark, tables, watch):
+    listens = [(row.user_id, "artist", row.trackname, "mix") for row in ring_of_listeners(spark).collect()]
+    passes = watch(collaborative, "recommend")
+    traces = evaluation.recommendation_trace(spark, tables(playlist_entries=listens, name_labels=[("mix", 0)]))
+    assert [call.args[1] for call in passes.call_args_list] == [1]
+    uncut = collaborative.recommend(passes.call_args.args[0]).count()
+    assert [row.rule_items + row.cf_items for row in traces.collect()] == [uncut] * 2

@@ -17,7 +17,7 @@ from earshot.operators.recommend import approximate, cohorts, collaborative, lot
 from earshot.operators.recommend.baskets import Baskets
 from earshot.plans import recommendation, recommendation_sql
 from earshot.runtime import local_table
-from tests.support.compare import run_sql
+from tests.support.compare import assert_same_table, run_sql
 from tests.support.laws import frame
 from tests.support.tables import settings
 
@@ -198,3 +198,21 @@ def test_one_hit_among_ordinary_tracks_sends_no_cluster_to_the_cohorts(spark, mo
     for cluster, users in enumerate(clusters):
         assert_exact(found[found.cluster_id == cluster], exact_scores(users), 7)
         assert_exact(for_guests[for_guests.cluster_id == cluster], exact_scores(users, guests), 7, first_user=1000)
+
+
+def test_lots_give_the_brackets_of_the_row_plan_without_a_row_per_offer(spark, monkeypatch):
+    baskets = whole(spark, [*listeners(150, 3, 40), np.arange(1500)], listeners(30, 3, 6, seed=1))
+
+    def bounded(limits: dict) -> list:
+        with settings(spark, limits | {GIANT_TRACKS.setting: 25}):
+            return [table.toArrow() for table in approximate.bounded_lists(baskets, 10, 20, 8)]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(approximate, "ranked_lists", lambda *_: pytest.fail("Offers became rows."))
+        patch.setattr(lots, "LOT_OFFERS", 300_000)
+        plans = bounded({}), bounded({CLUSTER_ROWS.setting: 1000})
+    by_lots = approximate.bracket_by_lots
+    monkeypatch.setattr(approximate, "bracket_by_lots", lambda *given: (by_lots(*given)[0].limit(0), baskets.owners))
+    for expected, *found in zip(bounded({}), *plans, strict=True):
+        for table in found:
+            assert_same_table(table, expected)

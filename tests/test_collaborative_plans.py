@@ -216,3 +216,17 @@ def test_lots_give_the_brackets_of_the_row_plan_without_a_row_per_offer(spark, m
     for expected, *found in zip(bounded({}), *plans, strict=True):
         for table in found:
             assert_same_table(table, expected)
+
+
+def test_proved_clusters_take_no_part_in_the_exact_scoring(spark, monkeypatch):
+    recommend, scored = collaborative.recommend, set()
+
+    def watched(baskets, *arguments):
+        scored.update(row.cluster_id for row in baskets.owners.collect())
+        return recommend(baskets, *arguments)
+
+    monkeypatch.setattr(collaborative, "recommend", watched)
+    baskets = whole(spark, listeners(60, 10, 20), listeners(5, 3, 6))
+    proved = approximate.recommend(baskets, max_holders=5, companions=2).by_cluster().collect()
+    assert scored == {row.cluster_id for row in proved if row.n_rescored} == {0}
+    assert len(proved) == 2 and min(row.proved_share for row in proved) >= 0.9

@@ -102,7 +102,7 @@ class Experiment:
     @cached_property
     def rule_lists(self) -> DataFrame:
         train = self.baskets.train
-        seeking = train.join(self.targets, "basket", "left_semi") if self.sampled_users else train
+        seeking = lookup(train, self.targets.select("basket"), ["basket"], "left_semi") if self.sampled_users else train
         mined = self.uncertain_rules if self.rule_order in LONG_RULE_ORDERS else self.offering_rules
         book = rules.rule_book(mined, self.rule_order)
         frequent = itemsets.frequent_holdings(seeking, self.min_support)

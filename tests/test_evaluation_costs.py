@@ -134,3 +134,10 @@ def test_both_traces_share_one_pass_that_keeps_only_the_heads_of_the_lists(spark
     assert [call.args[1] for call in passes.call_args_list] == [1]
     uncut = collaborative.recommend(passes.call_args.args[0]).count()
     assert [row.rule_items + row.cf_items for row in traces.collect()] == [uncut] * 2
+
+
+def test_baskets_are_stored_compactly_and_not_shuffled_to_pick_the_sampled_users(spark, watch, plan):
+    sampled, matchings = Experiment(ring_of_listeners(spark), sampled_users=5), watch(rules, "recommend")
+    assert {row.basket for row in sampled.rule_lists.collect()} <= {row.basket for row in sampled.targets.collect()}
+    assert "Exchange" not in plan(matchings.call_args.args[0])
+    assert all(".zstd." in name for name in sampled.baskets.rows.inputFiles())

@@ -1,16 +1,18 @@
 """What the steps of an evaluation may shuffle, sort and store."""
 
+from itertools import permutations
 from unittest.mock import Mock
 
 import pytest
 
 from earshot.limits import BROADCAST_BYTES, GROUP_ROWS
 from earshot.operators.labels import labelled_entries
-from earshot.operators.recommend import baskets, collaborative, itemsets, rules
+from earshot.operators.recommend import baskets, collaborative, itemsets, rules, similarity
 from earshot.operators.recommend.experiment import Experiment
 from earshot.plans import evaluation
 from earshot.runtime import local_table
 from tests.support.compare import assert_same_table
+from tests.support.laws import frame
 from tests.support.tables import settings
 from tests.test_recommendation import ring_of_listeners
 
@@ -141,3 +143,16 @@ def test_baskets_are_stored_compactly_and_not_shuffled_to_pick_the_sampled_users
     assert {row.basket for row in sampled.rule_lists.collect()} <= {row.basket for row in sampled.targets.collect()}
     assert "Exchange" not in plan(matchings.call_args.args[0])
     assert all(".zstd." in name for name in sampled.baskets.rows.inputFiles())
+
+
+@pytest.mark.parametrize("group_rows", [1000, 15])
+def test_pairs_of_neighbours_are_counted_where_they_are_formed(spark, experiment, plan, group_rows):
+    with settings(spark, {BROADCAST_BYTES.setting: 0, GROUP_ROWS.setting: group_rows}):
+        pairs = similarity.jaccard_neighbors(experiment.baskets)
+    steps = plan(pairs)
+    assert steps[: steps.index("Exchange")].count("Generate") == 2
+
+    held = frame(baskets.holdout_split(experiment.labelled).where("is_train"), "user_id")
+    tracks = held.groupby("user_id").trackname.agg(set).items()
+    counts = [(a, b, len(ours & theirs), len(ours | theirs)) for (a, ours), (b, theirs) in permutations(tracks, 2)]
+    assert sorted(pairs.collect()) == sorted((0, a, b, n, union, n / union) for a, b, n, union in counts if n)

@@ -156,3 +156,16 @@ def test_pairs_of_neighbours_are_counted_where_they_are_formed(spark, experiment
     tracks = held.groupby("user_id").trackname.agg(set).items()
     counts = [(a, b, len(ours & theirs), len(ours | theirs)) for (a, ours), (b, theirs) in permutations(tracks, 2)]
     assert sorted(pairs.collect()) == sorted((0, a, b, n, union, n / union) for a, b, n, union in counts if n)
+
+
+def test_tracks_are_counted_only_in_clusters_whose_lists_may_be_cut(spark, watch):
+    short = [(0, f"passer{user}", f"rare{user}") for user in range(5)]
+    dense = [(0, f"u{user}", f"t{(user + step) % 10}") for user in range(60) for step in range(5)]
+    wide = [(1, f"u{user}", f"t{user // 2}-{track}") for user in range(60) for track in range(5)]
+    entries = local_table(spark, [*short, *dense, *wide], "cluster_id long, user_id string, trackname string")
+    experiment, refinings = Experiment(entries, min_lift=0), watch(rules, "refine")
+    refined = experiment.refined_lists.toArrow()
+
+    assert {row.cluster_id for row in refinings.call_args.args[1].collect()} == {0}
+    assert set(refined["cluster_id"].to_pylist()) == {0, 1} and len(refined) < experiment.rule_lists.count()
+    assert_same_table(refined, rules.refine(experiment.rule_lists, entries, min_lift=0).toArrow())

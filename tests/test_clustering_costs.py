@@ -8,6 +8,7 @@ from earshot.limits import BLOCK_ROWS, BROADCAST_BYTES, WARD_ROWS
 from earshot.operators.clustering import centres, quality, screening, ward
 from earshot.operators.linalg.blocks import SparseRows
 from earshot.operators.linalg.vectors import columns_of
+from earshot.plans.clustering import raw_vs_svd_sweep
 from tests.support import dense
 from tests.support.laws import frame
 from tests.support.tables import dense_vectors, settings, sparse_vectors
@@ -79,3 +80,11 @@ def test_compactness_takes_each_vector_to_its_own_centre_only(spark, monkeypatch
     cosines = (points * dense.unit_rows(means)[groups]).sum(axis=1)
     assert found.n_contexts.tolist() == np.bincount(groups).tolist()
     assert np.allclose(found.compactness, np.bincount(groups, cosines) / np.bincount(groups))
+
+
+def test_the_sweep_over_spaces_joins_no_labels_to_its_vectors(spark, tables, monkeypatch):
+    monkeypatch.setattr(quality, "lookup", lambda *_, **__: pytest.fail("Vectors were joined."))
+    texts = [(number, f"topic{number % 20} own{number}", None) for number in range(120)]
+    rows = raw_vs_svd_sweep(spark, tables(context_texts=texts)).collect()
+    assert len(rows) == 8
+    assert [row.silhouette for row in rows] == pytest.approx([1] * 8)
